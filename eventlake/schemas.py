@@ -5,6 +5,7 @@ the tenants ``007`` and ``7`` into the same integer.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -24,7 +25,7 @@ def schema_of(**columns: DataType) -> StructType:
 
 
 TEXT, DAY, INSTANT = StringType(), DateType(), TimestampType()
-INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
+INT, LONG, DOUBLE, FLAG = IntegerType(), LongType(), DoubleType(), BooleanType()
 
 PARTITION_KEY = ["dt", "tenant_id"]
 EVENT_KEY = [*PARTITION_KEY, "event_id"]

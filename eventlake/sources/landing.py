@@ -9,7 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from eventlake.functions.records import DATA_EXTENSION, JSON_OPTIONS, empty_to_n
 from eventlake.schemas import PARTITION_KEY, RAW_RECORD, TEXT, schema_of
 from eventlake.sources import folders
 from eventlake.sources.folders import NULL_FOLDER, Partition
+from eventlake.sources.tables import days_of
 from eventlake.sources.writing import cluster_by_partition, partitioned_writer
 
 _SUSPECT = "_suspect_line"
@@ -65,6 +66,20 @@ class LandingZone:
         with folders.quick_listing(self.spark, self.path):
             return _as_records(reader.json(folders.literal(self.path)))
 
+    def files(self, days: Collection[date] | None = None) -> DataFrame:
+        """The listing: folder, name, size and time of each file, with an id made from its path.
+
+        Spark does not list files of no bytes; reports on those need the store's own inventory.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return _in_folders(
+            self._load(reader, folders.day_folders(self.spark, self.path, days)),
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+
     def tenant_folders(self, days: Collection[date] | None = None) -> set[Partition]:
         """The tenant days for which a folder exists, whatever it holds."""
         found = folders.tenant_folders(self.spark, self.path, days).values()
@@ -78,8 +93,7 @@ class LandingZone:
         """
         lines = _as_lines(records)
         if folders.exists(self.spark, self.path):
-            days = {row.landing_dt for row in records.select("landing_dt").distinct().collect()}
-            lines = lines.exceptAll(_as_lines(self.read(days)))
+            lines = lines.exceptAll(_as_lines(self.read(days_of(records, "landing_dt"))))
         self.append_lines(lines)
 
     def append_lines(self, lines: DataFrame, extension: str = DATA_EXTENSION) -> None:
@@ -92,9 +106,12 @@ class LandingZone:
                 writer.options(**_VERBATIM_CSV, extension=extension).csv(self.path, mode="append")
 
     def _read(self, paths: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS)
+        reader = self.spark.read.format("json").schema(_READ_SCHEMA).options(**_READ_OPTIONS)
+        return _as_records(self._load(reader, paths))
+
+    def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         with folders.quick_listing(self.spark, self.path):
-            return _as_records(reader.json([folders.literal(path) for path in paths]))
+            return reader.load([folders.literal(path) for path in paths])
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
@@ -106,8 +123,11 @@ def _as_records(scan: DataFrame) -> DataFrame:
     # Spark keeps the fields it has read both when a payload is no object, which is wanted, and
     # when a line breaks off inside a nested value, which is not. Only the first is whole JSON.
     whole = F.col(_SUSPECT).isNull() | F.try_parse_json(_SUSPECT).isNotNull()
-    fields = [F.when(whole, F.col(name)).alias(name) for name in RAW_RECORD.names]
+    return _in_folders(scan, *(F.when(whole, F.col(name)).alias(name) for name in RAW_RECORD.names))
+
 
+def _in_folders(scan: DataFrame, *columns: Column) -> DataFrame:
+    """The folder of each row's file, then ``columns``. Files outside the layout are left out."""
     day = F.when(_folder_value(1, "tenant_id=").isNull(), _folder_value(1, "dt="))
     day = day.otherwise(_folder_value(2, "dt="))
     # A tenant is escaped twice: once into a folder name, and once more into the file's URI.
@@ -115,7 +135,7 @@ def _as_records(scan: DataFrame) -> DataFrame:
     return scan.select(
         day.try_cast("date").alias("landing_dt"),
         F.when(~tenant.isin("", NULL_FOLDER), tenant).alias("landing_tenant"),
-        *fields,
+        *columns,
     ).where(F.col("landing_dt").isNotNull())
 
 

@@ -29,7 +29,7 @@ class OwnFolder:
         """Write rows into this folder and return them as read back."""
         path = f"{self.path}/{name}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+        return self._spark.read.schema(rows.schema).parquet(literal(path))
 
     def remove(self, path: str) -> None:
         """Remove this folder or something made inside it. Any other path is refused."""

@@ -24,13 +24,16 @@ class PartitionedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without listing any other day's files."""
-        paths = folders.day_folders(self.spark, self.path, days, self.partition_by[0])
-        return self._load("parquet", self.schema, paths)
+        return self._load("parquet", self.schema, self._day_folders(days))
 
     def read_partitions(self, partitions: set[Partition]) -> DataFrame:
         """The rows of the given tenant days, without listing any other partition's files."""
         return self._load("parquet", self.schema, self.paths_of(partitions))
 
+    def days(self) -> set[date]:
+        """The days that the table holds, from its folder names alone."""
+        return set(self._day_folders().values())
+
     def partitions(self, days: Collection[date] | None = None) -> set[Partition]:
         """The tenant days that the table holds, from its folder names alone."""
         return set(folders.tenant_folders(self.spark, self.path, days).values())
@@ -42,8 +45,7 @@ class PartitionedTable:
     def data_files(self) -> DataFrame:
         """The path and partition of every data file, even of one without rows."""
         listing = [*schema_of(path=TEXT), *(self.schema[name] for name in self.partition_by)]
-        paths = folders.day_folders(self.spark, self.path, column=self.partition_by[0])
-        return self._load("binaryFile", StructType(listing), paths)
+        return self._load("binaryFile", StructType(listing), self._day_folders())
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, whole, each partition that receives rows; leave the files of all others alone.
@@ -57,6 +59,9 @@ class PartitionedTable:
         with partitioned_writer(rows, self.partition_by) as writer:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+    def _day_folders(self, days: Collection[date] | None = None) -> dict[str, date]:
+        return folders.day_folders(self.spark, self.path, days, self.partition_by[0])
+
     def _load(self, source: str, schema: StructType, paths: Collection[str]) -> DataFrame:
         reader = self.spark.read.format(source).schema(schema)
         if paths:
@@ -65,6 +70,11 @@ class PartitionedTable:
             return reader.load([folders.literal(path) for path in paths]).select(*schema.names)
 
 
+def days_of(rows: DataFrame, column: str) -> set[date]:
+    """The days that occur in a column."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def partitions_of(rows: DataFrame, columns: list[str] = PARTITION_KEY) -> set[Partition]:
     """The tenant days that occur among rows: one entry per folder, however many rows there are."""
     return {Partition(*row) for row in rows.select(*columns).distinct().collect()}
