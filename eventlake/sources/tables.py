@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from eventlake.schemas import PARTITION_KEY, TEXT, schema_of
+from eventlake.schemas import INSTANT, LONG, PARTITION_KEY, TEXT, schema_of
 from eventlake.sources import folders
 from eventlake.sources.folders import Partition
 from eventlake.sources.writing import cluster_by_partition, partitioned_writer
 
+_BINARY_FILE = schema_of(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -43,9 +45,9 @@ class PartitionedTable:
         return folders.partition_paths(self.spark, self.path, partitions)
 
     def data_files(self) -> DataFrame:
-        """The path and partition of every data file, even of one without rows."""
-        listing = [*schema_of(path=TEXT), *(self.schema[name] for name in self.partition_by)]
-        return self._load("binaryFile", StructType(listing), self._day_folders())
+        """The path, time, length and partition of every data file, even of one without rows."""
+        listing = StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
+        return self._load("binaryFile", listing, self._day_folders()).drop("content")
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, whole, each partition that receives rows; leave the files of all others alone.
