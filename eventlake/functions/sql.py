@@ -35,12 +35,16 @@ FEED = f"""(
         event_ts_ts::DATE AS dt, to_json(payload)::VARCHAR AS payload_json
     FROM raw_events)"""
 
+# DuckDB alone would also accept NaN, Infinity and trailing commas, which are not JSON.
+_IS_JSON = r"""json_valid(line) AND NOT regexp_matches(
+    regexp_replace(line, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[}\]]')"""
+
 # One row per record in the lines of the data files; a malformed line has a null record.
 LINE_RECORDS = f"""(
     SELECT * EXCLUDE (doc, records), unnest(records) AS record,
         generate_subscripts(records, 1)::INT AS record_no
     FROM (
-        SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc,
+        SELECT *, CASE WHEN {_IS_JSON} THEN line::JSON END AS doc,
             CASE WHEN regexp_full_match(line, '[ \t\r\n]*') THEN []
                 WHEN json_type(doc) = 'OBJECT' THEN [doc]
                 WHEN json_type(doc) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(doc, '$[*]'))

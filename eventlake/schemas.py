@@ -42,6 +42,19 @@ DELIVERED_RECORD = StructType(
     [*RAW_RECORD, *schema_of(landing_dt=DAY, landing_tenant=TEXT, landed_at=INSTANT)]
 )
 
+RAW_FILE = schema_of(
+    file_id=LONG,
+    landing_dt=DAY,
+    landing_tenant=TEXT,
+    file_name=TEXT,
+    size_bytes=LONG,
+    landed_at=INSTANT,
+)
+
+RAW_LINE = schema_of(
+    file_id=LONG, line_no=LONG, landing_dt=DAY, landing_tenant=TEXT, file_name=TEXT, line=TEXT
+)
+
 CURATED_EVENT = schema_of(
     dt=DAY,
     tenant_id=TEXT,
@@ -71,3 +84,18 @@ JOB_RUN = schema_of(
     started_at=INSTANT,
     ended_at=INSTANT,
 )
+
+ROSTER_ENTRY = schema_of(tenant_id=TEXT, scheduled=FLAG, zone_name=TEXT, retention_days=INT)
+
+ERASURE_REQUEST = schema_of(request_id=LONG, tenant_id=TEXT, visitor=TEXT, requested_at=INSTANT)
+
+DATASETS = {
+    "raw_files": RAW_FILE,
+    "raw_lines": RAW_LINE,
+    "raw_events": DELIVERED_RECORD,
+    "curated_events": CURATED_EVENT,
+    "daily_features": DAILY_FEATURES,
+    "job_runs": JOB_RUN,
+    "tenant_roster": ROSTER_ENTRY,
+    "erasure_requests": ERASURE_REQUEST,
+}
