@@ -7,94 +7,94 @@ from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import read_events, read_table
 
 
-def hourly_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def hourly_features(spark: SparkSession, source: str) -> DataFrame:
     """The tenant features by hour, with each day's running total."""
-    return periods.by_hour(read_events(spark, snapshot))
+    return periods.by_hour(read_events(spark, source))
 
 
-def feature_rollups(spark: SparkSession, snapshot: str) -> DataFrame:
+def feature_rollups(spark: SparkSession, source: str) -> DataFrame:
     """The features by week, month and all time, per tenant and for all tenants."""
-    return periods.rollups(read_events(spark, snapshot))
+    return periods.rollups(read_events(spark, source))
 
 
-def rolling_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def rolling_features(spark: SparkSession, source: str) -> DataFrame:
     """The trailing 7-day and 28-day features and the weekly growth of each tenant."""
-    features = read_table(spark, snapshot, "daily_features")
-    return periods.trailing(read_events(spark, snapshot), features)
+    features = read_table(spark, source, "daily_features")
+    return periods.trailing(read_events(spark, source), features)
 
 
-def local_day_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def local_day_features(spark: SparkSession, source: str) -> DataFrame:
     """The daily features by each tenant's own calendar day."""
-    roster = read_table(spark, snapshot, "tenant_roster")
-    return periods.by_local_day(read_events(spark, snapshot), roster)
+    roster = read_table(spark, source, "tenant_roster")
+    return periods.by_local_day(read_events(spark, source), roster)
 
 
-def enrich_events_with_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def enrich_events_with_features(spark: SparkSession, source: str) -> DataFrame:
     """Every event with its tenant's latest stored features from an earlier day."""
-    features = read_table(spark, snapshot, "daily_features")
-    return periods.with_prior_features(read_events(spark, snapshot), features)
+    features = read_table(spark, source, "daily_features")
+    return periods.with_prior_features(read_events(spark, source), features)
 
 
-def flatten_payload(spark: SparkSession, snapshot: str) -> DataFrame:
+def flatten_payload(spark: SparkSession, source: str) -> DataFrame:
     """A stored table of all events with the common payload keys as typed columns."""
-    return catalogue.publish_flat(read_events(spark, snapshot), scratch_folder(spark, "flat").path)
+    return catalogue.publish_flat(read_events(spark, source), scratch_folder(spark, "flat").path)
 
 
-def top_pages(spark: SparkSession, snapshot: str) -> DataFrame:
+def top_pages(spark: SparkSession, source: str) -> DataFrame:
     """The ten most clicked pages of each day and tenant."""
-    return catalogue.most_clicked_pages(read_events(spark, snapshot))
+    return catalogue.most_clicked_pages(read_events(spark, source))
 
 
-def sku_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
+def sku_revenue(spark: SparkSession, source: str) -> DataFrame:
     """The daily purchases, buyers and revenue of each tenant's products."""
-    return catalogue.product_revenue(read_events(spark, snapshot))
+    return catalogue.product_revenue(read_events(spark, source))
 
 
-def active_visitors(spark: SparkSession, snapshot: str) -> DataFrame:
+def active_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The exact daily, weekly, new and buying visitors of each tenant."""
-    return visitors.activity(read_events(spark, snapshot))
+    return visitors.activity(read_events(spark, source))
 
 
-def visitor_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def visitor_features(spark: SparkSession, source: str) -> DataFrame:
     """The features of each visitor over the whole history."""
-    return visitors.profiles(read_events(spark, snapshot))
+    return visitors.profiles(read_events(spark, source))
 
 
-def retention_cohorts(spark: SparkSession, snapshot: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """How many of each day's new visitors come back on each later day."""
-    return visitors.cohorts(read_events(spark, snapshot))
+    return visitors.cohorts(read_events(spark, source))
 
 
-def stitch_identities(spark: SparkSession, snapshot: str) -> DataFrame:
+def stitch_identities(spark: SparkSession, source: str) -> DataFrame:
     """Each visitor with the person that shared logins join it to."""
-    return visitors.persons(read_events(spark, snapshot))
+    return visitors.persons(read_events(spark, source))
 
 
-def sessionize_events(spark: SparkSession, snapshot: str) -> DataFrame:
+def sessionize_events(spark: SparkSession, source: str) -> DataFrame:
     """Each visitor's sessions, with their counts and first and last page."""
-    return journeys.sessions(read_events(spark, snapshot))
+    return journeys.sessions(read_events(spark, source))
 
 
-def conversion_funnel(spark: SparkSession, snapshot: str) -> DataFrame:
+def conversion_funnel(spark: SparkSession, source: str) -> DataFrame:
     """The visitors of each tenant who go from view to click to purchase within a day."""
-    return journeys.funnel(read_events(spark, snapshot))
+    return journeys.funnel(read_events(spark, source))
 
 
-def purchase_attribution(spark: SparkSession, snapshot: str) -> DataFrame:
+def purchase_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Each purchase with its visitor's last click of the seven days before."""
-    return journeys.last_click_attribution(read_events(spark, snapshot))
+    return journeys.last_click_attribution(read_events(spark, source))
 
 
-def page_transitions(spark: SparkSession, snapshot: str) -> DataFrame:
+def page_transitions(spark: SparkSession, source: str) -> DataFrame:
     """The moves from page to page within each tenant."""
-    return navigation.transitions(read_events(spark, snapshot))
+    return navigation.transitions(read_events(spark, source))
 
 
-def page_importance(spark: SparkSession, snapshot: str) -> DataFrame:
+def page_importance(spark: SparkSession, source: str) -> DataFrame:
     """Each tenant's pages scored by how much navigation flows into them."""
-    return navigation.page_rank(read_events(spark, snapshot))
+    return navigation.page_rank(read_events(spark, source))
 
 
-def page_conversion_chance(spark: SparkSession, snapshot: str) -> DataFrame:
+def page_conversion_chance(spark: SparkSession, source: str) -> DataFrame:
     """The chance that a visit to each page reaches a purchase within ten steps."""
-    return navigation.conversion_chances(read_events(spark, snapshot))
+    return navigation.conversion_chances(read_events(spark, source))

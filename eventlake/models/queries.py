@@ -17,43 +17,43 @@ from eventlake.sources.snapshot import read_events
 
 
 def purchase_propensity(
-    spark: SparkSession, snapshot: str, cutoff: date = defaults.PROPENSITY_CUTOFF
+    spark: SparkSession, source: str, cutoff: date = defaults.PROPENSITY_CUTOFF
 ) -> DataFrame:
     """Each visitor's learned chance of purchasing in the week from the cutoff."""
-    return propensity.purchase_scores(read_events(spark, snapshot), cutoff)
+    return propensity.purchase_scores(read_events(spark, source), cutoff)
 
 
-def visitor_segments(spark: SparkSession, snapshot: str) -> DataFrame:
+def visitor_segments(spark: SparkSession, source: str) -> DataFrame:
     """All visitors in five segments, by their events, clicks, purchases and active days."""
-    return segments.behaviour_segments(read_events(spark, snapshot))
+    return segments.behaviour_segments(read_events(spark, source))
 
 
 def forecast_tenant_volume(
-    spark: SparkSession, snapshot: str, cutoff: date = defaults.FORECAST_CUTOFF
+    spark: SparkSession, source: str, cutoff: date = defaults.FORECAST_CUTOFF
 ) -> DataFrame:
     """Each tenant's expected events for the 48 hours from the cutoff."""
-    return forecast.hourly_forecast(read_events(spark, snapshot), cutoff)
+    return forecast.hourly_forecast(read_events(spark, source), cutoff)
 
 
 def infer_missing_event_type(
-    spark: SparkSession, snapshot: str, cutoff: date = defaults.TYPE_INFERENCE_CUTOFF
+    spark: SparkSession, source: str, cutoff: date = defaults.TYPE_INFERENCE_CUTOFF
 ) -> DataFrame:
     """The likely type of each event that came without one, and of the held-out days' events."""
-    return event_types.infer_types(read_events(spark, snapshot), cutoff)
+    return event_types.infer_types(read_events(spark, source), cutoff)
 
 
 def recommend_skus(
-    spark: SparkSession, snapshot: str, cutoff: date = defaults.RECOMMENDATION_CUTOFF
+    spark: SparkSession, source: str, cutoff: date = defaults.RECOMMENDATION_CUTOFF
 ) -> DataFrame:
     """Five products for each visitor that they had not met before the cutoff."""
-    return recommendations.recommend(read_events(spark, snapshot), cutoff)
+    return recommendations.recommend(read_events(spark, source), cutoff)
 
 
-def detect_automated_visitors(spark: SparkSession, snapshot: str) -> DataFrame:
+def detect_automated_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The daily features without crawlers and shared browser ids, beside what those add."""
-    return automation.human_features(read_events(spark, snapshot))
+    return automation.human_features(read_events(spark, source))
 
 
-def automated_visitor_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def automated_visitor_report(spark: SparkSession, source: str) -> DataFrame:
     """The crawlers and shared browser ids themselves, each with the reason to suspect it."""
-    return automation.automated_visitors(read_events(spark, snapshot))
+    return automation.automated_visitors(read_events(spark, source))

@@ -11,90 +11,90 @@ from eventlake.sources.snapshot import read_events, read_feed
 _RECORD = ["landing_dt", "tenant_id", "event_id", "event_ts"]
 
 
-def parse_event_time(spark: SparkSession, snapshot: str) -> DataFrame:
+def parse_event_time(spark: SparkSession, source: str) -> DataFrame:
     """Each raw record with the instant that its time names, or null."""
     instant = time.parse_event_time(F.col("event_ts"))
-    return read_feed(spark, snapshot).select(*_RECORD, instant.alias("event_ts_ts"))
+    return read_feed(spark, source).select(*_RECORD, instant.alias("event_ts_ts"))
 
 
-def derive_event_date(spark: SparkSession, snapshot: str) -> DataFrame:
+def derive_event_date(spark: SparkSession, source: str) -> DataFrame:
     """Each raw record with the UTC day of its time, or null."""
-    return curate.parse_records(read_feed(spark, snapshot)).select(*_RECORD, "dt")
+    return curate.parse_records(read_feed(spark, source)).select(*_RECORD, "dt")
 
 
-def payload_to_json(spark: SparkSession, snapshot: str) -> DataFrame:
+def payload_to_json(spark: SparkSession, source: str) -> DataFrame:
     """Each raw record with its payload in the form in which it is stored."""
     stored = payload.payload_to_json("payload")
-    return read_feed(spark, snapshot).select(*_RECORD, stored.alias("payload_json"))
+    return read_feed(spark, source).select(*_RECORD, stored.alias("payload_json"))
 
 
-def curated_projection(spark: SparkSession, snapshot: str) -> DataFrame:
+def curated_projection(spark: SparkSession, source: str) -> DataFrame:
     """Each raw record in the seven curated columns, before any filter."""
-    return curate.curated_projection(curate.parse_records(read_feed(spark, snapshot)))
+    return curate.curated_projection(curate.parse_records(read_feed(spark, source)))
 
 
-def required_fields_filter(spark: SparkSession, snapshot: str) -> DataFrame:
+def required_fields_filter(spark: SparkSession, source: str) -> DataFrame:
     """The raw records that have a tenant, an event id and a readable time."""
-    return curate.valid_records(read_feed(spark, snapshot)).select(*_RECORD, "event_type")
+    return curate.valid_records(read_feed(spark, source)).select(*_RECORD, "event_type")
 
 
-def run_date_filter(spark: SparkSession, snapshot: str) -> DataFrame:
+def run_date_filter(spark: SparkSession, source: str) -> DataFrame:
     """The raw records whose time falls on the day under which they landed."""
-    parsed = curate.parse_records(read_feed(spark, snapshot))
+    parsed = curate.parse_records(read_feed(spark, source))
     return curate.on_run_date(parsed, F.col("landing_dt")).select(*_RECORD, "event_type")
 
 
-def require_non_empty(spark: SparkSession, snapshot: str) -> DataFrame:
+def require_non_empty(spark: SparkSession, source: str) -> DataFrame:
     """All raw records, after the check that fails a job which has none."""
-    records = curate.require_non_empty(read_feed(spark, snapshot), "raw records")
+    records = curate.require_non_empty(read_feed(spark, source), "raw records")
     return records.select(*_RECORD, "event_type")
 
 
-def rank_event_versions(spark: SparkSession, snapshot: str) -> DataFrame:
+def rank_event_versions(spark: SparkSession, source: str) -> DataFrame:
     """Every accepted version of each event in order of precedence; ingest keeps rank 1."""
-    return curate.rank_versions(read_feed(spark, snapshot))
+    return curate.rank_versions(read_feed(spark, source))
 
 
-def dedup_latest(spark: SparkSession, snapshot: str) -> DataFrame:
+def dedup_latest(spark: SparkSession, source: str) -> DataFrame:
     """The best accepted version of each event, per day and tenant."""
-    return curate.curate(read_feed(spark, snapshot))
+    return curate.curate(read_feed(spark, source))
 
 
-def dedup_latest_across_days(spark: SparkSession, snapshot: str) -> DataFrame:
+def dedup_latest_across_days(spark: SparkSession, source: str) -> DataFrame:
     """One current row per event over the whole curated history."""
-    return curate.latest_across_days(read_events(spark, snapshot))
+    return curate.latest_across_days(read_events(spark, source))
 
 
-def daily_event_count(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_event_count(spark: SparkSession, source: str) -> DataFrame:
     """The number of curated events per day and tenant."""
-    return _per_partition(spark, snapshot).agg(metrics.event_count())
+    return _per_partition(spark, source).agg(metrics.event_count())
 
 
-def daily_purchase_count(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_purchase_count(spark: SparkSession, source: str) -> DataFrame:
     """The number of purchases per day and tenant; 0 where there are only other events."""
-    return _per_partition(spark, snapshot).agg(metrics.type_count("purchase"))
+    return _per_partition(spark, source).agg(metrics.type_count("purchase"))
 
 
-def daily_click_count(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_click_count(spark: SparkSession, source: str) -> DataFrame:
     """The number of clicks per day and tenant; 0 where there are only other events."""
-    return _per_partition(spark, snapshot).agg(metrics.type_count("click"))
+    return _per_partition(spark, source).agg(metrics.type_count("click"))
 
 
-def purchase_rate(spark: SparkSession, snapshot: str) -> DataFrame:
+def purchase_rate(spark: SparkSession, source: str) -> DataFrame:
     """The share of purchases among all events per day and tenant, with the counts behind it."""
-    return features.daily_features(read_events(spark, snapshot)).drop("click_count")
+    return features.daily_features(read_events(spark, source)).drop("click_count")
 
 
-def feature_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def feature_report(spark: SparkSession, source: str) -> DataFrame:
     """The three counts for every day and tenant, sorted and numbered."""
-    return features.sorted_report(read_events(spark, snapshot))
+    return features.sorted_report(read_events(spark, source))
 
 
-def features_from_raw(spark: SparkSession, snapshot: str) -> DataFrame:
+def features_from_raw(spark: SparkSession, source: str) -> DataFrame:
     """The daily features straight from raw records, without storing a curated table."""
-    accepted = curate.accepted_records(read_feed(spark, snapshot))
+    accepted = curate.accepted_records(read_feed(spark, source))
     return features.daily_features(curate.latest_types(accepted))
 
 
-def _per_partition(spark: SparkSession, snapshot: str) -> GroupedData:
-    return read_events(spark, snapshot).groupBy(*PARTITION_KEY)
+def _per_partition(spark: SparkSession, source: str) -> GroupedData:
+    return read_events(spark, source).groupBy(*PARTITION_KEY)

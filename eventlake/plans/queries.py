@@ -12,116 +12,116 @@ from eventlake.plans import features, ingest, maintenance, merge, recovery
 from eventlake.sources.snapshot import RestoredLake, read_feed, read_table
 
 
-def ingest_day(spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE) -> DataFrame:
+def ingest_day(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
     """The curated table after ingesting one day for all tenants."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
     ingest.ingest_day(spark, lake.root, day)
     return lake.events.read()
 
 
 def ingest_tenant_day(
-    spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE, tenant: str = defaults.TENANT
+    spark: SparkSession, source: str, day: date = defaults.RUN_DATE, tenant: str = defaults.TENANT
 ) -> DataFrame:
     """The curated table after ingesting one tenant's day from its own folder."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
     ingest.ingest_day(spark, lake.root, day, tenant)
     return lake.events.read()
 
 
-def ingest_tenants(spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE) -> DataFrame:
+def ingest_tenants(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
     """The curated table after ingesting one day for the roster's scheduled tenants."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events")
-    scheduled = read_table(spark, snapshot, "tenant_roster").where("scheduled").select("tenant_id")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
+    scheduled = read_table(spark, source, "tenant_roster").where("scheduled").select("tenant_id")
     ingest.ingest_tenants(spark, lake.root, day, [row.tenant_id for row in scheduled.collect()])
     return lake.events.read()
 
 
 def backfill_range(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.INGEST_BACKFILL
+    spark: SparkSession, source: str, period: defaults.Period = defaults.INGEST_BACKFILL
 ) -> DataFrame:
     """The curated table after ingesting a range of days again in one job."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
     ingest.ingest_range(spark, lake.root, *period)
     return lake.events.read()
 
 
 def build_features_day(
-    spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE
+    spark: SparkSession, source: str, day: date = defaults.RUN_DATE
 ) -> DataFrame:
     """The feature table after building one day from the curated table."""
-    lake = RestoredLake(spark, snapshot, "curated_events", "daily_features")
+    lake = RestoredLake(spark, source, "curated_events", "daily_features")
     features.build_features(spark, lake.root, day)
     return lake.features.read()
 
 
 def backfill_features(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.FEATURE_BACKFILL
+    spark: SparkSession, source: str, period: defaults.Period = defaults.FEATURE_BACKFILL
 ) -> DataFrame:
     """The feature table after rebuilding a range of days in one job."""
-    lake = RestoredLake(spark, snapshot, "curated_events", "daily_features")
+    lake = RestoredLake(spark, source, "curated_events", "daily_features")
     features.build_features(spark, lake.root, *period)
     return lake.features.read()
 
 
-def daily_run(spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE) -> DataFrame:
+def daily_run(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
     """The feature table after ingesting one day and then building its features."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events", "daily_features")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "daily_features")
     features.run_days(spark, lake.root, day)
     return lake.features.read()
 
 
 def catch_up(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.LANDING_DAYS
+    spark: SparkSession, source: str, period: defaults.Period = defaults.LANDING_DAYS
 ) -> DataFrame:
     """The feature rows written by processing only the days that lack output."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events", "daily_features")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "daily_features")
     return recovery.catch_up(spark, lake.root, *period)
 
 
-def resume_failed_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+def resume_failed_runs(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after redoing the ingests whose last attempt did not succeed."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events", "job_runs")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "job_runs")
     recovery.resume_failed(spark, lake.root)
     return lake.events.read()
 
 
-def reingest_stale_partitions(spark: SparkSession, snapshot: str) -> DataFrame:
+def reingest_stale_partitions(spark: SparkSession, source: str) -> DataFrame:
     """The curated rows written for folders that received files after their last good ingest."""
-    lake = RestoredLake(spark, snapshot, "raw_lines", "curated_events")
-    files, runs = read_table(spark, snapshot, "raw_files"), read_table(spark, snapshot, "job_runs")
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
+    files, runs = read_table(spark, source, "raw_files"), read_table(spark, source, "job_runs")
     return recovery.reingest_stale(spark, lake.root, files, runs)
 
 
-def upsert_late_events(spark: SparkSession, snapshot: str) -> DataFrame:
+def upsert_late_events(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after merging the decoded feed into it, late records included."""
-    lake = RestoredLake(spark, snapshot, "curated_events")
-    merge.upsert_events(spark, lake.root, read_feed(spark, snapshot))
+    lake = RestoredLake(spark, source, "curated_events")
+    merge.upsert_events(spark, lake.root, read_feed(spark, source))
     return lake.events.read()
 
 
-def refresh_changed_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def refresh_changed_features(spark: SparkSession, source: str) -> DataFrame:
     """The new feature rows of the partitions that merging the decoded feed changes."""
-    lake = RestoredLake(spark, snapshot, "curated_events", "daily_features")
-    return merge.upsert_and_refresh(spark, lake.root, read_feed(spark, snapshot))
+    lake = RestoredLake(spark, source, "curated_events", "daily_features")
+    return merge.upsert_and_refresh(spark, lake.root, read_feed(spark, source))
 
 
-def repair_misdated_events(spark: SparkSession, snapshot: str) -> DataFrame:
+def repair_misdated_events(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after moving every event to its UTC day."""
-    lake = RestoredLake(spark, snapshot, "curated_events")
+    lake = RestoredLake(spark, source, "curated_events")
     maintenance.repair_days(spark, lake.root, lake.folder.remove)
     return lake.events.read()
 
 
-def apply_retention(spark: SparkSession, snapshot: str, today: date = defaults.TODAY) -> DataFrame:
+def apply_retention(spark: SparkSession, source: str, today: date = defaults.TODAY) -> DataFrame:
     """Each curated partition's rows before and after the expired ones are removed."""
-    lake = RestoredLake(spark, snapshot, "curated_events")
-    roster = read_table(spark, snapshot, "tenant_roster")
+    lake = RestoredLake(spark, source, "curated_events")
+    roster = read_table(spark, source, "tenant_roster")
     return maintenance.expire_partitions(spark, lake.root, today, roster, lake.folder.remove)
 
 
-def erase_visitors(spark: SparkSession, snapshot: str) -> DataFrame:
+def erase_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after erasing the visitors who asked for it."""
-    lake = RestoredLake(spark, snapshot, "curated_events", "daily_features")
-    requests = read_table(spark, snapshot, "erasure_requests")
+    lake = RestoredLake(spark, source, "curated_events", "daily_features")
+    requests = read_table(spark, source, "erasure_requests")
     maintenance.erase_visitors(spark, lake.root, requests, lake.folder.remove)
     return lake.events.read()

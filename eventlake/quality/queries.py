@@ -10,99 +10,99 @@ from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import read_events, read_feed, read_table, read_tables
 
 
-def discover_tenants(spark: SparkSession, snapshot: str) -> DataFrame:
+def discover_tenants(spark: SparkSession, source: str) -> DataFrame:
     """The tenants that landed data on each day, with their standing in the roster."""
-    return files.landed_tenants(*read_tables(spark, snapshot, "raw_files", "tenant_roster"))
+    return files.landed_tenants(*read_tables(spark, source, "raw_files", "tenant_roster"))
 
 
-def landing_file_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def landing_file_profile(spark: SparkSession, source: str) -> DataFrame:
     """The volume and the empty, late and ignored files of each landing folder."""
-    return files.folder_profile(read_table(spark, snapshot, "raw_files"))
+    return files.folder_profile(read_table(spark, source, "raw_files"))
 
 
-def quarantine_rejected_records(spark: SparkSession, snapshot: str) -> DataFrame:
+def quarantine_rejected_records(spark: SparkSession, source: str) -> DataFrame:
     """The quarantine table: every record that ingest drops, with its reason and its line."""
     folder = scratch_folder(spark, "quarantine")
-    return lines.quarantine(read_table(spark, snapshot, "raw_lines"), folder.path)
+    return lines.quarantine(read_table(spark, source, "raw_lines"), folder.path)
 
 
 def empty_input_check(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.LANDING_DAYS
+    spark: SparkSession, source: str, period: defaults.Period = defaults.LANDING_DAYS
 ) -> DataFrame:
     """Whether each scheduled tenant's ingest would fail, write nothing or succeed on each day."""
-    tables = read_tables(spark, snapshot, "raw_files", "raw_lines", "tenant_roster")
+    tables = read_tables(spark, source, "raw_files", "raw_lines", "tenant_roster")
     return lines.input_readiness(*tables, *period)
 
 
-def raw_schema_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+def raw_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """The fields and JSON types that producers send, expected or not."""
-    return lines.field_census(read_table(spark, snapshot, "raw_lines"))
+    return lines.field_census(read_table(spark, source, "raw_lines"))
 
 
-def repeated_file_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
+def repeated_file_uploads(spark: SparkSession, source: str) -> DataFrame:
     """The landed files that repeat an earlier file line for line."""
-    return lines.repeated_uploads(read_table(spark, snapshot, "raw_lines"))
+    return lines.repeated_uploads(read_table(spark, source, "raw_lines"))
 
 
-def ingest_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
+def ingest_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The invalid, off-day, superseded and kept records of each landing day and tenant."""
-    return deliveries.record_balance(read_feed(spark, snapshot))
+    return deliveries.record_balance(read_feed(spark, source))
 
 
-def misfiled_tenant_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def misfiled_tenant_report(spark: SparkSession, source: str) -> DataFrame:
     """The records that landed outside their own tenant's folder."""
-    return deliveries.misfiled_records(read_feed(spark, snapshot))
+    return deliveries.misfiled_records(read_feed(spark, source))
 
 
-def off_day_event_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def off_day_event_report(spark: SparkSession, source: str) -> DataFrame:
     """The events that the run-date rule loses, by tenant and by days late or early."""
-    return deliveries.off_day_records(read_feed(spark, snapshot))
+    return deliveries.off_day_records(read_feed(spark, source))
 
 
-def duplicate_version_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def duplicate_version_report(spark: SparkSession, source: str) -> DataFrame:
     """The redelivered, revised and ambiguous events of each day and tenant."""
-    return deliveries.repeat_patterns(read_feed(spark, snapshot))
+    return deliveries.repeat_patterns(read_feed(spark, source))
 
 
-def feature_completeness_by_wait(spark: SparkSession, snapshot: str) -> DataFrame:
+def feature_completeness_by_wait(spark: SparkSession, source: str) -> DataFrame:
     """How complete each day's features would be if built some hours after its end."""
-    return deliveries.completeness_by_wait(read_feed(spark, snapshot))
+    return deliveries.completeness_by_wait(read_feed(spark, source))
 
 
-def payload_key_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def payload_key_profile(spark: SparkSession, source: str) -> DataFrame:
     """The payload keys of each tenant and event type."""
-    return deliveries.payload_keys(read_feed(spark, snapshot))
+    return deliveries.payload_keys(read_feed(spark, source))
 
 
-def reingest_diff(spark: SparkSession, snapshot: str) -> DataFrame:
+def reingest_diff(spark: SparkSession, source: str) -> DataFrame:
     """The curated rows that a backfill from the decoded feed would add, remove or change."""
-    tables = read_tables(spark, snapshot, "raw_events", "curated_events")
+    tables = read_tables(spark, source, "raw_events", "curated_events")
     return consistency.backfill_preview(*tables)
 
 
 def feature_reconciliation(
-    spark: SparkSession, snapshot: str, since: date = defaults.CURATED_DAYS.first
+    spark: SparkSession, source: str, since: date = defaults.CURATED_DAYS.first
 ) -> DataFrame:
     """Whether each stored feature row is right, stale, orphaned or missing."""
-    tables = read_tables(spark, snapshot, "curated_events", "daily_features")
+    tables = read_tables(spark, source, "curated_events", "daily_features")
     return consistency.reconcile_features(*tables, since)
 
 
 def missing_partition_ranges(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.EXPECTED_DAYS
+    spark: SparkSession, source: str, period: defaults.Period = defaults.EXPECTED_DAYS
 ) -> DataFrame:
     """The runs of days on which a scheduled tenant has no curated data."""
-    tables = read_tables(spark, snapshot, "curated_events", "tenant_roster", "raw_files")
+    tables = read_tables(spark, source, "curated_events", "tenant_roster", "raw_files")
     return consistency.missing_ranges(*tables, *period)
 
 
 def volume_anomalies(
-    spark: SparkSession, snapshot: str, period: defaults.Period = defaults.CURATED_DAYS
+    spark: SparkSession, source: str, period: defaults.Period = defaults.CURATED_DAYS
 ) -> DataFrame:
     """Each tenant's daily event count, judged a surge, a drop or normal."""
-    return drift.unusual_volumes(read_events(spark, snapshot), *period)
+    return drift.unusual_volumes(read_events(spark, source), *period)
 
 
-def event_type_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+def event_type_drift(spark: SparkSession, source: str) -> DataFrame:
     """Each tenant's daily mix of event types against the week before."""
-    return drift.type_mix(read_events(spark, snapshot))
+    return drift.type_mix(read_events(spark, source))

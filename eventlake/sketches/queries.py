@@ -7,23 +7,23 @@ from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import read_events, read_feed
 
 
-def approx_active_visitors(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_active_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The estimated visitors of each tenant and period, answered from stored daily sketches."""
     table = distinct.visitor_sketch_table(spark, scratch_folder(spark, "sketches").path)
-    table.replace_partitions(distinct.visitor_sketches(read_events(spark, snapshot)))
+    table.replace_partitions(distinct.visitor_sketches(read_events(spark, source)))
     return distinct.visitors_by_period(table.read())
 
 
-def approx_duplicate_rate(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_duplicate_rate(spark: SparkSession, source: str) -> DataFrame:
     """The estimated events and share of repeated deliveries of each day and tenant."""
-    return distinct.duplicate_rates(read_feed(spark, snapshot))
+    return distinct.duplicate_rates(read_feed(spark, source))
 
 
-def approx_arrival_delay(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_arrival_delay(spark: SparkSession, source: str) -> DataFrame:
     """The estimated median and tail delay from event to arrival, per landing day and tenant."""
-    return quantiles.arrival_delays(read_feed(spark, snapshot))
+    return quantiles.arrival_delays(read_feed(spark, source))
 
 
-def approx_hot_event_keys(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_hot_event_keys(spark: SparkSession, source: str) -> DataFrame:
     """The event ids that have more than a thousandth of all records."""
-    return frequent.hot_event_keys(read_feed(spark, snapshot))
+    return frequent.hot_event_keys(read_feed(spark, source))

@@ -1,4 +1,4 @@
-"""The ``dt=D/tenant_id=T`` folders of the lake, on any file system that Hadoop can reach.
+"""The ``dt=D/tenant_id=T`` folders of the lake.
 
 Only folder names are handled here, so the work is bounded by days times tenants. Listing the
 files inside them, and reading those, is left to Spark.
@@ -6,15 +6,13 @@ files inside them, and reading those, is left to Spark.
 
 import re
 from collections.abc import Collection
-from contextlib import AbstractContextManager
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from eventlake.session import session_settings
+from eventlake.sources.files import children
 
 # The folder name that Spark gives to a null or empty partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -27,34 +25,6 @@ class Partition(NamedTuple):
     tenant: str | None
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.createNewFile(location)
-
-
-def children(spark: SparkSession, path: str, prefix: str = "") -> dict[str, str]:
-    """The entries of a folder whose names start with ``prefix``, as path to rest of name."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return {}
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-    names = [status.getPath().getName() for status in file_system.listStatus(location, wanted)]
-    return {f"{path}/{name}": name.removeprefix(prefix) for name in sorted(names)}
-
-
 def day_folders(
     spark: SparkSession, table: str, days: Collection[date] | None = None, column: str = "dt"
 ) -> dict[str, date]:
@@ -81,23 +51,7 @@ def tenant_folders(
     }
 
 
-def partition_paths(spark: SparkSession, table: str, wanted: set[Partition]) -> list[str]:
+def partition_paths(spark: SparkSession, table: str, wanted: Collection[Partition]) -> list[str]:
     """The folders that exist for the given partitions of a table."""
     folders = tenant_folders(spark, table, {partition.day for partition in wanted})
     return [path for path, partition in folders.items() if partition in wanted]
-
-
-def literal(path: str) -> str:
-    """A path escaped so that Spark's readers do not take it for a pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
-
-
-def quick_listing(spark: SparkSession, table: str) -> AbstractContextManager[None]:
-    """The settings under which to open a table.
-
-    Spark starts a listing job for every day with over 32 tenants. That pays on an object store,
-    but takes ten times as long as listing a mounted disk directly.
-    """
-    file_system, _ = hadoop_path(spark, table)
-    direct = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
-    return session_settings(spark, direct if file_system.getUri().getScheme() == "file" else {})

@@ -1,8 +1,9 @@
 """Where each dataset lies below the root of a lake."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, PARTITION_KEY
+from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, DATASETS, PARTITION_KEY
+from eventlake.sources import files
 from eventlake.sources.landing import LandingZone
 from eventlake.sources.tables import PartitionedTable
 
@@ -20,5 +21,26 @@ class Lake:
         self.features = PartitionedTable(
             spark, f"{self.root}/curated/features", DAILY_FEATURES, PARTITION_KEY
         )
-        self.run_log = f"{self.root}/job_runs"
+        self.run_log = self.flat_table("job_runs")
+        self.quarantine = f"{self.root}/quarantine"
         self.staging = f"{self.root}/_staging"
+
+    def flat_table(self, name: str) -> str:
+        """Where a dataset lies if it is kept as one Parquet file or folder, as the roster is."""
+        return f"{self.root}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        """One of ``DATASETS``: its flat table if there is one, or else its folders in the lake."""
+        schema = DATASETS[name]
+        in_folders = {
+            "raw_files": self.raw.files,
+            "raw_lines": self.raw.lines,
+            "raw_events": self.raw.read,
+            "curated_events": self.events.read,
+            "daily_features": self.features.read,
+        }
+        if name not in in_folders or files.exists(self.spark, self.flat_table(name)):
+            return self.spark.read.schema(schema).parquet(files.literal(self.flat_table(name)))
+        if not any(files.exists(self.spark, f"{self.root}/{zone}") for zone in ("raw", "curated")):
+            raise FileNotFoundError(f"{self.root} is no lake, and holds no {name}.parquet")
+        return in_folders[name]().select(*schema.names)

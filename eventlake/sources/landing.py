@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions.records import DATA_EXTENSION, JSON_OPTIONS, empty_to_null, non_empty
-from eventlake.schemas import PARTITION_KEY, RAW_RECORD, TEXT, schema_of
-from eventlake.sources import folders
+from eventlake.operators.ranking import number_rows
+from eventlake.schemas import PARTITION_KEY, RAW_FILE, RAW_LINE, RAW_RECORD, TEXT, schema_of
+from eventlake.sources import files, folders
 from eventlake.sources.folders import NULL_FOLDER, Partition
+from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import days_of
-from eventlake.sources.writing import cluster_by_partition, partitioned_writer
+from eventlake.sources.writing import cluster_by_partition, writer_of
 
 _SUSPECT = "_suspect_line"
 _READ_SCHEMA = StructType([*RAW_RECORD, *schema_of(**{_SUSPECT: TEXT})])
 _READ_OPTIONS = {
     **JSON_OPTIONS,
-    "recursiveFileLookup": "true",
     "pathGlobFilter": f"*.{DATA_EXTENSION}",
     "columnNameOfCorruptRecord": _SUSPECT,
 }
+_NO_DISCOVERY = {"recursiveFileLookup": "true"}
 
 # The JSON writer would take tenant_id out of the line, and the text writer cannot name its files
 # .json. The CSV writer can, and with these options it writes a single column as it is.
@@ -42,8 +44,9 @@ _VERBATIM_CSV = {
 
 @dataclass(frozen=True)
 class LandingZone:
-    """The raw files of a lake. Reads give the five fields, ``landing_dt`` and ``landing_tenant``.
+    """The raw files of a lake.
 
+    A record is read as ``landing_dt`` and ``landing_tenant``, its five fields, and ``landed_at``.
     A malformed line never fails a read: it is one record whose five fields are null.
     """
 
@@ -52,33 +55,44 @@ class LandingZone:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of all days, or of the given days without listing any other day's files."""
-        return self._read(folders.day_folders(self.spark, self.path, days))
+        return self._records(self._day_folders(days))
 
-    def read_folders(self, wanted: set[Partition]) -> DataFrame:
+    def read_folders(self, wanted: Collection[Partition]) -> DataFrame:
         """The records in the given tenant folders. Folders that do not exist are skipped."""
-        return self._read(folders.partition_paths(self.spark, self.path, wanted))
+        return self._records(folders.partition_paths(self.spark, self.path, wanted))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The records of all files as a stream. A file is read once, however late it appears."""
         reader = self.spark.readStream.schema(_READ_SCHEMA).options(
-            **_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            **_READ_OPTIONS, **_NO_DISCOVERY, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
-        with folders.quick_listing(self.spark, self.path):
-            return _as_records(reader.json(folders.literal(self.path)))
+        with files.quick_listing(self.spark, self.path):
+            return _as_records(reader.json(files.literal(self.path)))
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
+        """The lines of all files as they were sent, numbered within each file from 1."""
+        scan = _in_folders(
+            self._load(self.spark.read.format("text"), self._day_folders(days)),
+            *_file_identity(),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("read_order"),
+        )
+        numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
+        return numbered.select(*RAW_LINE.names)
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
         """The listing: folder, name, size and time of each file, with an id made from its path.
 
         Spark does not list files of no bytes; reports on those need the store's own inventory.
         """
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return _in_folders(
-            self._load(reader, folders.day_folders(self.spark, self.path, days)),
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            _unescaped(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+        listing = _in_folders(
+            self._load(self.spark.read.format("binaryFile"), self._day_folders(days)),
+            *_file_identity(),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("landed_at"),
         )
+        return listing.select(*RAW_FILE.names)
 
     def tenant_folders(self, days: Collection[date] | None = None) -> set[Partition]:
         """The tenant days for which a folder exists, whatever it holds."""
@@ -91,10 +105,12 @@ class LandingZone:
         No file is replaced. Instead, the records that a folder already holds are subtracted,
         copy for copy, so a second export adds nothing and an interrupted one is completed.
         """
-        lines = _as_lines(records)
-        if folders.exists(self.spark, self.path):
-            lines = lines.exceptAll(_as_lines(self.read(days_of(records, "landing_dt"))))
-        self.append_lines(lines)
+        if not self._day_folders(None):
+            self.append_lines(_as_lines(records))
+            return
+        landed = self.read(days_of(records, "landing_dt"))
+        with scratch_folder(self.spark, "export") as scratch:
+            self.append_lines(scratch.store(_as_lines(records).exceptAll(_as_lines(landed))))
 
     def append_lines(self, lines: DataFrame, extension: str = DATA_EXTENSION) -> None:
         """Write each ``line`` to a new file in its folder; without a tenant, under its day."""
@@ -102,16 +118,20 @@ class LandingZone:
         in_tenant_folder = non_empty("tenant_id")
         for belongs, keys in ((in_tenant_folder, PARTITION_KEY), (~in_tenant_folder, ["dt"])):
             clustered = cluster_by_partition(placed.where(belongs).select(*keys, "line"), keys)
-            with partitioned_writer(clustered, keys) as writer:
-                writer.options(**_VERBATIM_CSV, extension=extension).csv(self.path, mode="append")
+            with writer_of(clustered) as writer:
+                writer.options(**_VERBATIM_CSV, extension=extension)
+                writer.partitionBy(*keys).csv(self.path, mode="append")
+
+    def _day_folders(self, days: Collection[date] | None) -> Collection[str]:
+        return folders.day_folders(self.spark, self.path, days)
 
-    def _read(self, paths: Collection[str]) -> DataFrame:
+    def _records(self, paths: Collection[str]) -> DataFrame:
         reader = self.spark.read.format("json").schema(_READ_SCHEMA).options(**_READ_OPTIONS)
         return _as_records(self._load(reader, paths))
 
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
-        with folders.quick_listing(self.spark, self.path):
-            return reader.load([folders.literal(path) for path in paths])
+        with files.quick_listing(self.spark, self.path):
+            return reader.load([files.literal(path) for path in paths], **_NO_DISCOVERY)
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
@@ -123,27 +143,39 @@ def _as_records(scan: DataFrame) -> DataFrame:
     # Spark keeps the fields it has read both when a payload is no object, which is wanted, and
     # when a line breaks off inside a nested value, which is not. Only the first is whole JSON.
     whole = F.col(_SUSPECT).isNull() | F.try_parse_json(_SUSPECT).isNotNull()
-    return _in_folders(scan, *(F.when(whole, F.col(name)).alias(name) for name in RAW_RECORD.names))
+    fields = (F.when(whole, F.col(name)).alias(name) for name in RAW_RECORD.names)
+    return _in_folders(scan, *fields, F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
+def _file_identity() -> list[Column]:
+    name = _unescaped(F.col("_metadata.file_name"))
+    return [F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name")]
 
 
 def _in_folders(scan: DataFrame, *columns: Column) -> DataFrame:
     """The folder of each row's file, then ``columns``. Files outside the layout are left out."""
-    day = F.when(_folder_value(1, "tenant_id=").isNull(), _folder_value(1, "dt="))
-    day = day.otherwise(_folder_value(2, "dt="))
+    tail = F.split(F.substring_index(F.input_file_name(), "/", -3), "/")
+    located = scan.select(*columns, tail.alias("_tail"))
+    outer, inner = F.get("_tail", 0), F.get("_tail", 1)
+    tenant_folder = _after(inner, "tenant_id=")
+    day = _after(F.when(tenant_folder.isNull(), inner).otherwise(outer), "dt=")
     # A tenant is escaped twice: once into a folder name, and once more into the file's URI.
-    tenant = _unescaped(_unescaped(_folder_value(1, "tenant_id=")))
-    return scan.select(
-        day.try_cast("date").alias("landing_dt"),
-        F.when(~tenant.isin("", NULL_FOLDER), tenant).alias("landing_tenant"),
-        *columns,
-    ).where(F.col("landing_dt").isNotNull())
-
-
-def _folder_value(levels_up: int, prefix: str) -> Column:
-    """The name of a folder above the file being read, after ``prefix``; null without that."""
-    tail = F.substring_index("_metadata.file_path", "/", -levels_up - 1)
-    name = F.substring_index(tail, "/", 1)
-    return F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
+    tenant = _unescaped(F.col("_tenant"))
+    return (
+        located.withColumn("_tenant", _unescaped(tenant_folder))
+        .select(
+            day.try_cast("date").alias("landing_dt"),
+            F.when(~F.col("_tenant").isin("", NULL_FOLDER), tenant).alias("landing_tenant"),
+            "*",
+        )
+        .drop("_tail", "_tenant")
+        .where(F.col("landing_dt").isNotNull())
+    )
+
+
+def _after(text: Column, prefix: str) -> Column:
+    """The rest of a text that starts with ``prefix``; null for any other."""
+    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1)))
 
 
 def _unescaped(text: Column) -> Column:

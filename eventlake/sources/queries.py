@@ -14,56 +14,57 @@ from eventlake.sources.folders import Partition
 from eventlake.sources.snapshot import RestoredLake, read_events, read_feed
 
 
-def raw_json_scan(spark: SparkSession, snapshot: str) -> DataFrame:
+def raw_json_scan(spark: SparkSession, source: str) -> DataFrame:
     """Every record of the landing zone, with its folder and parsed time, before any filter."""
-    return _with_payload_json(parse_records(RestoredLake(spark, snapshot, "raw_lines").raw.read()))
+    return _with_payload_json(parse_records(RestoredLake(spark, source, "raw_lines").raw.read()))
 
 
 def raw_partition_scan(
-    spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE, tenant: str | None = None
+    spark: SparkSession, source: str, day: date = defaults.RUN_DATE, tenant: str | None = None
 ) -> DataFrame:
     """The records of one landing day, or of one tenant's folder in it; no other file is opened."""
-    raw = RestoredLake(spark, snapshot, "raw_lines").raw
+    raw = RestoredLake(spark, source, "raw_lines").raw
     records = raw.read_folders({Partition(day, tenant)}) if tenant else raw.read([day])
     return _with_payload_json(records)
 
 
-def land_raw_events(spark: SparkSession, snapshot: str) -> DataFrame:
+def land_raw_events(spark: SparkSession, source: str) -> DataFrame:
     """The decoded feed as read back after exporting it into an empty landing zone."""
-    raw = RestoredLake(spark, snapshot).raw
-    raw.land(read_feed(spark, snapshot))
+    raw = RestoredLake(spark, source).raw
+    raw.land(read_feed(spark, source))
     return _with_payload_json(raw.read())
 
 
 def curated_day_scan(
-    spark: SparkSession, snapshot: str, day: date = defaults.RUN_DATE
+    spark: SparkSession, source: str, day: date = defaults.RUN_DATE
 ) -> DataFrame:
     """One curated day, with the day and the tenant recovered from the folder names."""
-    return RestoredLake(spark, snapshot, "curated_events").events.read([day])
+    return RestoredLake(spark, source, "curated_events").events.read([day])
 
 
-def cluster_by_partition(spark: SparkSession, snapshot: str) -> DataFrame:
+def cluster_by_partition(spark: SparkSession, source: str) -> DataFrame:
     """The rows and files of each partition after a clustered write of all curated events."""
-    stored = RestoredLake(spark, snapshot, "curated_events").events.read()
+    stored = RestoredLake(spark, source, "curated_events").events.read()
     per_file = stored.groupBy(*PARTITION_KEY, F.input_file_name()).count()
     return per_file.groupBy(*PARTITION_KEY).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("file_count")
     )
 
 
-def curated_sink(spark: SparkSession, snapshot: str) -> DataFrame:
+def curated_sink(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after the decoded feed has replaced the partitions that it covers."""
-    table = RestoredLake(spark, snapshot, "curated_events").events
-    table.replace_partitions(curate(read_feed(spark, snapshot)))
+    table = RestoredLake(spark, source, "curated_events").events
+    table.replace_partitions(curate(read_feed(spark, source)))
     return table.read()
 
 
-def feature_sink(spark: SparkSession, snapshot: str) -> DataFrame:
+def feature_sink(spark: SparkSession, source: str) -> DataFrame:
     """The feature table after fresh counts of all curated events have replaced their rows."""
-    table = RestoredLake(spark, snapshot, "daily_features").features
-    table.replace_partitions(daily_features(read_events(spark, snapshot)))
+    table = RestoredLake(spark, source, "daily_features").features
+    table.replace_partitions(daily_features(read_events(spark, source)))
     return table.read()
 
 
 def _with_payload_json(records: DataFrame) -> DataFrame:
-    return records.withColumn("payload_json", payload_to_json("payload")).drop("payload")
+    shown = records.withColumn("payload_json", payload_to_json("payload"))
+    return shown.drop("payload", "landed_at")

@@ -5,7 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.sources.folders import hadoop_path, literal
+from eventlake.sources.files import hadoop_path, literal
+from eventlake.sources.writing import writer_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,8 @@ class OwnFolder:
     def store(self, rows: DataFrame, name: str = "rows") -> DataFrame:
         """Write rows into this folder and return them as read back."""
         path = f"{self.path}/{name}"
-        rows.write.parquet(path)
+        with writer_of(rows) as writer:
+            writer.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
     def remove(self, path: str) -> None:
@@ -50,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
     return context.getCheckpointDir()

@@ -1,54 +1,57 @@
 """Snapshots: a lake exported as one flat Parquet table per dataset, ``<name>.parquet``.
 
-Reports read a snapshot directly. A job that changes a lake is rehearsed on a copy that is restored
-from the snapshot into a scratch folder, so the snapshot itself is never written to.
+The ``source`` of a query is the folder of a snapshot or the root of a live lake, and is never
+written to. Reports read it directly. A job that changes a lake is rehearsed on a copy that is
+restored from the source into a scratch folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.functions.records import is_data_file
-from eventlake.sources.folders import literal
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
+from eventlake.sources.writing import write_side_by_side
 
 
-def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """One table of a snapshot."""
-    return spark.read.parquet(literal(f"{snapshot}/{name}.parquet"))
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One dataset of a snapshot or a lake."""
+    return Lake(spark, source).read(name)
 
 
-def read_tables(spark: SparkSession, snapshot: str, *names: str) -> list[DataFrame]:
-    """Several tables of a snapshot, in the order named."""
-    return [read_table(spark, snapshot, name) for name in names]
+def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+    """Several datasets, in the order named."""
+    return [read_table(spark, source, name) for name in names]
 
 
-def read_events(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The curated events of a snapshot."""
-    return read_table(spark, snapshot, "curated_events")
+def read_events(spark: SparkSession, source: str) -> DataFrame:
+    """The curated events."""
+    return read_table(spark, source, "curated_events")
 
 
-def read_feed(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The decoded feed of a snapshot: one row per delivered record, valid or not."""
-    return read_table(spark, snapshot, "raw_events")
+def read_feed(spark: SparkSession, source: str) -> DataFrame:
+    """The decoded feed: one row per delivered record, valid or not."""
+    return read_table(spark, source, "raw_events")
 
 
 class RestoredLake(Lake):
-    """A throwaway lake that holds the named tables of a snapshot in the lake's own layout.
+    """A throwaway lake that holds the named datasets of a source in the lake's own layout.
 
     The names are among ``raw_lines``, ``curated_events``, ``daily_features`` and ``job_runs``.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: str, *names: str):
+    def __init__(self, spark: SparkSession, source: str, *names: str):
         self.folder = scratch_folder(spark, "lake")
         super().__init__(spark, self.folder.path)
         restore = {
             "raw_lines": self._restore_files,
-            "curated_events": self.events.replace_partitions,
-            "daily_features": self.features.replace_partitions,
+            "curated_events": self.events.append,
+            "daily_features": self.features.append,
             "job_runs": lambda runs: runs.write.parquet(self.run_log),
         }
-        for name in names:
-            restore[name](read_table(spark, snapshot, name))
+        writes = [partial(restore[name], read_table(spark, source, name)) for name in names]
+        write_side_by_side(spark, writes)
 
     def _restore_files(self, lines: DataFrame) -> None:
         self.raw.append_lines(lines.where(is_data_file()))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
 from eventlake.schemas import INSTANT, LONG, PARTITION_KEY, TEXT, schema_of
-from eventlake.sources import folders
+from eventlake.sources import files, folders
 from eventlake.sources.folders import Partition
-from eventlake.sources.writing import cluster_by_partition, partitioned_writer
+from eventlake.sources.writing import cluster_by_partition, writer_of
 
 _BINARY_FILE = schema_of(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
 
@@ -26,28 +26,36 @@ class PartitionedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without listing any other day's files."""
-        return self._load("parquet", self.schema, self._day_folders(days))
+        return self.read_folders(self.day_folders(days))
 
-    def read_partitions(self, partitions: set[Partition]) -> DataFrame:
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given tenant days, without listing any other partition's files."""
-        return self._load("parquet", self.schema, self.paths_of(partitions))
+        return self.read_folders(self.paths_of(partitions))
 
-    def days(self) -> set[date]:
-        """The days that the table holds, from its folder names alone."""
-        return set(self._day_folders().values())
+    def read_folders(self, paths: Collection[str]) -> DataFrame:
+        """The rows below some of the table's folders."""
+        return self._load("parquet", self.schema, paths)
+
+    def day_folders(self, days: Collection[date] | None = None) -> dict[str, date]:
+        """The table's day folders, as path to day; only those of ``days``, if given."""
+        return folders.day_folders(self.spark, self.path, days, self.partition_by[0])
 
     def partitions(self, days: Collection[date] | None = None) -> set[Partition]:
         """The tenant days that the table holds, from its folder names alone."""
         return set(folders.tenant_folders(self.spark, self.path, days).values())
 
-    def paths_of(self, partitions: set[Partition]) -> list[str]:
+    def paths_of(self, partitions: Collection[Partition]) -> list[str]:
         """The folders that exist for the given tenant days."""
         return folders.partition_paths(self.spark, self.path, partitions)
 
-    def data_files(self) -> DataFrame:
+    def data_files(self, days: Collection[date] | None = None) -> DataFrame:
         """The path, time, length and partition of every data file, even of one without rows."""
         listing = StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
-        return self._load("binaryFile", listing, self._day_folders()).drop("content")
+        return self._load("binaryFile", listing, self.day_folders(days)).drop("content")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. Unlike replacing partitions, this is not safe to repeat."""
+        self._write(rows, "append", clustered=False)
 
     def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, whole, each partition that receives rows; leave the files of all others alone.
@@ -55,21 +63,22 @@ class PartitionedTable:
         Writing the same rows again gives the same table. Pass ``clustered`` if the rows are
         already spread over tasks as they should be over files.
         """
+        self._write(rows, "overwrite", clustered)
+
+    def _write(self, rows: DataFrame, mode: str, clustered: bool) -> None:
         rows = rows.select(*self.schema.names)
         if not clustered:
             rows = cluster_by_partition(rows, self.partition_by)
-        with partitioned_writer(rows, self.partition_by) as writer:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _day_folders(self, days: Collection[date] | None = None) -> dict[str, date]:
-        return folders.day_folders(self.spark, self.path, days, self.partition_by[0])
+        with writer_of(rows) as writer:
+            writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode, self.partition_by)
 
     def _load(self, source: str, schema: StructType, paths: Collection[str]) -> DataFrame:
         reader = self.spark.read.format(source).schema(schema)
         if paths:
             reader = reader.option("basePath", self.path)
-        with folders.quick_listing(self.spark, self.path):
-            return reader.load([folders.literal(path) for path in paths]).select(*schema.names)
+        with files.quick_listing(self.spark, self.path):
+            return reader.load([files.literal(path) for path in paths]).select(*schema.names)
 
 
 def days_of(rows: DataFrame, column: str) -> set[date]:

@@ -1,25 +1,35 @@
-"""How rows are spread over tasks and files when they are written into partition folders."""
+"""How rows are written, and how they are spread over tasks and files for it."""
 
-from collections.abc import Iterator
+import random
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from eventlake.operators.joins import join_on
 from eventlake.session import session_settings
-from eventlake.sources.scratch import OwnFolder
 
-TARGET_FILE_ROWS = 500_000
 MAX_FILE_ROWS = 1_000_000
 
 # Wide enough that a small partition seldom shares a shuffle block with a large one and is split
 # along with it; narrow enough that Spark still tracks the size of every block.
 _CLUSTER_WIDTH = 1999
 
-# On a mounted disk Hadoop would put a checksum file beside every data file. Other file systems
-# ignore these options.
-_NO_CHECKSUM_FILES = {
+_SETTINGS = {
+    # Small partitions cost time per file, not per byte, so they are kept spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Unlike Spark's default encoding, this one has statistics by which readers can skip rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Parquet would start a dictionary for these columns in every file, only to give it up.
+_MOSTLY_DISTINCT = ["event_id", "event_ts", "event_ts_ts", "payload_json", "line"]
+
+_OPTIONS = {
+    "maxRecordsPerFile": MAX_FILE_ROWS,
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_DISTINCT},
+    # On a mounted disk Hadoop would put a checksum file beside every data file.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -34,28 +44,20 @@ def cluster_by_partition(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.hint("rebalance", _CLUSTER_WIDTH, *keys)
 
 
-def cluster_into_files(
-    rows: DataFrame, keys: list[str], spread_by: str, scratch: OwnFolder
-) -> DataFrame:
-    """Cut each partition into the number of files that its row count calls for.
-
-    This is exact where ``cluster_by_partition`` is a good guess, but passes over the key columns
-    once more, so it suits stored rows. ``spread_by`` is a column that is unique in a partition.
-    """
-    wanted = F.ceil(F.count("*") / TARGET_FILE_ROWS).alias("_files")
-    sizes = scratch.store(rows.groupBy(*keys).agg(wanted), "sizes")
-    file_no = F.pmod(F.xxhash64(spread_by), F.col("_files"))
-    return join_on(rows, sizes, keys).repartition(*keys, file_no).drop("_files")
-
-
 @contextmanager
-def partitioned_writer(clustered: DataFrame, keys: list[str]) -> Iterator[DataFrameWriter]:
-    """A writer of clustered rows into one folder per partition.
-
-    Small partitions cost time per file, not per byte, so they are kept spread over all cores.
-    """
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with session_settings(clustered.sparkSession, spread):
-        yield clustered.write.partitionBy(*keys).options(
-            maxRecordsPerFile=MAX_FILE_ROWS, **_NO_CHECKSUM_FILES
-        )
+def writer_of(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """The writer that the library uses for all its files, valid inside the ``with`` block."""
+    # Writes with the same attempt number share a work folder, from which an append would also
+    # commit whatever a killed one had left there.
+    own_attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(30)}
+    with session_settings(rows.sparkSession, _SETTINGS):
+        yield rows.write.options(**_OPTIONS, **own_attempt)
+
+
+def write_side_by_side(spark: SparkSession, writes: list[Callable[[], object]]) -> None:
+    """Run writes to different tables at once, so that one's commit leaves no core idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    # The settings are held for all writes, or the first to finish would take them from the rest.
+    with session_settings(spark, _SETTINGS), ThreadPoolExecutor() as pool:
+        for running in [pool.submit(in_callers_job_group(write)) for write in writes]:
+            running.result()

@@ -15,54 +15,54 @@ from eventlake.streaming.job import StreamJob
 REPLAY_BATCHES = 3
 
 
-def stream_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after all landed files were merged into an empty one as a stream."""
-    lake = RestoredLake(spark, snapshot, "raw_lines")
+    lake = RestoredLake(spark, source, "raw_lines")
     files_per_batch = max(1, math.ceil(lake.raw.files().count() / REPLAY_BATCHES))
     return ingest.ContinuousIngest(spark, lake.root).drain(lake.raw.stream(files_per_batch))
 
 
-def stream_daily_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_daily_features(spark: SparkSession, source: str) -> DataFrame:
     """The feature table that a stream of raw records leaves, revisions taken into account."""
-    return _on_feed(ingest.LiveDailyFeatures, spark, snapshot)
+    return _on_feed(ingest.LiveDailyFeatures, spark, source)
 
 
-def stream_drop_redeliveries(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, source: str) -> DataFrame:
     """The log that holds each version of each event once."""
-    return _on_feed(ingest.VersionLog, spark, snapshot)
+    return _on_feed(ingest.VersionLog, spark, source)
 
 
-def stream_late_event_routing(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_late_event_routing(spark: SparkSession, source: str) -> DataFrame:
     """A summary of the accepted, after-close, late, early and invalid outputs."""
-    return ingest.route_summary(_on_feed(ingest.RecordRouter, spark, snapshot))
+    return ingest.route_summary(_on_feed(ingest.RecordRouter, spark, source))
 
 
-def stream_silence_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, source: str) -> DataFrame:
     """The closed and the still open alerts for feeds that went silent for over an hour."""
-    return _on_feed(tenants.SilenceAlerts, spark, snapshot)
+    return _on_feed(tenants.SilenceAlerts, spark, source)
 
 
-def stream_sliding_features(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_sliding_features(spark: SparkSession, source: str) -> DataFrame:
     """The tenant features of each hour-long window, one starting every fifteen minutes."""
-    return _on_events(tenants.SlidingFeatures, spark, snapshot)
+    return _on_events(tenants.SlidingFeatures, spark, source)
 
 
-def stream_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, source: str) -> DataFrame:
     """The visitor sessions that a stream of events leaves, open ones included."""
-    return _on_events(visitors.LiveSessions, spark, snapshot)
+    return _on_events(visitors.LiveSessions, spark, source)
 
 
-def stream_click_purchase_join(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_click_purchase_join(spark: SparkSession, source: str) -> DataFrame:
     """Each purchase paired with its visitor's clicks of the half hour before."""
-    return _on_events(visitors.ClickPurchaseJoin, spark, snapshot)
+    return _on_events(visitors.ClickPurchaseJoin, spark, source)
 
 
-def _on_feed(job: type[StreamJob], spark: SparkSession, snapshot: str) -> DataFrame:
-    return _replay(job, read_feed(spark, snapshot), DELIVERED_RECORD, "landed_at")
+def _on_feed(job: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
+    return _replay(job, read_feed(spark, source), DELIVERED_RECORD, "landed_at")
 
 
-def _on_events(job: type[StreamJob], spark: SparkSession, snapshot: str) -> DataFrame:
-    return _replay(job, read_events(spark, snapshot), CURATED_EVENT, "event_ts_ts")
+def _on_events(job: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
+    return _replay(job, read_events(spark, source), CURATED_EVENT, "event_ts_ts")
 
 
 def _replay(job: type[StreamJob], rows: DataFrame, schema: StructType, clock: str) -> DataFrame:
