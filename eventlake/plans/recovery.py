@@ -13,7 +13,8 @@ from eventlake.operators.ranking import number_rows
 from eventlake.plans.ingest import in_own_folder
 from eventlake.plans.rewrite import open_lake, rewrite_events
 from eventlake.schemas import FOLDER_KEY, JOB_RUN
-from eventlake.sources.folders import Partition, literal
+from eventlake.sources.files import literal
+from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import partitions_of

@@ -6,15 +6,18 @@ are first staged in the lake and marked ready, and the next job publishes whatev
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.operators.features import daily_features
+from eventlake.operators.joins import join_on
 from eventlake.schemas import CURATED_EVENT, PARTITION_KEY
-from eventlake.sources import folders
+from eventlake.sources import files
 from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import OwnFolder
 from eventlake.sources.tables import partitions_of
-from eventlake.sources.writing import cluster_into_files
+
+TARGET_FILE_ROWS = 500_000
 
 _ROWS = "rows"
 _READY, _WITH_FEATURES, _PUBLISHED = "READY", "WITH_FEATURES", "PUBLISHED"
@@ -23,12 +26,12 @@ _READY, _WITH_FEATURES, _PUBLISHED = "READY", "WITH_FEATURES", "PUBLISHED"
 def open_lake(spark: SparkSession, root: str) -> Lake:
     """The lake at ``root``, after finishing any rewrite that an earlier job left half done."""
     lake = Lake(spark, root)
-    for stage in folders.children(spark, lake.staging):
-        markers = set(folders.children(spark, stage).values())
+    for stage in files.children(spark, lake.staging):
+        markers = set(files.children(spark, stage).values())
         if _READY in markers and _PUBLISHED not in markers:
-            rows = spark.read.schema(CURATED_EVENT).parquet(folders.literal(f"{stage}/{_ROWS}"))
+            rows = spark.read.schema(CURATED_EVENT).parquet(files.literal(f"{stage}/{_ROWS}"))
             _publish(lake, rows, _WITH_FEATURES in markers)
-            folders.touch(spark, f"{stage}/{_PUBLISHED}")
+            files.touch(spark, f"{stage}/{_PUBLISHED}")
     return lake
 
 
@@ -40,8 +43,8 @@ def rewrite_events(lake: Lake, rows: DataFrame, with_features: bool = False) ->
     stage = OwnFolder(lake.spark, lake.staging, "rewrite")
     staged = stage.store(rows.select(*CURATED_EVENT.names), _ROWS)
     if with_features:
-        folders.touch(lake.spark, f"{stage.path}/{_WITH_FEATURES}")
-    folders.touch(lake.spark, f"{stage.path}/{_READY}")
+        files.touch(lake.spark, f"{stage.path}/{_WITH_FEATURES}")
+    files.touch(lake.spark, f"{stage.path}/{_READY}")
     _publish(lake, staged, with_features)
     written = partitions_of(staged)
     # The marker goes first, so that a half-removed stage is never taken for a ready one.
@@ -52,14 +55,17 @@ def rewrite_events(lake: Lake, rows: DataFrame, with_features: bool = False) ->
 
 def abandoned_copies(lake: Lake) -> list[str]:
     """The folders in which stopped jobs left copies of events. An opened lake needs none."""
-    stages = (f"{stage}/{_ROWS}" for stage in folders.children(lake.spark, lake.staging))
-    unfinished_writes = folders.children(lake.spark, lake.events.path, ".spark-staging-")
-    return [*(path for path in stages if folders.exists(lake.spark, path)), *unfinished_writes]
+    stages = (f"{stage}/{_ROWS}" for stage in files.children(lake.spark, lake.staging))
+    unfinished_writes = files.children(lake.spark, lake.events.path, ".spark-staging-")
+    return [*(path for path in stages if files.exists(lake.spark, path)), *unfinished_writes]
 
 
 def _publish(lake: Lake, staged: DataFrame, with_features: bool) -> None:
     with OwnFolder(lake.spark, lake.staging, "sizes") as scratch:
-        files = cluster_into_files(staged, PARTITION_KEY, "event_id", scratch)
-        lake.events.replace_partitions(files, clustered=True)
+        wanted = F.ceil(F.count("*") / TARGET_FILE_ROWS).alias("_files")
+        sizes = scratch.store(staged.groupBy(*PARTITION_KEY).agg(wanted), "sizes")
+        file_no = F.pmod(F.xxhash64("event_id"), F.col("_files"))
+        spread = join_on(staged, sizes, PARTITION_KEY).repartition(*PARTITION_KEY, file_no)
+        lake.events.replace_partitions(spread, clustered=True)
     if with_features:
         lake.features.replace_partitions(daily_features(staged))

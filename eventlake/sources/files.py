@@ -33,11 +33,7 @@ def children(spark: SparkSession, path: str, prefix: str = "") -> dict[str, str]
     if not file_system.exists(location):
         return {}
     wanted = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
-    entries = file_system.listStatus(location, wanted)
-    # The paths leave the JVM as one text, where reading them one by one takes three calls each.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-    names = sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    names = sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
     return {f"{path}/{name}": name.removeprefix(prefix) for name in names}
 
 

@@ -24,7 +24,7 @@ from eventlake.schemas import (
     TEXT,
     schema_of,
 )
-from eventlake.sources.folders import literal
+from eventlake.sources.files import literal
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import days_of
 from eventlake.streaming.job import StreamJob

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.sources.folders import quick_listing
+from eventlake.sources.files import quick_listing
 
 
 class StreamJob(ABC):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventlake.schemas import CURATED_EVENT, DELIVERED_RECORD
-from eventlake.sources.folders import literal
+from eventlake.sources.files import literal
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import RestoredLake, read_events, read_feed
 from eventlake.streaming import ingest, tenants, visitors

@@ -71,7 +71,7 @@ class LiveSessions(StreamJob):
             earliest = spans.agg(F.min(reach)).first()[0]
             if earliest is None:
                 return
-            days = {day for day in self._log.table.days() if day >= earliest}
+            days = {day for day in self._log.table.day_folders().values() if day >= earliest}
             entries = self._log.read(days, before=batch_id).join(spans, VISITOR_KEY, "left_semi")
             changes = self._changes(spans, current(entries.drop("end_day"), _SESSION_KEY))
             self._log.append(changes.withColumn("end_day", utc_day("session_end")), batch_id)
