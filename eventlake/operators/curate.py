@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.payload import payload_to_json
-from eventlake.functions.records import is_valid, lag_days
+from eventlake.functions.records import is_valid
 from eventlake.functions.time import parse_event_time, utc_day
 from eventlake.operators.ranking import rank_in_groups
 from eventlake.schemas import CURATED_EVENT, EVENT_KEY
@@ -53,11 +53,6 @@ def accepted_records(records: DataFrame) -> DataFrame:
     return on_run_date(valid_records(records), F.col("landing_dt"))
 
 
-def tolerated_records(records: DataFrame, max_lag_days: int) -> DataFrame:
-    """The valid records that landed on their own day or at most ``max_lag_days`` after it."""
-    return valid_records(records).where(lag_days().between(0, max_lag_days))
-
-
 def curated_projection(parsed: DataFrame) -> DataFrame:
     """Parsed records in the columns of the curated table."""
     stored = parsed.withColumn("payload_json", payload_to_json("payload"))

@@ -1,5 +1,6 @@
 """The feature build, and the daily run that puts it after the ingest."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -23,11 +24,17 @@ def build_features(spark: SparkSession, root: str, first: date, last: date | Non
     lake.features.replace_partitions(daily_features(events))
 
 
-def run_days(spark: SparkSession, root: str, first: date, last: date | None = None) -> None:
+def run_days(
+    spark: SparkSession,
+    root: str,
+    first: date,
+    last: date | None = None,
+    tenants: Iterable[str] | None = None,
+) -> None:
     """Ingest one day, or a range, and then build its features from the finished curated table.
 
     The features are read back rather than counted in passing, so that they also cover stored
     partitions that this ingest did not replace.
     """
-    ingest_range(spark, root, first, last or first)
+    ingest_range(spark, root, first, last or first, tenants)
     build_features(spark, root, first, last)

@@ -17,38 +17,38 @@ from eventlake.plans.rewrite import open_lake
 from eventlake.sources.folders import Partition
 
 
-def ingest_range(spark: SparkSession, root: str, first: date, last: date) -> None:
-    """Ingest all tenants' files of a range of days in one pass, skipping days without any."""
+def ingest_range(
+    spark: SparkSession, root: str, first: date, last: date, tenants: Iterable[str] | None = None
+) -> None:
+    """Ingest a range of days in one pass, skipping those without files.
+
+    Only a run for all tenants sees records that lie in no tenant's folder. Given ``tenants``, it
+    reads their folders alone and drops the records of anyone else: one misfiled record would
+    otherwise replace its tenant's whole partition.
+    """
     lake = open_lake(spark, root)
-    records = lake.raw.read(day_range(first, last))
-    require_non_empty(records, f"raw records from {first} through {last}")
+    days = day_range(first, last)
+    wanted = f"raw records from {first} through {last}"
+    if tenants is None:
+        records = require_non_empty(lake.raw.read(days), wanted)
+    else:
+        scope = sorted(set(tenants))
+        found = lake.raw.read_folders({Partition(day, tenant) for day in days for tenant in scope})
+        require_non_empty(found, f"{wanted} for any of {len(scope)} tenants")
+        records = found.where(F.col("tenant_id").isin(scope))
     lake.events.replace_partitions(curate(records))
 
 
 def ingest_day(spark: SparkSession, root: str, day: date, tenant: str | None = None) -> None:
-    """Ingest one day, for one tenant or, if none is named, for all.
-
-    Only a run for all tenants sees records that lie in another tenant's folder or in none.
-    """
-    if tenant:
-        ingest_tenants(spark, root, day, [tenant])
-    else:
-        ingest_range(spark, root, day, day)
+    """Ingest one day, for one tenant or, if that is None or empty, for all."""
+    ingest_range(spark, root, day, day, [tenant] if tenant else None)
 
 
 def ingest_tenants(spark: SparkSession, root: str, day: date, tenants: Iterable[str]) -> None:
-    """Ingest one day from the folders of the given tenants, in one pass.
-
-    Records of any other tenant are dropped. One misfiled record would otherwise replace its
-    tenant's whole partition.
-    """
-    lake = open_lake(spark, root)
-    scope = sorted(set(tenants))
-    records = lake.raw.read_folders({Partition(day, tenant) for tenant in scope})
-    require_non_empty(records, f"raw records on {day} for any of {len(scope)} tenants")
-    lake.events.replace_partitions(curate(records.where(F.col("tenant_id").isin(scope))))
+    """Ingest one day for the given tenants, skipping those that landed nothing."""
+    ingest_range(spark, root, day, day, tenants)
 
 
-def in_own_folder(records: DataFrame) -> DataFrame:
-    """The records that a run for their folder's tenant alone would keep."""
-    return records.where(F.col("tenant_id") == F.col("landing_tenant"))
+def scheduled_tenants(roster: DataFrame) -> list[str]:
+    """The tenants that the daily ingest covers, by which its folders are chosen."""
+    return [tenant for (tenant,) in roster.where("scheduled").select("tenant_id").collect()]

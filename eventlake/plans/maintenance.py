@@ -4,7 +4,8 @@ The library never deletes a folder of somebody's lake by itself. A job that make
 obsolete calls ``remove`` with the path of each; the lake's owner decides what that does.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,50 +16,59 @@ from eventlake.functions.time import utc_day
 from eventlake.operators.curate import dedup_latest
 from eventlake.operators.joins import join_on
 from eventlake.plans.rewrite import abandoned_copies, open_lake, rewrite_events
-from eventlake.schemas import EVENT_KEY, PARTITION_KEY
+from eventlake.schemas import EVENT_KEY, PARTITION_KEY, VISITOR_KEY
 from eventlake.sources.scratch import materialize, scratch_folder
 from eventlake.sources.tables import PartitionedTable, partitions_of
 from eventlake.sources.writing import MAX_FILE_ROWS
 
+logger = logging.getLogger(__name__)
+
 Remove = Callable[[str], None]
 
 MIN_MEAN_FILE_ROWS = 100_000
 
 
-def repair_days(spark: SparkSession, root: str, remove: Remove) -> None:
+def repair_days(
+    spark: SparkSession, root: str, remove: Remove, days: Collection[date] | None = None
+) -> None:
     """Move events that are stored under another day than their UTC day, and deduplicate there.
 
-    Only partitions that events leave or enter are rewritten. Emptied ones are removed last, so a
-    stop can leave an event in two places, which the next run mends, but never in none.
+    All stored days are searched unless ``days`` are given. Only partitions that events leave or
+    enter are rewritten. Emptied ones are removed last, so a stop can leave an event in two places,
+    which the next run mends, but never in none.
     """
     lake = open_lake(spark, root)
     true_day = utc_day("event_ts_ts")
-    misdated = lake.events.read().where(F.col("dt") != true_day)
+    misdated = lake.events.read(days).where(F.col("dt") != true_day)
     affected = partitions_of(misdated.withColumn("dt", F.explode(F.array("dt", true_day))))
+    logger.info("misdated events leave or enter %d partitions", len(affected))
     if not affected:
         return
     repaired = dedup_latest(lake.events.read_partitions(affected).withColumn("dt", true_day))
-    for path in lake.events.paths_of(affected - rewrite_events(lake, repaired)):
+    for path in lake.events.paths_of(affected - partitions_of(rewrite_events(lake, repaired))):
         remove(path)
 
 
-def compact(spark: SparkSession, root: str) -> None:
-    """Rewrite the fragmented curated partitions into few files, and leave all others alone."""
+def compact(spark: SparkSession, root: str, days: Collection[date] | None = None) -> None:
+    """Rewrite the fragmented partitions, of all days or the given ones, into few files."""
     lake = open_lake(spark, root)
-    fragmented = partitions_of(fragmented_partitions(lake.events))
+    fragmented = partitions_of(fragmented_partitions(lake.events, days))
+    logger.info("%d partitions are fragmented", len(fragmented))
     if fragmented:
         rewrite_events(lake, lake.events.read_partitions(fragmented))
 
 
-def fragmented_partitions(table: PartitionedTable) -> DataFrame:
+def fragmented_partitions(
+    table: PartitionedTable, days: Collection[date] | None = None
+) -> DataFrame:
     """The partitions with too many files for their rows, or with an empty or oversized file."""
-    per_file = table.read().groupBy(*PARTITION_KEY, F.input_file_name()).count()
+    per_file = table.read(days).groupBy(*PARTITION_KEY, F.input_file_name()).count()
     filled = per_file.groupBy(*PARTITION_KEY).agg(
         F.count("*").alias("filled_files"),
         F.sum("count").alias("row_count"),
         F.max("count").alias("largest_file"),
     )
-    return join_on(filled, _file_counts(table), PARTITION_KEY).where(
+    return join_on(filled, _file_counts(table, days), PARTITION_KEY).where(
         (F.col("file_count") > F.ceil(F.col("row_count") / MIN_MEAN_FILE_ROWS))
         | (F.col("file_count") > F.col("filled_files"))
         | (F.col("largest_file") > MAX_FILE_ROWS)
@@ -67,7 +77,8 @@ def fragmented_partitions(table: PartitionedTable) -> DataFrame:
 
 def partition_profile(table: PartitionedTable) -> DataFrame:
     """The rows, time span, payload bytes and files of each curated partition."""
-    content = table.read().groupBy(*PARTITION_KEY).agg(
+    partitions = table.read().groupBy(*PARTITION_KEY)
+    content = partitions.agg(
         F.count("*").alias("row_count"),
         F.min("event_ts_ts").alias("first_ts"),
         F.max("event_ts_ts").alias("last_ts"),
@@ -97,9 +108,11 @@ def expire_partitions(
         .join(periods, "tenant_id", "left")
         .select(*PARTITION_KEY, age.alias("age_days"), expired.alias("expired"), "rows_before")
     )
-    for path in lake.events.paths_of(partitions_of(before.where("expired"))):
+    obsolete = lake.events.paths_of(partitions_of(before.where("expired")))
+    logger.info("%d partitions have expired", len(obsolete))
+    for path in obsolete:
         remove(path)
-    return join_on(before, row_counts("rows_after"), PARTITION_KEY, "left").fillna({"rows_after": 0})
+    return join_on(before, row_counts("rows_after"), PARTITION_KEY, "left").fillna(0, "rows_after")
 
 
 def erase_visitors(spark: SparkSession, root: str, requests: DataFrame, remove: Remove) -> None:
@@ -112,14 +125,15 @@ def erase_visitors(spark: SparkSession, root: str, requests: DataFrame, remove:
     asking = {row.tenant_id for row in requests.select("tenant_id").distinct().collect()}
     searched = {p for p in lake.events.partitions() if p.tenant in asking}
     visits = lake.events.read_partitions(searched).select(*EVENT_KEY, payload_values("visitor"))
-    matches = visits.join(requests, ["tenant_id", "visitor"], "left_semi").select(*EVENT_KEY)
+    matches = visits.join(requests, VISITOR_KEY, "left_semi").select(*EVENT_KEY)
 
     with scratch_folder(spark, "erasure") as scratch:
         erased = scratch.store(matches)
         emptied = partitions_of(erased)
+        logger.info("%d partitions hold events to erase", len(emptied))
         if emptied:
             survivors = lake.events.read_partitions(emptied).join(erased, EVENT_KEY, "left_anti")
-            emptied -= rewrite_events(lake, survivors, with_features=True)
+            emptied -= partitions_of(rewrite_events(lake, survivors, with_features=True))
 
     # Events go after their features: while they remain, a rerun finds the partition again.
     obsolete = lake.features.paths_of(emptied) + lake.events.paths_of(emptied)
@@ -127,5 +141,11 @@ def erase_visitors(spark: SparkSession, root: str, requests: DataFrame, remove:
         remove(path)
 
 
-def _file_counts(table: PartitionedTable) -> DataFrame:
-    return table.data_files().groupBy(*PARTITION_KEY).agg(F.count("*").alias("file_count"))
+def clear_leftovers(spark: SparkSession, root: str, remove: Remove) -> None:
+    """Finish what stopped jobs left half done, and remove the copies of events that they left."""
+    for path in abandoned_copies(open_lake(spark, root)):
+        remove(path)
+
+
+def _file_counts(table: PartitionedTable, days: Collection[date] | None = None) -> DataFrame:
+    return table.data_files(days).groupBy(*PARTITION_KEY).agg(F.count("*").alias("file_count"))

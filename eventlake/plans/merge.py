@@ -1,68 +1,88 @@
 """Merging new, revised and late events into the curated table, keeping the rows already there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.curate import curated_projection, dedup_latest, tolerated_records, version
+from eventlake.functions.metrics import feature_counts, purchase_rate
+from eventlake.functions.records import lag_days
+from eventlake.functions.time import day_range
+from eventlake.operators.curate import curated_projection, valid_records, version
 from eventlake.plans.rewrite import open_lake, rewrite_events
-from eventlake.schemas import CURATED_EVENT, EVENT_KEY, PARTITION_KEY
+from eventlake.schemas import DAILY_FEATURES, EVENT_KEY, PARTITION_KEY
 from eventlake.sources.lake import Lake
-from eventlake.sources.scratch import OwnFolder, scratch_folder
+from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import partitions_of
 
 MAX_LAG_DAYS = 7
 
 
 def upsert_events(
-    spark: SparkSession, root: str, records: DataFrame, max_lag_days: int = MAX_LAG_DAYS
-) -> None:
-    """Merge the records that are at most ``max_lag_days`` late into their own days.
+    spark: SparkSession,
+    root: str,
+    records: DataFrame,
+    max_lag_days: int = MAX_LAG_DAYS,
+    with_features: bool = False,
+) -> DataFrame:
+    """Merge the records that landed on their own day, or at most ``max_lag_days`` after it.
 
     Stored and incoming versions compete alike, so records may be merged in any order, in any
     pieces and any number of times. Only partitions that really change are rewritten.
+
+    Returns the new feature rows of those, with the numbers of events inserted and updated.
+    ``with_features`` also stores them in the feature table.
     """
-    with scratch_folder(spark, "merge") as scratch:
-        _merge(open_lake(spark, root), records, max_lag_days, scratch, with_features=False)
+    timely = valid_records(records).where(lag_days().between(0, max_lag_days))
+    return _merge(open_lake(spark, root), timely, with_features)
 
 
-def upsert_and_refresh(
-    spark: SparkSession, root: str, records: DataFrame, max_lag_days: int = MAX_LAG_DAYS
+def rescue_late_events(
+    spark: SparkSession, root: str, first: date, last: date, max_lag_days: int = MAX_LAG_DAYS
 ) -> DataFrame:
-    """Like ``upsert_events``, but also rebuild the features of the partitions that changed.
+    """Merge the late records of some landing days, which no daily run will ever curate.
 
-    Returns their new feature rows, with the numbers of events inserted and updated.
+    The features of the partitions that change are stored, and returned as by ``upsert_events``.
+    Ingesting a day again replaces its partitions, so a backfill should be followed by a rescue.
     """
     lake = open_lake(spark, root)
-    scratch = scratch_folder(spark, "merge")
-    changes = _merge(lake, records, max_lag_days, scratch, with_features=True)
-    counts = changes.groupBy(*PARTITION_KEY).agg(
-        F.count_if("is_new").alias("inserted_count"),
-        F.count_if(~F.col("is_new")).alias("updated_count"),
+    landed = valid_records(lake.raw.read(day_range(first, last)))
+    return _merge(lake, landed.where(lag_days().between(1, max_lag_days)), with_features=True)
+
+
+def merged_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The best version of each event, and whether it is ``inserted`` or has ``updated`` a row.
+
+    One aggregation both deduplicates the incoming events and sets them against the stored ones.
+    A stored row wins against an identical copy, which therefore changes nothing.
+    """
+    rivals = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        incoming.withColumn("is_stored", F.lit(False))
+    )
+    events = rivals.groupBy(*EVENT_KEY).agg(
+        F.max(version("is_stored")).alias("best"), F.max("is_stored").alias("known")
     )
-    return lake.features.read_partitions(partitions_of(changes)).join(counts, PARTITION_KEY)
+    inserted, updated = ~F.col("known"), F.col("known") & ~F.col("best.is_stored")
+    outcome = inserted.alias("inserted"), updated.alias("updated")
+    return events.select(*EVENT_KEY, "best.*", *outcome).drop("is_stored")
 
 
-def winning_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming events that are new, as ``is_new`` tells, or that beat their stored version."""
-    held = stored.select(*EVENT_KEY, version().alias("held"))
-    compared = incoming.join(held, EVENT_KEY, "left").withColumn("is_new", F.col("held").isNull())
-    winners = compared.where(F.col("is_new") | (version() > F.col("held")))
-    return winners.select(*CURATED_EVENT.names, "is_new")
+def _merge(lake: Lake, parsed: DataFrame, with_features: bool) -> DataFrame:
+    with scratch_folder(lake.spark, "merge") as scratch:
+        incoming = scratch.store(curated_projection(parsed))
+        stored = lake.events.read_partitions(partitions_of(incoming))
+        return rewrite_events(lake, merged_versions(stored, incoming), with_features, _changed)
 
 
-def _merge(
-    lake: Lake, records: DataFrame, max_lag_days: int, scratch: OwnFolder, with_features: bool
-) -> DataFrame:
-    # Both intermediate results are stored, so that Spark knows their sizes: a trickle of late
-    # events is then broadcast against the stored partitions, and a flood is shuffled.
-    incoming = dedup_latest(curated_projection(tolerated_records(records, max_lag_days)))
-    incoming = scratch.store(incoming, "incoming")
-    rivals = lake.events.read_partitions(partitions_of(incoming))
-    rivals = rivals.join(incoming, EVENT_KEY, "left_semi")
-    changes = scratch.store(winning_changes(incoming, rivals), "changes")
-
-    changed = partitions_of(changes)
-    if changed:
-        kept = lake.events.read_partitions(changed).join(changes, EVENT_KEY, "left_anti")
-        rewrite_events(lake, kept.unionByName(changes.drop("is_new")), with_features)
-    return changes
+def _changed(merged: DataFrame) -> DataFrame:
+    """The feature rows of the partitions in which an event was inserted or updated."""
+    counts = merged.groupBy(*PARTITION_KEY).agg(
+        *feature_counts(),
+        F.count_if("inserted").alias("inserted_count"),
+        F.count_if("updated").alias("updated_count"),
+    )
+    return (
+        counts.where(F.col("inserted_count") + F.col("updated_count") > 0)
+        .select("*", purchase_rate())
+        .select(*DAILY_FEATURES.names, "inserted_count", "updated_count")
+    )

@@ -31,8 +31,8 @@ def ingest_tenant_day(
 def ingest_tenants(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
     """The curated table after ingesting one day for the roster's scheduled tenants."""
     lake = RestoredLake(spark, source, "raw_lines", "curated_events")
-    scheduled = read_table(spark, source, "tenant_roster").where("scheduled").select("tenant_id")
-    ingest.ingest_tenants(spark, lake.root, day, [row.tenant_id for row in scheduled.collect()])
+    scheduled = ingest.scheduled_tenants(read_table(spark, source, "tenant_roster"))
+    ingest.ingest_tenants(spark, lake.root, day, scheduled)
     return lake.events.read()
 
 
@@ -87,9 +87,8 @@ def resume_failed_runs(spark: SparkSession, source: str) -> DataFrame:
 
 def reingest_stale_partitions(spark: SparkSession, source: str) -> DataFrame:
     """The curated rows written for folders that received files after their last good ingest."""
-    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
-    files, runs = read_table(spark, source, "raw_files"), read_table(spark, source, "job_runs")
-    return recovery.reingest_stale(spark, lake.root, files, runs)
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "job_runs")
+    return recovery.reingest_stale(spark, lake.root, read_table(spark, source, "raw_files"))
 
 
 def upsert_late_events(spark: SparkSession, source: str) -> DataFrame:
@@ -102,7 +101,15 @@ def upsert_late_events(spark: SparkSession, source: str) -> DataFrame:
 def refresh_changed_features(spark: SparkSession, source: str) -> DataFrame:
     """The new feature rows of the partitions that merging the decoded feed changes."""
     lake = RestoredLake(spark, source, "curated_events", "daily_features")
-    return merge.upsert_and_refresh(spark, lake.root, read_feed(spark, source))
+    return merge.upsert_events(spark, lake.root, read_feed(spark, source), with_features=True)
+
+
+def rescue_late_events(
+    spark: SparkSession, source: str, period: defaults.Period = defaults.LANDING_DAYS
+) -> DataFrame:
+    """The new feature rows of the partitions that the landing zone's late records change."""
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events")
+    return merge.rescue_late_events(spark, lake.root, *period)
 
 
 def repair_misdated_events(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Finding the work that was missed, cut off or overtaken by late files, and doing only that."""
 
+import logging
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,16 @@ from eventlake.functions.records import is_data_file, non_empty
 from eventlake.functions.time import day_range
 from eventlake.operators.curate import curate
 from eventlake.operators.features import daily_features
-from eventlake.operators.ranking import number_rows
-from eventlake.plans.ingest import in_own_folder
-from eventlake.plans.rewrite import open_lake, rewrite_events
+from eventlake.plans.rewrite import open_lake
 from eventlake.schemas import FOLDER_KEY, JOB_RUN
 from eventlake.sources.files import literal
 from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import partitions_of
+from eventlake.sources.writing import writer_of
+
+logger = logging.getLogger(__name__)
 
 RUN_KEY = ["run_date", "tenant_id"]
 
@@ -40,6 +43,7 @@ def catch_up(spark: SparkSession, root: str, first: date, last: date) -> DataFra
     if rebuilt:
         lake.features.replace_partitions(daily_features(lake.events.read(rebuilt)))
 
+    logger.info("ingested %d days and built the features of %d", len(pending), len(rebuilt))
     written = lake.features.read_partitions({p for p in curated if p.day in rebuilt})
     return written.withColumn("reingested", F.col("dt").isin(sorted(pending)))
 
@@ -55,41 +59,35 @@ def pending_days(lake: Lake, days: list[date]) -> set[date]:
     return {day for day, found in unmatched.items() if not lake.raw.read_folders(found).isEmpty()}
 
 
-def resume_failed(spark: SparkSession, root: str, run_log: str | None = None) -> None:
-    """Redo, in one pass, the tenant-day ingests whose last attempt did not succeed.
+def resume_failed(spark: SparkSession, root: str, run_log: str | None = None) -> DataFrame:
+    """Redo the tenant-day ingests whose last attempt did not succeed; return the rows written.
 
-    ``run_log`` is the folder of the log, by default the lake's own. The new attempts are appended
-    to it once the events are written: as failed for a folder without records, else as a success.
+    ``run_log`` is the folder of the scheduler's log, by default the lake's own. The new attempts
+    are added to it, so a second call skips those that succeeded.
     """
     lake = open_lake(spark, root)
     run_log = run_log or lake.run_log
-    started_at = datetime.now(timezone.utc)
-    runs = spark.read.schema(JOB_RUN).parquet(literal(run_log))
-    unfinished = unfinished_runs(runs)
-    retried = partitions_of(unfinished, RUN_KEY)
-    if not retried:
-        return
-    records = lake.raw.read_folders(retried)
-    lake.events.replace_partitions(curate(in_own_folder(records)))
-
-    filled = records.select(*FOLDER_KEY, F.lit("success")).distinct().toDF(*RUN_KEY, "state")
-    with scratch_folder(spark, "attempts") as scratch:
-        outcomes = scratch.store(unfinished.join(filled, RUN_KEY, "left").fillna({"state": "failed"}))
-        _as_attempts(outcomes, runs, started_at).write.parquet(run_log, mode="append")
+    return _ingest_again(lake, unfinished_runs(_read_log(spark, run_log)), run_log)
 
 
 def unfinished_runs(runs: DataFrame) -> DataFrame:
     """The run dates and tenants whose latest ingest failed, was cut off or never started."""
-    latest = _tenant_ingests(runs).groupBy(*RUN_KEY).agg(F.max_by("state", "attempt_id").alias("state"))
+    last_state = F.max_by("state", "attempt_id").alias("state")
+    latest = _tenant_ingests(runs).groupBy(*RUN_KEY).agg(last_state)
     return latest.where(~F.col("state").eqNullSafe("success")).select(*RUN_KEY)
 
 
-def reingest_stale(spark: SparkSession, root: str, files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Ingest the stale tenant folders again, old files included, and return the rows written."""
+def reingest_stale(
+    spark: SparkSession, root: str, files: DataFrame, run_log: str | None = None
+) -> DataFrame:
+    """Redo the ingests that missed some of the listed ``files``; return the rows written.
+
+    A stale folder is read whole, old files included. The new attempts are added to ``run_log``,
+    as by ``resume_failed``, so the folder is not stale again until another file lands.
+    """
     lake = open_lake(spark, root)
-    stale = partitions_of(stale_folders(files, runs), RUN_KEY)
-    events = curate(in_own_folder(lake.raw.read_folders(stale)))
-    return lake.events.read_partitions(rewrite_events(lake, events) if stale else set())
+    run_log = run_log or lake.run_log
+    return _ingest_again(lake, stale_folders(files, _read_log(spark, run_log)), run_log)
 
 
 def stale_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -105,20 +103,49 @@ def stale_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
     return compared.where(F.col("landed_at") > F.col("started_at")).select(*RUN_KEY)
 
 
-def _tenant_ingests(runs: DataFrame) -> DataFrame:
-    return runs.where((F.col("job") == "ingest") & non_empty("tenant_id"))
+def _ingest_again(lake: Lake, due: DataFrame, run_log: str) -> DataFrame:
+    """Ingest tenant days in one pass, each from its own folder alone, and then log the outcomes.
+
+    A folder without records is logged as failed, and does not hold up the others.
+    """
+    started_at = datetime.now(timezone.utc)
+    folders = partitions_of(due, RUN_KEY)
+    if not folders:
+        return lake.events.read_partitions(folders)
+
+    own_records = lake.raw.read_folders(folders).where("tenant_id = landing_tenant")
+    with scratch_folder(lake.spark, "reingest") as scratch:
+        events = scratch.store(curate(own_records))
+        lake.events.replace_partitions(events)
+        written = partitions_of(events)
+
+    unwritten = folders - written
+    failed = unwritten - partitions_of(lake.raw.read_folders(unwritten), FOLDER_KEY)
+    logger.info("ingested %d tenant days again, %d without records", len(folders), len(failed))
+    states = {folder: "failed" if folder in failed else "success" for folder in sorted(folders)}
+    _log_attempts(lake.spark, run_log, states, started_at)
+    return lake.events.read_partitions(written)
+
+
+def _log_attempts(
+    spark: SparkSession, run_log: str, states: dict[Partition, str], started_at: datetime
+) -> None:
+    """Append one attempt per folder, numbered on from the log. A rerun counts as a first try."""
+    last_id = _read_log(spark, run_log).agg(F.max("attempt_id")).first()[0]
+    ended_at = datetime.now(timezone.utc)
+    shared = {"job": "ingest", "try_number": 1, "started_at": started_at, "ended_at": ended_at}
+    attempts = [
+        {"attempt_id": number, "run_date": day, "tenant_id": tenant, "state": state, **shared}
+        for number, ((day, tenant), state) in enumerate(states.items(), last_id + 1)
+    ]
+    rows = spark.createDataFrame(pa.Table.from_pylist(attempts)).to(JOB_RUN)
+    with writer_of(rows.coalesce(1)) as writer:
+        writer.parquet(run_log, mode="append")
+
+
+def _read_log(spark: SparkSession, run_log: str) -> DataFrame:
+    return spark.read.schema(JOB_RUN).parquet(literal(run_log))
 
 
-def _as_attempts(outcomes: DataFrame, runs: DataFrame, started_at: datetime) -> DataFrame:
-    """Outcomes as log rows, numbered on from the log. A manual rerun counts as a first try."""
-    last_id = runs.agg(F.max("attempt_id")).first()[0]
-    numbered = number_rows(outcomes, [], F.col("run_date"), [F.col("tenant_id")], "place")
-    return numbered.withColumns(
-        {
-            "attempt_id": F.col("place") + last_id,
-            "job": F.lit("ingest"),
-            "try_number": F.lit(1),
-            "started_at": F.lit(started_at),
-            "ended_at": F.current_timestamp(),
-        }
-    ).select(*JOB_RUN.names)
+def _tenant_ingests(runs: DataFrame) -> DataFrame:
+    return runs.where((F.col("job") == "ingest") & non_empty("tenant_id"))

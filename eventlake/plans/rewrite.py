@@ -5,21 +5,25 @@ stops in between is simply run again, but a merge would have lost its own input.
 are first staged in the lake and marked ready, and the next job publishes whatever it finds ready.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.operators.features import daily_features
 from eventlake.operators.joins import join_on
-from eventlake.schemas import CURATED_EVENT, PARTITION_KEY
+from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, PARTITION_KEY
 from eventlake.sources import files
-from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
-from eventlake.sources.scratch import OwnFolder
-from eventlake.sources.tables import partitions_of
+from eventlake.sources.scratch import OwnFolder, materialize
+
+logger = logging.getLogger(__name__)
 
 TARGET_FILE_ROWS = 500_000
 
-_ROWS = "rows"
+_ROWS, _SUMMARY = "rows", "summary"
 _READY, _WITH_FEATURES, _PUBLISHED = "READY", "WITH_FEATURES", "PUBLISHED"
 
 
@@ -27,45 +31,61 @@ def open_lake(spark: SparkSession, root: str) -> Lake:
     """The lake at ``root``, after finishing any rewrite that an earlier job left half done."""
     lake = Lake(spark, root)
     for stage in files.children(spark, lake.staging):
-        markers = set(files.children(spark, stage).values())
+        markers = files.children(spark, stage).values()
         if _READY in markers and _PUBLISHED not in markers:
-            rows = spark.read.schema(CURATED_EVENT).parquet(files.literal(f"{stage}/{_ROWS}"))
-            _publish(lake, rows, _WITH_FEATURES in markers)
+            logger.warning("finishing the rewrite that a stopped job left in %s", stage)
+            _publish(lake, stage)
             files.touch(spark, f"{stage}/{_PUBLISHED}")
     return lake
 
 
-def rewrite_events(lake: Lake, rows: DataFrame, with_features: bool = False) -> set[Partition]:
-    """Make ``rows`` the whole content of their partitions, and return those partitions.
+def rewrite_events(
+    lake: Lake,
+    rows: DataFrame,
+    with_features: bool = False,
+    summarize: Callable[[DataFrame], DataFrame] = daily_features,
+) -> DataFrame:
+    """Make ``rows`` the whole content of their partitions, and return the summary of those.
 
-    ``with_features`` also rebuilds their feature rows, as part of the same recoverable step.
+    ``summarize`` gives the feature row, with any further columns, of each partition to replace;
+    one that it leaves out keeps its files. ``with_features`` also stores these feature rows, as
+    part of the same recoverable step.
     """
     stage = OwnFolder(lake.spark, lake.staging, "rewrite")
-    staged = stage.store(rows.select(*CURATED_EVENT.names), _ROWS)
+    try:
+        summary = materialize(summarize(stage.store(rows, _ROWS)))
+        stage.store(summary, _SUMMARY)
+    except Exception:
+        stage.remove(stage.path)
+        raise
     if with_features:
         files.touch(lake.spark, f"{stage.path}/{_WITH_FEATURES}")
     files.touch(lake.spark, f"{stage.path}/{_READY}")
-    _publish(lake, staged, with_features)
-    written = partitions_of(staged)
+    _publish(lake, stage.path)
     # The marker goes first, so that a half-removed stage is never taken for a ready one.
     stage.remove(f"{stage.path}/{_READY}")
     stage.remove(stage.path)
-    return written
+    return summary
 
 
 def abandoned_copies(lake: Lake) -> list[str]:
     """The folders in which stopped jobs left copies of events. An opened lake needs none."""
-    stages = (f"{stage}/{_ROWS}" for stage in files.children(lake.spark, lake.staging))
-    unfinished_writes = files.children(lake.spark, lake.events.path, ".spark-staging-")
-    return [*(path for path in stages if files.exists(lake.spark, path)), *unfinished_writes]
-
-
-def _publish(lake: Lake, staged: DataFrame, with_features: bool) -> None:
-    with OwnFolder(lake.spark, lake.staging, "sizes") as scratch:
-        wanted = F.ceil(F.count("*") / TARGET_FILE_ROWS).alias("_files")
-        sizes = scratch.store(staged.groupBy(*PARTITION_KEY).agg(wanted), "sizes")
-        file_no = F.pmod(F.xxhash64("event_id"), F.col("_files"))
-        spread = join_on(staged, sizes, PARTITION_KEY).repartition(*PARTITION_KEY, file_no)
-        lake.events.replace_partitions(spread, clustered=True)
-    if with_features:
-        lake.features.replace_partitions(daily_features(staged))
+    spark, events = lake.spark, lake.events.path
+    staged = [f"{stage}/{_ROWS}" for stage in files.children(spark, lake.staging)]
+    uncommitted = [*files.children(spark, events, ".spark-staging-"), f"{events}/_temporary"]
+    return [path for path in staged + uncommitted if files.exists(spark, path)]
+
+
+def _publish(lake: Lake, stage: str) -> None:
+    """Write each summarized partition as the number of files that its row count calls for."""
+
+    def staged(name: str, schema: StructType) -> DataFrame:
+        return lake.spark.read.schema(schema).parquet(files.literal(f"{stage}/{name}"))
+
+    summary = staged(_SUMMARY, DAILY_FEATURES)
+    sizes = summary.select(*PARTITION_KEY, "event_count")
+    file_no = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("event_count") / TARGET_FILE_ROWS))
+    rows = join_on(staged(_ROWS, CURATED_EVENT), sizes, PARTITION_KEY)
+    lake.events.replace_partitions(rows.repartition(*PARTITION_KEY, file_no), clustered=True)
+    if files.exists(lake.spark, f"{stage}/{_WITH_FEATURES}"):
+        lake.features.replace_partitions(summary)

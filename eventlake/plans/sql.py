@@ -39,6 +39,29 @@ def _own_records_of(folders: str) -> str:
         FROM ({folders}) r WHERE r.run_date = landing_dt AND r.tenant_id = landing_tenant)"""
 
 
+def _merged(records: str, scope: str) -> str:
+    return f"""SELECT * FROM (
+            SELECT {EVENT_COLUMNS} FROM {EVENTS}
+            UNION ALL
+            SELECT {EVENT_COLUMNS} FROM {records} WHERE {IS_VALID} AND {scope})
+        QUALIFY {VERSION_RANK} = 1"""
+
+
+def _changed_by(merged: str) -> str:
+    return f"""WITH compared AS (
+            SELECT m.*, s.dt IS NULL AS inserted, s.dt IS NOT NULL AND (
+                m.event_ts <> s.event_ts OR m.event_ts_ts <> s.event_ts_ts
+                OR m.event_type IS DISTINCT FROM s.event_type
+                OR m.payload_json IS DISTINCT FROM s.payload_json) AS updated
+            FROM ({merged}) m
+            LEFT JOIN {EVENTS} s ON {same_partition("m", "s")} AND m.event_id = s.event_id)
+        SELECT dt, tenant_id, {FEATURES},
+            count(*) FILTER (inserted) AS inserted_count, count(*) FILTER (updated) AS updated_count
+        FROM compared GROUP BY dt, tenant_id HAVING inserted_count + updated_count > 0"""
+
+
+_IN_LANDING_DAYS = f"BETWEEN '{LANDING_DAYS.first}' AND '{LANDING_DAYS.last}'"
+
 _SCHEDULED = "(SELECT tenant_id FROM tenant_roster WHERE scheduled)"
 
 _UNFINISHED = """
@@ -86,35 +109,22 @@ WITH pending AS (
     SELECT DISTINCT landing_dt AS pending_dt FROM {LINE_RECORDS} r
     ANTI JOIN curated_events c ON c.dt = r.landing_dt AND c.tenant_id = r.landing_tenant
     WHERE landing_tenant <> ''
-        AND landing_dt BETWEEN '{LANDING_DAYS.first}' AND '{LANDING_DAYS.last}'),
+        AND landing_dt {_IN_LANDING_DAYS}),
 ingested AS ({_ingested("landing_dt IN (FROM pending)")}),
 unbuilt AS (
     SELECT DISTINCT dt FROM ingested i ANTI JOIN daily_features f ON {same_partition("i", "f")}
-    WHERE dt BETWEEN '{LANDING_DAYS.first}' AND '{LANDING_DAYS.last}')
+    WHERE dt {_IN_LANDING_DAYS})
 SELECT *, dt IN (FROM pending) AS reingested
 FROM {daily("ingested", "dt IN (FROM pending UNION FROM unbuilt)")}
 """
 
-UPSERT_LATE_EVENTS = f"""
-SELECT * FROM (
-    SELECT {EVENT_COLUMNS} FROM {EVENTS}
-    UNION ALL
-    SELECT {EVENT_COLUMNS} FROM {FEED} WHERE {IS_VALID} AND landing_dt - dt BETWEEN 0 AND 7)
-QUALIFY {VERSION_RANK} = 1
-"""
+UPSERT_LATE_EVENTS = _merged(FEED, "landing_dt - dt BETWEEN 0 AND 7")
 
-REFRESH_CHANGED_FEATURES = f"""
-WITH compared AS (
-    SELECT m.*, s.dt IS NULL AS inserted, s.dt IS NOT NULL AND (
-        m.event_ts <> s.event_ts OR m.event_ts_ts <> s.event_ts_ts
-        OR m.event_type IS DISTINCT FROM s.event_type
-        OR m.payload_json IS DISTINCT FROM s.payload_json) AS updated
-    FROM ({UPSERT_LATE_EVENTS}) m
-    LEFT JOIN {EVENTS} s ON {same_partition("m", "s")} AND m.event_id = s.event_id)
-SELECT dt, tenant_id, {FEATURES},
-    count(*) FILTER (inserted) AS inserted_count, count(*) FILTER (updated) AS updated_count
-FROM compared GROUP BY dt, tenant_id HAVING inserted_count + updated_count > 0
-"""
+REFRESH_CHANGED_FEATURES = _changed_by(UPSERT_LATE_EVENTS)
+
+RESCUE_LATE_EVENTS = _changed_by(
+    _merged(LANDED, f"landing_dt - dt BETWEEN 1 AND 7 AND landing_dt {_IN_LANDING_DAYS}")
+)
 
 REPAIR_MISDATED_EVENTS = f"""
 SELECT {EVENT_COLUMNS} FROM (SELECT * REPLACE (event_ts_ts::DATE AS dt) FROM {EVENTS})

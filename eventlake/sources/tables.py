@@ -26,15 +26,11 @@ class PartitionedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without listing any other day's files."""
-        return self.read_folders(self.day_folders(days))
+        return self._load("parquet", self.schema, self.day_folders(days))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given tenant days, without listing any other partition's files."""
-        return self.read_folders(self.paths_of(partitions))
-
-    def read_folders(self, paths: Collection[str]) -> DataFrame:
-        """The rows below some of the table's folders."""
-        return self._load("parquet", self.schema, paths)
+        return self._load("parquet", self.schema, self.paths_of(partitions))
 
     def day_folders(self, days: Collection[date] | None = None) -> dict[str, date]:
         """The table's day folders, as path to day; only those of ``days``, if given."""
@@ -74,11 +70,12 @@ class PartitionedTable:
             writer.parquet(self.path, mode, self.partition_by)
 
     def _load(self, source: str, schema: StructType, paths: Collection[str]) -> DataFrame:
-        reader = self.spark.read.format(source).schema(schema)
-        if paths:
-            reader = reader.option("basePath", self.path)
+        reader = self.spark.read.schema(schema)
+        if not paths:
+            return reader.parquet().limit(0)
         with files.quick_listing(self.spark, self.path):
-            return reader.load([files.literal(path) for path in paths]).select(*schema.names)
+            rows = reader.load([files.literal(path) for path in paths], source, basePath=self.path)
+        return rows.select(*schema.names)
 
 
 def days_of(rows: DataFrame, column: str) -> set[date]:
