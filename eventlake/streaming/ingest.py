@@ -21,16 +21,21 @@ from eventlake.schemas import (
     DELIVERED_RECORD,
     EVENT_KEY,
     PARTITION_KEY,
+    RAW_RECORD,
     TEXT,
     schema_of,
 )
-from eventlake.sources.files import literal
+from eventlake.sources.files import exists, literal
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import days_of
 from eventlake.streaming.job import StreamJob
 from eventlake.streaming.log import BatchLog
 
-_TYPED_EVENT = StructType([CURATED_EVENT[name] for name in (*EVENT_KEY, "event_ts_ts", "event_type")])
+_LANDED = ["landing_dt", *RAW_RECORD.names]
+
+_TYPED_EVENT = StructType(
+    [CURATED_EVENT[name] for name in (*EVENT_KEY, "event_ts_ts", "event_type")]
+)
 _VERSION = StructType([*_TYPED_EVENT, CURATED_EVENT["payload_json"]])
 _ROUTED_RECORD = StructType([*DELIVERED_RECORD, *schema_of(route=TEXT)])
 
@@ -42,6 +47,8 @@ class ContinuousIngest(StreamJob):
     changes nothing.
     """
 
+    columns = _LANDED
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.process)
 
@@ -60,19 +67,20 @@ class LiveDailyFeatures(StreamJob):
     and type of each event are logged, and the days and tenants of a batch are recounted from that.
     """
 
+    columns = [name for name in _LANDED if name != "payload"]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._types = BatchLog(spark, f"{self.folder}/event_types", _TYPED_EVENT, "dt")
         self._features = Lake(spark, folder).features
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        accepted = accepted_records(source).select(*_TYPED_EVENT.names)
-        return accepted.writeStream.foreachBatch(self.process)
+        return accepted_records(source).writeStream.foreachBatch(self.process)
 
     def process(self, accepted: DataFrame, batch_id: int) -> None:
         """Log one batch of accepted records and replace the feature rows that they affect."""
         self._types.append(latest_types(accepted), batch_id)
-        logged = self._types.read(days_of(accepted, "dt"))
+        logged = self._types.read(self._types.days(batch_id))
         touched = logged.where(F.col("batch_id") == batch_id).select(*PARTITION_KEY).distinct()
         affected = logged.join(touched, PARTITION_KEY, "left_semi")
         self._features.replace_partitions(daily_features(latest_types(affected)))
@@ -87,18 +95,20 @@ class VersionLog(StreamJob):
     A version names its own day, so a redelivery is looked up in that day alone, however late.
     """
 
+    columns = _LANDED
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._log = BatchLog(spark, f"{self.folder}/versions", _VERSION, "dt")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        versions = curated_projection(accepted_records(source)).select(*_VERSION.names)
-        return versions.writeStream.foreachBatch(self.process)
+        return source.writeStream.foreachBatch(self.process)
 
-    def process(self, versions: DataFrame, batch_id: int) -> None:
+    def process(self, records: DataFrame, batch_id: int) -> None:
         """Append the versions of one batch that no earlier batch brought."""
-        logged = self._log.read(days_of(versions, "dt"), before=batch_id)
-        self._log.append(join_on(versions.distinct(), logged, _VERSION.names, "left_anti"), batch_id)
+        versions = curated_projection(accepted_records(records)).select(*_VERSION.names).distinct()
+        logged = self._log.read(days_of(records, "landing_dt"), before=batch_id)
+        self._log.append(join_on(versions, logged, _VERSION.names, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self._log.read().drop("batch_id")
@@ -107,17 +117,24 @@ class VersionLog(StreamJob):
 class RecordRouter(StreamJob):
     """Appends every record, whole, to the folder ``routed/route=<route>``, dropping none."""
 
+    columns = DELIVERED_RECORD.names
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._routed = f"{self.folder}/routed"
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         routed = parse_records(source).withColumn("route", route()).select(*_ROUTED_RECORD.names)
         writer = routed.writeStream.format("parquet").partitionBy("route", "landing_dt")
-        return writer.option("path", f"{self.folder}/routed")
+        return writer.option("path", self._routed)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_ROUTED_RECORD).parquet(literal(f"{self.folder}/routed"))
+        paths = [literal(self._routed)] if exists(self.spark, self._routed) else []
+        return self.spark.read.schema(_ROUTED_RECORD).parquet(*paths)
 
 
 def route() -> Column:
-    """Where a parsed record belongs. ``after_close`` came on its own day's heels, too late for its run."""
+    """Where a parsed record belongs. ``after_close`` is on the right day but missed its run."""
     return (
         F.when(~is_valid(), "invalid")
         .when(lag_days() < 0, "early")

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder for their tables and their saved progress."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from eventlake.sources.files import quick_listing
 class StreamJob(ABC):
     """A streaming job. Started again on the same folder, it resumes where it stopped."""
 
+    # The columns that the job needs of its source. No other is read.
+    columns: ClassVar[list[str]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -27,10 +31,10 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"5 minutes"``, or else until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = f"{self.folder}/_progress/{type(self).__name__}"
-        return self.writer(source).option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = self.writer(source.select(*self.columns))
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
-    def drain(self, source: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
+    def drain(self, source: DataFrame) -> None:
+        """Process all that has arrived, and stop."""
         with quick_listing(self.spark, self.folder):
             self.start(source).awaitTermination()
-        return self.read()

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventlake.operators.curate import dedup_latest
 from eventlake.schemas import LONG, schema_of
+from eventlake.sources.files import exists
 from eventlake.sources.tables import PartitionedTable
 
 
@@ -21,19 +22,27 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
         stored = StructType([*schema, *schema_of(batch_id=LONG)])
-        self.table = PartitionedTable(spark, path, stored, [day, "batch_id"])
+        self._table = PartitionedTable(spark, path, stored, [day, "batch_id"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def days(self, batch_id: int | None = None) -> set[date]:
+        """The days that hold rows, or rows of one batch, from the folder names alone."""
+        return {
+            day
+            for path, day in self._table.day_folders().items()
+            if batch_id is None or exists(self._table.spark, f"{path}/batch_id={batch_id}")
+        }
 
     def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch_id``, optionally of some days or earlier batches."""
-        rows = self.table.read(days)
+        rows = self._table.read(days)
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
 def current(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """What a log of changes adds up to: each key's latest entry, unless that is no longer ``live``."""
+    """What a log of changes adds up to: each key's latest entry, if that is ``live``."""
     latest = dedup_latest(entries, keys, ["batch_id", "live"])
     return latest.where("live").drop("batch_id", "live")

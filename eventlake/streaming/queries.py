@@ -3,23 +3,21 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from eventlake.schemas import CURATED_EVENT, DELIVERED_RECORD
-from eventlake.sources.files import literal
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import RestoredLake, read_events, read_feed
 from eventlake.streaming import ingest, tenants, visitors
 from eventlake.streaming.job import StreamJob
-
-REPLAY_BATCHES = 3
+from eventlake.streaming.replay import REPLAY_BATCHES, replay
 
 
 def stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after all landed files were merged into an empty one as a stream."""
     lake = RestoredLake(spark, source, "raw_lines")
     files_per_batch = max(1, math.ceil(lake.raw.files().count() / REPLAY_BATCHES))
-    return ingest.ContinuousIngest(spark, lake.root).drain(lake.raw.stream(files_per_batch))
+    job = ingest.ContinuousIngest(spark, lake.root)
+    job.drain(lake.raw.stream(files_per_batch))
+    return job.read()
 
 
 def stream_daily_features(spark: SparkSession, source: str) -> DataFrame:
@@ -58,20 +56,10 @@ def stream_click_purchase_join(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _on_feed(job: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
-    return _replay(job, read_feed(spark, source), DELIVERED_RECORD, "landed_at")
+    folder = scratch_folder(spark, "stream").path
+    return replay(job(spark, folder), read_feed(spark, source), "landed_at")
 
 
 def _on_events(job: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
-    return _replay(job, read_events(spark, source), CURATED_EVENT, "event_ts_ts")
-
-
-def _replay(job: type[StreamJob], rows: DataFrame, schema: StructType, clock: str) -> DataFrame:
-    """Cut rows into files along their clock and let a job drain those, in the order they finish."""
-    spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    with scratch_folder(spark, "arrivals") as arrivals:
-        files = rows.repartitionByRange(REPLAY_BATCHES * files_per_batch, clock)
-        files.write.parquet(arrivals.path, mode="append")
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        source = reader.parquet(literal(arrivals.path))
-        return job(spark, scratch_folder(spark, "stream").path).drain(source)
+    folder = scratch_folder(spark, "stream").path
+    return replay(job(spark, folder), read_events(spark, source), "event_ts_ts")

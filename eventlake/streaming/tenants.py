@@ -32,6 +32,8 @@ class SlidingFeatures(StreamJob):
     Spark keeps the running counts, and each batch stores those of the windows that it changed.
     """
 
+    columns = ["tenant_id", "event_ts_ts", "event_type"]
+
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "1 hour", step: str = "15 minutes"
     ):
@@ -57,6 +59,8 @@ class SilenceAlerts(StreamJob):
     its ``alert_at``, closed when the tenant resumes, and withdrawn if records turn up in between.
     """
 
+    columns = ["tenant_id", "landed_at"]
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = HOUR):
         super().__init__(spark, folder)
         self._patience = patience
@@ -85,12 +89,13 @@ class SilenceAlerts(StreamJob):
 
     def _alerts(self, signs_of_life: DataFrame) -> DataFrame:
         clock = signs_of_life.agg(F.max(F.unix_micros("last_at"))).first()[0]
+        in_order = Window.partitionBy("tenant_id").orderBy("slice")
         pauses = signs_of_life.select(
             utc_day("last_at").alias("day"),
             "tenant_id",
             F.col("last_at").alias("silent_from"),
             shifted("last_at", self._patience).alias("alert_at"),
-            F.lead("first_at").over(Window.partitionBy("tenant_id").orderBy("slice")).alias("resumed_at"),
+            F.lead("first_at").over(in_order).alias("resumed_at"),
         )
         now = F.timestamp_micros(F.lit(clock).cast("long"))
         return pauses.where(F.coalesce("resumed_at", now) > F.col("alert_at"))

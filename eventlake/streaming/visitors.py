@@ -17,12 +17,12 @@ from eventlake.operators.sequences import (
 )
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, VISITOR_KEY, schema_of
 from eventlake.sources.scratch import scratch_folder
-from eventlake.sources.tables import days_of
 from eventlake.streaming.job import StreamJob
 from eventlake.streaming.log import BatchLog, current
 
 CLICK_REACH = timedelta(minutes=30)
 
+_VISIT = ["tenant_id", "event_ts_ts", "event_type", "payload_json"]
 _VISITOR = dict.fromkeys(VISITOR_KEY, TEXT)
 
 _SESSION_KEY = [*VISITOR_KEY, "session_start", "session_end"]
@@ -54,6 +54,8 @@ class LiveSessions(StreamJob):
     late enough to touch its earliest event.
     """
 
+    columns = _VISIT
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self._gap = gap
@@ -71,7 +73,7 @@ class LiveSessions(StreamJob):
             earliest = spans.agg(F.min(reach)).first()[0]
             if earliest is None:
                 return
-            days = {day for day in self._log.table.day_folders().values() if day >= earliest}
+            days = {day for day in self._log.days() if day >= earliest}
             entries = self._log.read(days, before=batch_id).join(spans, VISITOR_KEY, "left_semi")
             changes = self._changes(spans, current(entries.drop("end_day"), _SESSION_KEY))
             self._log.append(changes.withColumn("end_day", utc_day("session_end")), batch_id)
@@ -102,6 +104,8 @@ class ClickPurchaseJoin(StreamJob):
     A pair is appended by the batch that brings the later of its two events.
     """
 
+    columns = [*_VISIT, "dt", "event_id"]
+
     def __init__(self, spark: SparkSession, folder: str, reach: timedelta = CLICK_REACH):
         super().__init__(spark, folder)
         self._reach = reach
@@ -117,15 +121,15 @@ class ClickPurchaseJoin(StreamJob):
         """Log one batch of clicks and purchases, and append the pairs that it completes."""
         self._steps.append(batch, batch_id)
         margin = range(-self._reach.days - 1, self._reach.days + 2)
-        days = {day + timedelta(days=shift) for day in days_of(batch, "day") for shift in margin}
+        days = {day + timedelta(shift) for day in self._steps.days(batch_id) for shift in margin}
         steps = self._steps.read(days)
 
         # Joining on slices of time keeps a busy visitor's events apart. A click can only matter
         # to purchases in its own slice and the next.
-        purchases = _side(steps, "purchase").withColumn("slice", floor_time("purchase_ts", self._reach))
-        own_slice = floor_time("click_ts", self._reach)
-        slices = F.explode(F.array(own_slice, shifted(own_slice, self._reach)))
-        clicks = _side(steps, "click").withColumn("slice", slices)
+        bought, clicked = (floor_time(name, self._reach) for name in ("purchase_ts", "click_ts"))
+        both_slices = F.explode(F.array(clicked, shifted(clicked, self._reach)))
+        purchases = _side(steps, "purchase").withColumn("slice", bought)
+        clicks = _side(steps, "click").withColumn("slice", both_slices)
         in_reach = F.col("purchase_ts").between(F.col("click_ts"), shifted("click_ts", self._reach))
         completed_now = F.greatest("purchase_batch", "click_batch") == batch_id
         pairs = purchases.join(clicks, [*VISITOR_KEY, "slice"]).where(in_reach & completed_now)
