@@ -47,15 +47,19 @@ def lag_days() -> Column:
     return F.datediff("landing_dt", "dt")
 
 
-def line_records(line: Column) -> Column:
-    """The records of one landed line, without their payloads, as ingest would read them.
+def decode_line(line: Column) -> Column:
+    """A landed line decoded as an array of records without payloads, as far as it is one."""
+    return F.from_json(line, ArrayType(_ENVELOPE), JSON_OPTIONS)
+
+
+def line_records(line: Column, decoded: Column) -> Column:
+    """The records that ingest finds in a line, given the column that ``decode_line`` made of it.
 
     An object is one record and an array of objects one for each element. A blank line has none.
     Any other line is malformed, and gives a single null in place of a record.
     """
-    parsed = F.from_json(line, ArrayType(_ENVELOPE), JSON_OPTIONS)
     return (
-        F.when(F.forall(parsed, lambda record: record.isNotNull()), parsed)
+        F.when(F.forall(decoded, lambda record: record.isNotNull()), decoded)
         .when(line.rlike(r"\A[ \t\r\n]*\z"), F.array())
         .otherwise(F.array(F.lit(None)))
     )

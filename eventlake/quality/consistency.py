@@ -56,10 +56,26 @@ def reconcile_features(events: DataFrame, features: DataFrame, since: date) -> D
     return compared.withColumn("status", status).fillna(0, COUNTS)
 
 
+def fingerprints(events: DataFrame) -> DataFrame:
+    """The row count and a checksum of each partition, whatever its files and their order.
+
+    Two lakes, or one before and after a migration, can be compared by these without moving a row.
+    The checksum is the sum of the first 60 bits of each row's MD5, so any engine can compute it.
+    """
+    micros = F.unix_micros("event_ts_ts").cast("string")
+    values = [*map(F.col, ("event_id", "event_ts", "event_type", "payload_json")), micros]
+    # With its length in front, no value can be taken for a null or for a part of its neighbour.
+    framed = [F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-")) for v in values]
+    digest = F.conv(F.substring(F.md5(F.concat(*framed)), 1, 15), 16, 10).cast("decimal(28,0)")
+    return events.groupBy(*PARTITION_KEY).agg(
+        F.count("*").alias("row_count"), (F.sum(digest) % 2**60).cast("long").alias("checksum")
+    )
+
+
 def missing_ranges(
     events: DataFrame, roster: DataFrame, files: DataFrame, first: date, last: date
 ) -> DataFrame:
-    """Each run of days without curated data for a scheduled tenant, and the raw files to fill it."""
+    """Each run of days without curated data for a scheduled tenant, and its raw files."""
     expected = roster.where("scheduled").select(each_day(first, last).alias("dt"), "tenant_id")
     present = events.where(F.col("dt").between(first, last)).select(*PARTITION_KEY).distinct()
     landed = filled_folders(files).toDF(*PARTITION_KEY, "files")

@@ -26,6 +26,43 @@ def landed_tenants(files: DataFrame, roster: DataFrame) -> DataFrame:
     return known.select(*FOLDER_KEY, "file_count", status.alias("roster_status"))
 
 
+def pickup_delays(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per tenant folder, how long its data files waited to be curated, and how many still do.
+
+    A file is curated when the first successful ingest of its folder that began after it ends.
+    Each ingest covers the time since the one before began, so a file matches at most one.
+    """
+    succeeded = runs.where((F.col("job") == "ingest") & (F.col("state") == "success"))
+    in_order = Window.partitionBy("run_date", "tenant_id").orderBy("started_at")
+    ingests = (
+        succeeded.dropna(subset=["started_at", "ended_at"])
+        .groupBy("run_date", "tenant_id", "started_at")
+        .agg(F.min("ended_at").alias("ended_at"))
+        .withColumn("since", F.lag("started_at").over(in_order))
+    )
+    picks_up = [
+        F.col("landing_dt") == F.col("run_date"),
+        F.col("landing_tenant") == F.col("tenant_id"),
+        F.col("landed_at") <= F.col("started_at"),
+        F.col("since").isNull() | (F.col("landed_at") > F.col("since")),
+    ]
+    waiting = F.col("ended_at").isNull()
+    wait = (F.unix_micros("ended_at") - F.unix_micros("landed_at")) / 1e6
+    return (
+        files.where(is_data_file() & non_empty("landing_tenant"))
+        .join(ingests, picks_up, "left")
+        .groupBy(*FOLDER_KEY)
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(waiting).alias("waiting_files"),
+            F.sum(F.when(waiting, F.col("size_bytes")).otherwise(0)).alias("waiting_bytes"),
+            F.min(F.when(waiting, F.col("landed_at"))).alias("waiting_since"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("max_wait_seconds"),
+        )
+    )
+
+
 def folder_profile(files: DataFrame) -> DataFrame:
     """Per folder: its volume, its empty and late data files, and the files that ingest ignores.
 

@@ -5,22 +5,33 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.records import is_data_file, lag_days, line_records, non_empty
+from eventlake.functions.records import decode_line, is_data_file, lag_days, line_records, non_empty
 from eventlake.functions.time import each_day
 from eventlake.operators.curate import parse_records
 from eventlake.operators.joins import join_on
 from eventlake.operators.ranking import MAX_WINDOW_ROWS, number_rows
-from eventlake.schemas import FOLDER_KEY, RAW_RECORD
+from eventlake.schemas import FOLDER_KEY, RAW_RECORD, VISITOR_KEY
 from eventlake.sources.scratch import materialize
 from eventlake.sources.tables import PartitionedTable
 
 _LINE_KEY = ["file_id", "line_no"]
 
+# Spark's names for the types of JSON values. All its other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def judged_records(lines: DataFrame) -> DataFrame:
     """Every record of the data files, with the first ``reason`` that ingest has to drop it."""
-    split = F.posexplode(line_records(F.col("line"))).alias("place", "record")
-    records = lines.where(is_data_file()).select("*", split).select("*", "record.*")
+    line = F.col("line")
+    decoded = lines.where(is_data_file()).withColumn("decoded", decode_line(line))
+    split = F.posexplode(line_records(line, F.col("decoded"))).alias("place", "record")
+    records = decoded.select(*lines.columns, split).select("*", "record.*")
     reason = (
         F.when(F.col("record").isNull(), "malformed")
         .when(~non_empty("tenant_id"), "missing_tenant")
@@ -73,20 +84,26 @@ def input_readiness(
     )
 
 
-def field_census(lines: DataFrame) -> DataFrame:
-    """The top-level fields and JSON types that producers really send, per landing day."""
-    documents = lines.where(is_data_file()).select(
-        *FOLDER_KEY, F.explode(F.array(F.try_parse_json("line"))).alias("document")
-    )
+def sent_records(lines: DataFrame) -> DataFrame:
+    """Each well-formed ``record`` of the data files with all its fields, as a map of variants."""
     document = F.col("document")
     objects = F.coalesce(
         document.try_cast("array<map<string,variant>>"),
         F.array(document.try_cast("map<string,variant>")),
     )
-    well_formed = F.when(F.forall(objects, lambda record: record.isNotNull()), objects)
-    fields = documents.select(*FOLDER_KEY, F.explode(well_formed).alias("record")).select(
-        *FOLDER_KEY, F.explode("record").alias("field_name", "value")
+    well_formed = F.when(F.forall("objects", lambda record: record.isNotNull()), F.col("objects"))
+    return (
+        lines.where(is_data_file())
+        .withColumn("document", F.try_parse_json("line"))
+        .withColumn("objects", objects)
+        .select(*lines.drop("line").columns, F.explode(well_formed).alias("record"))
     )
+
+
+def field_census(lines: DataFrame) -> DataFrame:
+    """The top-level fields and JSON types that producers really send, per landing day."""
+    entries = F.explode("record").alias("field_name", "value")
+    fields = sent_records(lines).select(*FOLDER_KEY, entries)
     census = fields.groupBy("landing_dt", "field_name", _json_type("value").alias("json_type")).agg(
         F.count("*").alias("record_count"), F.count_distinct("landing_tenant").alias("folder_count")
     )
@@ -124,13 +141,30 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(variant: str) -> Column:
-    opening = F.left(F.to_json(variant), F.lit(1))
+def erasure_exposure(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The data files that hold records of visitors who asked for erasure, and how many.
+
+    Erasure cleans the curated table only. Ingesting one of these files again would bring its
+    visitors back, whichever folder it lies in.
+    """
+    file_key = ["file_id", *FOLDER_KEY, "file_name"]
+    record = F.col("record")
+    senders = sent_records(lines).select(
+        *file_key,
+        record["tenant_id"].try_cast("string").alias("tenant_id"),
+        F.try_variant_get(record["payload"], "$.visitor", "string").alias("visitor"),
+    )
     return (
-        F.when(opening == '"', "string")
-        .when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening.isNull() | (opening == "n"), "null")
-        .otherwise("number")
+        senders.join(requests, VISITOR_KEY, "left_semi")
+        .groupBy(*file_key)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct(*VISITOR_KEY).alias("visitor_count"),
+        )
     )
+
+
+def _json_type(variant: str) -> Column:
+    kinds = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    outermost = F.substring_index(F.schema_of_variant(variant), "<", 1)
+    return F.coalesce(F.try_element_at(kinds, outermost), F.lit("number"))

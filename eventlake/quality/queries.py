@@ -20,6 +20,11 @@ def landing_file_profile(spark: SparkSession, source: str) -> DataFrame:
     return files.folder_profile(read_table(spark, source, "raw_files"))
 
 
+def ingest_latency(spark: SparkSession, source: str) -> DataFrame:
+    """How long each tenant folder's files waited for a successful ingest, or still wait."""
+    return files.pickup_delays(*read_tables(spark, source, "raw_files", "job_runs"))
+
+
 def quarantine_rejected_records(spark: SparkSession, source: str) -> DataFrame:
     """The quarantine table: every record that ingest drops, with its reason and its line."""
     folder = scratch_folder(spark, "quarantine")
@@ -44,6 +49,11 @@ def repeated_file_uploads(spark: SparkSession, source: str) -> DataFrame:
     return lines.repeated_uploads(read_table(spark, source, "raw_lines"))
 
 
+def erased_visitor_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """The landed files from which another ingest would bring erased visitors back."""
+    return lines.erasure_exposure(*read_tables(spark, source, "raw_lines", "erasure_requests"))
+
+
 def ingest_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The invalid, off-day, superseded and kept records of each landing day and tenant."""
     return deliveries.record_balance(read_feed(spark, source))
@@ -80,6 +90,11 @@ def reingest_diff(spark: SparkSession, source: str) -> DataFrame:
     return consistency.backfill_preview(*tables)
 
 
+def partition_checksums(spark: SparkSession, source: str) -> DataFrame:
+    """The row count and checksum of each curated partition, by which to compare two lakes."""
+    return consistency.fingerprints(read_events(spark, source))
+
+
 def feature_reconciliation(
     spark: SparkSession, source: str, since: date = defaults.CURATED_DAYS.first
 ) -> DataFrame:

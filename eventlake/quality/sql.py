@@ -257,3 +257,40 @@ SELECT *, event_count / sum(event_count) OVER tenant_day AS share,
         WHEN event_count = 0 THEN 'vanished' ELSE 'present' END AS status
 FROM counts WINDOW tenant_day AS (PARTITION BY dt, tenant_id)
 """
+
+INGEST_LATENCY = f"""
+WITH picked AS (
+    SELECT *, ((
+        SELECT epoch_us(first(ended_at ORDER BY started_at, ended_at)) FROM job_runs
+        WHERE job = 'ingest' AND state = 'success' AND ended_at IS NOT NULL
+            AND run_date = landing_dt AND tenant_id = landing_tenant AND started_at >= landed_at
+        ) - epoch_us(landed_at)) / 1e6 AS wait
+    FROM raw_files WHERE {IS_DATA_FILE} AND landing_tenant <> '')
+SELECT landing_dt, landing_tenant, count(*) AS file_count,
+    count(*) FILTER (wait IS NULL) AS waiting_files,
+    coalesce(sum(size_bytes) FILTER (wait IS NULL), 0)::BIGINT AS waiting_bytes,
+    timezone('UTC', min(landed_at) FILTER (wait IS NULL)) AS waiting_since,
+    avg(wait) AS mean_wait_seconds, max(wait) AS max_wait_seconds
+FROM picked GROUP BY ALL
+"""
+
+ERASED_VISITOR_EXPOSURE = f"""
+SELECT file_id, landing_dt, landing_tenant, file_name, count(*) AS record_count,
+    count(DISTINCT (tenant_id, visitor)) AS visitor_count
+FROM (SELECT *, payload_json ->> '$.visitor' AS visitor FROM {LANDED})
+SEMI JOIN erasure_requests USING (tenant_id, visitor)
+GROUP BY ALL
+"""
+
+PARTITION_CHECKSUMS = """
+WITH framed AS (
+    SELECT dt, tenant_id, [
+        coalesce(strlen(v) || ':' || v, '-')
+        FOR v IN [event_id, event_ts, event_type, payload_json, epoch_us(event_ts_ts)::VARCHAR]
+        ] AS parts
+    FROM curated_events)
+SELECT dt, tenant_id, count(*) AS row_count,
+    (sum(('0x' || md5(array_to_string(parts, ''))[:15])::BIGINT) % (1::BIGINT << 60))::BIGINT
+        AS checksum
+FROM framed GROUP BY ALL
+"""
