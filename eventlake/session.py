@@ -10,6 +10,13 @@ from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+_JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """The settings that point ``s3a://`` roots at an S3-compatible store.
@@ -26,8 +33,7 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for an unattended job: it shows times in UTC and serves no web page."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_JOB_SETTINGS, **(settings or {})})
     return builder.getOrCreate()
 
 

@@ -1,11 +1,8 @@
 """Comparing a Spark result with what a SQL definition gives in DuckDB."""
 
-import inspect
 import os
-from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -18,15 +15,6 @@ def snapshot_path(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def queries_of(module: ModuleType) -> dict[str, Callable]:
-    """The public functions that a module defines."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, snapshot: str) -> pa.Table:
     """The result of a statement over the tables of a snapshot."""
     with duckdb.connect() as connection:

@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Without its native library Hadoop starts a process for every file that it creates.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",

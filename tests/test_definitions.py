@@ -4,7 +4,8 @@ import importlib
 
 import pytest
 
-from tests.comparing import assert_same_table, queries_of, run_sql
+from eventlake.catalog import package_queries
+from tests.comparing import assert_same_table, run_sql
 
 PACKAGES = ["sources", "operators", "plans", "quality", "analytics", "streaming"]
 
@@ -14,10 +15,9 @@ def defined_queries() -> list:
     pairs = []
     for package in PACKAGES:
         definitions = vars(importlib.import_module(f"eventlake.{package}.sql"))
-        queries = queries_of(importlib.import_module(f"eventlake.{package}.queries"))
         pairs += [
             pytest.param(query, definitions[name.upper()], id=name)
-            for name, query in queries.items()
+            for name, query in package_queries(package).items()
             if name.upper() in definitions
         ]
     return pairs
