@@ -18,6 +18,7 @@ from eventlake.plans.features import build_features, run_days
 from eventlake.plans.ingest import ingest_range, scheduled_tenants
 from eventlake.quality import lines
 from eventlake.schemas import DELIVERED_RECORD
+from eventlake.sources.files import literal
 from eventlake.sources.lake import Lake
 from eventlake.streaming.ingest import ContinuousIngest
 
@@ -75,7 +76,7 @@ def stream(
 
 def land(spark: SparkSession, root: str, records: str) -> None:
     """Export decoded records into the landing zone, adding no copies of those already there."""
-    Lake(spark, root).raw.land(spark.read.schema(DELIVERED_RECORD).parquet(records))
+    Lake(spark, root).raw.land(spark.read.schema(DELIVERED_RECORD).parquet(literal(records)))
 
 
 def quarantine(spark: SparkSession, root: str, days: Period) -> None:

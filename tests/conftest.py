@@ -1,11 +1,14 @@
 """The session and the snapshots that all tests share."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
 from eventlake.session import build_session
 from tests import awkward
 from tests.comparing import snapshot_path
+from tests.lakes import SmallLake
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,12 @@ def spark() -> SparkSession:
     )
 
 
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> SmallLake:
+    """An empty lake, at a path that would go wrong if it were taken for a pattern or a URI."""
+    return SmallLake(spark, str(tmp_path / "lake [1] 100%"))
+
+
 @pytest.fixture(scope="session")
 def usual_snapshot() -> str:
     return snapshot_path("sf0.01")
