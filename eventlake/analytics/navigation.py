@@ -1,12 +1,10 @@
 """How visitors move between a tenant's pages, and what that says about each page."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import is_type
-from eventlake.operators.graphs import MAX_TASK_EDGES, propagate
+from eventlake.operators.graphs import MAX_TASK_EDGES, fixed_point, propagate
 from eventlake.operators.joins import with_totals
 from eventlake.operators.sequences import SESSION_GAP, visits, with_next
 from eventlake.sources.scratch import materialize
@@ -44,7 +42,7 @@ def page_rank(
     """Each page's PageRank within its tenant, with moves as weighted links.
 
     Jumps and dead ends both spread evenly over all pages, so the ranks are the solution of
-    ``x = 1 + damping * inflow(x)``, scaled to sum to 1. Its error shrinks by ``damping`` per step.
+    ``x = 1 + damping * inflow(x)``, scaled to sum to 1.
     """
     counts = materialize(page_visits(events).groupBy(*_PAGE, "to_page").count())
     moves = with_totals(counts.where(F.col("to_page").isNotNull()), _PAGE, departures="count")
@@ -52,8 +50,7 @@ def page_rank(
     links = moves.select("tenant_id", "to_page", "page", share).toDF(*_TERM)
     jumps = counts.select(*_PAGE, F.lit(None), F.lit(1.0)).distinct()
 
-    steps = math.ceil(math.log(tolerance, damping))
-    values = materialize(propagate(links.union(jumps), steps, max_task_edges))
+    values = materialize(fixed_point(links.union(jumps), damping, tolerance, max_task_edges))
     score = F.col("value") / F.col("total")
     scaled = with_totals(values, ["tenant_id"], total="value")
     return scaled.select("tenant_id", F.col("node").alias("page"), score.alias("score"))

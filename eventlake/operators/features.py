@@ -1,11 +1,13 @@
 """From events to tenant features."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate, chain
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import COUNTS, feature_counts, purchase_rate
-from eventlake.operators.ranking import number_rows
 from eventlake.schemas import PARTITION_KEY
+from eventlake.sources.scratch import materialize
 
 
 def features_by(events: DataFrame, *keys: Column | str) -> DataFrame:
@@ -19,8 +21,14 @@ def daily_features(events: DataFrame) -> DataFrame:
 
 
 def sorted_report(events: DataFrame) -> DataFrame:
-    """The daily counts with their keys as text, sorted by those and numbered by ``position``."""
+    """The daily counts with their keys as text, sorted by those and numbered by ``position``.
+
+    Each day is numbered on its own, starting from the number of rows that the days before it have.
+    """
     keys = [F.col(name).cast("string") for name in PARTITION_KEY]
-    counts = daily_features(events).select(*keys, *COUNTS)
-    numbered = number_rows(counts, [], F.col("dt"), [F.col("tenant_id")], "position")
-    return numbered.orderBy("position")
+    counts = materialize(daily_features(events).select(*keys, *COUNTS))
+    day_sizes = dict(sorted(counts.groupBy("dt").count().collect()))
+    offsets = zip(day_sizes, accumulate(day_sizes.values(), initial=0))
+    before = F.create_map(*map(F.lit, chain(*offsets))).cast("map<string,bigint>")[F.col("dt")]
+    in_day = F.row_number().over(Window.partitionBy("dt").orderBy("tenant_id"))
+    return counts.withColumn("position", before + in_day).orderBy("position")

@@ -5,17 +5,24 @@ counted per tenant first: a graph within ``max_task_edges`` is iterated inside o
 side with the others, and a larger one with joins across the cluster. The results are the same.
 """
 
+import itertools
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.joins import join_on
 from eventlake.sources.scratch import materialize, scratch_folder
 
-MAX_TASK_EDGES = 500_000
+MAX_TASK_EDGES = 2_000_000
+_MAX_TASK_BYTES = 128 * 2**20
 _STEPS_PER_TABLE = 5
 _NODE = ["tenant_id", "node"]
+_ENDS = ["node", "other"]
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -60,40 +67,36 @@ def propagate(terms: DataFrame, steps: int, max_task_edges: int = MAX_TASK_EDGES
     """Each node's ``value`` after ``steps`` steps of a linear recurrence that starts from zero.
 
     A row (tenant_id, node, other, weight) adds ``weight`` times the last value of ``other`` to the
-    next value of ``node``. Every node needs a row with a null ``other``, which adds its weight.
+    next value of ``node``. Every node needs one row with a null ``other``, which adds its weight.
     """
+    return _by_graph_size(terms, max_task_edges, steps, lambda large: _iterate(large, steps))
 
-    def iterate(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        nodes = pc.unique(graph["node"])
-        node = pc.index_in(graph["node"], nodes).to_numpy()
-        other = pc.index_in(graph["other"], nodes).fill_null(len(nodes)).to_numpy()
-        weight = graph["weight"].to_numpy()
-        value = np.zeros(len(nodes))
-        for _ in range(steps):
-            value = np.bincount(node, weight * np.append(value, 1.0)[other])
-        return pa.table({"tenant_id": pa.repeat(key[0], len(nodes)), "node": nodes, "value": value})
 
-    def in_tasks(small: DataFrame) -> DataFrame:
-        schema = "tenant_id string, node string, value double"
-        return small.groupBy("tenant_id").applyInArrow(iterate, schema)
+def fixed_point(
+    terms: DataFrame, contraction: float, tolerance: float, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
+    """The limit of ``propagate``, with errors that sum to at most ``tolerance`` of a graph's total.
 
-    terms = materialize(terms)
-    large = _large_tenants(terms, max_task_edges)
-    if large.isEmpty():
-        return in_tasks(terms)
-    large = materialize(large)
-    joined = _propagate_by_joins(terms.join(large, "tenant_id", "left_semi"), steps)
-    return in_tasks(terms.join(large, "tenant_id", "left_anti")).unionByName(joined)
+    Weights must be positive, and no node may pass on more than ``contraction`` of its value.
+    """
+    steps = math.ceil(math.log(tolerance, contraction))
+    max_change = tolerance * (1 - contraction)
+    return _by_graph_size(terms, max_task_edges, steps, lambda large: _settle(large, max_change))
 
 
 def _large_tenants(edges: DataFrame, max_edges: int) -> DataFrame:
-    return edges.groupBy("tenant_id").count().where(F.col("count") > max_edges)
+    """The tenants whose edges are too many, or have too long names, for one task."""
+    name_bytes = F.sum(F.octet_length(F.concat_ws("", "node", "other")))
+    too_large = (F.count("*") > max_edges) | (name_bytes > _MAX_TASK_BYTES)
+    return edges.groupBy("tenant_id").agg(too_large.alias("too_large")).where("too_large")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("node", "other")
-    ranked = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(seed), end), end.alias("end")))
-    offers = edges.select("tenant_id", F.array_min(ranked).alias("low"), F.explode(ends).alias("node"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in _ENDS
+    ]
+    each_end = F.explode(F.array(*_ENDS)).alias("node")
+    offers = edges.select("tenant_id", F.least(*ranked).alias("low"), each_end)
     return offers.groupBy(*_NODE).agg(F.min("low")["end"].alias("target"))
 
 
@@ -105,19 +108,77 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return moved.where(F.col("left") != F.col("right")).select("tenant_id", *ends).distinct()
 
 
-def _propagate_by_joins(terms: DataFrame, steps: int) -> DataFrame:
-    constants = terms.where(F.col("other").isNull()).select(*_NODE, F.col("weight").alias("value"))
-    links = terms.where(F.col("other").isNotNull())
+def _by_graph_size(
+    terms: DataFrame, max_edges: int, steps: int, with_joins: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Take ``steps`` steps on each small graph in a task; leave the rest to ``with_joins``."""
+
+    def iterate(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
+        nodes = pc.unique(graph["node"])
+        node = pc.index_in(graph["node"], nodes).to_numpy()
+        other = pc.index_in(graph["other"], nodes).fill_null(len(nodes)).to_numpy()
+        weight = graph["weight"].to_numpy()
+        value = np.zeros(len(nodes))
+        for _ in range(steps):
+            value = np.bincount(node, weight * np.append(value, 1.0)[other])
+        return pa.table({"tenant_id": pa.repeat(key[0], len(nodes)), "node": nodes, "value": value})
 
-    def summed(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*_NODE).agg(F.sum("value").alias("value"))
+    def in_tasks(small: DataFrame) -> DataFrame:
+        schema = "tenant_id string, node string, value double"
+        return small.groupBy("tenant_id").applyInArrow(iterate, schema)
 
+    terms = materialize(terms)
+    large = _large_tenants(terms, max_edges)
+    if large.isEmpty():
+        return in_tasks(terms)
+    large = materialize(large)
+    joined = with_joins(terms.join(large, "tenant_id", "left_semi"))
+    return in_tasks(terms.join(large, "tenant_id", "left_anti")).unionByName(joined)
+
+
+def _iterate(terms: DataFrame, steps: int) -> DataFrame:
     with scratch_folder(terms.sparkSession, "recurrence") as scratch:
-        values = summed(constants)
+        values = _constants(terms)
         for step in range(1, steps):
             if step % _STEPS_PER_TABLE == 0:
                 values = scratch.store(values, f"values-{step}")
-            reached = links.join(values.withColumnRenamed("node", "other"), ["tenant_id", "other"])
-            flows = reached.select(*_NODE, (F.col("weight") * F.col("value")).alias("value"))
-            values = summed(flows.unionByName(constants))
+            values = _next_values(terms, values)
         return materialize(values)
+
+
+def _settle(terms: DataFrame, max_change: float) -> DataFrame:
+    """Iterate until a step changes no graph's values by more than ``max_change`` of their total.
+
+    Left alone, the values find their proportions quickly but their total only slowly. So between
+    steps they are scaled to the total at which a step loses just as much as the constants add.
+    """
+    inflow = _constants(terms).groupBy("tenant_id").agg(F.sum("value").alias("inflow"))
+    change = F.col("next") - F.col("value")
+    scale = F.col("inflow") / (F.col("inflow") - F.col("growth"))
+    with scratch_folder(terms.sparkSession, "recurrence") as scratch:
+        values = _constants(terms)
+        for lap in itertools.count():
+            for _ in range(_STEPS_PER_TABLE):
+                values = _next_values(terms, values)
+            values = scratch.store(values, f"values-{lap}")
+            compared = values.join(_next_values(terms, values).toDF(*_NODE, "next"), _NODE)
+            balance = compared.groupBy("tenant_id").agg(
+                F.sum(change).alias("growth"),
+                (F.sum(F.abs(change)) > max_change * F.sum("value")).alias("unsettled"),
+            )
+            balance = scratch.store(balance.join(inflow, "tenant_id"), f"balance-{lap}")
+            if balance.where("unsettled").isEmpty():
+                return materialize(values)
+            scaled = (F.col("value") * scale).alias("value")
+            values = values.join(balance, "tenant_id").select(*_NODE, scaled)
+
+
+def _constants(terms: DataFrame) -> DataFrame:
+    return terms.where(F.col("other").isNull()).select(*_NODE, F.col("weight").alias("value"))
+
+
+def _next_values(terms: DataFrame, values: DataFrame) -> DataFrame:
+    links = terms.where(F.col("other").isNotNull())
+    reached = join_on(links, values.withColumnRenamed("node", "other"), ["tenant_id", "other"])
+    flows = reached.select(*_NODE, (F.col("weight") * F.col("value")).alias("value"))
+    return flows.unionByName(_constants(terms)).groupBy(*_NODE).agg(F.sum("value").alias("value"))

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that null matches null."""
+    """Like ``left.join(right, keys, how)``, except that null matches null.
+
+    Spark gives both sides of such a join a shuffle of their own, even one that was just grouped by
+    the same keys. Only then can adaptive execution split a hot key over many tasks.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
