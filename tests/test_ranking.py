@@ -1,0 +1,37 @@
+"""The skew-safe rankings give what one plain window per group would."""
+
+import pytest
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventlake.operators.ranking import rank_in_groups, top_with_total
+from eventlake.session import session_settings
+from tests.comparing import assert_same_table
+
+
+@pytest.fixture
+def skewed(spark) -> DataFrame:
+    """Rows of which half have a null key, with null scores and long runs of identical rows."""
+    return spark.range(0, 600, numPartitions=4).selectExpr(
+        "IF(id % 2 = 0, NULL, id % 50) AS key", "nullif(id % 7, 3) AS score", "id % 3 AS weight"
+    )
+
+
+@pytest.mark.parametrize("max_window_rows", [1, 20, 1000])
+def test_ranks_do_not_depend_on_which_groups_are_split(spark, skewed, max_window_rows):
+    order = [F.desc_nulls_last("score"), F.asc("weight")]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rank_in_groups(skewed, ["key"], order, "rank", "size", max_window_rows)
+    group = Window.partitionBy("key")
+    rank = F.row_number().over(group.orderBy(*order)).cast("long")
+    assert_same_table(ranked, skewed.withColumns({"rank": rank, "size": F.count("*").over(group)}))
+
+
+def test_the_top_rows_come_with_totals_over_all_rows(skewed):
+    order = [F.desc("score"), F.desc("weight")]
+    group = Window.partitionBy("key")
+    plain = skewed.withColumns(
+        {"total": F.sum("weight").over(group), "rank": F.row_number().over(group.orderBy(*order))}
+    )
+    top = top_with_total(skewed, ["key"], order, 20, "rank", total="weight")
+    assert_same_table(top, plain.where("rank <= 20"))
