@@ -1,5 +1,6 @@
 """Each tenant's expected event volume, hour by hour."""
 
+from calendar import SATURDAY
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from eventlake.functions.time import SECONDS_PER_DAY, day_start, each_day, utc_d
 from eventlake.sources.scratch import materialize
 
 _SECONDS_PER_HOUR = 3600
+_PRIOR_EVENTS = 5
 _TENANT_DAY = ["tenant_id", "day"]
 _TENANT_HOUR = [*_TENANT_DAY, "hour"]
 
@@ -31,14 +33,12 @@ def hourly_forecast(
     history = counts.where(F.col("day") < cutoff)
     calendar = _daily_volumes(history, cutoff, lookback_days)
 
-    ahead = (
-        _weekday_volumes(calendar, cutoff, days_ahead)
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(_hourly_shares(history, calendar), ["tenant_id", "hour"], "left")
-    )
-    actual = counts.withColumnRenamed("count", "actual_count")
-    week_ago = counts.withColumn("day", F.date_add("day", 7)).withColumnRenamed("count", "week_ago_count")
-    start = F.timestamp_seconds(F.unix_seconds(day_start("day")) + F.col("hour") * _SECONDS_PER_HOUR)
+    volumes = _weekday_volumes(calendar, cutoff, days_ahead)
+    ahead = volumes.join(_hourly_shares(history, calendar), "tenant_id")
+    actual = counts.toDF(*_TENANT_HOUR, "actual_count")
+    week_ago = counts.withColumn("day", F.date_add("day", 7)).toDF(*_TENANT_HOUR, "week_ago_count")
+    midnight = F.unix_seconds(day_start("day"))
+    start = F.timestamp_seconds(midnight + F.col("hour") * _SECONDS_PER_HOUR)
     forecast = (F.col("volume") * F.col("share")).alias("forecast")
     return (
         ahead.join(actual, _TENANT_HOUR, "left")
@@ -49,7 +49,7 @@ def hourly_forecast(
 
 
 def _daily_volumes(history: DataFrame, cutoff: date, lookback_days: int) -> DataFrame:
-    """Each tenant's recent days, silent ones too, with their ``volume`` and its median, ``level``."""
+    """Each tenant's recent days, silent ones too, with ``volume`` and its median, ``level``."""
     first = F.greatest(F.min("day"), F.lit(cutoff - timedelta(days=lookback_days)))
     ages = history.groupBy("tenant_id").agg(F.datediff(F.lit(cutoff), first).alias("age"))
     days = ages.withColumn("age", F.explode(F.sequence(F.lit(1), "age"))).select(
@@ -61,16 +61,19 @@ def _daily_volumes(history: DataFrame, cutoff: date, lookback_days: int) -> Data
 
 
 def _weekday_volumes(calendar: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
-    """The volume to expect on each day ahead: the median of its past weekdays and the level.
+    """The volume to expect on each day ahead: the median of the same weekday in past weeks.
 
-    With the level among the votes, one surge or outage is outvoted even in a short history.
+    The median weekend day or working day has a vote too, so that one surge or outage is outvoted
+    even in a short history.
     """
-    target = each_day(cutoff, cutoff + timedelta(days=days_ahead - 1))
-    same_weekday = F.dayofweek("day") == F.dayofweek("target")
-    latest_day = F.col("day") == cutoff - timedelta(days=1)
-    votes = F.array(F.when(same_weekday, F.col("volume")), F.when(latest_day, F.col("level")))
+    past, target = F.weekday("day"), F.weekday("target")
+    alike = F.when((past >= SATURDAY) == (target >= SATURDAY), F.col("volume"))
+    usual = F.coalesce(F.median(alike).over(Window.partitionBy("tenant_id", "target")), "level")
+    once = F.col("day") == cutoff - timedelta(days=1)
+    votes = F.array(F.when(past == target, F.col("volume")), F.when(once, F.col("usual")))
     return (
-        calendar.withColumn("target", target)
+        calendar.withColumn("target", each_day(cutoff, cutoff + timedelta(days=days_ahead - 1)))
+        .withColumn("usual", usual)
         .select("tenant_id", F.col("target").alias("day"), F.explode(votes).alias("vote"))
         .groupBy(*_TENANT_DAY)
         .agg(F.median("vote").alias("volume"))
@@ -78,8 +81,15 @@ def _weekday_volumes(calendar: DataFrame, cutoff: date, days_ahead: int) -> Data
 
 
 def _hourly_shares(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each hour's usual share of a tenant's day. A surge weighs no more than an ordinary day."""
-    weight = F.sum(F.col("count") / F.greatest("volume", "level")).alias("weight")
-    hours = history.join(calendar, _TENANT_DAY).groupBy("tenant_id", "hour").agg(weight)
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("tenant_id"))
+    """Each hour's usual share of a tenant's day. A surge weighs no more than an ordinary day.
+
+    Every hour starts with some imagined events, so the few visits of a small tenant are not taken
+    for a pattern.
+    """
+    damped = F.col("count") * F.least(F.col("level") / F.col("volume"), F.lit(1))
+    seen = history.join(calendar, _TENANT_DAY).select("tenant_id", "hour", damped.alias("events"))
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(23)))
+    imagined = calendar.select("tenant_id").distinct().select("*", every_hour, F.lit(_PRIOR_EVENTS))
+    hours = seen.union(imagined).groupBy("tenant_id", "hour").agg(F.sum("events").alias("events"))
+    share = F.col("events") / F.sum("events").over(Window.partitionBy("tenant_id"))
     return hours.select("tenant_id", "hour", share.alias("share"))
