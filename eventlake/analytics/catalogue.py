@@ -18,7 +18,8 @@ def flatten(events: DataFrame) -> DataFrame:
     A number that does not convert becomes null and sets ``bad_number``; it never fails the job.
     """
     kept = [*EVENT_KEY, "event_type", "event_ts_ts"]
-    values = events.select(*kept, payload_values(*_TEXT_KEYS, "qty", "amount", variant="exp.variant"))
+    keys = [*_TEXT_KEYS, "qty", "amount"]
+    values = events.select(*kept, payload_values(*keys, variant="exp.variant"))
     qty, amount = parse_quantity(F.col("qty")), parse_amount(F.col("amount"))
     bad_qty = F.col("qty").isNotNull() & qty.isNull()
     bad_amount = F.col("amount").isNotNull() & amount.isNull()
@@ -35,13 +36,14 @@ def publish_flat(events: DataFrame, path: str) -> DataFrame:
 
 
 def most_clicked_pages(events: DataFrame, limit: int = 10) -> DataFrame:
-    """The most clicked pages of each day and tenant, with their share of the clicks on all pages."""
+    """The most clicked pages of each day and tenant, with their share of all its page clicks."""
     seen = events.where(F.col("event_type").isin("click", "view"))
+    visitors = F.count_distinct("visitor").alias("visitor_count")
     pages = (
         seen.select(*PARTITION_KEY, "event_type", payload_values("page", "visitor"))
         .where(F.col("page").isNotNull())
         .groupBy(*PARTITION_KEY, "page")
-        .agg(type_count("click"), type_count("view"), F.count_distinct("visitor").alias("visitor_count"))
+        .agg(type_count("click"), type_count("view"), visitors)
     )
     order = [F.desc("click_count"), F.desc("view_count"), F.asc("page")]
     top = top_with_total(pages, PARTITION_KEY, order, limit, "page_rank", all_clicks="click_count")

@@ -104,7 +104,7 @@ def last_click_attribution(events: DataFrame, window: timedelta = ATTRIBUTION_WI
 
 def _funnel_slices(events: DataFrame, width: timedelta) -> DataFrame:
     """Per visitor and slice, the few instants that decide any chain that touches the slice."""
-    cell = [*VISITOR_KEY, "slice"]
+    cell = ["slice", *VISITOR_KEY]
     view, click, purchase = (F.col(step) for step in ("view", "click", "purchase"))
     steps = visits(events).select(
         *VISITOR_KEY,

@@ -49,13 +49,16 @@ def trailing(events: DataFrame, features: DataFrame) -> DataFrame:
         calendar = Window.partitionBy("tenant_id").orderBy(F.unix_date("dt"))
         return F.sum(name).over(calendar.rangeBetween(1 - days - days_ago, -days_ago))
 
+    def rate(days: int) -> Column:
+        return F.try_divide(total("purchase_count", days), total("event_count", days))
+
     return series.select(
         *PARTITION_KEY,
         "event_count",
         total("event_count", 7).alias("events_7d"),
         total("event_count", 28).alias("events_28d"),
-        F.try_divide(total("purchase_count", 7), total("event_count", 7)).alias("purchase_rate_7d"),
-        F.try_divide(total("purchase_count", 28), total("event_count", 28)).alias("purchase_rate_28d"),
+        rate(7).alias("purchase_rate_7d"),
+        rate(28).alias("purchase_rate_28d"),
         F.try_divide(total("event_count", 7), total("event_count", 7, 7)).alias("week_growth"),
     )
 

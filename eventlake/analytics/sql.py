@@ -118,7 +118,8 @@ GROUP BY tenant_id, visitor
 
 RETENTION_COHORTS = f"""
 WITH seen AS (SELECT *, min(dt) OVER (PARTITION BY tenant_id, visitor) AS cohort_dt FROM {VISITS}),
-sizes AS (SELECT tenant_id, cohort_dt, count(DISTINCT visitor) AS cohort_size FROM seen GROUP BY ALL)
+sizes AS (
+    SELECT tenant_id, cohort_dt, count(DISTINCT visitor) AS cohort_size FROM seen GROUP BY ALL)
 SELECT tenant_id, cohort_dt, (dt - cohort_dt)::INT AS day_offset,
     count(DISTINCT visitor) AS active_count, cohort_size,
     active_count / cohort_size AS retention_rate
@@ -148,7 +149,8 @@ FROM named JOIN sizes USING (tenant_id, person_id)
 SESSION_VISITS = f"""(
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER ({_IN_ORDER}) AS session_no
     FROM (
-        SELECT *, event_ts_ts <= lag(event_ts_ts) OVER ({_IN_ORDER}) + INTERVAL 30 MINUTE AS continues
+        SELECT *,
+            event_ts_ts <= lag(event_ts_ts) OVER ({_IN_ORDER}) + INTERVAL 30 MINUTE AS continues
         FROM {VISITS}))"""
 
 SESSIONIZE_EVENTS = f"""

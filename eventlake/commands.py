@@ -22,16 +22,18 @@ from eventlake.sources.files import literal
 from eventlake.sources.lake import Lake
 from eventlake.streaming.ingest import ContinuousIngest
 
+Tenants = list[str] | None
+
 
 def run(
-    spark: SparkSession, root: str, days: Period, tenant: list | None = None, scheduled: bool = False
+    spark: SparkSession, root: str, days: Period, tenant: Tenants = None, scheduled: bool = False
 ) -> None:
     """Ingest some days and then build their features: the whole daily job."""
     run_days(spark, root, *days, _scope(spark, root, tenant, scheduled))
 
 
 def ingest(
-    spark: SparkSession, root: str, days: Period, tenant: list | None = None, scheduled: bool = False
+    spark: SparkSession, root: str, days: Period, tenant: Tenants = None, scheduled: bool = False
 ) -> None:
     """Turn the landed files of some days into curated partitions."""
     ingest_range(spark, root, *days, _scope(spark, root, tenant, scheduled))
@@ -130,7 +132,7 @@ def query(
         result.show(truncate=60)
 
 
-def _scope(spark: SparkSession, root: str, named: list | None, scheduled: bool) -> list[str] | None:
+def _scope(spark: SparkSession, root: str, named: Tenants, scheduled: bool) -> Tenants:
     """The tenants of a run, or None for all. An empty name counts as none given."""
     tenants = [tenant for tenant in named or [] if tenant]
     if scheduled:

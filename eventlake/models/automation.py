@@ -34,16 +34,17 @@ def automated_visitors(events: DataFrame, limits: HumanLimits = HumanLimits()) -
     its tenant's median visitor without ever logging in or buying.
     """
     habits = materialize(_habits(events))
-    medians = habits.groupBy("tenant_id").agg(F.percentile_approx("event_count", 0.5).alias("median"))
-    heavy = F.greatest(F.col("median") * limits.times_median_visitor, F.lit(limits.anonymous_events))
+    median = F.percentile_approx("event_count", 0.5)
+    heavy = F.greatest(median * limits.times_median_visitor, F.lit(limits.anonymous_events))
+    norms = habits.groupBy("tenant_id").agg(heavy.alias("heavy"))
     only_browses = (F.col("account_count") == 0) & (F.col("purchase_count") == 0)
     reason = (
         F.when(F.col("peak_hour_events") > limits.events_per_hour, "too_fast")
         .when(F.col("hours_per_day") > limits.hours_per_day, "always_on")
         .when(F.col("account_count") > limits.accounts, "many_accounts")
-        .when(only_browses & (F.col("event_count") > heavy), "crawler")
+        .when(only_browses & (F.col("event_count") > F.col("heavy")), "crawler")
     )
-    judged = join_on(habits, medians, ["tenant_id"]).select(*habits.columns, reason.alias("reason"))
+    judged = join_on(habits, norms, ["tenant_id"]).select(*habits.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 
@@ -52,7 +53,8 @@ def human_features(events: DataFrame, limits: HumanLimits = HumanLimits()) -> Da
 
     Events without a visitor cannot be judged and count as human.
     """
-    flagged = automated_visitors(events, limits).select(*VISITOR_KEY, F.col("visitor").alias("robot"))
+    robot = F.col("visitor").alias("robot")
+    flagged = automated_visitors(events, limits).select(*VISITOR_KEY, robot)
     senders = (
         events.select(*PARTITION_KEY, "event_type", payload_values("visitor"))
         .join(materialize(flagged), VISITOR_KEY, "left")

@@ -36,9 +36,8 @@ def infer_types(events: DataFrame, cutoff: date) -> DataFrame:
 
     best = F.array_max("chances")
     predicted = F.element_at(F.lit(CLASSES), F.array_position("chances", best).cast("int"))
-    verdicts = materialize(
-        _class_chances(key_sets).select("keys", predicted.alias("predicted_type"), best.alias("confidence"))
-    )
+    verdict = predicted.alias("predicted_type"), best.alias("confidence")
+    verdicts = materialize(_class_chances(key_sets).select("keys", *verdict))
     unknown = typed.where(~trains).select(*EVENT_KEY, "known_type", "keys")
     return unknown.join(verdicts, "keys", "left").drop("keys")
 
@@ -51,13 +50,14 @@ def _class_chances(key_sets: DataFrame) -> DataFrame:
     """
     if key_sets.isEmpty():
         return key_sets.withColumn("chances", F.col("seen").cast("array<double>"))
-    hashing = HashingTF(inputCol="keys", outputCol="features", numFeatures=_KEY_BUCKETS, binary=True)
-    hashed = hashing.transform(key_sets)
+    hashing = HashingTF(inputCol="keys", outputCol="features", numFeatures=_KEY_BUCKETS)
+    hashed = hashing.setBinary(True).transform(key_sets)
     # A trace of weight keeps a class without training rows in its place among the model's classes.
     examples = hashed.select("features", F.posexplode("seen").alias("label", "weight"))
     examples = examples.withColumn("weight", F.col("weight") + 1e-12)
     guessed = NaiveBayes(weightCol="weight").fit(examples).transform(hashed)
 
     total = F.aggregate("seen", F.lit(1.0), lambda so_far, count: so_far + count)
-    chances = F.zip_with("seen", vector_to_array("probability"), lambda n, guess: (n + guess) / total)
+    guesses = vector_to_array("probability")
+    chances = F.zip_with("seen", guesses, lambda count, guess: (count + guess) / total)
     return guessed.withColumn("chances", chances)

@@ -34,26 +34,30 @@ def recommend(events: DataFrame, cutoff: date, count: int = 5, tastes: int = TAS
     visitors = materialize(_visitor_tastes(met, tastes))
 
     depth = F.explode(F.sequence(F.lit(1), F.col("products_met") + count))
+    best_first = Window.partitionBy(*VISITOR_KEY).orderBy("rank")
     offers = (
         visitors.withColumn("rank", depth)
         .join(_rankings(met, visitors, tastes), ["tenant_id", "taste", "rank"])
         .join(met, [*VISITOR_KEY, "sku"], "left_anti")
-        .withColumn("position", F.row_number().over(Window.partitionBy(*VISITOR_KEY).orderBy("rank")))
+        .withColumn("position", F.row_number().over(best_first))
     )
     return offers.where(F.col("position") <= count).select(*VISITOR_KEY, "position", "sku", "score")
 
 
 def _visitor_tastes(met: DataFrame, tastes: int) -> DataFrame:
-    """Each visitor's ``taste``: the bestseller from which a short random walk most likely reaches it.
+    """Each visitor's ``taste``: the bestseller from which a short random walk best reaches it.
 
     The walk goes from product to visitor to product to visitor. A node holds the chance per edge
     that leaves it, so each step is an average over the node's neighbours.
     """
     walks = [f"walk_{taste}" for taste in range(tastes)]
     by_reach = Window.partitionBy("tenant_id").orderBy(F.desc("count"), "sku")
-    bestsellers = met.groupBy(*_PRODUCT_KEY).count().withColumn("place", F.row_number().over(by_reach))
-    starts = [F.when(F.col("place") == i, 1 / F.col("count")).alias(w) for i, w in enumerate(walks, 1)]
-    chances = bestsellers.where(F.col("place") <= tastes).select(*_PRODUCT_KEY, *starts)
+    products = met.groupBy(*_PRODUCT_KEY).count().withColumn("place", F.row_number().over(by_reach))
+    starts = [
+        F.when(F.col("place") == place, 1 / F.col("count")).alias(walk)
+        for place, walk in enumerate(walks, 1)
+    ]
+    chances = products.where(F.col("place") <= tastes).select(*_PRODUCT_KEY, *starts)
 
     averages = [F.avg(F.coalesce(walk, F.lit(0.0))).alias(walk) for walk in walks]
     route = [_PRODUCT_KEY, VISITOR_KEY, _PRODUCT_KEY, VISITOR_KEY]
@@ -71,7 +75,11 @@ def _rankings(met: DataFrame, visitors: DataFrame, tastes: int) -> DataFrame:
         F.count_if(F.col("taste") == taste) + OUTSIDER_WEIGHT * F.count_if(F.col("taste") != taste)
         for taste in range(tastes)
     ]
-    products = met.join(visitors, VISITOR_KEY).groupBy(*_PRODUCT_KEY).agg(F.array(*scores).alias("all"))
-    scored = materialize(products.select(*_PRODUCT_KEY, F.posexplode("all").alias("taste", "score")))
+    scored = materialize(
+        met.join(visitors, VISITOR_KEY)
+        .groupBy(*_PRODUCT_KEY)
+        .agg(F.array(*scores).alias("scores"))
+        .select(*_PRODUCT_KEY, F.posexplode("scores").alias("taste", "score"))
+    )
     best_first = [F.desc("score"), F.asc("sku")]
     return rank_in_groups(scored, ["tenant_id", "taste"], best_first, "rank", "products")

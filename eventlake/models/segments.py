@@ -29,7 +29,8 @@ def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 1) -> D
         return visitors.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array(*map(F.log1p, _TRAITS))).alias("features")
-    points = visitors.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS).select(point, "count")
+    distinct = visitors.groupBy(*_TRAITS).count()
+    points = distinct.sortWithinPartitions(*_TRAITS).select(point, "count")
     model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
 
     by_activity = sorted(enumerate(model.clusterCenters()), key=lambda found: found[1].sum())

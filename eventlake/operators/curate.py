@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlake.functions.payload import payload_to_json
@@ -64,6 +64,15 @@ def version(*tie_breakers: str) -> Column:
     return F.struct(*PRECEDENCE, *tie_breakers)
 
 
+def by_event(versions: DataFrame, keys: list[str] = EVENT_KEY) -> GroupedData:
+    """The versions grouped by their event.
+
+    Spark sorts rows to aggregate texts, and sorts fastest if the first key already tells them
+    apart. So the id comes first, rather than the day that a whole run may share.
+    """
+    return versions.groupBy(*reversed(keys))
+
+
 def dedup_latest(
     versions: DataFrame, keys: list[str] = EVENT_KEY, precedence: list[str] = PRECEDENCE
 ) -> DataFrame:
@@ -73,7 +82,7 @@ def dedup_latest(
     per task into the shuffle. Other columns travel with their row and settle remaining ties.
     """
     others = [name for name in versions.columns if name not in keys + precedence]
-    best = versions.groupBy(*keys).agg(F.max(F.struct(*precedence, *others)).alias("_best"))
+    best = by_event(versions, keys).agg(F.max(F.struct(*precedence, *others)).alias("_best"))
     return best.select(*keys, "_best.*").select(*versions.columns)
 
 
@@ -100,7 +109,7 @@ def rank_versions(records: DataFrame) -> DataFrame:
 
 def latest_across_days(events: DataFrame) -> DataFrame:
     """One current row per tenant and event id, with the first and the number of its days."""
-    per_event = events.groupBy("tenant_id", "event_id").agg(
+    per_event = by_event(events, ["tenant_id", "event_id"]).agg(
         F.max(version("dt")).alias("best"),
         F.min("dt").alias("first_dt"),
         F.count("*").alias("day_count"),

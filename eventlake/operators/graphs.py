@@ -93,7 +93,8 @@ def _large_tenants(edges: DataFrame, max_edges: int) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in _ENDS
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end"))
+        for end in _ENDS
     ]
     each_end = F.explode(F.array(*_ENDS)).alias("node")
     offers = edges.select("tenant_id", F.least(*ranked).alias("low"), each_end)

@@ -36,7 +36,8 @@ def number_rows(
             *([F.sum("_rows").over(group).alias(size)] if size else []),
         )
     )
-    inside = blocked.withColumn(rank, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
+    in_block = Window.partitionBy(*cell).orderBy(*order)
+    inside = blocked.withColumn(rank, F.row_number().over(in_block))
     placed = join_on(inside, offsets, cell).withColumn(rank, F.col(rank) + F.col("_before"))
     return placed.drop("_block", "_before")
 

@@ -31,13 +31,13 @@ def visits(events: DataFrame, *payload_keys: str) -> DataFrame:
 
 
 def with_next(rows: DataFrame, fields: list[str], within: timedelta) -> DataFrame:
-    """Add ``next``: the time and ``fields`` of the visitor's next row; null if none follows in time.
+    """Add ``next``: the time and ``fields`` of the visitor's next row, if it comes in time.
 
     Only the last row of a slice finds no successor inside it. A second window orders the first and
     last rows of all the visitor's slices together, while the other rows stay with their slice.
     """
     value = F.struct("event_ts_ts", *fields)
-    inside = Window.partitionBy(*VISITOR_KEY, "_slice").orderBy(*EVENT_ORDER)
+    inside = Window.partitionBy("_slice", *VISITOR_KEY).orderBy(*EVENT_ORDER)
     sliced = rows.withColumn("_slice", floor_time("event_ts_ts", SLICE_WIDTH)).withColumns(
         {"_place": F.row_number().over(inside), "next": F.lead(value).over(inside)}
     )
@@ -56,7 +56,7 @@ def as_of(rows: DataFrame, is_probe: Column, mark: Column, within: timedelta) ->
     older than ``within`` gives null. The last row of each slice acts as its courier: it takes the
     slice's greatest mark to the visitor's later slices and brings back that of the earlier ones.
     """
-    in_slice = Window.partitionBy(*VISITOR_KEY, "_slice")
+    in_slice = Window.partitionBy("_slice", *VISITOR_KEY)
     so_far = in_slice.orderBy("event_ts_ts")
     courier = F.col("_courier")
     sliced = (
@@ -91,7 +91,7 @@ def activity_spans(rows: DataFrame, gap: timedelta, *aggregates: Column) -> Data
 
     No gap fits inside such a slice, so its rows share a session and need no ordering at all.
     """
-    sliced = rows.groupBy(*VISITOR_KEY, floor_time("event_ts_ts", gap).alias("_slice"))
+    sliced = rows.groupBy(floor_time("event_ts_ts", gap).alias("_slice"), *VISITOR_KEY)
     return sliced.agg(
         F.min("event_ts_ts").alias("session_start"),
         F.max("event_ts_ts").alias("session_end"),
@@ -110,4 +110,7 @@ def number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 def session_bounds() -> list[Column]:
     """The start and end of a session, over the spans that make it up."""
-    return [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]

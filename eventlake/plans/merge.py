@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.metrics import feature_counts, purchase_rate
 from eventlake.functions.records import lag_days
 from eventlake.functions.time import day_range
-from eventlake.operators.curate import curated_projection, valid_records, version
+from eventlake.operators.curate import by_event, curated_projection, valid_records, version
 from eventlake.plans.rewrite import open_lake, rewrite_events
 from eventlake.schemas import DAILY_FEATURES, EVENT_KEY, PARTITION_KEY
 from eventlake.sources.lake import Lake
@@ -59,7 +59,7 @@ def merged_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     rivals = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
-    events = rivals.groupBy(*EVENT_KEY).agg(
+    events = by_event(rivals).agg(
         F.max(version("is_stored")).alias("best"), F.max("is_stored").alias("known")
     )
     inserted, updated = ~F.col("known"), F.col("known") & ~F.col("best.is_stored")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import COUNTS
 from eventlake.functions.time import each_day
-from eventlake.operators.curate import accepted_records, curated_projection, version
+from eventlake.operators.curate import accepted_records, by_event, curated_projection, version
 from eventlake.operators.features import daily_features
 from eventlake.operators.joins import join_on
 from eventlake.quality.files import filled_folders
@@ -24,12 +24,10 @@ def backfill_preview(records: DataFrame, events: DataFrame) -> DataFrame:
     incoming = curated_projection(accepted_records(records))
     replaced = materialize(incoming.select(*PARTITION_KEY).distinct())
     stored = events.join(replaced, PARTITION_KEY, "left_semi")
-    pairs = (
-        stored.select(*EVENT_KEY, version().alias("old"))
-        .unionByName(incoming.select(*EVENT_KEY, version().alias("new")), allowMissingColumns=True)
-        .groupBy(*EVENT_KEY)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    both = stored.select(*EVENT_KEY, version().alias("old")).unionByName(
+        incoming.select(*EVENT_KEY, version().alias("new")), allowMissingColumns=True
     )
+    pairs = by_event(both).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     values = [

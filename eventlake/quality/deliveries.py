@@ -1,4 +1,4 @@
-"""Reports on decoded records: where each one ends up, and how producers repeat and misplace them."""
+"""Reports on decoded records: where each ends up, and how producers repeat and misplace them."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -10,6 +10,7 @@ from eventlake.functions.records import empty_to_null, is_valid, lag_days
 from eventlake.functions.time import day_end, shifted
 from eventlake.operators.curate import (
     accepted_records,
+    by_event,
     curated_projection,
     parse_records,
     valid_records,
@@ -66,7 +67,7 @@ def repeat_patterns(records: DataFrame) -> DataFrame:
     version = F.struct(*deciding, "content")
     # With its bits flipped, the hash sorts the other way among the versions tied at the top.
     mirrored = F.struct(*deciding, F.bitwise_not("content").alias("content"))
-    events = versions.groupBy(*EVENT_KEY).agg(
+    events = by_event(versions).agg(
         F.count("*").alias("records"),
         (F.min(version) != F.max(version)).alias("revised"),
         (F.max(version)["content"] != F.bitwise_not(F.max(mirrored)["content"])).alias("ambiguous"),
@@ -101,7 +102,7 @@ def completeness_by_wait(records: DataFrame, wait_hours: Sequence[int] = WAIT_HO
             F.count_if(best["event_type"] == "click").alias("click_count"),
         )
 
-    events = accepted_records(records).groupBy(*EVENT_KEY).agg(*map(best_after, wait_hours))
+    events = by_event(accepted_records(records)).agg(*map(best_after, wait_hours))
     builds = events.groupBy(*PARTITION_KEY).agg(
         F.array(*map(counts_after, wait_hours)).alias("builds"),
         F.count("*").alias("final_event_count"),
@@ -114,7 +115,8 @@ def completeness_by_wait(records: DataFrame, wait_hours: Sequence[int] = WAIT_HO
 def payload_keys(records: DataFrame) -> DataFrame:
     """The payload keys that each tenant sends with each event type, how often and since when."""
     sender = ["tenant_id", "event_type"]
-    entries = records.select(*sender, "landing_dt", F.explode("payload").alias("payload_key", "value"))
+    each_entry = F.explode("payload").alias("payload_key", "value")
+    entries = records.select(*sender, "landing_dt", each_entry)
     keys = entries.groupBy(*sender, "payload_key").agg(
         F.count("*").alias("record_count"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
@@ -136,7 +138,7 @@ def payload_keys(records: DataFrame) -> DataFrame:
 
 
 def _strays(parsed: DataFrame, in_place: Column, group: list[str], lost: str) -> DataFrame:
-    """Per group: the records not in place, their events, and as ``lost`` those with none in place."""
+    """Per group: the records not in place, their events, and as ``lost`` those never in place."""
     per_event = dict.fromkeys(EVENT_KEY + group)
     strays = parsed.where(~in_place).groupBy(*per_event).agg(F.count("*").alias("records"))
     placed = parsed.where(in_place).groupBy(*EVENT_KEY).agg(F.lit(True).alias("placed"))

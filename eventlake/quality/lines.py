@@ -74,9 +74,10 @@ def input_readiness(
         .when(F.col("file_count") > 0, "empty")
         .otherwise("missing")
     )
-    expected = roster.where("scheduled").select(each_day(first, last), "tenant_id").toDF(*FOLDER_KEY)
+    expected = roster.where("scheduled").select(each_day(first, last), "tenant_id")
     return (
-        expected.join(file_counts, FOLDER_KEY, "left")
+        expected.toDF(*FOLDER_KEY)
+        .join(file_counts, FOLDER_KEY, "left")
         .join(record_counts, FOLDER_KEY, "left")
         .fillna(0)
         .withColumn("status", status)

@@ -161,7 +161,8 @@ FROM per_event GROUP BY ALL
 FEATURE_COMPLETENESS_BY_WAIT = f"""
 WITH candidates AS (
     SELECT *, landed_at < dt + 1 + to_hours(wait_hours) AS seen
-    FROM (SELECT *, unnest([0, 1, 3, 6, 12, 24, 48]) AS wait_hours FROM {FEED} WHERE {IS_ACCEPTED})),
+    FROM (SELECT *, unnest([0, 1, 3, 6, 12, 24, 48]) AS wait_hours
+        FROM {FEED} WHERE {IS_ACCEPTED})),
 winners AS (
     SELECT dt, tenant_id, wait_hours, seen, CASE WHEN seen THEN event_type END AS seen_type
     FROM candidates
@@ -219,7 +220,8 @@ days AS (
     FROM expected e)
 SELECT tenant_id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS day_count,
     sum(files)::BIGINT AS file_count, count(*) FILTER (files > 0) AS recoverable_days
-FROM (SELECT *, count(*) FILTER (present) OVER (PARTITION BY tenant_id ORDER BY dt) AS run FROM days)
+FROM (SELECT *, count(*) FILTER (present) OVER (PARTITION BY tenant_id ORDER BY dt) AS run
+    FROM days)
 WHERE NOT present GROUP BY tenant_id, run
 """
 

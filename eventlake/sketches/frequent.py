@@ -19,7 +19,7 @@ def hot_event_keys(records: DataFrame, one_in: int = 1000) -> DataFrame:
     key = F.concat(F.length("tenant_id"), F.lit(":"), "tenant_id", "event_id")
     partial = (
         records.where(is_identified())
-        .select(key.alias("key"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
+        .select(key.alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("key"), counters).alias("sketch"),

@@ -63,9 +63,8 @@ class LandingZone:
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The records of all files as a stream. A file is read once, however late it appears."""
-        reader = self.spark.readStream.schema(_READ_SCHEMA).options(
-            **_READ_OPTIONS, **_NO_DISCOVERY, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
+        reader = self.spark.readStream.schema(_READ_SCHEMA).options(**_READ_OPTIONS)
+        reader.options(**_NO_DISCOVERY, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         with files.quick_listing(self.spark, self.path):
             return _as_records(reader.json(files.literal(self.path)))
 
@@ -154,6 +153,7 @@ def _file_identity() -> list[Column]:
 
 def _in_folders(scan: DataFrame, *columns: Column) -> DataFrame:
     """The folder of each row's file, then ``columns``. Files outside the layout are left out."""
+    # Unlike the path in _metadata, this one is not copied into every later filter and split again.
     tail = F.split(F.substring_index(F.input_file_name(), "/", -3), "/")
     located = scan.select(*columns, tail.alias("_tail"))
     outer, inner = F.get("_tail", 0), F.get("_tail", 1)
