@@ -56,7 +56,8 @@ MALFORMED_LINES = [
     "true",
     "<html>, with a comma",
 ]
-OTHER_LINES = ["", "  ", "\t", "[]", " [ ] ", "{}", "[{},{}]", '{"Tenant_ID":"7","a.b":[1],"":null}']
+BLANK_LINES = ["", "  ", "\t", "[]", " [ ] "]
+OTHER_LINES = [*BLANK_LINES, "{}", "[{},{}]", '{"Tenant_ID":"7","a.b":[1],"":null}']
 
 
 def tables(seed: int) -> dict[str, Rows]:
@@ -186,7 +187,8 @@ def _curated_events(rng: random.Random) -> Rows:
 
 
 def _daily_features(rng: random.Random) -> Rows:
-    days = sorted({RUN_DATE - timedelta(days=shift) for shift in (28, 27, 14, 13)} | {*CURATED_DAYS})
+    older = [RUN_DATE - timedelta(days=shift) for shift in (28, 27, 14, 13)]
+    days = sorted({*older, *CURATED_DAYS})
     keys = [(day, tenant) for day in days for tenant in [*dict.fromkeys(TENANTS), None]]
     counts = [(0, 0, 0, 0.0), (4, 1, 2, 0.25), (10, 5, 0, 0.5)]
     names = DATASETS["daily_features"].names

@@ -62,7 +62,9 @@ class SmallLake(Lake):
 
     def put(self, day: date, tenant: str | None, *lines: dict | str, name: str = "") -> None:
         """Upload one file, as a producer would."""
-        folder = Path(self.raw.path, f"dt={day}", f"tenant_id={quote(tenant, '+')}" if tenant else "")
+        folder = Path(self.raw.path, f"dt={day}")
+        if tenant:
+            folder /= f"tenant_id={quote(tenant, safe='+')}"
         folder.mkdir(parents=True, exist_ok=True)
         texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
         (folder / (name or f"{uuid4()}.json")).write_text("".join(f"{text}\n" for text in texts))

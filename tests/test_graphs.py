@@ -67,6 +67,7 @@ def test_a_chain_of_a_thousand_logins_is_one_person(spark, max_task_edges):
         for place, visitor in enumerate(chain)
         for account in (place, place + 1)
     ]
-    events = frame(spark, "curated_events", [*logins, event("B", "e1", visitor="v001", account="1")])
+    namesake = event("B", "e1", visitor="v001", account="1")
+    events = frame(spark, "curated_events", [*logins, namesake])
     persons = visitors.persons(events, max_task_edges).drop("visitor")
     assert sorted_rows(persons) == [("A", "v000", 500, 501)] * 500 + [("B", "v001", 1, 1)]

@@ -36,7 +36,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, lake):
 def test_the_listing_and_the_lines_agree_on_file_ids(lake):
     lake.put(MON, "A", "{}", name="a.json")
     lake.put(MON, None, "[{}]", name="b.txt")
-    joined = lake.read("raw_files").join(lake.read("raw_lines").select("file_id", "line"), "file_id")
+    lines = lake.read("raw_lines").select("file_id", "line")
+    joined = lake.read("raw_files").join(lines, "file_id")
     shown = joined.select("landing_tenant", "file_name", "size_bytes", "line")
     assert sorted_rows(shown) == [("A", "a.json", 3, "{}"), (None, "b.txt", 5, "[{}]")]
 

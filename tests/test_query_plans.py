@@ -51,7 +51,8 @@ def test_deduplication_reduces_before_its_only_shuffle(spark, awkward_snapshot,
 
 def test_counting_raw_records_reads_no_payload(spark, awkward_snapshot, plan_of):
     plan = plan_of(all_queries()["features_from_raw"](spark, awkward_snapshot))
-    assert scanned_columns(plan) == {"landing_dt", "tenant_id", "event_id", "event_ts", "event_type"}
+    needed = {"landing_dt", "tenant_id", "event_id", "event_ts", "event_type"}
+    assert scanned_columns(plan) == needed
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,9 @@ def forget_commit(job: StreamJob, batch_id: int) -> None:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_order_and_replays_change_nothing(spark, tmp_path, awkward_snapshot, job, dataset, definition):
+def test_order_and_replays_change_nothing(
+    spark, tmp_path, awkward_snapshot, job, dataset, definition
+):
     rows = pq.read_table(f"{awkward_snapshot}/{dataset}.parquet").to_pylist()
     random.Random(1).shuffle(rows)
     feed = Feed(spark, tmp_path, job, dataset)
@@ -91,15 +93,16 @@ def test_a_revision_moves_an_event_from_clicks_to_purchases(spark, tmp_path):
 
 def test_an_alert_is_stored_during_the_silence_and_closed_after_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, tenants.SilenceAlerts, "raw_events")
-    feed.send(delivery(record("A", "e1"), clock="08:00"), delivery(record("B", "e1"), clock="09:01"))
+    feed.send(delivery(record("A", "e1"), MON, "08:00"), delivery(record("B", "e1"), MON, "09:01"))
     assert feed.result("tenant_id", "resumed_at") == [("A", None)]
-    feed.send(delivery(record("A", None), clock="09:30"))
+    feed.send(delivery(record("A", None), MON, "09:30"))
     assert feed.result("tenant_id", "resumed_at") == [("A", at(MON, "09:30").replace(tzinfo=None))]
 
 
 def test_a_late_event_bridges_two_sessions_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, visitors.LiveSessions, "curated_events")
-    feed.send(event("A", "e1", MON, "23:40", visitor="v"), event("A", "e2", TUE, "00:40", visitor="v"))
+    feed.send(event("A", "e1", MON, "23:40", visitor="v"))
+    feed.send(event("A", "e2", TUE, "00:40", visitor="v"))
     assert feed.result("event_count") == [(1,), (1,)]
     feed.send(event("A", "e3", TUE, "00:10", visitor="v"))
     assert feed.result("event_count") == [(3,)]
