@@ -1,6 +1,9 @@
 """Folders that a run makes for itself. They are the only things that the library removes."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from eventlake.sources.writing import writer_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class OwnFolder:
     """A new, uniquely named folder. As a context manager it is removed when the block ends."""
@@ -60,12 +65,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder inside the shared folder, removed at the latest when the application ends."""
+    if scope := _scope.get():
+        return OwnFolder(spark, scope, label)
     folder = OwnFolder(spark, shared_folder(spark), label)
     file_system, location = hadoop_path(spark, folder.path)
     file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all the scratch folders that it made.
+
+    An application that runs for long should do each piece of work in such a block. DataFrames made
+    inside it may read those folders, and so must not be used after it.
+    """
+    with OwnFolder(spark, _scope.get() or shared_folder(spark), "scope") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in the shared folder.
 

@@ -28,7 +28,7 @@ from eventlake.schemas import (
 from eventlake.sources.files import exists, literal
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import days_of
-from eventlake.streaming.job import StreamJob
+from eventlake.streaming.job import StreamJob, in_batches
 from eventlake.streaming.log import BatchLog
 
 _LANDED = ["landing_dt", *RAW_RECORD.names]
@@ -50,7 +50,7 @@ class ContinuousIngest(StreamJob):
     columns = _LANDED
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.process)
+        return in_batches(source, self.process)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Merge one batch, under the daily rule that a record must land on its own day."""
@@ -75,7 +75,7 @@ class LiveDailyFeatures(StreamJob):
         self._features = Lake(spark, folder).features
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return accepted_records(source).writeStream.foreachBatch(self.process)
+        return in_batches(accepted_records(source), self.process)
 
     def process(self, accepted: DataFrame, batch_id: int) -> None:
         """Log one batch of accepted records and replace the feature rows that they affect."""
@@ -102,7 +102,7 @@ class VersionLog(StreamJob):
         self._log = BatchLog(spark, f"{self.folder}/versions", _VERSION, "dt")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.process)
+        return in_batches(source, self.process)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Append the versions of one batch that no earlier batch brought."""

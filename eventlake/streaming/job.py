@@ -1,12 +1,14 @@
 """What all streaming jobs share: a folder for their tables and their saved progress."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.sources.files import quick_listing
+from eventlake.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -38,3 +40,13 @@ class StreamJob(ABC):
         """Process all that has arrived, and stop."""
         with quick_listing(self.spark, self.folder):
             self.start(source).awaitTermination()
+
+
+def in_batches(source: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls ``process`` with each batch and its id, and clears up after each call."""
+
+    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
+    return source.writeStream.foreachBatch(in_own_scope)

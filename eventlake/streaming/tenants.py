@@ -11,8 +11,8 @@ from eventlake.functions.records import non_empty
 from eventlake.functions.time import HOUR, floor_time, shifted, utc_day
 from eventlake.operators.joins import join_on
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, schema_of
-from eventlake.sources.scratch import scratch_folder
-from eventlake.streaming.job import StreamJob
+from eventlake.sources.scratch import materialize
+from eventlake.streaming.job import StreamJob, in_batches
 from eventlake.streaming.log import BatchLog, current
 
 _WINDOW_KEY = ["tenant_id", "window_start", "window_end"]
@@ -45,7 +45,7 @@ class SlidingFeatures(StreamJob):
         counts = source.groupBy("tenant_id", self._window).agg(*feature_counts())
         changed = counts.select("tenant_id", "window.*", *COUNTS).toDF(*_WINDOW_KEY, *COUNTS)
         dated = changed.withColumn("day", utc_day("window_start"))
-        return dated.writeStream.outputMode("update").foreachBatch(self._log.append)
+        return in_batches(dated, self._log.append).outputMode("update")
 
     def read(self) -> DataFrame:
         latest = (F.max_by(name, "batch_id").alias(name) for name in COUNTS)
@@ -73,16 +73,15 @@ class SilenceAlerts(StreamJob):
             .groupBy("tenant_id", floor_time("landed_at", self._patience).alias("slice"))
             .agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"))
         )
-        return signs_of_life.writeStream.outputMode("complete").foreachBatch(self.process)
+        return in_batches(signs_of_life, self.process).outputMode("complete")
 
     def process(self, signs_of_life: DataFrame, batch_id: int) -> None:
         """Store how the alerts due after this batch differ from those stored before it."""
-        with scratch_folder(self.spark, "alerts") as scratch:
-            due = self._alerts(scratch.store(signs_of_life))
-            stored = current(self._log.read(before=batch_id), _ALERT_KEY)
-            raised = join_on(due, stored, due.columns, "left_anti").withColumn("live", F.lit(True))
-            withdrawn = stored.join(due, _ALERT_KEY, "left_anti").withColumn("live", F.lit(False))
-            self._log.append(raised.unionByName(withdrawn), batch_id)
+        due = self._alerts(materialize(signs_of_life))
+        stored = current(self._log.read(before=batch_id), _ALERT_KEY)
+        raised = join_on(due, stored, due.columns, "left_anti").withColumn("live", F.lit(True))
+        withdrawn = stored.join(due, _ALERT_KEY, "left_anti").withColumn("live", F.lit(False))
+        self._log.append(raised.unionByName(withdrawn), batch_id)
 
     def read(self) -> DataFrame:
         return current(self._log.read(), _ALERT_KEY).drop("day")

@@ -16,8 +16,8 @@ from eventlake.operators.sequences import (
     visits,
 )
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, VISITOR_KEY, schema_of
-from eventlake.sources.scratch import scratch_folder
-from eventlake.streaming.job import StreamJob
+from eventlake.sources.scratch import materialize
+from eventlake.streaming.job import StreamJob, in_batches
 from eventlake.streaming.log import BatchLog, current
 
 CLICK_REACH = timedelta(minutes=30)
@@ -63,20 +63,18 @@ class LiveSessions(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         narrow = visits(source).select(*VISITOR_KEY, "event_ts_ts", "event_type")
-        return narrow.writeStream.foreachBatch(self.process)
+        return in_batches(narrow, self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the sessions that one batch of visits makes, and retire those that they absorb."""
-        with scratch_folder(self.spark, "sessions") as scratch:
-            spans = scratch.store(activity_spans(batch, self._gap, *feature_counts()))
-            reach = utc_day(shifted("session_start", -self._gap))
-            earliest = spans.agg(F.min(reach)).first()[0]
-            if earliest is None:
-                return
-            days = {day for day in self._log.days() if day >= earliest}
-            entries = self._log.read(days, before=batch_id).join(spans, VISITOR_KEY, "left_semi")
-            changes = self._changes(spans, current(entries.drop("end_day"), _SESSION_KEY))
-            self._log.append(changes.withColumn("end_day", utc_day("session_end")), batch_id)
+        spans = materialize(activity_spans(batch, self._gap, *feature_counts()))
+        earliest = spans.agg(F.min(utc_day(shifted("session_start", -self._gap)))).first()[0]
+        if earliest is None:
+            return
+        days = {day for day in self._log.days() if day >= earliest}
+        entries = self._log.read(days, before=batch_id).join(spans, VISITOR_KEY, "left_semi")
+        changes = self._changes(spans, current(entries.drop("end_day"), _SESSION_KEY))
+        self._log.append(changes.withColumn("end_day", utc_day("session_end")), batch_id)
 
     def read(self) -> DataFrame:
         return current(self._log.read().drop("end_day"), _SESSION_KEY)
@@ -115,31 +113,37 @@ class ClickPurchaseJoin(StreamJob):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         steps = visits(source.where(F.col("event_type").isin("click", "purchase")))
         dated = steps.withColumn("day", utc_day("event_ts_ts")).select(*_STEP.names)
-        return dated.writeStream.foreachBatch(self.process)
+        return in_batches(dated, self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch of clicks and purchases, and append the pairs that it completes."""
         self._steps.append(batch, batch_id)
+        days = self._steps.days(batch_id)
         margin = range(-self._reach.days - 1, self._reach.days + 2)
-        days = {day + timedelta(shift) for day in self._steps.days(batch_id) for shift in margin}
-        steps = self._steps.read(days)
-
-        # Joining on slices of time keeps a busy visitor's events apart. A click can only matter
-        # to purchases in its own slice and the next.
-        bought, clicked = (floor_time(name, self._reach) for name in ("purchase_ts", "click_ts"))
-        both_slices = F.explode(F.array(clicked, shifted(clicked, self._reach)))
-        purchases = _side(steps, "purchase").withColumn("slice", bought)
-        clicks = _side(steps, "click").withColumn("slice", both_slices)
-        in_reach = F.col("purchase_ts").between(F.col("click_ts"), shifted("click_ts", self._reach))
-        completed_now = F.greatest("purchase_batch", "click_batch") == batch_id
-        pairs = purchases.join(clicks, [*VISITOR_KEY, "slice"]).where(in_reach & completed_now)
-        self._pairs.append(pairs, batch_id)
+        nearby = self._steps.read({day + timedelta(shift) for day in days for shift in margin})
+        is_new = F.col("batch_id") == batch_id
+        new_purchases = self._pairs_of(nearby.where(is_new), nearby)
+        late_clicks = self._pairs_of(nearby.where(~is_new), nearby.where(is_new))
+        self._pairs.append(new_purchases.unionByName(late_clicks), batch_id)
 
     def read(self) -> DataFrame:
         return self._pairs.read().drop("batch_id")
 
+    def _pairs_of(self, buying: DataFrame, clicking: DataFrame) -> DataFrame:
+        """The purchases among ``buying``, each with the clicks among ``clicking`` that it reaches.
+
+        Joining on slices of time keeps a busy visitor's events apart. A purchase can only reach
+        the clicks in its own slice and the one before.
+        """
+        bought, clicked = (floor_time(name, self._reach) for name in ("purchase_ts", "click_ts"))
+        both_slices = F.explode(F.array(bought, shifted(bought, -self._reach)))
+        purchases = _side(buying, "purchase").withColumn("slice", both_slices)
+        clicks = _side(clicking, "click").withColumn("slice", clicked)
+        in_reach = F.col("purchase_ts").between(F.col("click_ts"), shifted("click_ts", self._reach))
+        return purchases.join(clicks, ["slice", *VISITOR_KEY]).where(in_reach)
+
 
 def _side(steps: DataFrame, event_type: str) -> DataFrame:
-    names = {"dt": "dt", "event_id": "event_id", "event_ts_ts": "ts", "batch_id": "batch"}
+    names = {"dt": "dt", "event_id": "event_id", "event_ts_ts": "ts"}
     own = (F.col(name).alias(f"{event_type}_{short}") for name, short in names.items())
     return steps.where(is_type(event_type)).select(*VISITOR_KEY, *own)

@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from eventlake.session import object_store_settings, session_settings
-from eventlake.sources.scratch import OwnFolder, shared_folder
+from eventlake.sources import files
+from eventlake.sources.scratch import OwnFolder, materialize, scratch_scope, shared_folder
 
 
 def cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -30,6 +31,15 @@ def test_an_own_folder_removes_nothing_but_itself(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [Path(tmp_path, "foreign")]
 
 
+def test_a_scope_removes_the_tables_made_inside_it_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(2))
+    later = materialize(spark.range(3))
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert (earlier.count(), later.count()) == (1, 3)
+
+
 def test_settings_are_restored_even_after_a_failure(spark):
     before = spark.conf.getAll
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "1m"}
