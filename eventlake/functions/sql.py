@@ -4,6 +4,9 @@ Each package states in its ``sql`` module what its queries return, as plainly as
 no regard for scale. The tests compare the Spark results with these. Instants are given in UTC.
 """
 
+from eventlake.defaults import Period
+
+# The usual spellings. Rarer ones, such as named zones, are tested by example instead.
 _READABLE_TIME = r"\s*\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\s*"
 
 INSTANT = rf"""CASE
@@ -76,6 +79,11 @@ EVENTS = """(
 VISITS = f"(SELECT * FROM {EVENTS} WHERE tenant_id IS NOT NULL AND visitor IS NOT NULL)"
 
 
+def between(period: Period) -> str:
+    """The condition, to follow a day, that it lies in a period."""
+    return f"BETWEEN '{period.first}' AND '{period.last}'"
+
+
 def curated(records: str, scope: str = "true") -> str:
     """The curated events of the records that meet ``scope``."""
     return f"""(SELECT {EVENT_COLUMNS} FROM {records} WHERE {IS_ACCEPTED} AND ({scope})

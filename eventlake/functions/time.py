@@ -9,16 +9,17 @@ SECONDS_PER_DAY = 86_400
 HOUR = timedelta(hours=1)
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_MINUTE = _DATE + r"[T ]\d\d:\d\d"
+_SECOND = _MINUTE + r":\d\d(?:\.\d+)?"
+_ZONED = _SECOND + r" ?[A-Z+-]\S*"
 
 
 def parse_event_time(text: Column) -> Column:
     """The instant that an ISO 8601 text names, or null if it names none.
 
-    The text is a date, optionally followed by a time to the second or finer, optionally followed
-    by a zone; without a zone it is UTC. Spark's own cast is more lenient: it would read a bare
-    ``10:00:00`` as today, and so give a rerun a different result.
+    The text is a date, optionally followed by a time. A time with seconds may have an offset or
+    the name of a zone; without one it is UTC. Spark's own cast is more lenient: it would read a
+    bare ``10:00:00`` as today, and so give a rerun a different result.
     """
 
     def spelled(pattern: str) -> Column:
@@ -26,8 +27,9 @@ def parse_event_time(text: Column) -> Column:
 
     trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
     zoned = (
-        F.when(spelled(_DATE + _CLOCK + _ZONE), text)
-        .when(spelled(_DATE + _CLOCK), F.concat(trimmed, F.lit("Z")))
+        F.when(spelled(_ZONED), text)
+        .when(spelled(_SECOND), F.concat(trimmed, F.lit("Z")))
+        .when(spelled(_MINUTE), F.concat(trimmed, F.lit(":00Z")))
         .when(spelled(_DATE), F.concat(trimmed, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")

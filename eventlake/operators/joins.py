@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null.
@@ -18,6 +20,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return joined.drop(*twins.values())
 
 
+def subtract_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``rows.exceptAll(others)``, which would leave all copies of one row to a single task."""
+    signed = rows.withColumn("_left", F.lit(1)).unionByName(others.withColumn("_left", F.lit(-1)))
+    left = F.col("_left")
+    surplus = signed.groupBy(*rows.columns).agg(F.sum(left).alias("_left")).where(left > 0)
+    each_chunk = F.explode(F.sequence(left, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(left, F.lit(_COPIES_PER_CHUNK))))
+    chunks = surplus.withColumn("_left", each_chunk).repartition(*surplus.columns)
+    return chunks.withColumn("_left", each_copy).drop("_left")
+
+
 def with_totals(rows: DataFrame, keys: list[str], **totals: str) -> DataFrame:
     """Add to each row the sums of columns over its group, given as ``total_name="column"``.
 

@@ -27,19 +27,23 @@ def number_rows(
     cell = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
     group = Window.partitionBy(*keys)
-    offsets = (
-        blocked.groupBy(*cell)
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            *cell,
-            (F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")).alias("_before"),
-            *([F.sum("_rows").over(group).alias(size)] if size else []),
-        )
+    counted = blocked.groupBy(*cell).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")
+    header = F.struct(before.alias("before"), F.sum("_rows").over(group).alias("size"))
+
+    # Each block's figures travel as an extra first row of the block, which saves a join.
+    headers = counted.select(*cell, header.alias("_header"))
+    headed = blocked.unionByName(headers, allowMissingColumns=True)
+    in_block = Window.partitionBy(*cell).orderBy(F.col("_header").isNull(), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = headed.withColumns(
+        {"_place": F.row_number().over(so_far) - 1, "_header": F.first("_header").over(so_far)}
+    )
+    return placed.where(F.col("_place") > 0).select(
+        *rows.columns,
+        (F.col("_header.before") + F.col("_place")).alias(rank),
+        *([F.col("_header.size").alias(size)] if size else []),
     )
-    in_block = Window.partitionBy(*cell).orderBy(*order)
-    inside = blocked.withColumn(rank, F.row_number().over(in_block))
-    placed = join_on(inside, offsets, cell).withColumn(rank, F.col(rank) + F.col("_before"))
-    return placed.drop("_block", "_before")
 
 
 def rank_in_groups(

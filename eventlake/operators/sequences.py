@@ -6,7 +6,7 @@ short slices of time, and only a fixed number of rows per slice is ordered acros
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlake.functions.payload import payload_values
@@ -36,17 +36,22 @@ def with_next(rows: DataFrame, fields: list[str], within: timedelta) -> DataFram
     Only the last row of a slice finds no successor inside it. A second window orders the first and
     last rows of all the visitor's slices together, while the other rows stay with their slice.
     """
-    value = F.struct("event_ts_ts", *fields)
+
+    def following(order: WindowSpec) -> Column:
+        values = (F.lead(name).over(order).alias(name) for name in ("event_ts_ts", *fields))
+        return F.struct(*values)
+
     inside = Window.partitionBy("_slice", *VISITOR_KEY).orderBy(*EVENT_ORDER)
     sliced = rows.withColumn("_slice", floor_time("event_ts_ts", SLICE_WIDTH)).withColumns(
-        {"_place": F.row_number().over(inside), "next": F.lead(value).over(inside)}
+        {"_place": F.row_number().over(inside), "next": following(inside)}
     )
-    interior = (F.col("_place") > 1) & F.col("next").isNotNull()
-    across = Window.partitionBy(*VISITOR_KEY, F.when(interior, F.col("_slice")))
-    following = F.coalesce("next", F.lead(value).over(across.orderBy("_slice", "_place")))
-    in_time = F.col("next.event_ts_ts") <= shifted("event_ts_ts", within)
-    linked = sliced.withColumn("next", following).drop("_slice", "_place")
-    return linked.withColumn("next", F.when(in_time, F.col("next")))
+    next_time = F.col("next.event_ts_ts")
+    interior = (F.col("_place") > 1) & next_time.isNotNull()
+    across = Window.partitionBy("visitor", "tenant_id", F.when(interior, F.col("_slice")))
+    beyond = following(across.orderBy("_slice", "_place"))
+    linked = sliced.withColumn("next", F.when(next_time.isNull(), beyond).otherwise(F.col("next")))
+    in_time = next_time <= shifted("event_ts_ts", within)
+    return linked.select(*rows.columns, F.when(in_time, F.col("next")).alias("next"))
 
 
 def as_of(rows: DataFrame, is_probe: Column, mark: Column, within: timedelta) -> DataFrame:

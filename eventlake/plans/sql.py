@@ -19,6 +19,7 @@ from eventlake.functions.sql import (
     LANDED,
     LINE_RECORDS,
     VERSION_RANK,
+    between,
     curated,
     daily,
     replaced,
@@ -60,8 +61,6 @@ def _changed_by(merged: str) -> str:
         FROM compared GROUP BY dt, tenant_id HAVING inserted_count + updated_count > 0"""
 
 
-_IN_LANDING_DAYS = f"BETWEEN '{LANDING_DAYS.first}' AND '{LANDING_DAYS.last}'"
-
 _SCHEDULED = "(SELECT tenant_id FROM tenant_roster WHERE scheduled)"
 
 _UNFINISHED = """
@@ -88,9 +87,7 @@ INGEST_TENANTS = _ingested(
     f"landing_dt = '{RUN_DATE}' AND landing_tenant IN {_SCHEDULED} AND tenant_id IN {_SCHEDULED}"
 )
 
-BACKFILL_RANGE = _ingested(
-    f"landing_dt BETWEEN '{INGEST_BACKFILL.first}' AND '{INGEST_BACKFILL.last}'"
-)
+BACKFILL_RANGE = _ingested(f"landing_dt {between(INGEST_BACKFILL)}")
 
 RESUME_FAILED_RUNS = _ingested(_own_records_of(_UNFINISHED))
 
@@ -98,9 +95,7 @@ REINGEST_STALE_PARTITIONS = f"SELECT * FROM {curated(LANDED, _own_records_of(_ST
 
 BUILD_FEATURES_DAY = _built("curated_events", f"dt = '{RUN_DATE}'")
 
-BACKFILL_FEATURES = _built(
-    "curated_events", f"dt BETWEEN '{FEATURE_BACKFILL.first}' AND '{FEATURE_BACKFILL.last}'"
-)
+BACKFILL_FEATURES = _built("curated_events", f"dt {between(FEATURE_BACKFILL)}")
 
 DAILY_RUN = _built(f"({INGEST_DAY})", f"dt = '{RUN_DATE}'")
 
@@ -109,11 +104,11 @@ WITH pending AS (
     SELECT DISTINCT landing_dt AS pending_dt FROM {LINE_RECORDS} r
     ANTI JOIN curated_events c ON c.dt = r.landing_dt AND c.tenant_id = r.landing_tenant
     WHERE landing_tenant <> ''
-        AND landing_dt {_IN_LANDING_DAYS}),
+        AND landing_dt {between(LANDING_DAYS)}),
 ingested AS ({_ingested("landing_dt IN (FROM pending)")}),
 unbuilt AS (
     SELECT DISTINCT dt FROM ingested i ANTI JOIN daily_features f ON {same_partition("i", "f")}
-    WHERE dt {_IN_LANDING_DAYS})
+    WHERE dt {between(LANDING_DAYS)})
 SELECT *, dt IN (FROM pending) AS reingested
 FROM {daily("ingested", "dt IN (FROM pending UNION FROM unbuilt)")}
 """
@@ -123,7 +118,7 @@ UPSERT_LATE_EVENTS = _merged(FEED, "landing_dt - dt BETWEEN 0 AND 7")
 REFRESH_CHANGED_FEATURES = _changed_by(UPSERT_LATE_EVENTS)
 
 RESCUE_LATE_EVENTS = _changed_by(
-    _merged(LANDED, f"landing_dt - dt BETWEEN 1 AND 7 AND landing_dt {_IN_LANDING_DAYS}")
+    _merged(LANDED, f"landing_dt - dt BETWEEN 1 AND 7 AND landing_dt {between(LANDING_DAYS)}")
 )
 
 REPAIR_MISDATED_EVENTS = f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions.records import DATA_EXTENSION, JSON_OPTIONS, empty_to_null, non_empty
+from eventlake.operators.joins import subtract_copies
 from eventlake.operators.ranking import number_rows
 from eventlake.schemas import PARTITION_KEY, RAW_FILE, RAW_LINE, RAW_RECORD, TEXT, schema_of
 from eventlake.sources import files, folders
@@ -104,12 +105,12 @@ class LandingZone:
         No file is replaced. Instead, the records that a folder already holds are subtracted,
         copy for copy, so a second export adds nothing and an interrupted one is completed.
         """
-        if not self._day_folders(None):
-            self.append_lines(_as_lines(records))
-            return
-        landed = self.read(days_of(records, "landing_dt"))
+        lines = _as_lines(records)
+        begun = self._day_folders(days_of(records, "landing_dt"))
         with scratch_folder(self.spark, "export") as scratch:
-            self.append_lines(scratch.store(_as_lines(records).exceptAll(_as_lines(landed))))
+            if begun:
+                lines = scratch.store(subtract_copies(lines, _as_lines(self._records(begun))))
+            self.append_lines(lines)
 
     def append_lines(self, lines: DataFrame, extension: str = DATA_EXTENSION) -> None:
         """Write each ``line`` to a new file in its folder; without a tenant, under its day."""

@@ -1,12 +1,11 @@
 """The scans and sinks of the lake, run on a snapshot through real files."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import defaults
 from eventlake.functions.payload import payload_to_json
+from eventlake.functions.time import day_range
 from eventlake.operators.curate import curate, parse_records
 from eventlake.operators.features import daily_features
 from eventlake.schemas import PARTITION_KEY
@@ -20,12 +19,17 @@ def raw_json_scan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def raw_partition_scan(
-    spark: SparkSession, source: str, day: date = defaults.RUN_DATE, tenant: str | None = None
+    spark: SparkSession,
+    source: str,
+    period: defaults.Period = defaults.LANDING_DAYS,
+    tenant: str | None = None,
 ) -> DataFrame:
-    """The records of one landing day, or of one tenant's folder in it; no other file is opened."""
+    """The records of some landing days, or of one tenant's folders in them, opening no others."""
     raw = RestoredLake(spark, source, "raw_lines").raw
-    records = raw.read_folders({Partition(day, tenant)}) if tenant else raw.read([day])
-    return _with_payload_json(records)
+    days = day_range(*period)
+    if tenant:
+        return _with_payload_json(raw.read_folders({Partition(day, tenant) for day in days}))
+    return _with_payload_json(raw.read(days))
 
 
 def land_raw_events(spark: SparkSession, source: str) -> DataFrame:
@@ -36,10 +40,10 @@ def land_raw_events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def curated_day_scan(
-    spark: SparkSession, source: str, day: date = defaults.RUN_DATE
+    spark: SparkSession, source: str, period: defaults.Period = defaults.CURATED_DAYS
 ) -> DataFrame:
-    """One curated day, with the day and the tenant recovered from the folder names."""
-    return RestoredLake(spark, source, "curated_events").events.read([day])
+    """Some curated days, with the day and the tenant recovered from the folder names."""
+    return RestoredLake(spark, source, "curated_events").events.read(day_range(*period))
 
 
 def cluster_by_partition(spark: SparkSession, source: str) -> DataFrame:

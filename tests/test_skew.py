@@ -1,11 +1,13 @@
-"""The skew-safe rankings give what one plain window per group would."""
+"""The skew-safe operators give what their plain counterparts in Spark do."""
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.operators.joins import subtract_copies, with_totals
 from eventlake.operators.ranking import rank_in_groups, top_with_total
 from eventlake.session import session_settings
+from eventlake.sources.writing import cluster_by_partition
 from tests.comparing import assert_same_table
 
 
@@ -35,3 +37,25 @@ def test_the_top_rows_come_with_totals_over_all_rows(skewed):
     )
     top = top_with_total(skewed, ["key"], order, 20, "rank", total="weight")
     assert_same_table(top, plain.where("rank <= 20"))
+
+
+def test_totals_cover_the_null_key(skewed):
+    plain = skewed.withColumn("total", F.sum("weight").over(Window.partitionBy("key")))
+    assert_same_table(with_totals(skewed, ["key"], total="weight"), plain)
+
+
+def test_copies_are_subtracted_one_for_one(spark, skewed):
+    copies = spark.range(25_000).select(*(F.lit(None).cast("long") for _ in skewed.columns))
+    rows, others = skewed.union(copies), skewed.where("weight > 0").union(skewed.where("score = 1"))
+    assert_same_table(subtract_copies(rows, others), rows.exceptAll(others))
+
+
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, -1, id % 40) AS key", "sha2(string(id), 256) AS text"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
+        placed = cluster_by_partition(rows, ["key"]).withColumn("task", F.spark_partition_id())
+        tasks = placed.toArrow().to_pandas().groupby("key").task.nunique()
+    assert tasks.pop(-1) >= 4
+    assert (tasks == 1).all()
