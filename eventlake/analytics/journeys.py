@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import event_count, is_type, sums, type_count
 from eventlake.functions.payload import payload_values
-from eventlake.functions.time import floor_time, shifted
+from eventlake.functions.time import shifted
 from eventlake.operators.sequences import (
     EVENT_ORDER,
     SESSION_GAP,
     SLICE_WIDTH,
     activity_spans,
     as_of,
+    in_slices,
     number_sessions,
     session_bounds,
     visits,
@@ -86,9 +87,10 @@ def funnel(events: DataFrame, window: timedelta = FUNNEL_WINDOW) -> DataFrame:
 
 def last_click_attribution(events: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Every purchase with the same visitor's last click in the ``window`` up to it, if any."""
-    rows = events.where(F.col("event_type").isin("click", "purchase")).select(
-        *EVENT_KEY, "event_type", "event_ts_ts", payload_values("visitor", "page", "channel")
-    )
+    steps = events.where(F.col("event_type").isin("click", "purchase"))
+    # A click counts for a purchase at the same instant, so purchases are ordered last there.
+    sliced = in_slices(steps, is_type("purchase"))
+    rows = sliced.select("*", payload_values("visitor", "page", "channel"))
     by_visitor = F.col("tenant_id").isNotNull() & F.col("visitor").isNotNull()
     click = F.when(is_type("click") & by_visitor, F.struct(*EVENT_ORDER, "page", "channel"))
     return as_of(rows, is_type("purchase"), click, window).select(
@@ -106,9 +108,10 @@ def _funnel_slices(events: DataFrame, width: timedelta) -> DataFrame:
     """Per visitor and slice, the few instants that decide any chain that touches the slice."""
     cell = ["slice", *VISITOR_KEY]
     view, click, purchase = (F.col(step) for step in ("view", "click", "purchase"))
-    steps = visits(events).select(
-        *VISITOR_KEY,
-        floor_time("event_ts_ts", width).alias("slice"),
+    # Steps at the same instant form no chain, so they are ordered backwards there.
+    sliced = in_slices(events, is_type("view"), is_type("click"), width=width)
+    steps = visits(sliced).select(
+        *cell,
         *(F.when(is_type(s), F.col("event_ts_ts")).alias(s) for s in ("view", "click", "purchase")),
     )
     in_slice = Window.partitionBy(*cell)

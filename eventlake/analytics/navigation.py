@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.metrics import is_type
 from eventlake.operators.graphs import MAX_TASK_EDGES, fixed_point, propagate
 from eventlake.operators.joins import with_totals
-from eventlake.operators.sequences import SESSION_GAP, visits, with_next
+from eventlake.operators.sequences import SESSION_GAP, in_slices, visits, with_next
 from eventlake.sources.scratch import materialize
 
 _PAGE = ["tenant_id", "page"]
@@ -15,7 +15,7 @@ _TERM = ["tenant_id", "node", "other", "weight"]
 
 def page_visits(events: DataFrame) -> DataFrame:
     """Each visit to a ``page``, with ``to_page`` if the visitor's next page is another one."""
-    on_pages = visits(events, "page").where(F.col("page").isNotNull())
+    on_pages = visits(in_slices(events), "page").where(F.col("page").isNotNull())
     moved_to = F.nullif(F.col("next.page"), F.col("page"))
     return with_next(on_pages, ["page"], SESSION_GAP).withColumn("to_page", moved_to)
 
@@ -64,7 +64,7 @@ def conversion_chances(
     Visits form a Markov chain over pages, which ends in a purchase or in the end of the session.
     """
     kept = (
-        visits(events, "page")
+        visits(in_slices(events), "page")
         .withColumn("bought", is_type("purchase"))
         .where(F.col("bought") | F.col("page").isNotNull())
     )

@@ -10,6 +10,17 @@ MAX_WINDOW_ROWS = 100_000
 TOP_SHARDS = 64
 
 
+def cut_into_ranges(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """Add a number that rises along ``order`` and is shared by about one task's worth of rows.
+
+    Even a run of identical rows is cut. Both the numbers that tell those apart and the ranges are
+    stored, so a retried task cannot see other ones.
+    """
+    copies = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    ranges = copies.repartitionByRange(*order, "_copy")
+    return materialize(ranges.select(*rows.columns, F.spark_partition_id().alias(name)))
+
+
 def number_rows(
     rows: DataFrame,
     keys: list[str],
@@ -57,7 +68,7 @@ def rank_in_groups(
     """Add each row's place in its group, from 1, and the group's size, for any order and skew.
 
     Groups are counted first. Those of ordinary size take a plain window. Larger ones are cut into
-    ranges of ``order``, which splits even a run of identical rows, and numbered range by range.
+    ranges of ``order`` and numbered range by range.
     """
 
     def in_one_window(groups: DataFrame) -> DataFrame:
@@ -71,12 +82,8 @@ def rank_in_groups(
     if hot_keys.isEmpty():
         return in_one_window(rows)
 
-    # Both the copy numbers and the ranges are stored, so a retried task cannot see other ones.
-    hot = join_on(rows, hot_keys, keys, "left_semi")
-    copies = materialize(hot.withColumn("_copy", F.monotonically_increasing_id()))
-    ranges = copies.repartitionByRange(*keys, *order, "_copy")
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    ranked = number_rows(ranges, keys, F.col("_range"), order, rank, size).drop("_copy", "_range")
+    ranges = cut_into_ranges(join_on(rows, hot_keys, keys, "left_semi"), [*keys, *order], "_range")
+    ranked = number_rows(ranges, keys, F.col("_range"), order, rank, size).drop("_range")
     return in_one_window(join_on(rows, hot_keys, keys, "left_anti")).unionByName(ranked)
 
 

@@ -2,6 +2,7 @@
 
 A shared browser id or a crawler can own a large part of all events. So events are ordered within
 short slices of time, and only a fixed number of rows per slice is ordered across slices.
+``with_next`` and ``as_of`` take events that ``in_slices`` has prepared.
 """
 
 from datetime import timedelta
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.payload import payload_values
 from eventlake.functions.time import floor_time, shifted
+from eventlake.operators.ranking import MAX_WINDOW_ROWS, cut_into_ranges
 from eventlake.schemas import VISITOR_KEY
+from eventlake.sources.scratch import materialize
 
 # The order of one visitor's events. Id and day only settle events at the same instant.
 EVENT_ORDER = ["event_ts_ts", "event_id", "dt"]
@@ -19,6 +22,9 @@ EVENT_ORDER = ["event_ts_ts", "event_id", "dt"]
 SLICE_WIDTH = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=30)
 
+# A large slice holds a burst if it has this many times the events of the average one.
+BURST_FACTOR = 10
+
 
 def visits(events: DataFrame, *payload_keys: str) -> DataFrame:
     """The events that belong to a visitor, with ``visitor`` and other payload values as columns.
@@ -30,6 +36,28 @@ def visits(events: DataFrame, *payload_keys: str) -> DataFrame:
     return with_values.where(F.col("visitor").isNotNull())
 
 
+def in_slices(events: DataFrame, *ties: Column, width: timedelta = SLICE_WIDTH) -> DataFrame:
+    """Add ``slice``, a number that rises along the events' order and that few events share.
+
+    A slice is ``width`` of time. One that holds a burst is cut further, even within an instant,
+    where events are ordered by ``ties`` first. Finding bursts reads nothing but the times.
+    """
+    sliced = events.withColumn("slice", F.unix_micros(floor_time("event_ts_ts", width)))
+    sizes = sliced.groupBy("slice").count()
+    usual = F.sum("count") / F.greatest(F.count("*"), F.lit(timedelta(days=1) / width))
+    limit = F.greatest(usual * BURST_FACTOR, F.lit(MAX_WINDOW_ROWS))
+    largest, max_rows = sizes.agg(F.max("count"), limit).first()
+    if (largest or 0) <= max_rows:
+        return sliced
+
+    bursts = materialize(sizes.where(F.col("count") > max_rows))
+    order = ["event_ts_ts", *ties, *EVENT_ORDER[1:]]
+    ranges = cut_into_ranges(sliced.join(bursts, "slice", "left_semi"), order, "_range")
+    # Slices are numbered in microseconds, which leaves room for the ranges between two of them.
+    finer = ranges.withColumn("slice", F.col("slice") + F.col("_range")).drop("_range")
+    return sliced.join(bursts, "slice", "left_anti").unionByName(finer)
+
+
 def with_next(rows: DataFrame, fields: list[str], within: timedelta) -> DataFrame:
     """Add ``next``: the time and ``fields`` of the visitor's next row, if it comes in time.
 
@@ -41,14 +69,12 @@ def with_next(rows: DataFrame, fields: list[str], within: timedelta) -> DataFram
         values = (F.lead(name).over(order).alias(name) for name in ("event_ts_ts", *fields))
         return F.struct(*values)
 
-    inside = Window.partitionBy("_slice", *VISITOR_KEY).orderBy(*EVENT_ORDER)
-    sliced = rows.withColumn("_slice", floor_time("event_ts_ts", SLICE_WIDTH)).withColumns(
-        {"_place": F.row_number().over(inside), "next": following(inside)}
-    )
+    inside = Window.partitionBy("slice", *VISITOR_KEY).orderBy(*EVENT_ORDER)
+    sliced = rows.withColumns({"_place": F.row_number().over(inside), "next": following(inside)})
     next_time = F.col("next.event_ts_ts")
     interior = (F.col("_place") > 1) & next_time.isNotNull()
-    across = Window.partitionBy("visitor", "tenant_id", F.when(interior, F.col("_slice")))
-    beyond = following(across.orderBy("_slice", "_place"))
+    across = Window.partitionBy("visitor", "tenant_id", F.when(interior, F.col("slice")))
+    beyond = following(across.orderBy("slice", "_place"))
     linked = sliced.withColumn("next", F.when(next_time.isNull(), beyond).otherwise(F.col("next")))
     in_time = next_time <= shifted("event_ts_ts", within)
     return linked.select(*rows.columns, F.when(in_time, F.col("next")).alias("next"))
@@ -61,12 +87,12 @@ def as_of(rows: DataFrame, is_probe: Column, mark: Column, within: timedelta) ->
     older than ``within`` gives null. The last row of each slice acts as its courier: it takes the
     slice's greatest mark to the visitor's later slices and brings back that of the earlier ones.
     """
-    in_slice = Window.partitionBy("_slice", *VISITOR_KEY)
+    in_slice = Window.partitionBy("slice", *VISITOR_KEY)
     so_far = in_slice.orderBy("event_ts_ts")
     courier = F.col("_courier")
     sliced = (
         rows.where(is_probe | mark.isNotNull())
-        .withColumns({"_probe": is_probe, "_slice": floor_time("event_ts_ts", SLICE_WIDTH)})
+        .withColumn("_probe", is_probe)
         .withColumns(
             {
                 "latest": F.max(mark).over(so_far),
@@ -77,8 +103,8 @@ def as_of(rows: DataFrame, is_probe: Column, mark: Column, within: timedelta) ->
         .where(F.col("_probe") | courier)
     )
     earlier_couriers = (
-        Window.partitionBy(*VISITOR_KEY, F.when(~courier, F.col("_slice")))
-        .orderBy("_slice")
+        Window.partitionBy(*VISITOR_KEY, F.when(~courier, F.col("slice")))
+        .orderBy("slice")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     recent = F.col("event_ts_ts") <= shifted("latest.event_ts_ts", within)
@@ -96,12 +122,12 @@ def activity_spans(rows: DataFrame, gap: timedelta, *aggregates: Column) -> Data
 
     No gap fits inside such a slice, so its rows share a session and need no ordering at all.
     """
-    sliced = rows.groupBy(floor_time("event_ts_ts", gap).alias("_slice"), *VISITOR_KEY)
+    sliced = rows.groupBy(floor_time("event_ts_ts", gap).alias("slice"), *VISITOR_KEY)
     return sliced.agg(
         F.min("event_ts_ts").alias("session_start"),
         F.max("event_ts_ts").alias("session_end"),
         *aggregates,
-    ).drop("_slice")
+    ).drop("slice")
 
 
 def number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

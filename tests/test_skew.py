@@ -1,14 +1,21 @@
 """The skew-safe operators give what their plain counterparts in Spark do."""
 
+import random
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.analytics import queries, sql
+from eventlake.operators import sequences
 from eventlake.operators.joins import subtract_copies, with_totals
 from eventlake.operators.ranking import rank_in_groups, top_with_total
 from eventlake.session import session_settings
+from eventlake.sources.snapshot import read_events
 from eventlake.sources.writing import cluster_by_partition
-from tests.comparing import assert_same_table
+from tests.awkward import write_snapshot
+from tests.comparing import assert_same_table, run_sql
+from tests.lakes import MON, event
 
 
 @pytest.fixture
@@ -59,3 +66,31 @@ def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(sp
         tasks = placed.toArrow().to_pandas().groupby("key").task.nunique()
     assert tasks.pop(-1) >= 4
     assert (tasks == 1).all()
+
+
+@pytest.fixture
+def burst_snapshot(tmp_path, monkeypatch) -> str:
+    """Events of which most share three instants, and one visitor's all share a single one."""
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 100)
+    rng = random.Random(1)
+    burst = [("A", "shared", "10:00")] * 600 + [
+        ("B", f"v{rng.randrange(150)}", rng.choice(["09:50", "10:00", "10:01", "10:02", "10:20"]))
+        for _ in range(450)
+    ]
+    kinds, pages = ["view", "click", "purchase", None], ["/", "/a", "/b", None]
+    rows = [
+        event(tenant, f"e{n}", MON, clock, rng.choice(kinds), visitor=who, page=rng.choice(pages))
+        for n, (tenant, who, clock) in enumerate(burst)
+    ]
+    return write_snapshot(tmp_path, {"curated_events": rows})
+
+
+def test_a_burst_is_cut_even_within_one_instant(spark, burst_snapshot):
+    sliced = sequences.in_slices(read_events(spark, burst_snapshot))
+    assert sliced.groupBy("slice").count().where("count > 250").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["conversion_funnel", "purchase_attribution", "page_transitions"])
+def test_cutting_a_burst_changes_no_result(spark, burst_snapshot, name):
+    expected = run_sql(getattr(sql, name.upper()), burst_snapshot)
+    assert_same_table(getattr(queries, name)(spark, burst_snapshot), expected)
