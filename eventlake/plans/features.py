@@ -1,5 +1,6 @@
 """The feature build, and the daily run that puts it after the ingest."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -11,6 +12,8 @@ from eventlake.operators.features import daily_features
 from eventlake.plans.ingest import ingest_range
 from eventlake.plans.rewrite import open_lake
 
+logger = logging.getLogger(__name__)
+
 
 def build_features(spark: SparkSession, root: str, first: date, last: date | None = None) -> None:
     """Rebuild the feature rows of one curated day, or of a range, and keep all other rows.
@@ -22,6 +25,7 @@ def build_features(spark: SparkSession, root: str, first: date, last: date | Non
     events = lake.events.read(day_range(first, last))
     require_non_empty(events, f"curated events from {first} through {last}")
     lake.features.replace_partitions(daily_features(events))
+    logger.info("built the features from %s through %s", first, last)
 
 
 def run_days(

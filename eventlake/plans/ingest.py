@@ -5,6 +5,7 @@ at all fails with ``EmptyInputError`` before it writes. A run whose records are
 succeeds and leaves the stored partitions as they are.
 """
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -16,6 +17,8 @@ from eventlake.operators.curate import curate, require_non_empty
 from eventlake.plans.rewrite import open_lake
 from eventlake.sources.folders import Partition
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_range(
     spark: SparkSession, root: str, first: date, last: date, tenants: Iterable[str] | None = None
@@ -34,9 +37,10 @@ def ingest_range(
     else:
         scope = sorted(set(tenants))
         found = lake.raw.read_folders({Partition(day, tenant) for day in days for tenant in scope})
-        require_non_empty(found, f"{wanted} for any of {len(scope)} tenants")
-        records = found.where(F.col("tenant_id").isin(scope))
+        wanted += f" in the folders of {len(scope)} tenants"
+        records = require_non_empty(found, wanted).where(F.col("tenant_id").isin(scope))
     lake.events.replace_partitions(curate(records))
+    logger.info("ingested the %s", wanted)
 
 
 def ingest_day(spark: SparkSession, root: str, day: date, tenant: str | None = None) -> None:

@@ -12,6 +12,7 @@ from eventlake.functions.sql import (
     LANDED,
     LINE_RECORDS,
     PURCHASES,
+    between,
     curated,
     daily,
     same_partition,
@@ -229,7 +230,7 @@ VOLUME_ANOMALIES = f"""
 WITH calendar AS (
     SELECT tenant_id, {_each_day(CURATED_DAYS)} AS dt
     FROM (SELECT DISTINCT tenant_id FROM curated_events WHERE tenant_id IS NOT NULL
-        AND dt BETWEEN '{CURATED_DAYS.first}' AND '{CURATED_DAYS.last}')),
+        AND dt {between(CURATED_DAYS)})),
 counts AS (
     SELECT dt, tenant_id, count(event_id) AS event_count
     FROM calendar LEFT JOIN curated_events USING (dt, tenant_id) GROUP BY ALL),

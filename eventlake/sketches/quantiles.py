@@ -1,6 +1,6 @@
 """How long records take to arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.curate import valid_records
@@ -15,13 +15,19 @@ def arrival_delays(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """
     delay = F.unix_micros("landed_at") - F.unix_micros("event_ts_ts")
     estimates = F.percentile_approx(delay, [p / 100 for p in PERCENTILES], accuracy)
+
+    def percentile(index: int) -> Column:
+        # The summary holds doubles, which can round a delay of centuries past the true extremes.
+        within_extremes = F.least(F.greatest(estimates[index], F.min(delay)), F.max(delay))
+        return within_extremes.alias(f"p{PERCENTILES[index]}_us")
+
     return (
         valid_records(records)
         .groupBy("landing_dt", "tenant_id")
         .agg(
             F.count("*").alias("record_count"),
             F.min(delay).alias("min_delay_us"),
-            *(estimates[index].alias(f"p{p}_us") for index, p in enumerate(PERCENTILES)),
+            *map(percentile, range(len(PERCENTILES))),
             F.max(delay).alias("max_delay_us"),
         )
     )

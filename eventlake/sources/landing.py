@@ -33,10 +33,12 @@ _READ_OPTIONS = {
 _NO_DISCOVERY = {"recursiveFileLookup": "true"}
 
 # The JSON writer would take tenant_id out of the line, and the text writer cannot name its files
-# .json. The CSV writer can, and with these options it writes a single column as it is.
+# .json. The CSV writer can, and with these options it writes any JSON text as it is.
 _VERBATIM_CSV = {
     "sep": "\x01",
+    "comment": "\x01",
     "quote": "",
+    "escapeQuotes": "false",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -48,7 +50,8 @@ class LandingZone:
     """The raw files of a lake.
 
     A record is read as ``landing_dt`` and ``landing_tenant``, its five fields, and ``landed_at``.
-    A malformed line never fails a read: it is one record whose five fields are null.
+    A malformed line never fails a read: it is one record whose five fields are null. As
+    everywhere in Spark, files whose names start with a dot or an underscore are not read.
     """
 
     spark: SparkSession

@@ -6,7 +6,9 @@ import pytest
 
 from eventlake.functions.sql import FEED, IS_ACCEPTED, IS_VALID, VISITS
 from eventlake.sketches import queries
+from eventlake.sketches.quantiles import arrival_delays
 from tests.comparing import run_sql, sorted_rows
+from tests.lakes import delivery, frame, record
 
 EXACT_VISITORS = f"""
 SELECT tenant_id, grain, period_start, count(*), count(DISTINCT visitor)
@@ -71,6 +73,12 @@ def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, snapsh
             assert delays[low - 1] <= estimate <= delays[high - 1]
 
 
+def test_a_delay_of_millennia_is_not_rounded_past_the_extremes(spark):
+    sent = record("A", "e1") | {"event_ts": "9999-12-31T23:59:59.999999Z"}
+    (row,) = sorted_rows(arrival_delays(frame(spark, "raw_events", [delivery(sent)])))
+    assert len(set(row[3:])) == 1
+
+
 def test_all_hot_keys_and_no_cold_ones_are_reported(spark, snapshot):
     counts = {row[:2]: row[2] for row in sorted_rows(run_sql(KEY_COUNTS, snapshot))}
     total = sum(counts.values())
