@@ -33,6 +33,8 @@ _OPTIONS = {
     "scheduled": {"action": "store_true", "help": "only the roster's scheduled tenants"},
     "run_log": {"help": "the folder of the scheduler's log, if not the lake's job_runs.parquet"},
     "max_lag_days": {"type": int, "help": "how late a record may be (default: %(default)s)"},
+    "job": {"choices": commands.LIVE_JOBS, "help": "the table to keep"},
+    "source": {"help": "a folder of Parquet files to follow, instead of the landing zone"},
     "every": {"help": "keep running, with a batch at an interval such as '15 minutes'"},
     "files_per_batch": {"type": int, "help": "the most files in a batch (default: %(default)s)"},
     "records": {"help": "Parquet records with the five fields, landing_dt and landing_tenant"},

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from eventlake.analytics.catalogue import publish_flat
 from eventlake.catalog import all_queries
 from eventlake.defaults import Period
 from eventlake.functions.time import day_range
@@ -17,13 +18,29 @@ from eventlake.plans import maintenance, merge, recovery
 from eventlake.plans.features import build_features, run_days
 from eventlake.plans.ingest import ingest_range, scheduled_tenants
 from eventlake.quality import lines
-from eventlake.schemas import DELIVERED_RECORD
+from eventlake.schemas import CURATED_EVENT, DELIVERED_RECORD
+from eventlake.sketches.distinct import publish_visitor_sketches
 from eventlake.sources.files import literal
 from eventlake.sources.lake import Lake
-from eventlake.streaming.ingest import ContinuousIngest
+from eventlake.streaming.ingest import ContinuousIngest, LiveDailyFeatures, RecordRouter, VersionLog
+from eventlake.streaming.tenants import SilenceAlerts, SlidingFeatures
+from eventlake.streaming.visitors import ClickPurchaseJoin, LiveSessions
 
 Tenants = list[str] | None
 
+FILES_PER_BATCH = 100_000
+
+# The streaming jobs that keep tables of their own, and what each reads.
+LIVE_JOBS = {
+    "daily-features": (LiveDailyFeatures, DELIVERED_RECORD),
+    "versions": (VersionLog, DELIVERED_RECORD),
+    "routes": (RecordRouter, DELIVERED_RECORD),
+    "silences": (SilenceAlerts, DELIVERED_RECORD),
+    "sliding-features": (SlidingFeatures, CURATED_EVENT),
+    "sessions": (LiveSessions, CURATED_EVENT),
+    "click-purchases": (ClickPurchaseJoin, CURATED_EVENT),
+}
+
 
 def run(
     spark: SparkSession, root: str, days: Period, tenant: Tenants = None, scheduled: bool = False
@@ -69,13 +86,34 @@ def rescue_late(
 
 
 def stream(
-    spark: SparkSession, root: str, every: str | None = None, files_per_batch: int = 100_000
+    spark: SparkSession, root: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Merge the files that have landed since the last call into the curated table."""
     source = Lake(spark, root).raw.stream(files_per_batch)
     ContinuousIngest(spark, root).start(source, every).awaitTermination()
 
 
+def watch(
+    spark: SparkSession,
+    root: str,
+    job: str,
+    source: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Bring one of the tables below live/ up to date with the files that have arrived since."""
+    lake = Lake(spark, root)
+    job_type, schema = LIVE_JOBS[job]
+    if source:
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        arrivals = reader.option("basePath", source).parquet(literal(source))
+    elif schema is DELIVERED_RECORD:
+        arrivals = lake.raw.stream(files_per_batch)
+    else:
+        raise ValueError(f"{job} needs a source: a folder to which each event is added once")
+    job_type(spark, f"{lake.live}/{job}").start(arrivals, every).awaitTermination()
+
+
 def land(spark: SparkSession, root: str, records: str) -> None:
     """Export decoded records into the landing zone, adding no copies of those already there."""
     Lake(spark, root).raw.land(spark.read.schema(DELIVERED_RECORD).parquet(literal(records)))
@@ -87,6 +125,18 @@ def quarantine(spark: SparkSession, root: str, days: Period) -> None:
     lines.quarantine(lake.raw.lines(_listed(days)), lake.quarantine)
 
 
+def flatten(spark: SparkSession, root: str, days: Period) -> None:
+    """Publish some curated days with the common payload keys as typed columns."""
+    lake = Lake(spark, root)
+    publish_flat(lake.events.read(_listed(days)), lake.flat_events)
+
+
+def sketch(spark: SparkSession, root: str, days: Period) -> None:
+    """Store the visitor sketches of some curated days, from which any period can be estimated."""
+    lake = Lake(spark, root)
+    publish_visitor_sketches(lake.events.read(_listed(days)), lake.visitor_sketches)
+
+
 def compact(spark: SparkSession, root: str, days: Period | None = None) -> None:
     """Rewrite fragmented curated partitions into few files."""
     maintenance.compact(spark, root, _listed(days))

@@ -18,7 +18,7 @@ VISITOR_SKETCH = schema_of(dt=DAY, tenant_id=TEXT, event_count=LONG, sketch=Bina
 
 
 def visitor_sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored daily sketches. Writing a day again replaces it, so they can be kept up daily."""
+    """The stored daily sketches, which can outlive the events that they were made from."""
     return PartitionedTable(spark, path, VISITOR_SKETCH, ["dt"])
 
 
@@ -27,6 +27,13 @@ def visitor_sketches(events: DataFrame) -> DataFrame:
     return visits(events).groupBy(*PARTITION_KEY).agg(event_count(), _sketch("visitor"))
 
 
+def publish_visitor_sketches(events: DataFrame, path: str) -> DataFrame:
+    """Store the sketches of the days that the events cover, and return all stored sketches."""
+    table = visitor_sketch_table(events.sparkSession, path)
+    table.replace_partitions(visitor_sketches(events))
+    return table.read()
+
+
 def visitors_by_period(sketches: DataFrame) -> DataFrame:
     """The visitors of every day, week and month and of all time, from daily sketches alone."""
     periods = sketches.select("*", each_period("dt", ["day", "week", "month", "total"]))

@@ -9,9 +9,9 @@ from eventlake.sources.snapshot import read_events, read_feed
 
 def approx_active_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The estimated visitors of each tenant and period, answered from stored daily sketches."""
-    table = distinct.visitor_sketch_table(spark, scratch_folder(spark, "sketches").path)
-    table.replace_partitions(distinct.visitor_sketches(read_events(spark, source)))
-    return distinct.visitors_by_period(table.read())
+    folder = scratch_folder(spark, "sketches")
+    stored = distinct.publish_visitor_sketches(read_events(spark, source), folder.path)
+    return distinct.visitors_by_period(stored)
 
 
 def approx_duplicate_rate(spark: SparkSession, source: str) -> DataFrame:

@@ -27,13 +27,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a new path on the same file system."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.rename(location, hadoop_path(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
-
-
 def children(spark: SparkSession, path: str, prefix: str = "") -> dict[str, str]:
     """The entries of a folder whose names start with ``prefix``, as path to rest of name."""
     file_system, location = hadoop_path(spark, path)

@@ -22,6 +22,9 @@ class Lake:
             spark, f"{self.root}/curated/features", DAILY_FEATURES, PARTITION_KEY
         )
         self.run_log = self.flat_table("job_runs")
+        self.flat_events = f"{self.root}/curated/flat_events"
+        self.visitor_sketches = f"{self.root}/curated/visitor_sketches"
+        self.live = f"{self.root}/live"
         self.quarantine = f"{self.root}/quarantine"
         self.staging = f"{self.root}/_staging"
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.sources.files import hadoop_path, literal
@@ -38,14 +39,23 @@ class OwnFolder:
             writer.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Move something within this folder."""
+        file_system, location = self._own(path)
+        if not file_system.rename(location, self._own(new_path)[1]):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def remove(self, path: str) -> None:
         """Remove this folder or something made inside it. Any other path is refused."""
+        file_system, location = self._own(path)
+        if not file_system.delete(location, True) and file_system.exists(location):
+            raise OSError(f"could not remove {path}")
+
+    def _own(self, path: str) -> tuple[JavaObject, JavaObject]:
         inside = f"{path}/".startswith(f"{self.path}/")
         if not inside or ".." in path.removeprefix(self.path).split("/"):
             raise ValueError(f"{path} was not made by this run, in {self.path}")
-        file_system, location = hadoop_path(self._spark, path)
-        if not file_system.delete(location, True) and file_system.exists(location):
-            raise OSError(f"could not remove {path}")
+        return hadoop_path(self._spark, path)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -121,6 +121,9 @@ class RecordRouter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        if literal(folder) != folder:
+            # Spark would read such a folder without its commit log, uncommitted files included.
+            raise ValueError(f"cannot route into a folder that looks like a pattern: {folder}")
         self._routed = f"{self.folder}/routed"
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -129,7 +132,7 @@ class RecordRouter(StreamJob):
         return writer.option("path", self._routed)
 
     def read(self) -> DataFrame:
-        paths = [literal(self._routed)] if exists(self.spark, self._routed) else []
+        paths = [self._routed] if exists(self.spark, self._routed) else []
         return self.spark.read.schema(_ROUTED_RECORD).parquet(*paths)
 
 

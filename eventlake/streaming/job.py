@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlake.session import session_settings
 from eventlake.sources.files import quick_listing
 from eventlake.sources.scratch import scratch_scope
 
@@ -16,6 +17,8 @@ class StreamJob(ABC):
 
     # The columns that the job needs of its source. No other is read.
     columns: ClassVar[list[str]]
+    # SQL settings that the job's stream has instead of the session's.
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,7 +37,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = f"{self.folder}/_progress/{type(self).__name__}"
         writer = self.writer(source.select(*self.columns))
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        with session_settings(self.spark, self.settings):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def drain(self, source: DataFrame) -> None:
         """Process all that has arrived, and stop."""

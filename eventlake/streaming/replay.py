@@ -31,6 +31,6 @@ def replay(job: StreamJob, rows: DataFrame, clock: str, batches: int = REPLAY_BA
         reader = spark.readStream.schema(parts.drop("part").schema)
         source = reader.parquet(f"{files.literal(arrived)}-*")
         for number in sorted(files.children(spark, waiting, "part=").values(), key=int):
-            files.rename(spark, f"{waiting}/part={number}", f"{arrived}-{number}")
+            scratch.rename(f"{waiting}/part={number}", f"{arrived}-{number}")
             job.drain(source)
     return job.read()

@@ -15,6 +15,10 @@ from eventlake.sources.scratch import materialize
 from eventlake.streaming.job import StreamJob, in_batches
 from eventlake.streaming.log import BatchLog, current
 
+# Every shuffle partition writes a state file in every batch. A large cluster's thousands of them
+# would cost far more than the few rows that are left after each task has aggregated its own.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 _WINDOW_KEY = ["tenant_id", "window_start", "window_end"]
 _WINDOW = schema_of(
     day=DAY, tenant_id=TEXT, window_start=INSTANT, window_end=INSTANT, **dict.fromkeys(COUNTS, LONG)
@@ -33,6 +37,7 @@ class SlidingFeatures(StreamJob):
     """
 
     columns = ["tenant_id", "event_ts_ts", "event_type"]
+    settings = _SMALL_STATE
 
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "1 hour", step: str = "15 minutes"
@@ -60,6 +65,7 @@ class SilenceAlerts(StreamJob):
     """
 
     columns = ["tenant_id", "landed_at"]
+    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = HOUR):
         super().__init__(spark, folder)

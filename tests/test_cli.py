@@ -1,9 +1,15 @@
 """The command line, on a live lake."""
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
 from eventlake.cli import EXIT_NO_INPUT, main
+from eventlake.sketches.distinct import visitor_sketch_table, visitors_by_period
+from eventlake.streaming.ingest import VersionLog
+from eventlake.streaming.visitors import LiveSessions
+from tests.comparing import sorted_rows
 from tests.lakes import MON, THU, TUE, WED, at, delivery, event, record
 
 
@@ -43,6 +49,28 @@ def test_commands_that_find_their_own_input(lake, command, state):
     assert lake.event_keys() == [(MON, "A", "e1")]
 
 
+def test_publishing_a_day_again_replaces_it_and_keeps_the_others(spark, lake):
+    lake.store(event("A", "e1", visitor="v1", qty="2"), event("A", "e1", TUE, visitor="v1"))
+    for command, day in product(["flatten", "sketch"], [MON, TUE, TUE]):
+        assert main([command, lake.root, "--days", str(day)]) == 0
+    assert pq.read_table(lake.flat_events)["qty"].to_pylist() == [2, None]
+    periods = visitors_by_period(visitor_sketch_table(spark, lake.visitor_sketches).read())
+    assert sorted_rows(periods.where("grain = 'total'")) == [("A", "total", None, 2, 1)]
+
+
+def test_watching_the_landing_zone_or_a_folder_of_events(spark, lake):
+    lake.put(MON, "A", record("A", "e1"), record("A", "e1"))
+    assert main(["watch", lake.root, "--job", "versions"]) == 0
+    assert VersionLog(spark, f"{lake.live}/versions").read().count() == 1
+
+    lake.store(event("A", "e1", visitor="v1"))
+    with pytest.raises(ValueError, match="needs a source"):
+        main(["watch", lake.root, "--job", "sessions"])
+    assert main(["watch", lake.root, "--job", "sessions", "--source", lake.events.path]) == 0
+    sessions = LiveSessions(spark, f"{lake.live}/sessions").read()
+    assert sorted_rows(sessions.select("tenant_id", "visitor")) == [("A", "v1")]
+
+
 @pytest.mark.parametrize("command", [["expire", "--today", str(THU)], ["erase"], ["repair"]])
 def test_obsolete_folders_are_printed_and_not_deleted(lake, capsys, command):
     lake.store(event("A", "e1", TUE, visitor="v1") | {"dt": MON})

@@ -4,7 +4,8 @@ import importlib
 
 import pytest
 
-from eventlake.catalog import package_queries
+from eventlake.catalog import all_queries, package_queries
+from eventlake.sources.snapshot import RestoredLake
 from tests.comparing import assert_same_table, run_sql
 
 PACKAGES = ["sources", "operators", "plans", "quality", "analytics", "streaming"]
@@ -33,3 +34,18 @@ def test_on_awkward_data(spark, awkward_snapshot, query, definition):
     expected = run_sql(definition, awkward_snapshot)
     assert expected.num_rows > 0
     assert_same_table(query(spark, awkward_snapshot), expected)
+
+
+@pytest.mark.parametrize("name", ["rolling_features", "raw_json_scan", "resume_failed_runs"])
+def test_a_live_lake_gives_the_same_result_as_its_snapshot(spark, awkward_snapshot, name):
+    datasets = "raw_lines", "curated_events", "daily_features", "job_runs"
+    lake = RestoredLake(spark, awkward_snapshot, *datasets)
+    query = all_queries()[name]
+    assert_same_table(query(spark, lake.root), query(spark, awkward_snapshot))
+
+
+def test_a_clustered_write_gives_each_small_partition_one_file(spark, awkward_snapshot):
+    expected = """SELECT dt, tenant_id, count(*) AS row_count, 1::BIGINT AS file_count
+        FROM curated_events GROUP BY dt, tenant_id"""
+    written = all_queries()["cluster_by_partition"](spark, awkward_snapshot)
+    assert_same_table(written, run_sql(expected, awkward_snapshot))

@@ -1,6 +1,7 @@
 """Streams under the worst conditions: events in any order, and batches that are run twice."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -106,3 +107,14 @@ def test_a_late_event_bridges_two_sessions_across_midnight(spark, tmp_path):
     assert feed.result("event_count") == [(1,), (1,)]
     feed.send(event("A", "e3", TUE, "00:10", visitor="v"))
     assert feed.result("event_count") == [(3,)]
+
+
+def test_files_of_a_batch_that_was_never_committed_are_not_read(spark, lake, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        ingest.RecordRouter(spark, lake.live)
+    job = ingest.RecordRouter(spark, str(tmp_path / "routes"))
+    lake.put(MON, "A", record("A", "e1"))
+    job.drain(lake.raw.stream(10))
+    (committed,) = Path(job.folder).rglob("*.parquet")
+    shutil.copy(committed, committed.with_name("part-uncommitted.parquet"))
+    assert job.read().count() == 1
