@@ -27,9 +27,8 @@ from eventlake.schemas import (
 )
 from eventlake.sources.files import exists, literal
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import days_of
 from eventlake.streaming.job import StreamJob, in_batches
-from eventlake.streaming.log import BatchLog
+from eventlake.streaming.log import BatchLog, extent_of
 
 _LANDED = ["landing_dt", *RAW_RECORD.names]
 
@@ -92,7 +91,7 @@ class LiveDailyFeatures(StreamJob):
 class VersionLog(StreamJob):
     """Turns an at-least-once feed into a log with each version of each event exactly once.
 
-    A version names its own day, so a redelivery is looked up in that day alone, however late.
+    A version names its own time, so a redelivery is looked up there alone, however late it is.
     """
 
     columns = _LANDED
@@ -106,9 +105,12 @@ class VersionLog(StreamJob):
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Append the versions of one batch that no earlier batch brought."""
-        versions = curated_projection(accepted_records(records)).select(*_VERSION.names).distinct()
-        logged = self._log.read(days_of(records, "landing_dt"), before=batch_id)
-        self._log.append(join_on(versions, logged, _VERSION.names, "left_anti"), batch_id)
+        versions = curated_projection(accepted_records(records)).select(*_VERSION.names)
+        days, first, last = extent_of(versions, "event_ts_ts")
+        logged = self._log.read(days, before=batch_id)
+        rivals = logged.where(F.col("event_ts_ts").between(first, last))
+        unseen = join_on(versions.distinct(), rivals, _VERSION.names, "left_anti")
+        self._log.append(unseen, batch_id)
 
     def read(self) -> DataFrame:
         return self._log.read().drop("batch_id")

@@ -2,11 +2,13 @@
 
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlake.functions.time import utc_day
 from eventlake.operators.curate import dedup_latest
 from eventlake.schemas import LONG, schema_of
 from eventlake.sources.files import exists
@@ -42,6 +44,27 @@ class BatchLog:
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
+class Extent(NamedTuple):
+    """The UTC days that a batch touches, and its first and last instant as literals.
+
+    Each file of a log covers the short time of one batch. A filter on these instants is pushed
+    into the scan, which then skips all the files that are too old to matter.
+    """
+
+    days: set[date]
+    first: Column
+    last: Column
+
+
+def extent_of(batch: DataFrame, instant: Column | str) -> Extent:
+    """The extent of a batch in time. That of an empty one has no days and null instants."""
+    micros = F.unix_micros(instant)
+    per_day = batch.groupBy(utc_day(instant)).agg(F.min(micros), F.max(micros)).collect()
+    known = [end for _, *ends in per_day for end in ends]
+    ends = (F.lit(pick(known, default=None)).cast("long") for pick in (min, max))
+    return Extent({day for day, *_ in per_day}, *map(F.timestamp_micros, ends))
+
+
 def current(entries: DataFrame, keys: list[str]) -> DataFrame:
     """What a log of changes adds up to: each key's latest entry, if that is ``live``."""
     latest = dedup_latest(entries, keys, ["batch_id", "live"])

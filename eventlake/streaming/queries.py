@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.functions.records import is_data_file
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import RestoredLake, read_events, read_feed
 from eventlake.streaming import ingest, tenants, visitors
@@ -14,7 +15,8 @@ from eventlake.streaming.replay import REPLAY_BATCHES, replay
 def stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after all landed files were merged into an empty one as a stream."""
     lake = RestoredLake(spark, source, "raw_lines")
-    files_per_batch = max(1, math.ceil(lake.raw.files().count() / REPLAY_BATCHES))
+    data_files = lake.raw.files().where(is_data_file()).count()
+    files_per_batch = max(1, math.ceil(data_files / REPLAY_BATCHES))
     job = ingest.ContinuousIngest(spark, lake.root)
     job.drain(lake.raw.stream(files_per_batch))
     return job.read()

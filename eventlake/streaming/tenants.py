@@ -13,7 +13,7 @@ from eventlake.operators.joins import join_on
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, schema_of
 from eventlake.sources.scratch import materialize
 from eventlake.streaming.job import StreamJob, in_batches
-from eventlake.streaming.log import BatchLog, current
+from eventlake.streaming.log import BatchLog, current, extent_of
 
 # Every shuffle partition writes a state file in every batch. A large cluster's thousands of them
 # would cost far more than the few rows that are left after each task has aggregated its own.
@@ -93,7 +93,6 @@ class SilenceAlerts(StreamJob):
         return current(self._log.read(), _ALERT_KEY).drop("day")
 
     def _alerts(self, signs_of_life: DataFrame) -> DataFrame:
-        clock = signs_of_life.agg(F.max(F.unix_micros("last_at"))).first()[0]
         in_order = Window.partitionBy("tenant_id").orderBy("slice")
         pauses = signs_of_life.select(
             utc_day("last_at").alias("day"),
@@ -102,5 +101,5 @@ class SilenceAlerts(StreamJob):
             shifted("last_at", self._patience).alias("alert_at"),
             F.lead("first_at").over(in_order).alias("resumed_at"),
         )
-        now = F.timestamp_micros(F.lit(clock).cast("long"))
+        now = extent_of(signs_of_life, "last_at").last
         return pauses.where(F.coalesce("resumed_at", now) > F.col("alert_at"))

@@ -18,7 +18,7 @@ from eventlake.operators.sequences import (
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, VISITOR_KEY, schema_of
 from eventlake.sources.scratch import materialize
 from eventlake.streaming.job import StreamJob, in_batches
-from eventlake.streaming.log import BatchLog, current
+from eventlake.streaming.log import BatchLog, Extent, current, extent_of
 
 CLICK_REACH = timedelta(minutes=30)
 
@@ -68,12 +68,13 @@ class LiveSessions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the sessions that one batch of visits makes, and retire those that they absorb."""
         spans = materialize(activity_spans(batch, self._gap, *feature_counts()))
-        earliest = spans.agg(F.min(utc_day(shifted("session_start", -self._gap)))).first()[0]
-        if earliest is None:
+        reach = extent_of(spans, shifted("session_start", -self._gap))
+        if not reach.days:
             return
-        days = {day for day in self._log.days() if day >= earliest}
-        entries = self._log.read(days, before=batch_id).join(spans, VISITOR_KEY, "left_semi")
-        changes = self._changes(spans, current(entries.drop("end_day"), _SESSION_KEY))
+        days = {day for day in self._log.days() if day >= min(reach.days)}
+        recent = self._log.read(days, before=batch_id).where(F.col("session_end") >= reach.first)
+        entries = recent.join(spans, VISITOR_KEY, "left_semi").drop("end_day")
+        changes = self._changes(spans, current(entries, _SESSION_KEY))
         self._log.append(changes.withColumn("end_day", utc_day("session_end")), batch_id)
 
     def read(self) -> DataFrame:
@@ -118,17 +119,22 @@ class ClickPurchaseJoin(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log one batch of clicks and purchases, and append the pairs that it completes."""
         self._steps.append(batch, batch_id)
-        days = self._steps.days(batch_id)
-        margin = range(-self._reach.days - 1, self._reach.days + 2)
-        nearby = self._steps.read({day + timedelta(shift) for day in days for shift in margin})
         is_new = F.col("batch_id") == batch_id
-        new_purchases = self._pairs_of(nearby.where(is_new), nearby)
-        late_clicks = self._pairs_of(nearby.where(~is_new), nearby.where(is_new))
-        self._pairs.append(new_purchases.unionByName(late_clicks), batch_id)
+        new = self._steps.read(self._steps.days(batch_id)).where(is_new)
+        nearby = self._steps_near(extent_of(new, "event_ts_ts"))
+        pairs = self._pairs_of(new, nearby).unionByName(self._pairs_of(nearby.where(~is_new), new))
+        self._pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:
         return self._pairs.read().drop("batch_id")
 
+    def _steps_near(self, batch: Extent) -> DataFrame:
+        """The logged clicks and purchases that lie within reach of a batch, its own included."""
+        margin = range(-self._reach.days - 1, self._reach.days + 2)
+        days = {day + timedelta(days=shift) for day in batch.days for shift in margin}
+        first, last = shifted(batch.first, -self._reach), shifted(batch.last, self._reach)
+        return self._steps.read(days).where(F.col("event_ts_ts").between(first, last))
+
     def _pairs_of(self, buying: DataFrame, clicking: DataFrame) -> DataFrame:
         """The purchases among ``buying``, each with the clicks among ``clicking`` that it reaches.
 

@@ -1,5 +1,6 @@
 """The session and the snapshots that all tests share."""
 
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,23 +13,29 @@ from tests.lakes import SmallLake
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    """A session far from UTC, so that anything that leans on the session's zone fails."""
+def shared_session() -> SparkSession:
+    # Without its native library Hadoop starts a process for every file that it creates.
+    quick_launch = "-Djdk.lang.Process.launchMechanism=vfork"
     return build_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Without its native library Hadoop starts a process for every file that it creates.
-            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+            "spark.driver.extraJavaOptions": quick_launch if sys.platform == "linux" else "",
             "spark.log.level": "ERROR",
-            "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
     )
 
 
+@pytest.fixture
+def spark(shared_session: SparkSession) -> SparkSession:
+    """A session far from UTC, so that anything that leans on the session's zone fails."""
+    shared_session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return shared_session
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> SmallLake:
     """An empty lake, at a path that would go wrong if it were taken for a pattern or a URI."""

@@ -15,6 +15,17 @@ from eventlake.streaming.job import StreamJob
 from tests.comparing import assert_same_table, run_sql, sorted_rows
 from tests.lakes import MON, TUE, at, delivery, event, record
 
+JOBS = [
+    (ingest.LiveDailyFeatures, "raw_events", sql.STREAM_DAILY_FEATURES),
+    (ingest.VersionLog, "raw_events", sql.STREAM_DROP_REDELIVERIES),
+    (ingest.RecordRouter, "raw_events", sql.STREAM_LATE_EVENT_ROUTING),
+    (tenants.SilenceAlerts, "raw_events", sql.STREAM_SILENCE_ALERTS),
+    (tenants.SlidingFeatures, "curated_events", sql.STREAM_SLIDING_FEATURES),
+    (visitors.LiveSessions, "curated_events", sql.STREAM_SESSIONS),
+    (visitors.ClickPurchaseJoin, "curated_events", sql.STREAM_CLICK_PURCHASE_JOIN),
+]
+JOB_NAMES = [job.__name__ for job, *_ in JOBS]
+
 
 class Feed:
     """A job whose source is a folder into which the test drops one file per batch."""
@@ -42,19 +53,7 @@ def forget_commit(job: StreamJob, batch_id: int) -> None:
     (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "job, dataset, definition",
-    [
-        (ingest.LiveDailyFeatures, "raw_events", sql.STREAM_DAILY_FEATURES),
-        (ingest.VersionLog, "raw_events", sql.STREAM_DROP_REDELIVERIES),
-        (ingest.RecordRouter, "raw_events", sql.STREAM_LATE_EVENT_ROUTING),
-        (tenants.SilenceAlerts, "raw_events", sql.STREAM_SILENCE_ALERTS),
-        (tenants.SlidingFeatures, "curated_events", sql.STREAM_SLIDING_FEATURES),
-        (visitors.LiveSessions, "curated_events", sql.STREAM_SESSIONS),
-        (visitors.ClickPurchaseJoin, "curated_events", sql.STREAM_CLICK_PURCHASE_JOIN),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
+@pytest.mark.parametrize("job, dataset, definition", JOBS, ids=JOB_NAMES)
 def test_order_and_replays_change_nothing(
     spark, tmp_path, awkward_snapshot, job, dataset, definition
 ):
@@ -109,6 +108,21 @@ def test_a_late_event_bridges_two_sessions_across_midnight(spark, tmp_path):
     assert feed.result("event_count") == [(3,)]
 
 
+def test_a_click_and_a_purchase_at_the_edge_of_reach_meet_in_either_order(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visitors.ClickPurchaseJoin, "curated_events")
+    feed.send(event("A", "first", TUE, "00:20", "purchase", visitor="v"))
+    feed.send(event("A", "click", MON, "23:50", "click", visitor="v"))
+    feed.send(event("A", "second", TUE, "00:20", "purchase", visitor="v"))
+    assert feed.result("purchase_event_id") == [("first",), ("second",)]
+
+
+@pytest.mark.parametrize("job, dataset", [case[:2] for case in JOBS], ids=JOB_NAMES)
+def test_an_empty_batch_does_not_stop_a_job(spark, tmp_path, job, dataset):
+    feed = Feed(spark, tmp_path, job, dataset)
+    feed.send()
+    assert feed.result() == []
+
+
 def test_files_of_a_batch_that_was_never_committed_are_not_read(spark, lake, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         ingest.RecordRouter(spark, lake.live)
