@@ -3,9 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.sources.files import size_of
+from eventlake.sources.scratch import scratch_folder
+
+MAX_BROADCAST_ROWS = 4_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _COPIES_PER_CHUNK = 10_000
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store rows, and mark them for broadcast if their measured number and size allow it.
+
+    That saves the other side of a join its shuffle. Beyond the bounds the join is an ordinary one,
+    whose hot keys adaptive execution splits.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    stored = folder.store(rows)
+    small = size_of(rows.sparkSession, folder.path) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if small and stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null.
 
