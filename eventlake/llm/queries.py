@@ -5,16 +5,20 @@ The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<na
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import find_contamination
+from eventlake.llm.language_model import LanguageModel
+from eventlake.llm.main_text import extract_main_text
 from eventlake.llm.min_max_hash import MinMaxHash
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicate_groups
 from eventlake.llm.sharding import assign_shards, shard_of
 from eventlake.llm.token_files import TokenFiles
+from eventlake.llm.toxicity import THRESHOLD, ToxicityModel
 from eventlake.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from eventlake.llm.word_counts import with_base_scores
 from eventlake.sources.files import literal
 from eventlake.sources.scratch import scratch_folder
 
@@ -25,6 +29,10 @@ URL_RULES = [
     ("org", "/fr/", ALLOW),
 ]
 
+# The fold that each model does not learn from, and the number of folds.
+TOXICITY_HELD_OUT = 2, 4
+LANGUAGE_HELD_OUT = 1, 5
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -41,6 +49,17 @@ def token_index(files: TokenFiles) -> DataFrame:
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of some folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+    """A model that has not seen a quarter of the folder's labels, by which it can be measured."""
+    labels = read_table(spark, folder, "labels")
+    return ToxicityModel.fit(docs, labels.where(~in_fold(*TOXICITY_HELD_OUT)))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, on shingles of four words."""
     docs = read_table(spark, folder, "documents")
@@ -65,6 +84,20 @@ def shard_plan(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
     return assign_shards(described, shards).withColumn("grown_shard", shard_of("doc_id", shards + 1))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, with the terms and the nearest example behind it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, docs, folder).score(docs)
+    return scored.select(
+        "doc_id",
+        in_fold(*TOXICITY_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.get("neighbours", 0)["doc_id"].alias("nearest_example"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, folder, "documents"))
@@ -77,6 +110,23 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     return token_index(files)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_repeated", "n_marked")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under the context-mixing model."""
+    held_out = in_fold(*LANGUAGE_HELD_OUT).alias("held_out")
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
+    training = docs.where(~F.col("held_out"))
+    scored = with_base_scores(LanguageModel.fit(training).score(docs), training)
+    base = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scored.select("doc_id", "held_out", *base, "score", "n_bytes", "bits_per_byte")
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats the benchmark, with a digest of the items found."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
