@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import is_type
-from eventlake.operators.graphs import MAX_TASK_EDGES, fixed_point, propagate
+from eventlake.operators.graphs import TASK_LINKS, fixed_point, propagate
 from eventlake.operators.joins import with_totals
 from eventlake.operators.sequences import SESSION_GAP, in_slices, visits, with_next
 from eventlake.sources.scratch import materialize
@@ -37,7 +37,7 @@ def page_rank(
     events: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_task_edges: int = MAX_TASK_EDGES,
+    task_links: int = TASK_LINKS,
 ) -> DataFrame:
     """Each page's PageRank within its tenant, with moves as weighted links.
 
@@ -50,14 +50,14 @@ def page_rank(
     links = moves.select("tenant_id", "to_page", "page", share).toDF(*_TERM)
     jumps = counts.select(*_PAGE, F.lit(None), F.lit(1.0)).distinct()
 
-    values = materialize(fixed_point(links.union(jumps), damping, tolerance, max_task_edges))
+    values = materialize(fixed_point(links.union(jumps), damping, tolerance, task_links))
     score = F.col("value") / F.col("total")
     scaled = with_totals(values, ["tenant_id"], total="value")
     return scaled.select("tenant_id", F.col("node").alias("page"), score.alias("score"))
 
 
 def conversion_chances(
-    events: DataFrame, steps: int = 10, max_task_edges: int = MAX_TASK_EDGES
+    events: DataFrame, steps: int = 10, task_links: int = TASK_LINKS
 ) -> DataFrame:
     """For each page, the chance that a visit leads to a purchase at once, and within ``steps``.
 
@@ -81,5 +81,5 @@ def conversion_chances(
     onward = with_totals(outcomes, _PAGE, all_visits="visits").where(F.col("to_page").isNotNull())
     links = onward.select(*_PAGE, "to_page", F.col("visits") / F.col("all_visits")).toDF(*_TERM)
     direct = pages.select(*_PAGE, F.lit(None), "direct_chance")
-    chances = propagate(links.union(direct), steps, max_task_edges)
+    chances = propagate(links.union(direct), steps, task_links)
     return pages.join(chances.toDF(*_PAGE, "conversion_chance"), _PAGE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.metrics import COUNTS, feature_counts, is_type, purchase_rate
-from eventlake.operators.graphs import MAX_TASK_EDGES, connected_components
+from eventlake.operators.components import connected_components
 from eventlake.operators.joins import join_on
 from eventlake.operators.sequences import visits
 from eventlake.schemas import PARTITION_KEY, VISITOR_KEY
@@ -12,8 +12,7 @@ from eventlake.sources.scratch import materialize
 
 WEEK_DAYS = 7
 
-# A visitor and an account may have the same id, so their nodes are told apart by a prefix.
-_VISITOR_NODE, _ACCOUNT_NODE = "v", "a"
+_ACCOUNT_KEY = ["tenant_id", "account"]
 
 
 def visitor_days(events: DataFrame) -> DataFrame:
@@ -98,31 +97,25 @@ def cohorts(events: DataFrame) -> DataFrame:
     return sized.withColumn("retention_rate", F.col("active_count") / F.col("cohort_size"))
 
 
-def persons(events: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def persons(events: DataFrame) -> DataFrame:
     """Each visitor with its person: all the visitors that any chain of shared logins joins.
 
     A person is named after the least of its visitors. One who never logs in is a person alone.
     """
     logins = materialize(visits(events, "account").select(*VISITOR_KEY, "account").distinct())
-    links = logins.where(F.col("account").isNotNull()).select(
-        "tenant_id",
-        F.concat(F.lit(_VISITOR_NODE), "visitor").alias("node"),
-        F.concat(F.lit(_ACCOUNT_NODE), "account").alias("other"),
+    accounts = logins.select(*_ACCOUNT_KEY).dropna()
+    names = logins.select(*VISITOR_KEY).unionByName(accounts, allowMissingColumns=True).distinct()
+    nodes = materialize(names.withColumn("node", F.monotonically_increasing_id()))
+    links = logins.join(nodes.select(*VISITOR_KEY, "node"), VISITOR_KEY).join(
+        nodes.select(*_ACCOUNT_KEY, F.col("node").alias("other")), _ACCOUNT_KEY
     )
-    visitor = F.when(F.col("node").startswith(_VISITOR_NODE), F.substr("node", F.lit(2)))
-    nodes = connected_components(links, max_task_edges).withColumn("visitor", visitor)
+    labelled = nodes.join(connected_components(links), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
 
-    person = ["tenant_id", "component"]
-    sizes = nodes.groupBy(*person).agg(
+    sizes = labelled.groupBy("component").agg(
         F.min("visitor").alias("person_id"),
         F.count("visitor").alias("visitor_count"),
-        F.count_if(F.col("visitor").isNull()).alias("account_count"),
-    )
-    linked = join_on(nodes.where(F.col("visitor").isNotNull()), sizes, person)
-    everyone = logins.select(*VISITOR_KEY).distinct().join(linked, VISITOR_KEY, "left")
-    return everyone.select(
-        *VISITOR_KEY,
-        F.coalesce("person_id", "visitor").alias("person_id"),
-        F.coalesce("visitor_count", F.lit(1)).alias("visitor_count"),
-        F.coalesce("account_count", F.lit(0)).alias("account_count"),
+        F.count("account").alias("account_count"),
     )
+    everyone = join_on(labelled.where(F.col("visitor").isNotNull()), sizes, ["component"])
+    return everyone.select(*VISITOR_KEY, "person_id", "visitor_count", "account_count")

@@ -1,185 +1,142 @@
-"""Iterative algorithms on one graph per tenant.
+"""Linear recurrences on one graph per tenant, such as PageRank, by joins across the cluster.
 
-A shuffle per iteration is wasteful for a small graph and unavoidable for a large one. So edges are
-counted per tenant first: a graph within ``max_task_edges`` is iterated inside one task, side by
-side with the others, and a larger one with joins across the cluster. The results are the same.
+Nodes get integer ids, and the links are partitioned and cached once. A step then shuffles only the
+nodes' values, and several steps run as one job.
 """
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from string import Template
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import join_on
-from eventlake.sources.scratch import materialize, scratch_folder
+from eventlake.session import session_settings
+from eventlake.sources.scratch import OwnFolder, materialize, scratch_folder
 
-MAX_TASK_EDGES = 2_000_000
-_MAX_TASK_BYTES = 128 * 2**20
-_STEPS_PER_TABLE = 5
-_NODE = ["tenant_id", "node"]
-_ENDS = ["node", "other"]
+TASK_LINKS = 250_000
 
+_STEPS_PER_LAP = 10
+_NAME = ["tenant_id", "node"]
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Label the nodes of undirected edges (tenant_id, node, other) with their ``component``.
+_STEP = Template(""", step$new AS (
+    SELECT id, sum(value) AS value, sum(bundles) AS bundles FROM (
+        SELECT id, constant AS value, bundles FROM {nodes}
+        UNION ALL
+        SELECT /*+ SHUFFLE_HASH(sent) */ id, weight * value, 0 FROM {links} JOIN (
+            SELECT id AS source, explode(sequence(0, bundles - 1)) AS bundle, value FROM step$old
+        ) sent USING (source, bundle)
+    ) GROUP BY id)""")
+
+_LAP = Template("""WITH step0 AS (SELECT id, value, bundles FROM {nodes}) $steps
+    SELECT /*+ MERGE(nodes, old) */
+        id, tenant_id, constant, nodes.bundles, new.value, old.value AS previous
+    FROM step$new new JOIN step$old old USING (id) JOIN {nodes} nodes USING (id)""")
 
-    While some tenant has too many edges, every node moves to whichever of its neighbours, itself
-    included, hashes lowest. That shrinks even a long chain by a constant factor per pass, see
-    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-    """
 
-    def label(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(graph["node"].chunks + graph["other"].chunks)
-        nodes = pc.unique(ends)
-        left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            pairs = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, pairs[1], pairs[0])
-            while (root != root[root]).any():
-                root = root[root]
-        tenant = pa.repeat(key[0], len(nodes))
-        return pa.table({"tenant_id": tenant, "node": nodes, "component": nodes.take(root)})
-
-    with scratch_folder(edges.sparkSession, "components") as scratch:
-        edges = scratch.store(edges, "edges")
-        passes: list[DataFrame] = []
-        while not _large_tenants(edges, max_task_edges).isEmpty():
-            moves = scratch.store(_lowest_neighbours(edges, len(passes)), f"moves-{len(passes)}")
-            edges = scratch.store(_contracted(edges, moves), f"edges-{len(passes)}")
-            passes.append(moves)
-
-        schema = "tenant_id string, node string, component string"
-        labels = edges.groupBy("tenant_id").applyInArrow(label, schema)
-        for number, moves in enumerate(reversed(passes)):
-            known = scratch.store(labels.withColumnRenamed("node", "target"), f"labels-{number}")
-            component = F.coalesce("component", "target").alias("component")
-            labels = moves.join(known, ["tenant_id", "target"], "left").select(*_NODE, component)
-        return materialize(labels)
-
-
-def propagate(terms: DataFrame, steps: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def propagate(terms: DataFrame, steps: int, task_links: int = TASK_LINKS) -> DataFrame:
     """Each node's ``value`` after ``steps`` steps of a linear recurrence that starts from zero.
 
     A row (tenant_id, node, other, weight) adds ``weight`` times the last value of ``other`` to the
     next value of ``node``. Every node needs one row with a null ``other``, which adds its weight.
+    A task gets about ``task_links`` rows, even of those that leave a single node.
     """
-    return _by_graph_size(terms, max_task_edges, steps, lambda large: _iterate(large, steps))
+    with _prepared(terms, task_links) as graph:
+        values = graph.start
+        for done in range(1, steps, _STEPS_PER_LAP):
+            values = graph.advance(values, min(_STEPS_PER_LAP, steps - done), f"values-{done}")
+        return graph.named(values)
 
 
 def fixed_point(
-    terms: DataFrame, contraction: float, tolerance: float, max_task_edges: int = MAX_TASK_EDGES
+    terms: DataFrame, contraction: float, tolerance: float, task_links: int = TASK_LINKS
 ) -> DataFrame:
     """The limit of ``propagate``, with errors that sum to at most ``tolerance`` of a graph's total.
 
-    Weights must be positive, and no node may pass on more than ``contraction`` of its value.
-    """
-    steps = math.ceil(math.log(tolerance, contraction))
-    max_change = tolerance * (1 - contraction)
-    return _by_graph_size(terms, max_task_edges, steps, lambda large: _settle(large, max_change))
-
-
-def _large_tenants(edges: DataFrame, max_edges: int) -> DataFrame:
-    """The tenants whose edges are too many, or have too long names, for one task."""
-    name_bytes = F.sum(F.octet_length(F.concat_ws("", "node", "other")))
-    too_large = (F.count("*") > max_edges) | (name_bytes > _MAX_TASK_BYTES)
-    return edges.groupBy("tenant_id").agg(too_large.alias("too_large")).where("too_large")
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end"))
-        for end in _ENDS
-    ]
-    each_end = F.explode(F.array(*_ENDS)).alias("node")
-    offers = edges.select("tenant_id", F.least(*ranked).alias("low"), each_end)
-    return offers.groupBy(*_NODE).agg(F.min("low")["end"].alias("target"))
-
-
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = edges.join(moves.toDF("tenant_id", "node", "left"), _NODE).join(
-        moves.toDF("tenant_id", "other", "right"), ["tenant_id", "other"]
-    )
-    ends = F.least("left", "right").alias("node"), F.greatest("left", "right").alias("other")
-    return moved.where(F.col("left") != F.col("right")).select("tenant_id", *ends).distinct()
-
-
-def _by_graph_size(
-    terms: DataFrame, max_edges: int, steps: int, with_joins: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Take ``steps`` steps on each small graph in a task; leave the rest to ``with_joins``."""
-
-    def iterate(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        nodes = pc.unique(graph["node"])
-        node = pc.index_in(graph["node"], nodes).to_numpy()
-        other = pc.index_in(graph["other"], nodes).fill_null(len(nodes)).to_numpy()
-        weight = graph["weight"].to_numpy()
-        value = np.zeros(len(nodes))
-        for _ in range(steps):
-            value = np.bincount(node, weight * np.append(value, 1.0)[other])
-        return pa.table({"tenant_id": pa.repeat(key[0], len(nodes)), "node": nodes, "value": value})
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        schema = "tenant_id string, node string, value double"
-        return small.groupBy("tenant_id").applyInArrow(iterate, schema)
-
-    terms = materialize(terms)
-    large = _large_tenants(terms, max_edges)
-    if large.isEmpty():
-        return in_tasks(terms)
-    large = materialize(large)
-    joined = with_joins(terms.join(large, "tenant_id", "left_semi"))
-    return in_tasks(terms.join(large, "tenant_id", "left_anti")).unionByName(joined)
-
-
-def _iterate(terms: DataFrame, steps: int) -> DataFrame:
-    with scratch_folder(terms.sparkSession, "recurrence") as scratch:
-        values = _constants(terms)
-        for step in range(1, steps):
-            if step % _STEPS_PER_TABLE == 0:
-                values = scratch.store(values, f"values-{step}")
-            values = _next_values(terms, values)
-        return materialize(values)
-
-
-def _settle(terms: DataFrame, max_change: float) -> DataFrame:
-    """Iterate until a step changes no graph's values by more than ``max_change`` of their total.
+    Weights must be positive, and no node may pass on more than ``contraction`` of its value. Each
+    tenant leaves the loop as soon as its own graph has settled.
 
     Left alone, the values find their proportions quickly but their total only slowly. So between
-    steps they are scaled to the total at which a step loses just as much as the constants add.
+    laps they are scaled to the total at which a step loses just as much as the constants add.
     """
-    inflow = _constants(terms).groupBy("tenant_id").agg(F.sum("value").alias("inflow"))
-    change = F.col("next") - F.col("value")
-    scale = F.col("inflow") / (F.col("inflow") - F.col("growth"))
-    with scratch_folder(terms.sparkSession, "recurrence") as scratch:
-        values = _constants(terms)
+    change = F.col("value") - F.col("previous")
+    settled = F.sum(F.abs(change)) <= tolerance * (1 - contraction) * F.sum("previous")
+    scale = F.sum("constant") / (F.sum("constant") - F.sum(change))
+    rescaled = F.col("constant") + F.col("scale") * (F.col("value") - F.col("constant"))
+    with _prepared(terms, task_links) as graph:
+        values, results = graph.start, []
         for lap in itertools.count():
-            for _ in range(_STEPS_PER_TABLE):
-                values = _next_values(terms, values)
-            values = scratch.store(values, f"values-{lap}")
-            compared = values.join(_next_values(terms, values).toDF(*_NODE, "next"), _NODE)
-            balance = compared.groupBy("tenant_id").agg(
-                F.sum(change).alias("growth"),
-                (F.sum(F.abs(change)) > max_change * F.sum("value")).alias("unsettled"),
-            )
-            balance = scratch.store(balance.join(inflow, "tenant_id"), f"balance-{lap}")
-            if balance.where("unsettled").isEmpty():
-                return materialize(values)
-            scaled = (F.col("value") * scale).alias("value")
-            values = values.join(balance, "tenant_id").select(*_NODE, scaled)
-
-
-def _constants(terms: DataFrame) -> DataFrame:
-    return terms.where(F.col("other").isNull()).select(*_NODE, F.col("weight").alias("value"))
-
-
-def _next_values(terms: DataFrame, values: DataFrame) -> DataFrame:
-    links = terms.where(F.col("other").isNotNull())
-    reached = join_on(links, values.withColumnRenamed("node", "other"), ["tenant_id", "other"])
-    flows = reached.select(*_NODE, (F.col("weight") * F.col("value")).alias("value"))
-    return flows.unionByName(_constants(terms)).groupBy(*_NODE).agg(F.sum("value").alias("value"))
+            values = graph.advance(values, _STEPS_PER_LAP, f"values-{lap}")
+            totals = values.groupBy("tenant_id").agg(settled.alias("settled"), scale.alias("scale"))
+            with graph.fixed_partitioning():
+                scales = totals.where("NOT settled").toArrow()
+            unsettled = F.col("tenant_id").isin(scales["tenant_id"].to_pylist())
+            results.append(values.where(~unsettled))
+            if not scales:
+                return graph.named(reduce(DataFrame.union, results))
+            per_tenant = terms.sparkSession.createDataFrame(scales)
+            values = values.where(unsettled).join(per_tenant, "tenant_id")
+            values = graph.scratch.store(values.withColumn("value", rescaled), f"scaled-{lap}")
+
+
+class _Graph:
+    """Stored nodes and cached links. The links of a hub are dealt into several ``bundles``."""
+
+    def __init__(self, scratch: OwnFolder, terms: DataFrame, task_links: int):
+        self.scratch = scratch
+        terms = scratch.store(terms, "terms")
+        links = terms.where(F.col("other").isNotNull())
+        self._tasks = terms.count() // task_links + 1
+
+        by_source = terms.groupBy("tenant_id", F.coalesce("other", "node").alias("node"))
+        nodes = by_source.agg(
+            F.sum(F.when(F.col("other").isNull(), F.col("weight"))).alias("constant"),
+            F.ceil(F.count("*") / math.ceil(task_links / 4)).alias("bundles"),
+        )
+        self._nodes = scratch.store(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+        self.start = self._nodes.withColumn("value", F.col("constant"))
+
+        sources = self._nodes.selectExpr("tenant_id", "node AS other", "id AS source", "bundles")
+        numbered = links.join(self._nodes.select(*_NAME, "id"), _NAME)
+        numbered = numbered.join(sources, ["tenant_id", "other"])
+        bundle = F.pmod(F.xxhash64("id"), "bundles").alias("bundle")
+        stored = scratch.store(numbered.select("source", bundle, "id", "weight"), "links")
+        with self.fixed_partitioning():
+            self.links = stored.repartition(self._tasks, "source", "bundle").persist()
+
+    def advance(self, values: DataFrame, steps: int, name: str) -> DataFrame:
+        """Store each node's ``value`` some steps later, and its ``previous`` one."""
+        # As one statement the lap is analysed once, and not again with every step that is added.
+        chain = "".join(_STEP.substitute(old=n, new=n + 1) for n in range(steps))
+        lap = _LAP.substitute(steps=chain, old=steps - 1, new=steps)
+        with self.fixed_partitioning():
+            advanced = values.sparkSession.sql(lap, nodes=values, links=self.links)
+            return self.scratch.store(advanced, name)
+
+    def named(self, values: DataFrame) -> DataFrame:
+        """Values by tenant and node name, stored so that they outlast the graph."""
+        joined = self._nodes.join(values.select("id", "value"), "id")
+        return materialize(joined.select(*_NAME, "value"))
+
+    def fixed_partitioning(self) -> AbstractContextManager[None]:
+        """Adaptive execution would make a job of every shuffle, and lose the links' layout."""
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            # Lets all steps share their generated code.
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.shuffle.partitions": str(self._tasks),
+        }
+        return session_settings(self._nodes.sparkSession, settings)
+
+
+@contextmanager
+def _prepared(terms: DataFrame, task_links: int) -> Iterator[_Graph]:
+    with scratch_folder(terms.sparkSession, "recurrence") as scratch:
+        graph = _Graph(scratch, terms, task_links)
+        try:
+            yield graph
+        finally:
+            graph.links.unpersist()

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force, both inside tasks and spread over the cluster."""
+"""The graph algorithms against brute force, however their work is split."""
 
 import random
 
@@ -7,13 +7,16 @@ import pytest
 
 from eventlake.analytics import navigation, sql, visitors
 from eventlake.functions.sql import VISITS
-from eventlake.operators.graphs import MAX_TASK_EDGES
+from eventlake.operators.graphs import TASK_LINKS
+from eventlake.session import session_settings
 from eventlake.sources.snapshot import read_events
 from tests.comparing import assert_same_table, run_sql, sorted_rows
 from tests.lakes import event, frame
 
-# With this bound the largest tenant of the awkward snapshot takes the path for large graphs.
+# With this bound the awkward snapshot takes several tasks, and its hubs several bundles.
 FEW_EDGES = 12
+# With one edge per batch, no task sees more than a short piece of a graph.
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
 
 
 def solved_page_ranks(snapshot: str, damping: float = 0.85) -> dict[tuple[str, str], float]:
@@ -34,33 +37,41 @@ def solved_page_ranks(snapshot: str, damping: float = 0.85) -> dict[tuple[str, s
 
 
 @pytest.mark.parametrize(
-    "snapshot, max_task_edges",
+    "snapshot, task_links",
     [
-        ("usual_snapshot", MAX_TASK_EDGES),
-        ("awkward_snapshot", MAX_TASK_EDGES),
+        ("usual_snapshot", TASK_LINKS),
+        ("awkward_snapshot", TASK_LINKS),
         ("awkward_snapshot", FEW_EDGES),
     ],
 )
-def test_page_ranks_are_the_limit_of_the_walk(spark, request, snapshot, max_task_edges):
+def test_page_ranks_are_the_limit_of_the_walk(spark, request, snapshot, task_links):
     source = request.getfixturevalue(snapshot)
-    ranks = navigation.page_rank(read_events(spark, source), max_task_edges=max_task_edges)
+    ranks = navigation.page_rank(read_events(spark, source), task_links=task_links)
     found = {(tenant, page): score for tenant, page, score in sorted_rows(ranks)}
     assert found == pytest.approx(solved_page_ranks(source), abs=1e-9)
 
 
 def test_conversion_chances_of_large_graphs(spark, awkward_snapshot):
     events = read_events(spark, awkward_snapshot)
-    chances = navigation.conversion_chances(events, max_task_edges=FEW_EDGES)
+    chances = navigation.conversion_chances(events, task_links=FEW_EDGES)
     assert_same_table(chances, run_sql(sql.PAGE_CONVERSION_CHANCE, awkward_snapshot))
 
 
 def test_persons_of_large_graphs(spark, awkward_snapshot):
-    persons = visitors.persons(read_events(spark, awkward_snapshot), FEW_EDGES)
+    with session_settings(spark, TINY_BATCHES):
+        persons = visitors.persons(read_events(spark, awkward_snapshot))
     assert_same_table(persons, run_sql(sql.STITCH_IDENTITIES, awkward_snapshot))
 
 
-@pytest.mark.parametrize("max_task_edges", [FEW_EDGES, MAX_TASK_EDGES])
-def test_a_chain_of_a_thousand_logins_is_one_person(spark, max_task_edges):
+def test_page_ranks_take_few_jobs(spark, usual_snapshot):
+    spark.sparkContext.setJobGroup("ranks", "counting the jobs")
+    navigation.page_rank(read_events(spark, usual_snapshot)).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ranks")) < 70
+
+
+@pytest.mark.parametrize("settings", [TINY_BATCHES, {}])
+def test_a_chain_of_a_thousand_logins_is_one_person(spark, settings):
     chain = [f"v{number:03}" for number in random.Random(1).sample(range(500), 500)]
     logins = [
         event("A", f"{visitor}-{account}", visitor=visitor, account=str(account))
@@ -69,5 +80,6 @@ def test_a_chain_of_a_thousand_logins_is_one_person(spark, max_task_edges):
     ]
     namesake = event("B", "e1", visitor="v001", account="1")
     events = frame(spark, "curated_events", [*logins, namesake])
-    persons = visitors.persons(events, max_task_edges).drop("visitor")
+    with session_settings(spark, settings):
+        persons = visitors.persons(events).drop("visitor")
     assert sorted_rows(persons) == [("A", "v000", 500, 501)] * 500 + [("B", "v001", 1, 1)]
