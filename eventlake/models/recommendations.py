@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import join_on
+from eventlake.operators.joins import count_up, join_on
 from eventlake.operators.ranking import rank_in_groups
 from eventlake.operators.sequences import visits
 from eventlake.schemas import VISITOR_KEY
@@ -33,10 +33,9 @@ def recommend(events: DataFrame, cutoff: date, count: int = 5, tastes: int = TAS
     met = materialize(seen.select(*VISITOR_KEY, "sku").distinct())
     visitors = materialize(_visitor_tastes(met, tastes))
 
-    depth = F.explode(F.sequence(F.lit(1), F.col("products_met") + count))
     best_first = Window.partitionBy(*VISITOR_KEY).orderBy("rank")
     offers = (
-        visitors.withColumn("rank", depth)
+        count_up(visitors, F.col("products_met") + count, "rank")
         .join(_rankings(met, visitors, tastes), ["tenant_id", "taste", "rank"])
         .join(met, [*VISITOR_KEY, "sku"], "left_anti")
         .withColumn("position", F.row_number().over(best_first))

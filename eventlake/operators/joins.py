@@ -1,27 +1,31 @@
-"""Joins in which a null key is a key like any other, as the null tenant of old loads is."""
+"""Joins and expansions that stay correct with null keys and spread out with hot ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.sources.files import size_of
 from eventlake.sources.scratch import scratch_folder
 
-MAX_BROADCAST_ROWS = 4_000_000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
+TILE_ROWS = 1000
 
-_COPIES_PER_CHUNK = 10_000
+_BYTES_PER_HASHED_ROW = 64
+_NUMBERS_PER_CHUNK = 10_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store rows, and mark them for broadcast if their measured number and size allow it.
+    """Store rows, and mark them for broadcast if their measured size allows it.
 
-    That saves the other side of a join its shuffle. Beyond the bounds the join is an ordinary one,
+    That saves the other side of a join its shuffle. Beyond the bound the join is an ordinary one,
     whose hot keys adaptive execution splits.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     stored = folder.store(rows)
-    small = size_of(rows.sparkSession, folder.path) <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if small and stored.count() <= MAX_BROADCAST_ROWS else stored
+    if size_of(rows.sparkSession, folder.path) > MAX_BROADCAST_BYTES:
+        return stored
+    uncompressed = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW
+    (size,) = stored.agg(F.sum(uncompressed)).first()
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -38,15 +42,59 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return joined.drop(*twins.values())
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join that spreads a key with many rows on both sides over many tasks.
+
+    Adaptive execution splits by the bytes that go in, so it misses such a key, whose rows are few
+    and whose pairs are not. Here each side of a key is dealt into chunks of about ``tile_rows``,
+    and every two chunks meet in a tile of their own.
+    """
+    sides = {"_left": left, "_right": right}
+    one, other = (
+        rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(side))
+        for side, rows in sides.items()
+    )
+    busy = broadcast_if_small(one.join(other, keys).where(F.greatest(*sides) > 1))
+    if busy.isEmpty():
+        return left.join(right, keys)
+
+    # Given a number of tasks, Spark does not put small partitions together again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, opposite: str) -> DataFrame:
+        rows = sides[own]
+        return (
+            rows.join(busy, keys, "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+            .repartition(tasks, *keys, *sides)
+        )
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
+def count_up(rows: DataFrame, limit: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to a positive ``limit``, as column ``name``.
+
+    A high limit is cut into chunks, which are spread over tasks before they are expanded.
+    """
+    first = F.col(name)
+    each_chunk = F.explode(F.sequence(F.lit(1), limit, F.lit(_NUMBERS_PER_CHUNK)))
+    each_number = F.explode(F.sequence(first, F.least(first + _NUMBERS_PER_CHUNK - 1, limit)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.withColumn(name, each_chunk).repartition(tasks, *rows.columns, name)
+    return chunks.withColumn(name, each_number)
+
+
 def subtract_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Like ``rows.exceptAll(others)``, which would leave all copies of one row to a single task."""
     signed = rows.withColumn("_left", F.lit(1)).unionByName(others.withColumn("_left", F.lit(-1)))
     left = F.col("_left")
     surplus = signed.groupBy(*rows.columns).agg(F.sum(left).alias("_left")).where(left > 0)
-    each_chunk = F.explode(F.sequence(left, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
-    each_copy = F.explode(F.sequence(F.lit(1), F.least(left, F.lit(_COPIES_PER_CHUNK))))
-    chunks = surplus.withColumn("_left", each_chunk).repartition(*surplus.columns)
-    return chunks.withColumn("_left", each_copy).drop("_left")
+    return count_up(surplus, left, "_copy").select(*rows.columns)
 
 
 def with_totals(rows: DataFrame, keys: list[str], **totals: str) -> DataFrame:

@@ -10,14 +10,17 @@ MAX_WINDOW_ROWS = 100_000
 TOP_SHARDS = 64
 
 
-def cut_into_ranges(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Add a number that rises along ``order`` and is shared by about one task's worth of rows.
+def cut_into_ranges(
+    rows: DataFrame, order: list[Column | str], name: str, max_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Add a number that rises along ``order`` and is shared by about half of ``max_rows`` at most.
 
     Even a run of identical rows is cut. Both the numbers that tell those apart and the ranges are
     stored, so a retried task cannot see other ones.
     """
     copies = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    ranges = copies.repartitionByRange(*order, "_copy")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = copies.repartitionByRange(max(tasks, 2 * copies.count() // max_rows), *order, "_copy")
     return materialize(ranges.select(*rows.columns, F.spark_partition_id().alias(name)))
 
 

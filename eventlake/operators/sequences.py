@@ -22,9 +22,6 @@ EVENT_ORDER = ["event_ts_ts", "event_id", "dt"]
 SLICE_WIDTH = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=30)
 
-# A large slice holds a burst if it has this many times the events of the average one.
-BURST_FACTOR = 10
-
 
 def visits(events: DataFrame, *payload_keys: str) -> DataFrame:
     """The events that belong to a visitor, with ``visitor`` and other payload values as columns.
@@ -37,25 +34,31 @@ def visits(events: DataFrame, *payload_keys: str) -> DataFrame:
 
 
 def in_slices(events: DataFrame, *ties: Column, width: timedelta = SLICE_WIDTH) -> DataFrame:
-    """Add ``slice``, a number that rises along the events' order and that few events share.
+    """Add ``slice``, a number that rises along each visitor's events and that few of them share.
 
-    A slice is ``width`` of time. One that holds a burst is cut further, even within an instant,
-    where events are ordered by ``ties`` first. Finding bursts reads nothing but the times.
+    A slice is ``width`` of time. Where one visitor has over ``MAX_WINDOW_ROWS`` events in it, it is
+    cut further, even within an instant, where events are ordered by ``ties`` first. Only the times
+    are read to find crowded slices, and only those are searched for such a visitor.
     """
     sliced = events.withColumn("slice", F.unix_micros(floor_time("event_ts_ts", width)))
-    sizes = sliced.groupBy("slice").count()
-    usual = F.sum("count") / F.greatest(F.count("*"), F.lit(timedelta(days=1) / width))
-    limit = F.greatest(usual * BURST_FACTOR, F.lit(MAX_WINDOW_ROWS))
-    largest, max_rows = sizes.agg(F.max("count"), limit).first()
-    if (largest or 0) <= max_rows:
+    too_many = F.col("count") > MAX_WINDOW_ROWS
+    crowded = sliced.groupBy("slice").count().where(too_many)
+    if crowded.isEmpty():
+        return sliced
+
+    cell = ["slice", "tenant_id", "_visitor"]
+    named = sliced.select("*", payload_values(_visitor="visitor"))
+    cells = named.join(materialize(crowded), "slice", "left_semi").groupBy(*cell).count()
+    bursts = materialize(cells.where(too_many))
+    if bursts.isEmpty():
         return sliced
 
-    bursts = materialize(sizes.where(F.col("count") > max_rows))
-    order = ["event_ts_ts", *ties, *EVENT_ORDER[1:]]
-    ranges = cut_into_ranges(sliced.join(bursts, "slice", "left_semi"), order, "_range")
+    order = [*cell, "event_ts_ts", *ties, *EVENT_ORDER[1:]]
+    in_bursts = join_on(named, bursts, cell, "left_semi")
+    ranges = cut_into_ranges(in_bursts, order, "_range", MAX_WINDOW_ROWS)
     # Slices are numbered in microseconds, which leaves room for the ranges between two of them.
-    finer = ranges.withColumn("slice", F.col("slice") + F.col("_range")).drop("_range")
-    return sliced.join(bursts, "slice", "left_anti").unionByName(finer)
+    finer = ranges.withColumn("slice", F.col("slice") + F.col("_range")).select(*sliced.columns)
+    return join_on(named, bursts, cell, "left_anti").select(*sliced.columns).union(finer)
 
 
 def with_next(rows: DataFrame, fields: list[str], within: timedelta) -> DataFrame:

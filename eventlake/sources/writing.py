@@ -6,15 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.session import session_settings
 
 MAX_FILE_ROWS = 1_000_000
 
-# Wide enough that a small partition seldom shares a shuffle block with a large one and is split
-# along with it; narrow enough that Spark still tracks the size of every block.
-_CLUSTER_WIDTH = 1999
+_MAX_NAME_BYTES = 255
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 _SETTINGS = {
     # Small partitions cost time per file, not per byte, so they are kept spread over all cores.
@@ -36,12 +37,28 @@ _OPTIONS = {
 
 
 def cluster_by_partition(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring each partition's rows together, so that it is written as few files.
+    """Bring each partition's rows together, in as many pieces as its own size calls for.
 
-    Adaptive execution splits a large partition over as many tasks as its size calls for, where a
-    plain repartition would leave the largest tenant's day to a single task.
+    A piece has about Spark's advisory partition size. So a small partition becomes one file, and
+    the largest tenant's day is still written by many tasks. Sizes are taken from every column, which
+    lets Spark reuse a shuffle that made the rows instead of making them twice.
+
+    Fails, naming the value, if a partition's folder name would be too long for a file system.
     """
-    return rows.hint("rebalance", _CLUSTER_WIDTH, *keys)
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    piece_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    row_bytes = sum(_size(name, kind) for name, kind in rows.dtypes if name not in keys)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(row_bytes) / piece_bytes).alias("_pieces"))
+    for key in keys:
+        sizes = sizes.withColumn("_pieces", F.coalesce(_refuse_long_name(key), "_pieces"))
+
+    # One row per large partition: no more than the folders that the write's commit lists anyway.
+    large = F.broadcast(sizes.where("_pieces > 1").select(F.struct(*keys).alias("_key"), "_pieces"))
+    sized = rows.join(large, F.struct(*keys) == F.col("_key"), "left")
+    # The task's number spreads even the copies of one row.
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_pieces")
+    return sized.withColumn("_piece", piece).repartition(*keys, "_piece").select(*rows.columns)
 
 
 @contextmanager
@@ -61,3 +78,16 @@ def write_side_by_side(spark: SparkSession, writes: list[Callable[[], object]])
     with session_settings(spark, _SETTINGS), ThreadPoolExecutor() as pool:
         for running in [pool.submit(in_callers_job_group(write)) for write in writes]:
             running.result()
+
+
+def _size(name: str, kind: str) -> Column:
+    size = F.octet_length(name) if kind in ("string", "binary") else 8
+    return F.when(F.col(name).isNotNull(), size).otherwise(0)
+
+
+def _refuse_long_name(key: str) -> Column:
+    """Null, or an error if the folder of a partition value cannot be made."""
+    value = F.col(key).cast("string")
+    size = len(key) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    message = F.format_string(f"this {key} is too long for a folder name: %s", F.left(value, F.lit(99)))
+    return F.when(size > _MAX_NAME_BYTES, F.raise_error(message))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventlake.functions.metrics import COUNTS, feature_counts, is_type, sums
 from eventlake.functions.time import floor_time, shifted, utc_day
+from eventlake.operators.joins import join_in_tiles
 from eventlake.operators.sequences import (
     SESSION_GAP,
     activity_spans,
@@ -139,14 +140,14 @@ class ClickPurchaseJoin(StreamJob):
         """The purchases among ``buying``, each with the clicks among ``clicking`` that it reaches.
 
         Joining on slices of time keeps a busy visitor's events apart. A purchase can only reach
-        the clicks in its own slice and the one before.
+        the clicks in its own slice and the one before. A busy slice is spread over many tasks.
         """
         bought, clicked = (floor_time(name, self._reach) for name in ("purchase_ts", "click_ts"))
         both_slices = F.explode(F.array(bought, shifted(bought, -self._reach)))
         purchases = _side(buying, "purchase").withColumn("slice", both_slices)
         clicks = _side(clicking, "click").withColumn("slice", clicked)
         in_reach = F.col("purchase_ts").between(F.col("click_ts"), shifted("click_ts", self._reach))
-        return purchases.join(clicks, ["slice", *VISITOR_KEY]).where(in_reach)
+        return join_in_tiles(purchases, clicks, ["slice", *VISITOR_KEY]).where(in_reach)
 
 
 def _side(steps: DataFrame, event_type: str) -> DataFrame:

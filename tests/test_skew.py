@@ -2,17 +2,18 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.analytics import queries, sql
 from eventlake.operators import sequences
-from eventlake.operators.joins import subtract_copies, with_totals
+from eventlake.operators.joins import count_up, join_in_tiles, subtract_copies, with_totals
 from eventlake.operators.ranking import rank_in_groups, top_with_total
 from eventlake.session import session_settings
 from eventlake.sources.snapshot import read_events
-from eventlake.sources.writing import cluster_by_partition
+from eventlake.sources.writing import cluster_by_partition, writer_of
 from tests.awkward import write_snapshot
 from tests.comparing import assert_same_table, run_sql
 from tests.lakes import MON, event
@@ -57,17 +58,56 @@ def test_copies_are_subtracted_one_for_one(spark, skewed):
     assert_same_table(subtract_copies(rows, others), rows.exceptAll(others))
 
 
+def writing_tasks(rows: DataFrame, keys: list[str], advisory_size: str) -> pd.Series:
+    """For each value of the last key, the number of tasks that would write its rows."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory_size}
+    with session_settings(rows.sparkSession, sizes), writer_of(rows):
+        placed = cluster_by_partition(rows, keys).withColumn("task", F.spark_partition_id())
+        return placed.toArrow().to_pandas().groupby(keys[-1]).task.nunique()
+
+
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, -1, id % 40) AS key", "sha2(string(id), 256) AS text"
     )
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
-        placed = cluster_by_partition(rows, ["key"]).withColumn("task", F.spark_partition_id())
-        tasks = placed.toArrow().to_pandas().groupby("key").task.nunique()
+    tasks = writing_tasks(rows, ["key"], "300k")
     assert tasks.pop(-1) >= 4
     assert (tasks == 1).all()
 
 
+def test_no_small_partition_is_split_along_with_a_large_one(spark):
+    large = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "DATE '2026-03-06' AS dt", "'zelmora' AS tenant_id", "sha2(string(id), 256) AS text"
+    )
+    small = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "DATE '2026-02-19'", "IF(id % 5000 = 0, 'mirrowen', string(id % 5000))", "string(id)"
+    )
+    tasks = writing_tasks(large.union(small), ["dt", "tenant_id"], "100k")
+    assert tasks.pop("zelmora") >= 4
+    assert (tasks == 1).all()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_the_pairs_of_a_busy_key_are_made_by_many_tasks(spark):
+    left = spark.range(400).selectExpr("IF(id < 300, 0, id % 9) AS key", "id AS purchase")
+    right = spark.range(300).selectExpr("IF(id < 200, 0, id % 7) AS key", "id AS click")
+    pairs = join_in_tiles(left, right, ["key"], tile_rows=30)
+    assert_same_table(pairs, left.join(right, "key"))
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_a_row_that_is_repeated_very_often_is_expanded_by_many_tasks(spark):
+    rows = spark.range(1, 4).selectExpr("id", "IF(id = 3, 500001, id) AS size")
+    numbered = count_up(rows, F.col("size"), "n")
+    summary = numbered.groupBy("id").agg(F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n"))
+    assert sorted(summary.collect()) == [(key, n, n, 1, n) for key, n in rows.collect()]
+    assert largest_task_share(numbered) < 0.3
+
+
 @pytest.fixture
 def burst_snapshot(tmp_path, monkeypatch) -> str:
     """Events of which most share three instants, and one visitor's all share a single one."""
@@ -87,7 +127,8 @@ def burst_snapshot(tmp_path, monkeypatch) -> str:
 
 def test_a_burst_is_cut_even_within_one_instant(spark, burst_snapshot):
     sliced = sequences.in_slices(read_events(spark, burst_snapshot))
-    assert sliced.groupBy("slice").count().where("count > 250").isEmpty()
+    cells = sequences.visits(sliced).groupBy("slice", "tenant_id", "visitor").count()
+    assert cells.where("count > 100").isEmpty()
 
 
 @pytest.mark.parametrize("name", ["conversion_funnel", "purchase_attribution", "page_transitions"])
