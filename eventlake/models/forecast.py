@@ -15,13 +15,11 @@ _TENANT_DAY = ["tenant_id", "day"]
 _TENANT_HOUR = [*_TENANT_DAY, "hour"]
 
 
-def hourly_forecast(
-    events: DataFrame, cutoff: date, days_ahead: int = 2, lookback_days: int = 56
-) -> DataFrame:
+def hourly_forecast(events: DataFrame, cutoff: date, days_ahead: int = 2) -> DataFrame:
     """The expected events of each tenant with history, for each hour of the days from ``cutoff``.
 
-    A forecast is the tenant's usual volume on that weekday times the usual share of that hour.
-    ``actual_count`` and ``week_ago_count`` stand beside it for evaluation only.
+    A forecast is the tenant's usual volume on that weekday times the usual share of that hour,
+    both over its whole history. ``actual_count`` and ``week_ago_count`` are for evaluation only.
     """
     second_of_day = F.pmod(F.unix_seconds("event_ts_ts"), F.lit(SECONDS_PER_DAY))
     hour = F.floor(second_of_day / _SECONDS_PER_HOUR).cast("int")
@@ -31,7 +29,7 @@ def hourly_forecast(
         .count()
     )
     history = counts.where(F.col("day") < cutoff)
-    calendar = _daily_volumes(history, cutoff, lookback_days)
+    calendar = _daily_volumes(history, cutoff)
 
     volumes = _weekday_volumes(calendar, cutoff, days_ahead)
     ahead = volumes.join(_hourly_shares(history, calendar), "tenant_id")
@@ -48,9 +46,9 @@ def hourly_forecast(
     )
 
 
-def _daily_volumes(history: DataFrame, cutoff: date, lookback_days: int) -> DataFrame:
-    """Each tenant's recent days, silent ones too, with ``volume`` and its median, ``level``."""
-    first = F.greatest(F.min("day"), F.lit(cutoff - timedelta(days=lookback_days)))
+def _daily_volumes(history: DataFrame, cutoff: date) -> DataFrame:
+    """All of each tenant's days, silent ones too, with ``volume`` and its median, ``level``."""
+    first = F.min("day")
     ages = history.groupBy("tenant_id").agg(F.datediff(F.lit(cutoff), first).alias("age"))
     days = ages.withColumn("age", F.explode(F.sequence(F.lit(1), "age"))).select(
         "tenant_id", F.date_sub(F.lit(cutoff), "age").alias("day")

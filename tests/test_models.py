@@ -215,3 +215,10 @@ def test_human_and_automated_counts_add_up_to_the_features(awkward_events, awkwa
     whole = automation.human_features(awkward_events).select(*PARTITION_KEY, *totals)
     features = run_sql(f"FROM {daily('curated_events')}", awkward_snapshot)
     assert_same_table(whole, features.select(whole.columns))
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    volumes = {MON - timedelta(days=age): 2 if age <= 56 else 20 for age in range(1, 141)}
+    rows = [event("A", f"e{n}", day) for day, volume in volumes.items() for n in range(volume)]
+    hours = forecast.hourly_forecast(frame(spark, "curated_events", rows), MON)
+    assert hours.agg(F.sum("forecast")).first()[0] == pytest.approx(40)
