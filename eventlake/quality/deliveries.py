@@ -59,18 +59,19 @@ def off_day_records(records: DataFrame) -> DataFrame:
 def repeat_patterns(records: DataFrame) -> DataFrame:
     """Per day and tenant, the events that were redelivered, revised, or tied in time and type.
 
-    Payloads enter the shuffle as 64-bit hashes, which are only ever compared within one event.
+    Payloads enter the shuffle as SHA-256 digests.
     """
     versions = curated_projection(accepted_records(records))
-    versions = versions.withColumn("content", F.xxhash64("payload_json"))
+    versions = versions.withColumn("content", F.sha2(F.coalesce("payload_json", F.lit("")), 256))
     deciding = ["event_ts_ts", "event_type"]
-    version = F.struct(*deciding, "content")
-    # With its bits flipped, the hash sorts the other way among the versions tied at the top.
-    mirrored = F.struct(*deciding, F.bitwise_not("content").alias("content"))
+    version = F.struct(*deciding, F.unhex("content").alias("content"))
+    # With its bits flipped, the digest sorts the other way among the versions tied at the top.
+    mirrored = F.struct(*deciding, _flipped(F.col("content")).alias("content"))
+    least_of_best = _flipped(F.hex(F.max(mirrored)["content"]))
     events = by_event(versions).agg(
         F.count("*").alias("records"),
         (F.min(version) != F.max(version)).alias("revised"),
-        (F.max(version)["content"] != F.bitwise_not(F.max(mirrored)["content"])).alias("ambiguous"),
+        (F.max(version)["content"] != least_of_best).alias("ambiguous"),
     )
     return events.groupBy(*PARTITION_KEY).agg(
         F.sum("records").alias("record_count"),
@@ -151,3 +152,7 @@ def _strays(parsed: DataFrame, in_place: Column, group: list[str], lost: str) ->
             F.count_if(F.col("placed").isNull()).alias(lost),
         )
     )
+
+
+def _flipped(hexadecimal: Column) -> Column:
+    return F.unhex(F.translate(F.lower(hexadecimal), "0123456789abcdef", "fedcba9876543210"))

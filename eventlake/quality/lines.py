@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.records import decode_line, is_data_file, lag_days, line_records, non_empty
 from eventlake.functions.time import each_day
+from eventlake.operators.checksums import checksums
 from eventlake.operators.curate import parse_records
 from eventlake.operators.joins import join_on
 from eventlake.operators.ranking import MAX_WINDOW_ROWS, number_rows
@@ -119,18 +120,14 @@ def field_census(lines: DataFrame) -> DataFrame:
 def repeated_uploads(lines: DataFrame) -> DataFrame:
     """The files that repeat an earlier file line for line, under whatever name or folder.
 
-    Files are compared by line count and a 128-bit fingerprint. Each line is hashed together with
-    its position, so the hashes combine in any order and no task ever holds a whole file.
+    Files are compared by line count and a 240-bit fingerprint. Each line is hashed by SHA-256 with
+    its position, so the hashes add up in any order and no task ever holds a whole file.
     """
-    hashed = lines.select(*_LINE_KEY, F.unhex(F.md5("line")).alias("digest"))
+    hashed = lines.select(*_LINE_KEY, F.unhex(F.sha2("line", 256)).alias("digest"))
     block = F.floor(F.col("line_no") / MAX_WINDOW_ROWS)
     placed = number_rows(hashed, ["file_id"], block, [F.col("line_no")], "position")
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "position", "digest")) for half in (0, 1)]
-    files = materialize(
-        placed.groupBy("file_id").agg(
-            F.count("*").alias("line_count"), F.array(*halves).alias("fingerprint")
-        )
-    )
+    placed_line = F.concat("digest", F.col("position").cast("string").cast("binary"))
+    files = materialize(checksums(placed, ["file_id"], placed_line, "line_count", "fingerprint"))
     content = ["line_count", "fingerprint"]
     repeated = files.groupBy(*content).agg(
         F.min("file_id").alias("original_file_id"), F.count("*").alias("upload_count")

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import defaults
+from eventlake.functions.time import day_range
 from eventlake.quality import consistency, deliveries, drift, files, lines
+from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.snapshot import read_events, read_feed, read_table, read_tables
 
@@ -35,8 +37,8 @@ def empty_input_check(
     spark: SparkSession, source: str, period: defaults.Period = defaults.LANDING_DAYS
 ) -> DataFrame:
     """Whether each scheduled tenant's ingest would fail, write nothing or succeed on each day."""
-    tables = read_tables(spark, source, "raw_files", "raw_lines", "tenant_roster")
-    return lines.input_readiness(*tables, *period)
+    landed = Lake(spark, source).landed(day_range(*period))
+    return lines.input_readiness(*landed, read_table(spark, source, "tenant_roster"), *period)
 
 
 def raw_schema_drift(spark: SparkSession, source: str) -> DataFrame:

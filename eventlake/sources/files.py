@@ -1,10 +1,16 @@
 """The few things done to files without Spark, on any file system that Hadoop can reach."""
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timezone
+from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.session import session_settings
 
@@ -27,6 +33,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime | None:
+    """When a file was last written, by the clock of its store; None if there is no such file."""
+    file_system, location = hadoop_path(spark, path)
+    with _unless_missing():
+        millis = file_system.getFileStatus(location).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = hadoop_path(spark, path)
@@ -43,6 +57,26 @@ def children(spark: SparkSession, path: str, prefix: str = "") -> dict[str, str]
     return {f"{path}/{name}": name.removeprefix(prefix) for name in names}
 
 
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri``, ``size_bytes`` and ``modified_at`` of every file of a ``binaryFile`` scan.
+
+    A scan gives no row for a file of no bytes, but its index knows that file too. So the index is
+    set against the rows inside the JVM, and only the empty files are looked up one by one.
+    """
+    spark = scan.sparkSession
+    filled = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
+    sequences = _java_class(spark, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    indexed = DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark)
+    uris = indexed.select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("uri"))
+    empty = [uri for (uri,) in uris.join(filled, "uri", "left_anti").collect()]
+    times = [modified_at(spark, unquote(uri)) for uri in empty]
+    schema = pa.schema({"uri": pa.string(), "size": pa.int64(), "at": pa.timestamp("us", "UTC")})
+    unscanned = spark.createDataFrame(pa.table([empty, [0] * len(empty), times], schema=schema))
+    return filled.union(unscanned.dropna()).toDF("uri", "size_bytes", "modified_at")
+
+
 def literal(path: str) -> str:
     """A path escaped so that Spark's readers do not take it for a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -59,5 +93,15 @@ def quick_listing(spark: SparkSession, table: str) -> AbstractContextManager[Non
     return session_settings(spark, direct if file_system.getUri().getScheme() == "file" else {})
 
 
+@contextmanager
+def _unless_missing() -> Iterator[None]:
+    """Leave the block quietly if its file is not there, as when another job has just removed it."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+
+
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)

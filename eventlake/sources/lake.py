@@ -1,6 +1,10 @@
 """Where each dataset lies below the root of a lake."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, DATASETS, PARTITION_KEY
 from eventlake.sources import files
@@ -32,6 +36,14 @@ class Lake:
         """Where a dataset lies if it is kept as one Parquet file or folder, as the roster is."""
         return f"{self.root}/{name}.parquet"
 
+    def landed(self, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
+        """The files of some landing days, and their lines without numbers. No other day is listed."""
+        if files.exists(self.spark, self.flat_table("raw_lines")):
+            wanted = F.col("landing_dt").isin(list(days))
+            return self.read("raw_files").where(wanted), self.read("raw_lines").where(wanted)
+        self._require_lake("raw_lines")
+        return self.raw.files(days), self.raw.text(days)
+
     def read(self, name: str) -> DataFrame:
         """One of ``DATASETS``: its flat table if there is one, or else its folders in the lake."""
         schema = DATASETS[name]
@@ -44,6 +56,9 @@ class Lake:
         }
         if name not in in_folders or files.exists(self.spark, self.flat_table(name)):
             return self.spark.read.schema(schema).parquet(files.literal(self.flat_table(name)))
+        self._require_lake(name)
+        return in_folders[name]().select(*schema.names)
+
+    def _require_lake(self, name: str) -> None:
         if not any(files.exists(self.spark, f"{self.root}/{zone}") for zone in ("raw", "curated")):
             raise FileNotFoundError(f"{self.root} is no lake, and holds no {name}.parquet")
-        return in_folders[name]().select(*schema.names)

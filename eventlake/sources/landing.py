@@ -30,7 +30,8 @@ _READ_OPTIONS = {
     "pathGlobFilter": f"*.{DATA_EXTENSION}",
     "columnNameOfCorruptRecord": _SUSPECT,
 }
-_NO_DISCOVERY = {"recursiveFileLookup": "true"}
+# Spark would otherwise take a lone carriage return, which is white space in JSON, for a line end.
+_LAYOUT = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 # The JSON writer would take tenant_id out of the line, and the text writer cannot name its files
 # .json. The CSV writer can, and with these options it writes any JSON text as it is.
@@ -68,32 +69,38 @@ class LandingZone:
     def stream(self, files_per_batch: int) -> DataFrame:
         """The records of all files as a stream. A file is read once, however late it appears."""
         reader = self.spark.readStream.schema(_READ_SCHEMA).options(**_READ_OPTIONS)
-        reader.options(**_NO_DISCOVERY, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader.options(**_LAYOUT, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         with files.quick_listing(self.spark, self.path):
             return _as_records(reader.json(files.literal(self.path)))
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
-        """The lines of all files as they were sent, numbered within each file from 1."""
-        scan = _in_folders(
+        """The lines of all files without their line ends, numbered within each file from 1."""
+        scan = self.text(days).drop("uri").withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+        numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
+        return numbered.select(*RAW_LINE.names)
+
+    def text(self, days: Collection[date] | None = None) -> DataFrame:
+        """The lines of all files up to each line feed, with their file and without any shuffle.
+
+        Within a file they are in the order of ``split`` and then ``read_order``.
+        """
+        return _in_folders(
             self._load(self.spark.read.format("text"), self._day_folders(days)),
-            *_file_identity(),
+            *_file_identity(F.col("_metadata.file_path")),
             F.col("value").alias("line"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
         )
-        numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
-        return numbered.select(*RAW_LINE.names)
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
-        """The listing: folder, name, size and time of each file, with an id made from its path.
-
-        Spark does not list files of no bytes; reports on those need the store's own inventory.
-        """
+        """The listing: folder, name, size and time of each file, with an id made from its path."""
+        scan = self._load(self.spark.read.format("binaryFile"), self._day_folders(days))
         listing = _in_folders(
-            self._load(self.spark.read.format("binaryFile"), self._day_folders(days)),
-            *_file_identity(),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("landed_at"),
+            files.listing(scan),
+            *_file_identity(F.col("uri")),
+            F.col("size_bytes"),
+            F.col("modified_at").alias("landed_at"),
+            uri=F.col("uri"),
         )
         return listing.select(*RAW_FILE.names)
 
@@ -134,7 +141,7 @@ class LandingZone:
 
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         with files.quick_listing(self.spark, self.path):
-            return reader.load([files.literal(path) for path in paths], **_NO_DISCOVERY)
+            return reader.load([files.literal(path) for path in paths], **_LAYOUT)
 
 
 def _as_lines(records: DataFrame) -> DataFrame:
@@ -150,15 +157,15 @@ def _as_records(scan: DataFrame) -> DataFrame:
     return _in_folders(scan, *fields, F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
-def _file_identity() -> list[Column]:
-    name = _unescaped(F.col("_metadata.file_name"))
-    return [F.xxhash64("_metadata.file_path").alias("file_id"), name.alias("file_name")]
+def _file_identity(uri: Column) -> list[Column]:
+    name = _unescaped(F.substring_index(uri, "/", -1))
+    return [uri.alias("uri"), F.xxhash64(uri).alias("file_id"), name.alias("file_name")]
 
 
-def _in_folders(scan: DataFrame, *columns: Column) -> DataFrame:
+def _in_folders(scan: DataFrame, *columns: Column, uri: Column | None = None) -> DataFrame:
     """The folder of each row's file, then ``columns``. Files outside the layout are left out."""
     # Unlike the path in _metadata, this one is not copied into every later filter and split again.
-    tail = F.split(F.substring_index(F.input_file_name(), "/", -3), "/")
+    tail = F.split(F.substring_index(F.input_file_name() if uri is None else uri, "/", -3), "/")
     located = scan.select(*columns, tail.alias("_tail"))
     outer, inner = F.get("_tail", 0), F.get("_tail", 1)
     tenant_folder = _after(inner, "tenant_id=")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake import defaults
+from eventlake.defaults import Period
 from eventlake.functions.payload import payload_to_json
 from eventlake.functions.time import day_range
 from eventlake.operators.curate import curate, parse_records
 from eventlake.operators.features import daily_features
 from eventlake.schemas import PARTITION_KEY
-from eventlake.sources.folders import Partition
 from eventlake.sources.snapshot import RestoredLake, read_events, read_feed
 
 
@@ -19,16 +18,14 @@ def raw_json_scan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def raw_partition_scan(
-    spark: SparkSession,
-    source: str,
-    period: defaults.Period = defaults.LANDING_DAYS,
-    tenant: str | None = None,
+    spark: SparkSession, source: str, period: Period | None = None, tenant: str | None = None
 ) -> DataFrame:
-    """The records of some landing days, or of one tenant's folders in them, opening no others."""
+    """The records of all or some landing days, or of one tenant's folders, opening no others."""
     raw = RestoredLake(spark, source, "raw_lines").raw
-    days = day_range(*period)
+    days = period and day_range(*period)
     if tenant:
-        return _with_payload_json(raw.read_folders({Partition(day, tenant) for day in days}))
+        own = {folder for folder in raw.tenant_folders(days) if folder.tenant == tenant}
+        return _with_payload_json(raw.read_folders(own))
     return _with_payload_json(raw.read(days))
 
 
@@ -39,11 +36,10 @@ def land_raw_events(spark: SparkSession, source: str) -> DataFrame:
     return _with_payload_json(raw.read())
 
 
-def curated_day_scan(
-    spark: SparkSession, source: str, period: defaults.Period = defaults.CURATED_DAYS
-) -> DataFrame:
-    """Some curated days, with the day and the tenant recovered from the folder names."""
-    return RestoredLake(spark, source, "curated_events").events.read(day_range(*period))
+def curated_day_scan(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+    """All or some curated days, with the day and the tenant recovered from the folder names."""
+    events = RestoredLake(spark, source, "curated_events").events
+    return events.read(period and day_range(*period))
 
 
 def cluster_by_partition(spark: SparkSession, source: str) -> DataFrame:

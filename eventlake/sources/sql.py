@@ -1,13 +1,11 @@
 """What the queries of this package return, stated in DuckDB's SQL."""
 
-from eventlake.defaults import CURATED_DAYS, LANDING_DAYS
 from eventlake.functions.sql import (
     EVENT_COLUMNS,
     EVENTS,
     FEATURE_COLUMNS,
     FEED,
     LANDED,
-    between,
     curated,
     daily,
     replaced,
@@ -18,13 +16,11 @@ _RECORD = """landing_dt, nullif(landing_tenant, '') AS landing_tenant,
 
 RAW_JSON_SCAN = f"SELECT {_RECORD}, event_ts_ts, dt, payload_json FROM {LANDED}"
 
-RAW_PARTITION_SCAN = f"""
-SELECT {_RECORD}, payload_json FROM {LANDED} WHERE landing_dt {between(LANDING_DAYS)}
-"""
+RAW_PARTITION_SCAN = f"SELECT {_RECORD}, payload_json FROM {LANDED}"
 
 LAND_RAW_EVENTS = f"SELECT {_RECORD}, payload_json FROM {FEED}"
 
-CURATED_DAY_SCAN = f"SELECT {EVENT_COLUMNS} FROM {EVENTS} WHERE dt {between(CURATED_DAYS)}"
+CURATED_DAY_SCAN = f"SELECT {EVENT_COLUMNS} FROM {EVENTS}"
 
 CURATED_SINK = replaced(EVENTS, curated(FEED))
 

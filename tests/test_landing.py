@@ -1,10 +1,13 @@
 """Reading and writing the landing zone."""
 
+from eventlake.defaults import Period
+from eventlake.quality import queries as reports
 from eventlake.quality.lines import quarantine
 from eventlake.session import session_settings
+from eventlake.sources import queries as scans
 from eventlake.sources.folders import Partition
 from tests.comparing import sorted_rows
-from tests.lakes import MON, TUE, delivery, frame, record
+from tests.lakes import MON, TUE, delivery, event, frame, record
 
 
 def test_a_read_lists_only_the_chosen_folders(lake):
@@ -50,3 +53,38 @@ def test_a_second_quarantine_adds_no_copies_and_keeps_other_days(lake):
         table = quarantine(lake.raw.lines([day]), lake.quarantine)
     found = sorted_rows(table.select("landing_dt", "line_no", "reason"))
     assert found == [(MON, 3, "malformed"), (TUE, 1, "late")]
+
+
+def test_scans_cover_all_days_unless_they_are_given_some(spark, lake):
+    for day in (MON, TUE):
+        lake.put(day, "A", record("A", "e1", day))
+        lake.store(event("A", "e1", day))
+    for scan in (scans.raw_partition_scan, scans.curated_day_scan):
+        assert scan(spark, lake.root).count() == 2
+        assert scan(spark, lake.root, Period(TUE, TUE)).count() == 1
+
+
+def test_a_file_of_no_bytes_is_listed_and_a_check_lists_only_its_days(spark, lake):
+    lake.store_flat("tenant_roster", *({"tenant_id": t, "scheduled": True} for t in ("a:é", "B")))
+    lake.put(MON, "a:é", name="no bytes%.json")
+    lake.put(TUE, "B", record("B", "e1", TUE))
+    profile = reports.landing_file_profile(spark, lake.root)
+    assert sorted_rows(profile.select("landing_tenant", "empty_files")) == [("B", 0), ("a:é", 1)]
+    check = reports.empty_input_check(spark, lake.root, Period(MON, MON))
+    assert sorted_rows(check.select("tenant_id", "status")) == [("B", "missing"), ("a:é", "empty")]
+    assert not [path for path in check.inputFiles() if f"dt={TUE}" in path]
+
+
+def test_only_a_line_feed_ends_a_line(lake):
+    lake.put(MON, "A", '{"tenant_id":\r"A"}', '{"tenant_id":"B"}\r', "\r")
+    assert sorted_rows(lake.raw.read().select("tenant_id")) == [("A",), ("B",)]
+    lines = sorted_rows(lake.raw.lines().select("line_no", "line"))
+    assert lines == [(1, '{"tenant_id":\r"A"}'), (2, '{"tenant_id":"B"}'), (3, "")]
+
+
+def test_lines_with_the_same_md5_are_not_taken_for_repeats(spark, lake):
+    # A published pair of texts whose MD5 digests collide.
+    text = "TEXTCOLLBYfGiJUETHQ4h{}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    for letter in "AE":
+        lake.put(MON, "A", text.format(letter))
+    assert reports.repeated_file_uploads(spark, lake.root).isEmpty()
