@@ -9,12 +9,15 @@ from eventlake import commands
 from eventlake.catalog import all_queries
 from eventlake.defaults import Period
 from eventlake.operators.curate import EmptyInputError
+from eventlake.plans.maintenance import FoldersRemainError
 from eventlake.session import build_session, object_store_settings
 
 logger = logging.getLogger("eventlake")
 
 # Apart from other failures, so that a scheduler can wait for input instead of raising an alarm.
 EXIT_NO_INPUT = 3
+# The printed folders still hold rows that should be gone.
+EXIT_FOLDERS_REMAIN = 4
 
 
 def period(text: str) -> Period:
@@ -31,13 +34,15 @@ _OPTIONS = {
     "today": {"type": date.fromisoformat, "help": "the day from which ages are counted"},
     "tenant": {"action": "append", "help": "only this tenant; may be repeated"},
     "scheduled": {"action": "store_true", "help": "only the roster's scheduled tenants"},
-    "run_log": {"help": "the folder of the scheduler's log, if not the lake's job_runs.parquet"},
+    "run_log": {"help": "the folder of the run log, if not the lake's job_runs.parquet"},
     "max_lag_days": {"type": int, "help": "how late a record may be (default: %(default)s)"},
     "job": {"choices": commands.LIVE_JOBS, "help": "the table to keep"},
     "source": {"help": "a folder of Parquet files to follow, instead of the landing zone"},
     "every": {"help": "keep running, with a batch at an interval such as '15 minutes'"},
     "files_per_batch": {"type": int, "help": "the most files in a batch (default: %(default)s)"},
     "records": {"help": "Parquet records with the five fields, landing_dt and landing_tenant"},
+    "landed": {"action": "store_true", "help": "also rewrite the landed files"},
+    "target": {"help": "the root of the mirror, on any file system"},
     "output": {"help": "a new folder for the whole result as Parquet, instead of a preview"},
 }
 
@@ -86,6 +91,9 @@ def main(argv: list[str] | None = None) -> int:
     except EmptyInputError as error:
         logger.error("%s; nothing was written", error)
         return EXIT_NO_INPUT
+    except FoldersRemainError as error:
+        logger.warning("%s", error)
+        return EXIT_FOLDERS_REMAIN
     return 0
 
 

@@ -2,21 +2,25 @@
 
 A function's name is the command's, its docstring the help text, and its parameters after the
 session are the arguments. No command deletes a folder of the lake: those that make whole folders
-obsolete print their paths, one per line, for the operator's own tool.
+obsolete print their paths, one per line, for the operator's own tool, and say that they remain.
 """
 
 import inspect
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from eventlake.analytics.catalogue import publish_flat
-from eventlake.catalog import all_queries
+from eventlake.catalog import Query, all_queries
 from eventlake.defaults import Period
 from eventlake.functions.time import day_range
-from eventlake.plans import maintenance, merge, recovery
+from eventlake.plans import erasure, maintenance, merge, recovery
 from eventlake.plans.features import build_features, run_days
 from eventlake.plans.ingest import ingest_range, scheduled_tenants
+from eventlake.plans.maintenance import FoldersRemainError
+from eventlake.plans.mirror import mirror_lake
 from eventlake.quality import lines
 from eventlake.schemas import CURATED_EVENT, DELIVERED_RECORD
 from eventlake.sketches.distinct import publish_visitor_sketches
@@ -144,44 +148,86 @@ def compact(spark: SparkSession, root: str, days: Period | None = None) -> None:
 
 def repair(spark: SparkSession, root: str, days: Period | None = None) -> None:
     """Move misdated events to their UTC day, and print the emptied folders to delete."""
-    maintenance.repair_days(spark, root, print, _listed(days))
+    with _printing_folders() as remove:
+        maintenance.repair_days(spark, root, remove, _listed(days))
 
 
 def expire(spark: SparkSession, root: str, today: date) -> None:
     """Print the curated folders to delete under the roster's retention periods."""
     roster = Lake(spark, root).read("tenant_roster")
-    maintenance.expire_partitions(spark, root, today, roster, print)
+    with _printing_folders() as remove:
+        maintenance.expire_partitions(spark, root, today, roster, remove)
 
 
-def erase(spark: SparkSession, root: str) -> None:
+def erase(spark: SparkSession, root: str, landed: bool = False) -> None:
     """Erase the visitors who asked for it, and print the folders to delete to complete that."""
-    maintenance.erase_visitors(spark, root, Lake(spark, root).read("erasure_requests"), print)
+    requests = Lake(spark, root).read("erasure_requests")
+    if landed:
+        erasure.erase_from_landing_zone(spark, root, requests)
+    with _printing_folders() as remove:
+        erasure.erase_visitors(spark, root, requests, remove)
 
 
 def leftovers(spark: SparkSession, root: str) -> None:
     """Finish the rewrites of stopped jobs, and print the folders to delete that those left."""
-    maintenance.clear_leftovers(spark, root, print)
+    with _printing_folders() as remove:
+        maintenance.clear_leftovers(spark, root, remove)
+
+
+def mirror(spark: SparkSession, root: str, target: str) -> None:
+    """Copy the curated and feature partitions that differ to a second root, and verify them."""
+    mirror_lake(spark, root, target).groupBy("dataset", "action").count().show()
 
 
 def query(
-    spark: SparkSession, root: str, name: str, days: Period | None = None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    days: Period | None = None,
+    tenant: Tenants = None,
+    output: str | None = None,
 ) -> None:
     """Show or store the result of a query on a lake or a snapshot, which is not changed."""
     function = all_queries()[name]
-    dates = {}
-    if days:
-        by_type = {Period: days, date: days.first}
-        parameters = inspect.signature(function).parameters.values()
-        dates = {p.name: by_type[p.annotation] for p in parameters if p.annotation in by_type}
-        if not dates or (days not in dates.values() and days.first != days.last):
-            raise ValueError(f"{name} takes {'a single day' if dates else 'no days'}")
-    result = function(spark, root, **dates)
+    result = function(spark, root, **_query_arguments(function, days, tenant or []))
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
 
 
+def _query_arguments(function: Query, days: Period | None, tenants: list[str]) -> dict[str, object]:
+    """What a query is given. Its sample dates and tenant would mean nothing on a real lake."""
+    name, arguments = function.__name__, {}
+    parameters = inspect.signature(function).parameters
+    dated = [p for p in parameters.values() if p.annotation in (date, Period, Period | None)]
+    if days and (not dated or (dated[0].annotation is date and days.first != days.last)):
+        raise ValueError(f"{name} takes {'a single day' if dated else 'no days'}")
+    if len(tenants) > ("tenant" in parameters):
+        raise ValueError(f"{name} takes {'a single' if 'tenant' in parameters else 'no'} tenant")
+    if days:
+        arguments[dated[0].name] = days.first if dated[0].annotation is date else days
+    if tenants:
+        arguments["tenant"] = tenants[0]
+    for parameter in filter(None, [*dated, parameters.get("tenant")]):
+        if parameter.default is not None and parameter.name not in arguments:
+            raise ValueError(f"{name} needs {'--days' if parameter in dated else '--tenant'}")
+    return arguments
+
+
+@contextmanager
+def _printing_folders() -> Iterator[maintenance.Remove]:
+    printed = []
+
+    def remove(path: str) -> None:
+        print(path)
+        printed.append(path)
+
+    yield remove
+    if printed:
+        raise FoldersRemainError(f"{len(printed)} folders must be deleted to complete the job")
+
+
 def _scope(spark: SparkSession, root: str, named: Tenants, scheduled: bool) -> Tenants:
     """The tenants of a run, or None for all. An empty name counts as none given."""
     tenants = [tenant for tenant in named or [] if tenant]

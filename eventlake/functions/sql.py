@@ -42,8 +42,8 @@ FEED = f"""(
 _IS_JSON = r"""json_valid(line) AND NOT regexp_matches(
     regexp_replace(line, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[}\]]')"""
 
-# One row per record in the lines of the data files; a malformed line has a null record.
-LINE_RECORDS = f"""(
+# One row per record in the lines of all files; a malformed line has a null record.
+ALL_LINE_RECORDS = f"""(
     SELECT * EXCLUDE (doc, records), unnest(records) AS record,
         generate_subscripts(records, 1)::INT AS record_no
     FROM (
@@ -53,7 +53,8 @@ LINE_RECORDS = f"""(
                 WHEN json_type(doc) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(doc, '$[*]'))
                     THEN json_extract(doc, '$[*]')
                 ELSE [NULL] END AS records
-        FROM raw_lines WHERE {IS_DATA_FILE}))"""
+        FROM raw_lines))"""
+LINE_RECORDS = f"(FROM {ALL_LINE_RECORDS} WHERE {IS_DATA_FILE})"
 
 # The landed records, in the same columns as the decoded feed.
 LANDED = f"""(

@@ -1,11 +1,12 @@
 """From events to tenant features."""
 
+from functools import reduce
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.metrics import COUNTS, feature_counts, purchase_rate
+from eventlake.functions.metrics import COUNTS, feature_counts, is_type, purchase_rate, sums
 from eventlake.schemas import PARTITION_KEY
 from eventlake.sources.scratch import materialize
 
@@ -20,6 +21,23 @@ def daily_features(events: DataFrame) -> DataFrame:
     return features_by(events, *PARTITION_KEY)
 
 
+def count_changes(changes: DataFrame) -> DataFrame:
+    """What events add to the daily counts, less what the versions that they ``displaced`` added."""
+
+    def gained(kind: str) -> Column:
+        lost = F.col("displaced.event_type").eqNullSafe(kind)
+        return (F.count_if(is_type(kind)) - F.count_if(lost)).alias(f"{kind}_count")
+
+    new_events = F.count_if(F.col("displaced").isNull()).alias("event_count")
+    return changes.groupBy(*PARTITION_KEY).agg(new_events, gained("purchase"), gained("click"))
+
+
+def summed_features(*counts: DataFrame) -> DataFrame:
+    """The feature rows that partial daily counts add up to."""
+    parts = reduce(DataFrame.union, (part.select(*PARTITION_KEY, *COUNTS) for part in counts))
+    return parts.groupBy(*PARTITION_KEY).agg(*sums(*COUNTS)).select("*", purchase_rate())
+
+
 def sorted_report(events: DataFrame) -> DataFrame:
     """The daily counts with their keys as text, sorted by those and numbered by ``position``.
 

@@ -1,4 +1,4 @@
 """End-to-end jobs on a lake. Each takes a session and the lake's root, and can be rerun safely.
 
-Run one job at a time on a lake: partitions are replaced by renaming, without locks.
+Jobs may overlap: each leases the partitions that it works on, and waits for whoever holds them.
 """

@@ -1,16 +1,19 @@
 """The feature build, and the daily run that puts it after the ingest."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from eventlake.functions.time import day_range
-from eventlake.operators.curate import require_non_empty
+from eventlake.operators.curate import EmptyInputError
 from eventlake.operators.features import daily_features
 from eventlake.plans.ingest import ingest_range
 from eventlake.plans.rewrite import open_lake
+from eventlake.plans.run_log import FEATURES, RunLog
+from eventlake.sources.folders import Partition
+from eventlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +23,24 @@ def build_features(spark: SparkSession, root: str, first: date, last: date | Non
 
     Fails with ``EmptyInputError``, before writing, if none of the days has a curated event.
     """
-    lake = open_lake(spark, root)
-    last = last or first
-    events = lake.events.read(day_range(first, last))
-    require_non_empty(events, f"curated events from {first} through {last}")
-    lake.features.replace_partitions(daily_features(events))
-    logger.info("built the features from %s through %s", first, last)
+    build_features_of(spark, root, day_range(first, last or first))
+
+
+def build_features_of(spark: SparkSession, root: str, days: Collection[date]) -> None:
+    """Rebuild the feature rows of any days. Each is logged as an attempt, failed if it has none."""
+    runs = [Partition(day, None) for day in days]
+    wanted = f"from {min(days, default='the first day')} through {max(days, default='the last')}"
+    with (
+        open_lake(spark, root, days) as lake,
+        RunLog(lake).attempts(FEATURES, runs, lake.lease.since) as outcomes,
+    ):
+        features = materialize(daily_features(lake.events.read(days)))
+        sizes = features.groupBy("dt").count().collect()
+        if not sizes:
+            raise EmptyInputError(f"found no curated events {wanted}")
+        lake.features.replace_partitions(features)
+        outcomes.update({Partition(day, None): rows for day, rows in sizes})
+    logger.info("built the features %s", wanted)
 
 
 def run_days(

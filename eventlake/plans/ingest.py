@@ -2,20 +2,23 @@
 
 Every job here replaces the partitions that receive rows and no others. A run that finds no record
 at all fails with ``EmptyInputError`` before it writes. A run whose records are all rejected
-succeeds and leaves the stored partitions as they are.
+succeeds and leaves the stored partitions as they are. Each tenant folder is an attempt in the run log.
 """
 
 import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import day_range
 from eventlake.operators.curate import curate, require_non_empty
-from eventlake.plans.rewrite import open_lake
+from eventlake.plans.rewrite import HeldLake, open_lake
+from eventlake.plans.run_log import INGEST, RunLog
+from eventlake.schemas import FOLDER_KEY, PARTITION_KEY
 from eventlake.sources.folders import Partition
+from eventlake.sources.tables import partitions_of
 
 logger = logging.getLogger(__name__)
 
@@ -29,20 +32,48 @@ def ingest_range(
     reads their folders alone and drops the records of anyone else: one misfiled record would
     otherwise replace its tenant's whole partition.
     """
-    lake = open_lake(spark, root)
     days = day_range(first, last)
     wanted = f"raw records from {first} through {last}"
     if tenants is None:
-        records = require_non_empty(lake.raw.read(days), wanted)
+        with open_lake(spark, root, days) as lake:
+            ingest_folders(lake, lake.raw.tenant_folders(days), lake.raw.read(days), wanted)
     else:
-        scope = sorted(set(tenants))
-        found = lake.raw.read_folders({Partition(day, tenant) for day in days for tenant in scope})
+        scope = sorted(set(filter(None, tenants)))
+        folders = {Partition(day, tenant) for day in days for tenant in scope}
         wanted += f" in the folders of {len(scope)} tenants"
-        records = require_non_empty(found, wanted).where(F.col("tenant_id").isin(scope))
-    lake.events.replace_partitions(curate(records))
+        with open_lake(spark, root, folders) as lake:
+            in_scope = F.col("tenant_id").isin(scope)
+            ingest_folders(lake, folders, lake.raw.read_folders(folders), wanted, in_scope)
     logger.info("ingested the %s", wanted)
 
 
+def ingest_folders(
+    lake: HeldLake,
+    folders: set[Partition],
+    records: DataFrame,
+    required: str | None = None,
+    belongs: Column | None = None,
+    run_log: str | None = None,
+) -> set[Partition]:
+    """Curate the records that meet ``belongs``, and return those of ``folders`` that got rows.
+
+    Each folder is logged as an attempt, which fails if the folder holds no record at all. With a
+    description of what is ``required``, so does the whole job if there is none anywhere.
+    """
+    with RunLog(lake, run_log).attempts(INGEST, folders, lake.lease.since) as outcomes:
+        if required:
+            require_non_empty(records, required)
+        lake.events.replace_partitions(curate(records if belongs is None else records.where(belongs)))
+
+        stored = lake.events.read_partitions(folders)
+        fresh = stored.where(F.col("_metadata.file_modification_time") >= lake.lease.since)
+        counts = fresh.groupBy(*PARTITION_KEY).count().collect()
+        written = {Partition(day, tenant): rows for day, tenant, rows in counts}
+        all_rejected = partitions_of(lake.raw.read_folders(folders - written.keys()), FOLDER_KEY)
+        outcomes.update(dict.fromkeys(all_rejected, 0) | written)
+    return set(written)
+
+
 def ingest_day(spark: SparkSession, root: str, day: date, tenant: str | None = None) -> None:
     """Ingest one day, for one tenant or, if that is None or empty, for all."""
     ingest_range(spark, root, day, day, [tenant] if tenant else None)
@@ -53,6 +84,22 @@ def ingest_tenants(spark: SparkSession, root: str, day: date, tenants: Iterable[
     ingest_range(spark, root, day, day, tenants)
 
 
+def ingest_separately(
+    spark: SparkSession, root: str, folders: set[Partition], run_log: str | None = None
+) -> set[Partition]:
+    """Ingest tenant days in one pass, each from its own folder alone; return those that got rows.
+
+    The result is that of one run per folder. One without records fails alone, in the run log.
+    """
+    if not folders:
+        return set()
+    with open_lake(spark, root, folders) as lake:
+        records, own = lake.raw.read_folders(folders), F.expr("tenant_id = landing_tenant")
+        written = ingest_folders(lake, folders, records, belongs=own, run_log=run_log)
+    logger.info("ingested %d tenant days, of which %d got rows", len(folders), len(written))
+    return written
+
+
 def scheduled_tenants(roster: DataFrame) -> list[str]:
     """The tenants that the daily ingest covers, by which its folders are chosen."""
     return [tenant for (tenant,) in roster.where("scheduled").select("tenant_id").collect()]

@@ -1,4 +1,4 @@
-"""Upkeep of the curated table: repair, compaction, retention and erasure.
+"""Upkeep of the curated table: repair, compaction and retention.
 
 The library never deletes a folder of somebody's lake by itself. A job that makes whole folders
 obsolete calls ``remove`` with the path of each; the lake's owner decides what that does.
@@ -11,13 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.payload import payload_values
 from eventlake.functions.time import utc_day
 from eventlake.operators.curate import dedup_latest
 from eventlake.operators.joins import join_on
 from eventlake.plans.rewrite import abandoned_copies, open_lake, rewrite_events
-from eventlake.schemas import EVENT_KEY, PARTITION_KEY, VISITOR_KEY
-from eventlake.sources.scratch import materialize, scratch_folder
+from eventlake.schemas import PARTITION_KEY
+from eventlake.sources.scratch import materialize
 from eventlake.sources.tables import PartitionedTable, partitions_of
 from eventlake.sources.writing import MAX_FILE_ROWS
 
@@ -28,6 +27,10 @@ Remove = Callable[[str], None]
 MIN_MEAN_FILE_ROWS = 100_000
 
 
+class FoldersRemainError(Exception):
+    """A job's obsolete folders were only reported, so their rows can still be read."""
+
+
 def repair_days(
     spark: SparkSession, root: str, remove: Remove, days: Collection[date] | None = None
 ) -> None:
@@ -37,25 +40,25 @@ def repair_days(
     enter are rewritten. Emptied ones are removed last, so a stop can leave an event in two places,
     which the next run mends, but never in none.
     """
-    lake = open_lake(spark, root)
     true_day = utc_day("event_ts_ts")
-    misdated = lake.events.read(days).where(F.col("dt") != true_day)
-    affected = partitions_of(misdated.withColumn("dt", F.explode(F.array("dt", true_day))))
-    logger.info("misdated events leave or enter %d partitions", len(affected))
-    if not affected:
-        return
-    repaired = dedup_latest(lake.events.read_partitions(affected).withColumn("dt", true_day))
-    for path in lake.events.paths_of(affected - partitions_of(rewrite_events(lake, repaired))):
-        remove(path)
+    with open_lake(spark, root) as lake:
+        misdated = lake.events.read(days).where(F.col("dt") != true_day)
+        affected = partitions_of(misdated.withColumn("dt", F.explode(F.array("dt", true_day))))
+        logger.info("misdated events leave or enter %d partitions", len(affected))
+        if not affected:
+            return
+        repaired = dedup_latest(lake.events.read_partitions(affected).withColumn("dt", true_day))
+        for path in lake.events.paths_of(affected - partitions_of(rewrite_events(lake, repaired))):
+            remove(path)
 
 
 def compact(spark: SparkSession, root: str, days: Collection[date] | None = None) -> None:
     """Rewrite the fragmented partitions, of all days or the given ones, into few files."""
-    lake = open_lake(spark, root)
-    fragmented = partitions_of(fragmented_partitions(lake.events, days))
-    logger.info("%d partitions are fragmented", len(fragmented))
-    if fragmented:
-        rewrite_events(lake, lake.events.read_partitions(fragmented))
+    with open_lake(spark, root, days) as lake:
+        fragmented = partitions_of(fragmented_partitions(lake.events, days))
+        logger.info("%d partitions are fragmented", len(fragmented))
+        if fragmented:
+            rewrite_events(lake, lake.events.read_partitions(fragmented))
 
 
 def fragmented_partitions(
@@ -95,56 +98,32 @@ def expire_partitions(
     A tenant that is not listed, or whose period is null or negative, keeps everything. Returns
     every former partition with its age, whether it expired, and its rows before and after.
     """
-    lake = open_lake(spark, root)
 
-    def row_counts(name: str) -> DataFrame:
-        return lake.events.read().groupBy(*PARTITION_KEY).agg(F.count("*").alias(name))
+    def row_counts(events: PartitionedTable, name: str) -> DataFrame:
+        return events.read().groupBy(*PARTITION_KEY).agg(F.count("*").alias(name))
 
     periods = roster.where(F.col("retention_days") >= 0).select("tenant_id", "retention_days")
     age = F.datediff(F.lit(today), "dt")
     expired = F.coalesce(age > F.col("retention_days"), F.lit(False))
-    before = materialize(
-        row_counts("rows_before")
-        .join(periods, "tenant_id", "left")
-        .select(*PARTITION_KEY, age.alias("age_days"), expired.alias("expired"), "rows_before")
-    )
-    obsolete = lake.events.paths_of(partitions_of(before.where("expired")))
-    logger.info("%d partitions have expired", len(obsolete))
-    for path in obsolete:
-        remove(path)
-    return join_on(before, row_counts("rows_after"), PARTITION_KEY, "left").fillna(0, "rows_after")
-
-
-def erase_visitors(spark: SparkSession, root: str, requests: DataFrame, remove: Remove) -> None:
-    """Delete every event of the requested (``tenant_id``, ``visitor``) pairs, and recount.
-
-    Only the tenants that sent requests are read, and only partitions with a match are rewritten.
-    Copies of events that stopped jobs left behind are removed as well.
-    """
-    lake = open_lake(spark, root)
-    asking = {row.tenant_id for row in requests.select("tenant_id").distinct().collect()}
-    searched = {p for p in lake.events.partitions() if p.tenant in asking}
-    visits = lake.events.read_partitions(searched).select(*EVENT_KEY, payload_values("visitor"))
-    matches = visits.join(requests, VISITOR_KEY, "left_semi").select(*EVENT_KEY)
-
-    with scratch_folder(spark, "erasure") as scratch:
-        erased = scratch.store(matches)
-        emptied = partitions_of(erased)
-        logger.info("%d partitions hold events to erase", len(emptied))
-        if emptied:
-            survivors = lake.events.read_partitions(emptied).join(erased, EVENT_KEY, "left_anti")
-            emptied -= partitions_of(rewrite_events(lake, survivors, with_features=True))
-
-    # Events go after their features: while they remain, a rerun finds the partition again.
-    obsolete = lake.features.paths_of(emptied) + lake.events.paths_of(emptied)
-    for path in obsolete + abandoned_copies(lake):
-        remove(path)
+    with open_lake(spark, root) as lake:
+        before = materialize(
+            row_counts(lake.events, "rows_before")
+            .join(periods, "tenant_id", "left")
+            .select(*PARTITION_KEY, age.alias("age_days"), expired.alias("expired"), "rows_before")
+        )
+        obsolete = lake.events.paths_of(partitions_of(before.where("expired")))
+        logger.info("%d partitions have expired", len(obsolete))
+        for path in obsolete:
+            remove(path)
+        after = materialize(row_counts(lake.events, "rows_after"))
+    return join_on(before, after, PARTITION_KEY, "left").fillna(0, "rows_after")
 
 
 def clear_leftovers(spark: SparkSession, root: str, remove: Remove) -> None:
     """Finish what stopped jobs left half done, and remove the copies of events that they left."""
-    for path in abandoned_copies(open_lake(spark, root)):
-        remove(path)
+    with open_lake(spark, root) as lake:
+        for path in abandoned_copies(lake):
+            remove(path)
 
 
 def _file_counts(table: PartitionedTable, days: Collection[date] | None = None) -> DataFrame:

@@ -1,19 +1,27 @@
-"""Merging new, revised and late events into the curated table, keeping the rows already there."""
+"""Merging new, revised and late events into the curated table, keeping the rows already there.
+
+New events are added as new files, and only the files that hold a displaced row are written again.
+Stored rows are not shuffled as long as the incoming events are few enough to be broadcast.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.metrics import feature_counts, purchase_rate
 from eventlake.functions.records import lag_days
 from eventlake.functions.time import day_range
-from eventlake.operators.curate import by_event, curated_projection, valid_records, version
-from eventlake.plans.rewrite import open_lake, rewrite_events
-from eventlake.schemas import DAILY_FEATURES, EVENT_KEY, PARTITION_KEY
+from eventlake.operators.curate import curated_projection, dedup_latest, valid_records, version
+from eventlake.operators.features import count_changes, daily_features, summed_features
+from eventlake.operators.joins import broadcast_if_small
+from eventlake.plans.rewrite import HeldLake, open_lake, patch_events
+from eventlake.schemas import EVENT_KEY, PARTITION_KEY
+from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
-from eventlake.sources.scratch import scratch_folder
+from eventlake.sources.scratch import materialize
 from eventlake.sources.tables import partitions_of
+from eventlake.sources.whole_files import file_path, paths_of
+from eventlake.sources.writing import cluster_by_partition
 
 MAX_LAG_DAYS = 7
 
@@ -28,13 +36,12 @@ def upsert_events(
     """Merge the records that landed on their own day, or at most ``max_lag_days`` after it.
 
     Stored and incoming versions compete alike, so records may be merged in any order, in any
-    pieces and any number of times. Only partitions that really change are rewritten.
+    pieces and any number of times. An identical redelivery writes nothing.
 
     Returns the new feature rows of those, with the numbers of events inserted and updated.
     ``with_features`` also stores them in the feature table.
     """
-    timely = valid_records(records).where(lag_days().between(0, max_lag_days))
-    return _merge(open_lake(spark, root), timely, with_features)
+    return _merge(spark, root, _incoming(records, 0, max_lag_days), with_features)
 
 
 def rescue_late_events(
@@ -45,44 +52,61 @@ def rescue_late_events(
     The features of the partitions that change are stored, and returned as by ``upsert_events``.
     Ingesting a day again replaces its partitions, so a backfill should be followed by a rescue.
     """
-    lake = open_lake(spark, root)
-    landed = valid_records(lake.raw.read(day_range(first, last)))
-    return _merge(lake, landed.where(lag_days().between(1, max_lag_days)), with_features=True)
+    landed = Lake(spark, root).raw.read(day_range(first, last))
+    return _merge(spark, root, _incoming(landed, 1, max_lag_days), with_features=True)
 
 
-def merged_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The best version of each event, and whether it is ``inserted`` or has ``updated`` a row.
+def merge_events(spark: SparkSession, root: str, records: DataFrame, max_lag_days: int) -> None:
+    """Like ``upsert_events``, but without counting the partitions that change."""
+    incoming = _incoming(records, 0, max_lag_days)
+    touched = partitions_of(incoming)
+    with open_lake(spark, root, touched) as lake:
+        _apply(lake, _changes(lake, incoming, touched))
 
-    One aggregation both deduplicates the incoming events and sets them against the stored ones.
-    A stored row wins against an identical copy, which therefore changes nothing.
-    """
-    rivals = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False))
-    )
-    events = by_event(rivals).agg(
-        F.max(version("is_stored")).alias("best"), F.max("is_stored").alias("known")
-    )
-    inserted, updated = ~F.col("known"), F.col("known") & ~F.col("best.is_stored")
-    outcome = inserted.alias("inserted"), updated.alias("updated")
-    return events.select(*EVENT_KEY, "best.*", *outcome).drop("is_stored")
 
+def _merge(spark: SparkSession, root: str, incoming: DataFrame, with_features: bool) -> DataFrame:
+    touched = partitions_of(incoming)
+    with open_lake(spark, root, touched) as lake:
+        changes = _changes(lake, incoming, touched)
+        features = materialize(_features_after(lake, changes))
+        _apply(lake, changes, features if with_features else None)
+    return features
 
-def _merge(lake: Lake, parsed: DataFrame, with_features: bool) -> DataFrame:
-    with scratch_folder(lake.spark, "merge") as scratch:
-        incoming = scratch.store(curated_projection(parsed))
-        stored = lake.events.read_partitions(partitions_of(incoming))
-        return rewrite_events(lake, merged_versions(stored, incoming), with_features, _changed)
 
+def _incoming(records: DataFrame, min_lag_days: int, max_lag_days: int) -> DataFrame:
+    timely = valid_records(records).where(lag_days().between(min_lag_days, max_lag_days))
+    return materialize(dedup_latest(curated_projection(timely)))
 
-def _changed(merged: DataFrame) -> DataFrame:
-    """The feature rows of the partitions in which an event was inserted or updated."""
-    counts = merged.groupBy(*PARTITION_KEY).agg(
-        *feature_counts(),
-        F.count_if("inserted").alias("inserted_count"),
-        F.count_if("updated").alias("updated_count"),
-    )
-    return (
-        counts.where(F.col("inserted_count") + F.col("updated_count") > 0)
-        .select("*", purchase_rate())
-        .select(*DAILY_FEATURES.names, "inserted_count", "updated_count")
+
+def _changes(lake: Lake, incoming: DataFrame, touched: set[Partition]) -> DataFrame:
+    """The incoming events that are new or better, with the row each has ``displaced`` and its file.
+
+    Only the ids of the stored rows are searched, and then only the files with a match are read.
+    """
+    keys = broadcast_if_small(incoming.select(*EVENT_KEY))
+    ids = lake.events.read_partitions(touched).select(*EVENT_KEY, file_path())
+    stored = lake.events.read_files(paths_of(ids.join(keys, EVENT_KEY, "left_semi")))
+    versions = stored.select(*EVENT_KEY, file_path(), version().alias("displaced"))
+    compared = incoming.join(versions.join(keys, EVENT_KEY, "left_semi"), EVENT_KEY, "left")
+    return materialize(compared.where(F.col("path").isNull() | (version() > F.col("displaced"))))
+
+
+def _apply(lake: HeldLake, changes: DataFrame, features: DataFrame | None = None) -> None:
+    if changes.isEmpty():
+        return
+    is_new = F.col("path").isNull()
+    added = cluster_by_partition(changes.where(is_new).drop("displaced"), PARTITION_KEY)
+    better = broadcast_if_small(changes.where(~is_new).select(*EVENT_KEY, version().alias("better")))
+    outdated = lake.events.read_files(paths_of(changes)).select("*", file_path())
+    best = outdated.join(better, EVENT_KEY, "left").withColumn("best", F.coalesce("better", version()))
+    patch_events(lake, added.unionByName(best.select(*EVENT_KEY, "best.*", "path")), features)
+
+
+def _features_after(lake: Lake, changes: DataFrame) -> DataFrame:
+    """The feature rows that the changed partitions will have, and what changes in them."""
+    before = daily_features(lake.events.read_partitions(partitions_of(changes)))
+    kinds = changes.groupBy(*PARTITION_KEY).agg(
+        F.count_if(F.col("path").isNull()).alias("inserted_count"),
+        F.count("path").alias("updated_count"),
     )
+    return summed_features(before, count_changes(changes)).join(kinds, PARTITION_KEY)

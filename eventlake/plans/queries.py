@@ -3,13 +3,21 @@
 Each function restores a throwaway lake, runs one job on it and returns the outcome as read back.
 """
 
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake import defaults
-from eventlake.plans import features, ingest, maintenance, merge, recovery
+from eventlake.operators.curate import EmptyInputError
+from eventlake.plans import erasure, features, ingest, maintenance, merge, recovery, run_log
+from eventlake.schemas import FOLDER_KEY
+from eventlake.sources.files import quick_listing
+from eventlake.sources.folders import Partition
 from eventlake.sources.snapshot import RestoredLake, read_feed, read_table
+from eventlake.sources.writing import write_side_by_side
 
 
 def ingest_day(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
@@ -130,5 +138,43 @@ def erase_visitors(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after erasing the visitors who asked for it."""
     lake = RestoredLake(spark, source, "curated_events", "daily_features")
     requests = read_table(spark, source, "erasure_requests")
-    maintenance.erase_visitors(spark, lake.root, requests, lake.folder.remove)
+    erasure.erase_visitors(spark, lake.root, requests, lake.folder.remove)
     return lake.events.read()
+
+
+def erase_from_landing_zone(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of all landed files after the records of erased visitors were taken out."""
+    lake = RestoredLake(spark, source)
+    lake.restore_named_files(read_table(spark, source, "raw_lines"))
+    erasure.erase_from_landing_zone(spark, lake.root, read_table(spark, source, "erasure_requests"))
+    return lake.raw.lines().select(*FOLDER_KEY, "file_name", "line_no", "line")
+
+
+def record_daily_runs(spark: SparkSession, source: str, day: date = defaults.RUN_DATE) -> DataFrame:
+    """The run log in summary, after the scheduled ingest and the feature build of one day."""
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "daily_features", "job_runs")
+    scheduled = ingest.scheduled_tenants(read_table(spark, source, "tenant_roster"))
+    ingest.ingest_separately(spark, lake.root, {Partition(day, name) for name in scheduled if name})
+    _unless_without_input(features.build_features, spark, lake.root, day)
+    return run_log.latest_attempts(run_log.RunLog(lake).read())
+
+
+def overlapping_jobs(spark: SparkSession, source: str, day: date = defaults.TODAY) -> DataFrame:
+    """The features after a day's run, a merge of earlier records and a full recount, all at once."""
+    lake = RestoredLake(spark, source, "raw_lines", "curated_events", "daily_features")
+    earlier = read_feed(spark, source).where(F.col("landing_dt") < day)
+    stored_days = list(lake.events.day_folders().values())
+    jobs = [
+        lambda: _unless_without_input(features.run_days, spark, lake.root, day),
+        lambda: merge.upsert_events(spark, lake.root, earlier, with_features=True),
+        lambda: _unless_without_input(features.build_features_of, spark, lake.root, stored_days),
+    ]
+    with quick_listing(spark, lake.root):
+        write_side_by_side(spark, jobs)
+    return lake.features.read()
+
+
+def _unless_without_input(job: Callable[..., None], *arguments: object) -> None:
+    """Run a job. If it finds no input it logs its attempts as failed, which stops no other job."""
+    with suppress(EmptyInputError):
+        job(*arguments)

@@ -1,29 +1,30 @@
 """Finding the work that was missed, cut off or overtaken by late files, and doing only that."""
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.records import is_data_file, non_empty
 from eventlake.functions.time import day_range
-from eventlake.operators.curate import curate
 from eventlake.operators.features import daily_features
+from eventlake.plans.ingest import ingest_folders, ingest_separately
 from eventlake.plans.rewrite import open_lake
-from eventlake.schemas import FOLDER_KEY, JOB_RUN
-from eventlake.sources.files import literal
+from eventlake.plans.run_log import INGEST, RunLog
+from eventlake.schemas import FOLDER_KEY
+from eventlake.sources.files import children, exists, touch
 from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
-from eventlake.sources.scratch import scratch_folder
+from eventlake.sources.scratch import OwnFolder
 from eventlake.sources.tables import partitions_of
-from eventlake.sources.writing import writer_of
 
 logger = logging.getLogger(__name__)
 
 RUN_KEY = ["run_date", "tenant_id"]
 
+_BEGUN, _DONE = ".begun", ".done"
+
 
 def catch_up(spark: SparkSession, root: str, first: date, last: date) -> DataFrame:
     """Process the days of a range that lack output, and return the feature rows written.
@@ -31,17 +32,27 @@ def catch_up(spark: SparkSession, root: str, first: date, last: date) -> DataFra
     A day is ingested again if a tenant folder has records but no curated partition, which
     ``reingested`` reports. Its features are rebuilt then, and also if a curated partition has no
     feature row. Files added to a folder that has a partition are for ``reingest_stale``.
+
+    The days are marked in the lake until their features are written. So a rerun after a stop does
+    them again, even if they no longer seem to lack anything.
     """
-    lake = open_lake(spark, root)
     days = day_range(first, last)
-    pending = pending_days(lake, days)
-    if pending:
-        lake.events.replace_partitions(curate(lake.raw.read(pending)))
-
-    curated = lake.events.partitions(days)
-    rebuilt = pending | {partition.day for partition in curated - lake.features.partitions(days)}
-    if rebuilt:
-        lake.features.replace_partitions(daily_features(lake.events.read(rebuilt)))
+    with open_lake(spark, root, days) as lake:
+        inherited = {mark: day for mark, day in _open_marks(lake).items() if first <= day <= last}
+        pending = pending_days(lake, days) | set(inherited.values())
+        marks = OwnFolder(spark, lake.catch_up_marks, "run")
+        for day in pending:
+            touch(spark, f"{marks.path}/{day}{_BEGUN}")
+        if pending:
+            ingest_folders(lake, lake.raw.tenant_folders(pending), lake.raw.read(pending))
+
+        curated = lake.events.partitions(days)
+        rebuilt = pending | {partition.day for partition in curated - lake.features.partitions(days)}
+        if rebuilt:
+            lake.features.replace_partitions(daily_features(lake.events.read(rebuilt)))
+        for mark in inherited:
+            touch(spark, f"{mark}{_DONE}")
+        marks.remove(marks.path)
 
     logger.info("ingested %d days and built the features of %d", len(pending), len(rebuilt))
     written = lake.features.read_partitions({p for p in curated if p.day in rebuilt})
@@ -62,12 +73,11 @@ def pending_days(lake: Lake, days: list[date]) -> set[date]:
 def resume_failed(spark: SparkSession, root: str, run_log: str | None = None) -> DataFrame:
     """Redo the tenant-day ingests whose last attempt did not succeed; return the rows written.
 
-    ``run_log`` is the folder of the scheduler's log, by default the lake's own. The new attempts
+    ``run_log`` is the folder of the run log, by default the lake's own. The new attempts
     are added to it, so a second call skips those that succeeded.
     """
-    lake = open_lake(spark, root)
-    run_log = run_log or lake.run_log
-    return _ingest_again(lake, unfinished_runs(_read_log(spark, run_log)), run_log)
+    runs = RunLog(Lake(spark, root), run_log).read()
+    return _ingest_again(spark, root, unfinished_runs(runs), run_log)
 
 
 def unfinished_runs(runs: DataFrame) -> DataFrame:
@@ -85,9 +95,8 @@ def reingest_stale(
     A stale folder is read whole, old files included. The new attempts are added to ``run_log``,
     as by ``resume_failed``, so the folder is not stale again until another file lands.
     """
-    lake = open_lake(spark, root)
-    run_log = run_log or lake.run_log
-    return _ingest_again(lake, stale_folders(files, _read_log(spark, run_log)), run_log)
+    runs = RunLog(Lake(spark, root), run_log).read()
+    return _ingest_again(spark, root, stale_folders(files, runs), run_log)
 
 
 def stale_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -103,49 +112,20 @@ def stale_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
     return compared.where(F.col("landed_at") > F.col("started_at")).select(*RUN_KEY)
 
 
-def _ingest_again(lake: Lake, due: DataFrame, run_log: str) -> DataFrame:
-    """Ingest tenant days in one pass, each from its own folder alone, and then log the outcomes.
+def _open_marks(lake: Lake) -> dict[str, date]:
+    """The days that stopped catch-ups had begun and nobody has finished, by the path of the mark."""
+    return {
+        mark: date.fromisoformat(name.removesuffix(_BEGUN))
+        for run in children(lake.spark, lake.catch_up_marks)
+        for mark, name in children(lake.spark, run).items()
+        if name.endswith(_BEGUN) and not exists(lake.spark, f"{mark}{_DONE}")
+    }
 
-    A folder without records is logged as failed, and does not hold up the others.
-    """
-    started_at = datetime.now(timezone.utc)
-    folders = partitions_of(due, RUN_KEY)
-    if not folders:
-        return lake.events.read_partitions(folders)
-
-    own_records = lake.raw.read_folders(folders).where("tenant_id = landing_tenant")
-    with scratch_folder(lake.spark, "reingest") as scratch:
-        events = scratch.store(curate(own_records))
-        lake.events.replace_partitions(events)
-        written = partitions_of(events)
-
-    unwritten = folders - written
-    failed = unwritten - partitions_of(lake.raw.read_folders(unwritten), FOLDER_KEY)
-    logger.info("ingested %d tenant days again, %d without records", len(folders), len(failed))
-    states = {folder: "failed" if folder in failed else "success" for folder in sorted(folders)}
-    _log_attempts(lake.spark, run_log, states, started_at)
-    return lake.events.read_partitions(written)
-
-
-def _log_attempts(
-    spark: SparkSession, run_log: str, states: dict[Partition, str], started_at: datetime
-) -> None:
-    """Append one attempt per folder, numbered on from the log. A rerun counts as a first try."""
-    last_id = _read_log(spark, run_log).agg(F.max("attempt_id")).first()[0]
-    ended_at = datetime.now(timezone.utc)
-    shared = {"job": "ingest", "try_number": 1, "started_at": started_at, "ended_at": ended_at}
-    attempts = [
-        {"attempt_id": number, "run_date": day, "tenant_id": tenant, "state": state, **shared}
-        for number, ((day, tenant), state) in enumerate(states.items(), last_id + 1)
-    ]
-    rows = spark.createDataFrame(pa.Table.from_pylist(attempts)).to(JOB_RUN)
-    with writer_of(rows.coalesce(1)) as writer:
-        writer.parquet(run_log, mode="append")
-
-
-def _read_log(spark: SparkSession, run_log: str) -> DataFrame:
-    return spark.read.schema(JOB_RUN).parquet(literal(run_log))
+
+def _ingest_again(spark: SparkSession, root: str, due: DataFrame, run_log: str | None) -> DataFrame:
+    written = ingest_separately(spark, root, partitions_of(due, RUN_KEY), run_log)
+    return Lake(spark, root).events.read_partitions(written)
 
 
 def _tenant_ingests(runs: DataFrame) -> DataFrame:
-    return runs.where((F.col("job") == "ingest") & non_empty("tenant_id"))
+    return runs.where((F.col("job") == INGEST) & non_empty("tenant_id"))

@@ -1,12 +1,14 @@
-"""Replacing curated partitions by rows that were computed from those same partitions.
+"""Holding a part of a lake, and changing curated partitions from their own rows.
 
-Spark replaces a partition by dropping its folder and then moving the new one in. An ingest that
-stops in between is simply run again, but a merge would have lost its own input. So the new rows
-are first staged in the lake and marked ready, and the next job publishes whatever it finds ready.
+An ingest that stops halfway is simply run again, but a merge or a compaction would have lost its own
+input. So their new rows are first staged in the lake and marked ready. Whichever job next holds one
+of those partitions publishes what a stopped job left ready.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,78 +16,112 @@ from pyspark.sql.types import StructType
 
 from eventlake.operators.features import daily_features
 from eventlake.operators.joins import join_on
+from eventlake.plans.leases import Lease, leased
 from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, PARTITION_KEY
 from eventlake.sources import files
+from eventlake.sources.folders import Partition
 from eventlake.sources.lake import Lake
-from eventlake.sources.scratch import OwnFolder, materialize
+from eventlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_ROWS = 500_000
 
-_ROWS, _SUMMARY = "rows", "summary"
-_READY, _WITH_FEATURES, _PUBLISHED = "READY", "WITH_FEATURES", "PUBLISHED"
+# The folders of a stage that hold copies of events: whole partitions, and single files.
+ROWS, FILES = "rows", "files"
+_SUMMARY, _WITH_FEATURES = "summary", "WITH_FEATURES"
+_ALL_DATA = ("data",)
 
 
-def open_lake(spark: SparkSession, root: str) -> Lake:
-    """The lake at ``root``, after finishing any rewrite that an earlier job left half done."""
-    lake = Lake(spark, root)
-    for stage in files.children(spark, lake.staging):
-        markers = files.children(spark, stage).values()
-        if _READY in markers and _PUBLISHED not in markers:
+class HeldLake(Lake):
+    """A lake of which this job holds some part under a ``lease``."""
+
+    def __init__(self, spark: SparkSession, root: str, lease: Lease):
+        super().__init__(spark, root)
+        self.lease = lease
+
+
+@contextmanager
+def open_lake(
+    spark: SparkSession, root: str, parts: Iterable[date | Partition] | None = None
+) -> Iterator[HeldLake]:
+    """Hold some days or partitions of a lake, by default all, for the length of a ``with`` block.
+
+    Waits for running jobs that hold any of them, and finishes what stopped ones left half done.
+    """
+
+    def path_of(part: date | Partition) -> tuple[str, ...]:
+        below = [part] if isinstance(part, date) else [part.day, part.tenant or ""]
+        return *_ALL_DATA, *map(str, below)
+
+    scope = frozenset([_ALL_DATA] if parts is None else map(path_of, parts))
+    with leased(spark, Lake(spark, root).staging, scope) as lease:
+        lake = HeldLake(spark, root, lease)
+        for stage in lease.orphans:
             logger.warning("finishing the rewrite that a stopped job left in %s", stage)
             _publish(lake, stage)
-            files.touch(spark, f"{stage}/{_PUBLISHED}")
-    return lake
+            lease.finish(stage)
+        yield lake
 
 
-def rewrite_events(
-    lake: Lake,
-    rows: DataFrame,
-    with_features: bool = False,
-    summarize: Callable[[DataFrame], DataFrame] = daily_features,
-) -> DataFrame:
-    """Make ``rows`` the whole content of their partitions, and return the summary of those.
+def rewrite_events(lake: HeldLake, rows: DataFrame, with_features: bool = False) -> DataFrame:
+    """Make ``rows`` the whole content of their partitions, and return the features of those.
 
-    ``summarize`` gives the feature row, with any further columns, of each partition to replace;
-    one that it leaves out keeps its files. ``with_features`` also stores these feature rows, as
-    part of the same recoverable step.
+    ``with_features`` also stores these feature rows, as part of the same recoverable step.
     """
-    stage = OwnFolder(lake.spark, lake.staging, "rewrite")
-    try:
-        summary = materialize(summarize(stage.store(rows, _ROWS)))
-        stage.store(summary, _SUMMARY)
-    except Exception:
-        stage.remove(stage.path)
-        raise
-    if with_features:
-        files.touch(lake.spark, f"{stage.path}/{_WITH_FEATURES}")
-    files.touch(lake.spark, f"{stage.path}/{_READY}")
-    _publish(lake, stage.path)
-    # The marker goes first, so that a half-removed stage is never taken for a ready one.
-    stage.remove(f"{stage.path}/{_READY}")
-    stage.remove(stage.path)
+    stage = lake.lease.folder
+    summary = materialize(daily_features(stage.store(rows, ROWS)))
+    stage.store(summary, _SUMMARY)
+    _commit(lake, with_features)
     return summary
 
 
-def abandoned_copies(lake: Lake) -> list[str]:
-    """The folders in which stopped jobs left copies of events. An opened lake needs none."""
-    spark, events = lake.spark, lake.events.path
-    staged = [f"{stage}/{_ROWS}" for stage in files.children(spark, lake.staging)]
-    uncommitted = [*files.children(spark, events, ".spark-staging-"), f"{events}/_temporary"]
-    return [path for path in staged + uncommitted if files.exists(spark, path)]
+def patch_events(lake: HeldLake, rows: DataFrame, features: DataFrame | None = None) -> None:
+    """Add and replace single files, as ``PartitionedTable.stage_files`` describes.
+
+    The rows are written once, and then only moved. Any ``features`` are stored in the same
+    recoverable step.
+    """
+    stage = lake.lease.folder
+    lake.events.stage_files(rows, f"{stage.path}/{FILES}")
+    if features is not None:
+        stage.store(features, _SUMMARY)
+    _commit(lake, with_features=features is not None)
+
+
+def abandoned_copies(lake: HeldLake) -> list[str]:
+    """The folders in which stopped jobs left copies of events. The whole lake must be held."""
+    spark = lake.spark
+    stages = files.children(spark, lake.staging)
+    candidates = [f"{stage}/{name}" for stage in stages for name in (ROWS, FILES)]
+    for table in [lake.events.path, lake.raw.path, *lake.derived_tables()]:
+        candidates += [*files.children(spark, table, ".spark-staging-"), f"{table}/_temporary"]
+    return [path for path in candidates if files.exists(spark, path)]
+
+
+def _commit(lake: HeldLake, with_features: bool) -> None:
+    stage = lake.lease.folder
+    if with_features:
+        files.touch(lake.spark, f"{stage.path}/{_WITH_FEATURES}")
+    with lake.lease.publishing():
+        _publish(lake, stage.path)
+    for name in (ROWS, FILES, _SUMMARY, _WITH_FEATURES):
+        stage.remove(f"{stage.path}/{name}")
 
 
 def _publish(lake: Lake, stage: str) -> None:
-    """Write each summarized partition as the number of files that its row count calls for."""
+    """Put a stage's work in place. This may be repeated from any point at which it stopped."""
 
     def staged(name: str, schema: StructType) -> DataFrame:
         return lake.spark.read.schema(schema).parquet(files.literal(f"{stage}/{name}"))
 
-    summary = staged(_SUMMARY, DAILY_FEATURES)
-    sizes = summary.select(*PARTITION_KEY, "event_count")
-    file_no = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("event_count") / TARGET_FILE_ROWS))
-    rows = join_on(staged(_ROWS, CURATED_EVENT), sizes, PARTITION_KEY)
-    lake.events.replace_partitions(rows.repartition(*PARTITION_KEY, file_no), clustered=True)
-    if files.exists(lake.spark, f"{stage}/{_WITH_FEATURES}"):
-        lake.features.replace_partitions(summary)
+    content = files.children(lake.spark, stage).values()
+    if FILES in content:
+        lake.events.adopt_files(f"{stage}/{FILES}")
+    if ROWS in content:
+        sizes = staged(_SUMMARY, DAILY_FEATURES).select(*PARTITION_KEY, "event_count")
+        file_no = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("event_count") / TARGET_FILE_ROWS))
+        rows = join_on(staged(ROWS, CURATED_EVENT), sizes, PARTITION_KEY)
+        lake.events.replace_partitions(rows.repartition(*PARTITION_KEY, file_no), clustered=True)
+    if _WITH_FEATURES in content:
+        lake.features.replace_partitions(staged(_SUMMARY, DAILY_FEATURES))

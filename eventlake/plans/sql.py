@@ -9,6 +9,7 @@ from eventlake.defaults import (
     TODAY,
 )
 from eventlake.functions.sql import (
+    ALL_LINE_RECORDS,
     EVENT_COLUMNS,
     EVENTS,
     FEATURE_COLUMNS,
@@ -137,3 +138,54 @@ LEFT JOIN tenant_roster USING (tenant_id)
 ERASE_VISITORS = f"""
 SELECT {EVENT_COLUMNS} FROM {EVENTS} ANTI JOIN erasure_requests USING (tenant_id, visitor)
 """
+
+# Matches an object, to a depth of four, as it was spelt. A JSON function would spell it anew.
+_OBJECT = r'(?:[^{}"]|"(?:\\.|[^"\\])*"|\{' * 4 + r"\})*" * 4
+
+ERASE_FROM_LANDING_ZONE = rf"""
+WITH matched AS (
+    SELECT file_id, line_no, list(record_no ORDER BY record_no) FILTER (NOT erased) AS kept
+    FROM (
+        SELECT *, EXISTS (FROM erasure_requests e WHERE e.tenant_id = (record ->> '$.tenant_id')
+            AND e.visitor = (record ->> '$.payload.visitor')) AS erased
+        FROM {ALL_LINE_RECORDS})
+    GROUP BY ALL HAVING bool_or(erased))
+SELECT landing_dt, nullif(l.landing_tenant, '') AS landing_tenant, file_name,
+    row_number() OVER (PARTITION BY landing_dt, nullif(l.landing_tenant, ''), file_name
+        ORDER BY file_id, l.line_no) AS line_no,
+    coalesce('[' || array_to_string(
+        list_select(regexp_extract_all(line, '\{{{_OBJECT}\}}'), kept), ',') || ']', line) AS line
+FROM raw_lines l LEFT JOIN matched m USING (file_id, line_no)
+WHERE m.file_id IS NULL OR kept IS NOT NULL
+"""
+
+_SCHEDULED_FOLDERS = f"""
+SELECT DATE '{RUN_DATE}' AS run_date, tenant_id FROM tenant_roster
+WHERE scheduled AND tenant_id <> ''
+"""
+
+RECORD_DAILY_RUNS = f"""
+WITH written AS {curated(LANDED, _own_records_of(_SCHEDULED_FOLDERS))},
+built AS (
+    SELECT tenant_id FROM written UNION SELECT tenant_id FROM curated_events WHERE dt = '{RUN_DATE}'),
+attempts AS (
+    SELECT job, run_date, tenant_id, state, NULL::BIGINT AS rows, attempt_id AS place FROM job_runs
+    UNION ALL
+    SELECT 'ingest', run_date, tenant_id,
+        if(EXISTS (FROM {LINE_RECORDS} WHERE landing_dt = run_date AND landing_tenant = f.tenant_id),
+            'success', 'failed'),
+        (SELECT count(*) FROM written w WHERE w.tenant_id = f.tenant_id), NULL
+    FROM ({_SCHEDULED_FOLDERS}) f
+    UNION ALL
+    SELECT 'features', DATE '{RUN_DATE}', NULL, if(count(*) > 0, 'success', 'failed'), count(*), NULL
+    FROM built)
+SELECT job, run_date, tenant_id, count(*) AS attempt_count,
+    last(state ORDER BY place NULLS LAST) AS last_state,
+    last(rows ORDER BY place NULLS LAST) AS rows_written
+FROM attempts GROUP BY ALL
+"""
+
+_MERGED_BEFORE_TODAY = _merged(FEED, f"landing_dt - dt BETWEEN 0 AND 7 AND landing_dt < '{TODAY}'")
+_AFTER_ALL_JOBS = replaced(f"({_MERGED_BEFORE_TODAY})", curated(LANDED, f"landing_dt = '{TODAY}'"))
+
+OVERLAPPING_JOBS = _built(f"({_AFTER_ALL_JOBS})", "true")

@@ -87,7 +87,7 @@ def input_readiness(
 
 
 def sent_records(lines: DataFrame) -> DataFrame:
-    """Each well-formed ``record`` of the data files with all its fields, as a map of variants."""
+    """Each well-formed ``record``, as a map of variants, with its ``place`` in its line from 0."""
     document = F.col("document")
     objects = F.coalesce(
         document.try_cast("array<map<string,variant>>"),
@@ -95,17 +95,27 @@ def sent_records(lines: DataFrame) -> DataFrame:
     )
     well_formed = F.when(F.forall("objects", lambda record: record.isNotNull()), F.col("objects"))
     return (
-        lines.where(is_data_file())
-        .withColumn("document", F.try_parse_json("line"))
+        lines.withColumn("document", F.try_parse_json("line"))
         .withColumn("objects", objects)
-        .select(*lines.drop("line").columns, F.explode(well_formed).alias("record"))
+        .select(*lines.columns, F.posexplode(well_formed).alias("place", "record"))
+    )
+
+
+def record_senders(lines: DataFrame) -> DataFrame:
+    """Each well-formed record's ``place``, with its own ``tenant_id`` and ``visitor``."""
+    record = F.col("record")
+    return sent_records(lines).select(
+        *lines.columns,
+        "place",
+        record["tenant_id"].try_cast("string").alias("tenant_id"),
+        F.try_variant_get(record["payload"], "$.visitor", "string").alias("visitor"),
     )
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that producers really send, per landing day."""
     entries = F.explode("record").alias("field_name", "value")
-    fields = sent_records(lines).select(*FOLDER_KEY, entries)
+    fields = sent_records(lines.where(is_data_file())).select(*FOLDER_KEY, entries)
     census = fields.groupBy("landing_dt", "field_name", _json_type("value").alias("json_type")).agg(
         F.count("*").alias("record_count"), F.count_distinct("landing_tenant").alias("folder_count")
     )
@@ -142,18 +152,13 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
 def erasure_exposure(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The data files that hold records of visitors who asked for erasure, and how many.
 
-    Erasure cleans the curated table only. Ingesting one of these files again would bring its
+    Until the landing zone is erased too, ingesting one of these files again would bring its
     visitors back, whichever folder it lies in.
     """
     file_key = ["file_id", *FOLDER_KEY, "file_name"]
-    record = F.col("record")
-    senders = sent_records(lines).select(
-        *file_key,
-        record["tenant_id"].try_cast("string").alias("tenant_id"),
-        F.try_variant_get(record["payload"], "$.visitor", "string").alias("visitor"),
-    )
     return (
-        senders.join(requests, VISITOR_KEY, "left_semi")
+        record_senders(lines.where(is_data_file()))
+        .join(requests, VISITOR_KEY, "left_semi")
         .groupBy(*file_key)
         .agg(
             F.count("*").alias("record_count"),

@@ -83,6 +83,7 @@ JOB_RUN = schema_of(
     state=TEXT,
     started_at=INSTANT,
     ended_at=INSTANT,
+    rows_written=LONG,
 )
 
 ROSTER_ENTRY = schema_of(tenant_id=TEXT, scheduled=FLAG, zone_name=TEXT, retention_days=INT)

@@ -1,19 +1,22 @@
 """The few things done to files without Spark, on any file system that Hadoop can reach."""
 
 import re
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.session import session_settings
 
+_WITH_CHECKSUMS = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
@@ -47,14 +50,69 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; None if there is no such file."""
+    file_system, location = hadoop_path(spark, path)
+    with _unless_missing(), closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, location = hadoop_path(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, _WITH_CHECKSUMS):
+        # On a mounted disk Hadoop would put a checksum file beside it.
+        file_system = file_system.getRawFileSystem()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def put(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file so that no reader sees half of it."""
+    hidden = f"{path.rpartition('/')[0]}/_unfinished-{uuid4().hex}"
+    write(spark, hidden, content)
+    move(spark, {hidden: path})
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move files within one file system, in the order given. A target that exists is replaced."""
+    if not targets:
+        return
+    file_system, _ = hadoop_path(spark, next(iter(targets)))
+    locate = _java_class(spark, "org.apache.hadoop.fs.Path")
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        file_system.mkdirs(locate(folder))
+    renaming_replaces = file_system.getUri().getScheme() == "file"
+    if renaming_replaces:
+        # Hadoop's own local file system does that in one step. Hive's, which Spark picks, refuses.
+        uri, settings = file_system.getUri(), file_system.getConf()
+        file_system = _java_class(spark, "org.apache.hadoop.fs.LocalFileSystem")()
+        file_system.initialize(uri, settings)
+    for source, target in targets.items():
+        old, new = locate(source), locate(target)
+        if not renaming_replaces and file_system.exists(new):
+            _rename_over(spark, file_system, old, new)
+        elif not file_system.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the files that Spark has written below a folder, in order."""
+    with quick_listing(spark, folder):
+        scan = spark.read.load(literal(folder), "binaryFile", recursiveFileLookup=True)
+    return sorted(map(unquote, scan.inputFiles()))
+
+
 def children(spark: SparkSession, path: str, prefix: str = "") -> dict[str, str]:
     """The entries of a folder whose names start with ``prefix``, as path to rest of name."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return {}
     wanted = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
-    names = sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
-    return {f"{path}/{name}": name.removeprefix(prefix) for name in names}
+    names = []
+    with _unless_missing():
+        names = [entry.getPath().getName() for entry in file_system.listStatus(location, wanted)]
+    return {f"{path}/{name}": name.removeprefix(prefix) for name in sorted(names)}
 
 
 def listing(scan: DataFrame) -> DataFrame:
@@ -93,6 +151,16 @@ def quick_listing(spark: SparkSession, table: str) -> AbstractContextManager[Non
     return session_settings(spark, direct if file_system.getUri().getScheme() == "file" else {})
 
 
+def _rename_over(
+    spark: SparkSession, file_system: JavaObject, old: JavaObject, new: JavaObject
+) -> None:
+    option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(old, new, overwrite)
+
+
 @contextmanager
 def _unless_missing() -> Iterator[None]:
     """Leave the block quietly if its file is not there, as when another job has just removed it."""

@@ -25,6 +25,12 @@ class Partition(NamedTuple):
     tenant: str | None
 
 
+def partition_of(day_folder: str, tenant_folder: str) -> Partition:
+    """The partition that the folder names ``dt=D`` and ``tenant_id=T`` stand for."""
+    day, tenant = (name.partition("=")[2] for name in (day_folder, tenant_folder))
+    return Partition(date.fromisoformat(day), None if tenant in ("", NULL_FOLDER) else unquote(tenant))
+
+
 def day_folders(
     spark: SparkSession, table: str, days: Collection[date] | None = None, column: str = "dt"
 ) -> dict[str, date]:
@@ -45,9 +51,9 @@ def tenant_folders(
     Names are decoded and then compared, so a tenant id is never part of a path or a pattern.
     """
     return {
-        path: Partition(day, None if value in ("", NULL_FOLDER) else unquote(value))
-        for day_path, day in day_folders(spark, table, days).items()
-        for path, value in children(spark, day_path, "tenant_id=").items()
+        path: partition_of(*path.split("/")[-2:])
+        for day_path in day_folders(spark, table, days)
+        for path in children(spark, day_path, "tenant_id=")
     }
 
 

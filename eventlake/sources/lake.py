@@ -31,11 +31,18 @@ class Lake:
         self.live = f"{self.root}/live"
         self.quarantine = f"{self.root}/quarantine"
         self.staging = f"{self.root}/_staging"
+        self.catch_up_marks = f"{self.root}/_catch_up"
 
     def flat_table(self, name: str) -> str:
         """Where a dataset lies if it is kept as one Parquet file or folder, as the roster is."""
         return f"{self.root}/{name}.parquet"
 
+    def derived_tables(self) -> list[str]:
+        """The folders of all tables besides the curated one that may hold copies of events."""
+        jobs = files.children(self.spark, self.live)
+        live = (table for job in jobs for table in files.children(self.spark, job))
+        return [self.flat_events, self.quarantine, *live]
+
     def landed(self, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
         """The files of some landing days, and their lines without numbers. No other day is listed."""
         if files.exists(self.spark, self.flat_table("raw_lines")):

@@ -21,6 +21,7 @@ from eventlake.sources import files, folders
 from eventlake.sources.folders import NULL_FOLDER, Partition
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import days_of
+from eventlake.sources.whole_files import unescaped
 from eventlake.sources.writing import cluster_by_partition, writer_of
 
 _SUSPECT = "_suspect_line"
@@ -75,7 +76,7 @@ class LandingZone:
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The lines of all files without their line ends, numbered within each file from 1."""
-        scan = self.text(days).drop("uri").withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+        scan = self.text(days).drop("path").withColumn("line", F.regexp_replace("line", r"\r\z", ""))
         numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
         return numbered.select(*RAW_LINE.names)
 
@@ -84,8 +85,12 @@ class LandingZone:
 
         Within a file they are in the order of ``split`` and then ``read_order``.
         """
+        return self.text_of(self._day_folders(days))
+
+    def text_of(self, paths: Collection[str]) -> DataFrame:
+        """The ``text`` of some files or folders."""
         return _in_folders(
-            self._load(self.spark.read.format("text"), self._day_folders(days)),
+            self._load(self.spark.read.format("text"), paths),
             *_file_identity(F.col("_metadata.file_path")),
             F.col("value").alias("line"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -158,8 +163,8 @@ def _as_records(scan: DataFrame) -> DataFrame:
 
 
 def _file_identity(uri: Column) -> list[Column]:
-    name = _unescaped(F.substring_index(uri, "/", -1))
-    return [uri.alias("uri"), F.xxhash64(uri).alias("file_id"), name.alias("file_name")]
+    name = unescaped(F.substring_index(uri, "/", -1))
+    return [unescaped(uri).alias("path"), F.xxhash64(uri).alias("file_id"), name.alias("file_name")]
 
 
 def _in_folders(scan: DataFrame, *columns: Column, uri: Column | None = None) -> DataFrame:
@@ -171,9 +176,9 @@ def _in_folders(scan: DataFrame, *columns: Column, uri: Column | None = None) ->
     tenant_folder = _after(inner, "tenant_id=")
     day = _after(F.when(tenant_folder.isNull(), inner).otherwise(outer), "dt=")
     # A tenant is escaped twice: once into a folder name, and once more into the file's URI.
-    tenant = _unescaped(F.col("_tenant"))
+    tenant = unescaped(F.col("_tenant"))
     return (
-        located.withColumn("_tenant", _unescaped(tenant_folder))
+        located.withColumn("_tenant", unescaped(tenant_folder))
         .select(
             day.try_cast("date").alias("landing_dt"),
             F.when(~F.col("_tenant").isin("", NULL_FOLDER), tenant).alias("landing_tenant"),
@@ -187,10 +192,3 @@ def _in_folders(scan: DataFrame, *columns: Column, uri: Column | None = None) ->
 def _after(text: Column, prefix: str) -> Column:
     """The rest of a text that starts with ``prefix``; null for any other."""
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1)))
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo ``%XX`` escapes, leaving a plus sign or a stray percent sign as it is."""
-    guarded = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
-    decoded = F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)

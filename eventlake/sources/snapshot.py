@@ -8,10 +8,12 @@ restored from the source into a scratch folder.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlake.functions.records import is_data_file
+from eventlake.functions.records import empty_to_null, is_data_file
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
+from eventlake.sources.whole_files import paths_of, write_files
 from eventlake.sources.writing import write_side_by_side
 
 
@@ -53,6 +55,15 @@ class RestoredLake(Lake):
         writes = [partial(restore[name], read_table(spark, source, name)) for name in names]
         write_side_by_side(spark, writes)
 
+    def restore_named_files(self, lines: DataFrame) -> None:
+        """Lay out ``raw_lines`` file by file, with names and order, where a job depends on those."""
+        escaped = F.replace(F.url_encode(empty_to_null("landing_tenant")), F.lit("+"), F.lit("%20"))
+        day, tenant = F.concat(F.lit("dt="), "landing_dt"), F.concat(F.lit("tenant_id="), escaped)
+        path = F.concat_ws("/", F.lit(self.raw.path), day, tenant, "file_name").alias("path")
+        order = ["file_id", "line_no"]
+        placed = lines.select(path, "line", *order)
+        write_files(placed, paths_of(placed), self.folder, "restoring", order)
+
     def _restore_files(self, lines: DataFrame) -> None:
         self.raw.append_lines(lines.where(is_data_file()))
         self.raw.append_lines(lines.where(~is_data_file()), extension="txt")

@@ -3,8 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from eventlake.schemas import INSTANT, LONG, PARTITION_KEY, TEXT, schema_of
@@ -32,6 +36,10 @@ class PartitionedTable:
         """The rows of the given tenant days, without listing any other partition's files."""
         return self._load("parquet", self.schema, self.paths_of(partitions))
 
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._load("parquet", self.schema, paths)
+
     def day_folders(self, days: Collection[date] | None = None) -> dict[str, date]:
         """The table's day folders, as path to day; only those of ``days``, if given."""
         return folders.day_folders(self.spark, self.path, days, self.partition_by[0])
@@ -61,6 +69,32 @@ class PartitionedTable:
         """
         self._write(rows, "overwrite", clustered)
 
+    def stage_files(self, rows: DataFrame, folder: str) -> None:
+        """Write rows, as they are spread over tasks, into a folder for ``adopt_files``.
+
+        Rows whose ``path`` names one of the table's files are the whole new content of that file.
+        Those with a null ``path`` are added to their partitions.
+        """
+        replaced = F.substring_index("path", "/", -1).alias("replaces")
+        with writer_of(rows.select(*self.schema.names, replaced)) as writer:
+            writer.partitionBy(*self.partition_by, "replaces").parquet(folder)
+
+    def adopt_files(self, folder: str) -> None:
+        """Move staged files into their tenant days. After a stop, a second call moves the rest."""
+        staged = files.data_files(self.spark, folder)
+        days = {folders.partition_of(*path.split("/")[-4:-2]).day for path in staged}
+        known = folders.tenant_folders(self.spark, self.path, days)
+        existing = {partition: path for path, partition in known.items()}
+        targets = {}
+        for (day, tenant, replaces), paths in groupby(staged, lambda path: path.split("/")[-4:-1]):
+            target = existing.get(folders.partition_of(day, tenant), f"{self.path}/{day}/{tenant}")
+            names = {path: f"part-{uuid4()}.parquet" for path in paths}
+            if (replaced := replaces.partition("=")[2]) != folders.NULL_FOLDER:
+                # The last piece of a file takes its place, so it is still the last after a stop.
+                names[max(names)] = unquote(replaced)
+            targets |= {path: f"{target}/{name}" for path, name in names.items()}
+        files.move(self.spark, targets)
+
     def _write(self, rows: DataFrame, mode: str, clustered: bool) -> None:
         rows = rows.select(*self.schema.names)
         if not clustered:

@@ -1,13 +1,17 @@
 """How rows are written, and how they are spread over tasks and files for it."""
 
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventlake.session import session_settings
 
@@ -71,8 +75,15 @@ def writer_of(rows: DataFrame) -> Iterator[DataFrameWriter]:
         yield rows.write.options(**_OPTIONS, **own_attempt)
 
 
+def parquet_bytes(rows: Iterable[dict], schema: StructType) -> bytes:
+    """A few rows as the content of a Parquet file."""
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), content)
+    return content.getvalue().to_pybytes()
+
+
 def write_side_by_side(spark: SparkSession, writes: list[Callable[[], object]]) -> None:
-    """Run writes to different tables at once, so that one's commit leaves no core idle."""
+    """Run independent writes or whole jobs at once, so that one's commit leaves no core idle."""
     in_callers_job_group = inheritable_thread_target(spark)
     # The settings are held for all writes, or the first to finish would take them from the rest.
     with session_settings(spark, _SETTINGS), ThreadPoolExecutor() as pool:

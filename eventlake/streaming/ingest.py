@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from eventlake.functions.metrics import COUNTS
 from eventlake.functions.records import empty_to_null, is_valid, lag_days
 from eventlake.functions.time import day_end
 from eventlake.operators.curate import (
@@ -13,11 +14,12 @@ from eventlake.operators.curate import (
     latest_types,
     parse_records,
 )
-from eventlake.operators.features import daily_features
-from eventlake.operators.joins import join_on
-from eventlake.plans.merge import upsert_events
+from eventlake.operators.features import count_changes, summed_features
+from eventlake.operators.joins import broadcast_if_small, join_on
+from eventlake.plans.merge import merge_events
 from eventlake.schemas import (
     CURATED_EVENT,
+    DAILY_FEATURES,
     DELIVERED_RECORD,
     EVENT_KEY,
     PARTITION_KEY,
@@ -27,6 +29,8 @@ from eventlake.schemas import (
 )
 from eventlake.sources.files import exists, literal
 from eventlake.sources.lake import Lake
+from eventlake.sources.scratch import materialize
+from eventlake.sources.tables import days_of
 from eventlake.streaming.job import StreamJob, in_batches
 from eventlake.streaming.log import BatchLog, extent_of
 
@@ -35,6 +39,7 @@ _LANDED = ["landing_dt", *RAW_RECORD.names]
 _TYPED_EVENT = StructType(
     [CURATED_EVENT[name] for name in (*EVENT_KEY, "event_ts_ts", "event_type")]
 )
+_COUNT_CHANGE = StructType([DAILY_FEATURES[name] for name in (*PARTITION_KEY, *COUNTS)])
 _VERSION = StructType([*_TYPED_EVENT, CURATED_EVENT["payload_json"]])
 _ROUTED_RECORD = StructType([*DELIVERED_RECORD, *schema_of(route=TEXT)])
 
@@ -43,7 +48,7 @@ class ContinuousIngest(StreamJob):
     """Merges landed records into the curated table of the lake in the job's folder.
 
     The table ends up as the daily runs would leave it. Merging is idempotent, so a replayed batch
-    changes nothing.
+    changes nothing. A batch writes its own new events, and the files that hold those it revises.
     """
 
     columns = _LANDED
@@ -53,7 +58,7 @@ class ContinuousIngest(StreamJob):
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Merge one batch, under the daily rule that a record must land on its own day."""
-        upsert_events(self.spark, self.folder, records, max_lag_days=0)
+        merge_events(self.spark, self.folder, records, max_lag_days=0)
 
     def read(self) -> DataFrame:
         return Lake(self.spark, self.folder).events.read()
@@ -62,8 +67,9 @@ class ContinuousIngest(StreamJob):
 class LiveDailyFeatures(StreamJob):
     """Keeps the feature table of the lake in the job's folder current, without a curated table.
 
-    A revision can move an event from one count to another, so counts are not added up. The time
-    and type of each event are logged, and the days and tenants of a batch are recounted from that.
+    The time and type of each winning version are logged. A batch looks up only its own events there,
+    adds the new winners to the counts and subtracts those that they displace. These changes are
+    stored by batch, so a replay replaces them instead of applying them twice.
     """
 
     columns = [name for name in _LANDED if name != "payload"]
@@ -71,18 +77,27 @@ class LiveDailyFeatures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._types = BatchLog(spark, f"{self.folder}/event_types", _TYPED_EVENT, "dt")
+        self._counts = BatchLog(spark, f"{self.folder}/count_changes", _COUNT_CHANGE, "dt")
         self._features = Lake(spark, folder).features
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return in_batches(accepted_records(source), self.process)
 
     def process(self, accepted: DataFrame, batch_id: int) -> None:
-        """Log one batch of accepted records and replace the feature rows that they affect."""
-        self._types.append(latest_types(accepted), batch_id)
-        logged = self._types.read(self._types.days(batch_id))
-        touched = logged.where(F.col("batch_id") == batch_id).select(*PARTITION_KEY).distinct()
-        affected = logged.join(touched, PARTITION_KEY, "left_semi")
-        self._features.replace_partitions(daily_features(latest_types(affected)))
+        """Log what one batch of accepted records changes, and replace the rows that it affects."""
+        latest = materialize(latest_types(accepted))
+        days, keys = days_of(latest, "dt"), broadcast_if_small(latest.select(*EVENT_KEY))
+        logged = self._types.read(days, before=batch_id).join(keys, EVENT_KEY, "left_semi")
+        version = F.struct("event_ts_ts", "event_type")
+        winners = latest_types(logged).select(*EVENT_KEY, version.alias("displaced"))
+        better = F.col("displaced").isNull() | (version > F.col("displaced"))
+        changes = materialize(latest.join(winners, EVENT_KEY, "left").where(better))
+        self._types.append(changes, batch_id)
+        self._counts.append(count_changes(changes), batch_id)
+
+        counts = self._counts.read(days)
+        touched = counts.where(F.col("batch_id") == batch_id).select(*PARTITION_KEY)
+        self._features.replace_partitions(summed_features(counts.join(touched, PARTITION_KEY)))
 
     def read(self) -> DataFrame:
         return self._features.read()

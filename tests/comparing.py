@@ -1,6 +1,7 @@
 """Comparing a Spark result with what a SQL definition gives in DuckDB."""
 
 import os
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -48,6 +49,14 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     assert actual.num_rows == expected.num_rows
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """No all-pairs join, no Python call per row, and no single task but for a final total."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    all_in_one_task = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+    assert not re.search(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{all_in_one_task}", plan)
+    assert not re.search(r"FlatMapGroupsIn\w+ \[(tenant_id#\d+)?\]", plan)
+
+
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     is_instant = pa.types.is_timestamp(column.type)
     return column.cast(pa.timestamp("us", "UTC")) if is_instant else column

@@ -1,14 +1,15 @@
 """The session and the snapshots that all tests share."""
 
 import sys
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.session import build_session
 from tests import awkward
-from tests.comparing import snapshot_path
+from tests.comparing import assert_scalable, snapshot_path
 from tests.lakes import SmallLake
 
 
@@ -42,6 +43,23 @@ def lake(spark: SparkSession, tmp_path: Path) -> SmallLake:
     return SmallLake(spark, str(tmp_path / "lake [1] 100%"))
 
 
+@pytest.fixture
+def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail as soon as any plan is run, stored or collected that has a step which cannot scale."""
+    frames = type(spark.range(0))
+
+    def checked(action: Callable) -> Callable:
+        def run(rows: DataFrame, *args: object, **kwargs: object) -> object:
+            assert_scalable(rows)
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    for name in ("collect", "count", "isEmpty", "toArrow", "toPandas", "approxQuantile"):
+        monkeypatch.setattr(frames, name, checked(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(checked(frames.write.fget)))
+
+
 @pytest.fixture(scope="session")
 def usual_snapshot() -> str:
     return snapshot_path("sf0.01")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlake.schemas import DATASETS
+from eventlake.sources import files
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import PartitionedTable
 from tests.awkward import compact_json
@@ -110,3 +111,20 @@ def stopped_while_replacing(table: PartitionedTable, *dropped: str) -> Iterator[
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "replace_partitions", stop)
         yield
+
+
+@contextmanager
+def stopped_while_moving(moves: int, drop_next: bool = False) -> Iterator[None]:
+    """Stop the block's job after it has moved some files, and perhaps dropped the next target."""
+    move = files.move
+
+    def stop(spark: SparkSession, targets: dict[str, str]) -> None:
+        pairs = list(targets.items())
+        move(spark, dict(pairs[:moves]))
+        if drop_next:
+            Path(pairs[moves][1]).unlink()
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", stop)
+        yield

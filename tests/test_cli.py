@@ -5,7 +5,7 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from eventlake.cli import EXIT_NO_INPUT, main
+from eventlake.cli import EXIT_FOLDERS_REMAIN, EXIT_NO_INPUT, main
 from eventlake.sketches.distinct import visitor_sketch_table, visitors_by_period
 from eventlake.streaming.ingest import VersionLog
 from eventlake.streaming.visitors import LiveSessions
@@ -77,7 +77,7 @@ def test_obsolete_folders_are_printed_and_not_deleted(lake, capsys, command):
     lake.store_flat("tenant_roster", {"tenant_id": "A", "retention_days": 1})
     lake.store_flat("erasure_requests", {"tenant_id": "A", "visitor": "v1"})
     before = lake.files_of()
-    assert main([*command, lake.root]) == 0
+    assert main([*command, lake.root]) == EXIT_FOLDERS_REMAIN
     assert capsys.readouterr().out.splitlines() == [f"{lake.events.path}/dt={MON}/tenant_id=A"]
     assert before <= lake.files_of()
 
@@ -94,6 +94,12 @@ def test_days_that_a_query_would_ignore_are_refused(lake, name):
         main(["query", lake.root, name, "--days", f"{MON}..{TUE}"])
 
 
+@pytest.mark.parametrize("options", [[], ["--days", str(MON)], ["--tenant", "A"]])
+def test_a_query_never_falls_back_on_its_sample_day_or_tenant(lake, options):
+    with pytest.raises(ValueError, match="needs --"):
+        main(["query", lake.root, "ingest_tenant_day", *options])
+
+
 def test_a_mistyped_root_is_not_taken_for_an_empty_lake(lake):
     with pytest.raises(FileNotFoundError):
         main(["query", lake.root, "feature_report"])

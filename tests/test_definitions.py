@@ -30,7 +30,7 @@ def test_on_usual_data(spark, usual_snapshot, query, definition):
 
 
 @pytest.mark.parametrize("query, definition", defined_queries())
-def test_on_awkward_data(spark, awkward_snapshot, query, definition):
+def test_on_awkward_data(spark, awkward_snapshot, only_scalable_plans, query, definition):
     expected = run_sql(definition, awkward_snapshot)
     assert expected.num_rows > 0
     assert_same_table(query(spark, awkward_snapshot), expected)

@@ -23,6 +23,11 @@ def test_jobs_that_need_input_fail(spark, empty_snapshot, name):
         all_queries()[name](spark, empty_snapshot)
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in NEED_INPUT])
+def test_a_daily_run_without_input_is_logged_as_failed(spark, empty_snapshot):
+    log = all_queries()["record_daily_runs"](spark, empty_snapshot)
+    assert log.select("job", "last_state", "rows_written").collect() == [("features", "failed", 0)]
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - {*NEED_INPUT, "record_daily_runs"}))
 def test_other_queries_return_no_rows(spark, empty_snapshot, name):
     assert all_queries()[name](spark, empty_snapshot).collect() == []

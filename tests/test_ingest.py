@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from eventlake.operators.curate import EmptyInputError
 from eventlake.operators.features import sorted_report
@@ -148,3 +149,12 @@ def test_the_report_comes_sorted_as_text(spark):
     expected = [(str(day), tenant) for day in (MON, TUE) for tenant in (None, "T3", "t10", "t2")]
     assert [(row.dt, row.tenant_id) for row in report] == expected
     assert [row.position for row in report] == list(range(1, 9))
+
+
+def test_a_tenant_too_long_for_a_folder_is_named_and_nothing_is_written(spark, lake):
+    lake.put(MON, "A", record("A", "e1"), record("x" * 245, "e1"))
+    lake.put(TUE, "A", record("A", "e1", TUE), record("long:" * 36, "e1", TUE))
+    ingest_day(spark, lake.root, MON)
+    with pytest.raises(PySparkException, match="tenant_id is too long for a folder name: long:"):
+        ingest_day(spark, lake.root, TUE)
+    assert lake.events.partitions() == {(MON, "A"), (MON, "x" * 245)}

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.plans.erasure import erase_visitors
 from eventlake.plans.features import build_features
 from eventlake.plans.maintenance import (
     compact,
-    erase_visitors,
     expire_partitions,
     fragmented_partitions,
     partition_profile,

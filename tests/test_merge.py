@@ -11,9 +11,20 @@ from eventlake.plans.features import build_features, run_days
 from eventlake.plans.ingest import ingest_day
 from eventlake.plans.maintenance import clear_leftovers
 from eventlake.plans.merge import rescue_late_events, upsert_events
-from eventlake.plans.rewrite import rewrite_events
+from eventlake.plans.rewrite import open_lake, rewrite_events
+from eventlake.session import session_settings
 from tests.comparing import sorted_rows
-from tests.lakes import MON, TUE, WED, delivery, event, frame, record, stopped_while_replacing
+from tests.lakes import (
+    MON,
+    TUE,
+    WED,
+    delivery,
+    event,
+    frame,
+    record,
+    stopped_while_moving,
+    stopped_while_replacing,
+)
 
 STORED = [event("A", "kept"), event("A", "revised"), event("B", "same"), event(None, "old")]
 INCOMING = [
@@ -59,9 +70,35 @@ def test_pieces_may_be_merged_in_any_order(lake):
     assert lake.event_keys("event_type") == MERGED
 
 
-def test_a_stop_after_the_old_partition_was_dropped_loses_no_row(lake):
+def test_only_a_file_with_a_displaced_row_is_written_again(lake):
+    lake.store(event("A", "other"))
+    others = lake.files_of()
+    lake.store(event("A", "revised"))
+    merge(lake, INCOMING)
+    assert others < lake.files_of()
+    assert len(lake.files_of(f"events/dt={MON}/tenant_id=A")) == 3
+
+
+def test_a_large_file_with_a_checksum_is_replaced_by_its_pieces_through_a_stop(spark, lake):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))
+    rows = frame(spark, "curated_events", [event("a:%", "")]).withColumn("event_id", ids)
+    writer = rows.write.option("parquet.block.size", 4096).partitionBy("dt", "tenant_id")
+    writer.parquet(lake.events.path)
+    revision = [delivery(record("a:%", "7", clock="11:00:00", kind="click"))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), stopped_while_moving(1):
+        merge(lake, revision)
+    merge(lake, revision)
+    assert len(lake.files_of("events/")) > 1
+    assert sorted_rows(lake.events.read().groupBy("event_type").count()) == [
+        ("click", 1),
+        ("view", 4999),
+    ]
+
+
+@pytest.mark.parametrize("moves, drop_next", [(0, False), (1, False), (1, True), (2, False)])
+def test_a_stop_at_any_move_or_after_the_old_file_was_dropped_loses_no_row(lake, moves, drop_next):
     lake.store(*STORED)
-    with stopped_while_replacing(lake.events, f"dt={MON}/tenant_id=A"):
+    with stopped_while_moving(moves, drop_next):
         merge(lake, INCOMING)
     merge(lake, INCOMING)
     assert lake.event_keys("event_type") == MERGED
@@ -77,20 +114,20 @@ def test_a_stop_between_the_two_writes_still_refreshes_the_features(lake):
 
 def test_a_finished_rewrite_never_overwrites_later_work(spark, lake):
     lake.put(MON, "A", record("A", "ingested-later"))
-    with stopped_while_replacing(lake.events):
+    with stopped_while_moving(0):
         merge(lake, INCOMING[:1])
     ingest_day(spark, lake.root, MON)
     clear_leftovers(spark, lake.root, shutil.rmtree)
     assert lake.event_keys() == [(MON, "A", "ingested-later")]
-    assert not list(Path(lake.staging).glob("*/rows"))
+    assert not list(Path(lake.staging).glob("*/files"))
 
 
 def test_a_rewrite_that_fails_while_staging_leaves_nothing_behind(lake):
     lake.store(*STORED)
     before = lake.files_of()
     failing = lake.events.read().where(F.raise_error("made to fail for the test").isNull())
-    with pytest.raises(PySparkException):
-        rewrite_events(lake, failing)
+    with pytest.raises(PySparkException), open_lake(lake.spark, lake.root) as held:
+        rewrite_events(held, failing)
     assert lake.files_of() == before
     assert not list(Path(lake.staging).rglob("READY"))
 

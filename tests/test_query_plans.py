@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from eventlake.catalog import all_queries, package_queries
+from eventlake.catalog import all_queries
+from eventlake.operators.curate import curate
 from eventlake.operators.features import daily_features
-from tests.lakes import MON, TUE, event
+from eventlake.schemas import PARTITION_KEY
+from eventlake.sources.scratch import materialize
+from eventlake.sources.writing import cluster_by_partition
+from tests.lakes import MON, TUE, event, record
+from tests.test_definitions import defined_queries
 
-REPORTS = {
-    name: query
-    for package in ("operators", "quality", "analytics", "sketches")
-    for name, query in package_queries(package).items()
-}
+# The plans of all other queries are checked while they are compared with their definitions.
+WITHOUT_DEFINITION = sorted(all_queries().keys() - {each.id for each in defined_queries()})
 
 
 @pytest.fixture
@@ -68,7 +70,18 @@ def test_json_is_parsed_once(spark, awkward_snapshot, plan_of, name, parser):
     assert plan_of(all_queries()[name](spark, awkward_snapshot)).count(f"{parser}(") == 1
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_has_a_step_that_cannot_scale(spark, awkward_snapshot, plan_of, name):
-    plan = plan_of(REPORTS[name](spark, awkward_snapshot))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+def test_ingest_parses_its_files_once_although_it_sizes_its_partitions(lake, plan_of):
+    lake.put(MON, "A", record("A", "e1"))
+    written = cluster_by_partition(curate(lake.raw.read()), PARTITION_KEY)
+    written.collect()
+    assert plan_of(written).partition("Initial Plan")[0].count("Scan json") == 1
+
+
+@pytest.mark.parametrize("name", WITHOUT_DEFINITION)
+def test_no_query_runs_a_step_that_cannot_scale(spark, awkward_snapshot, only_scalable_plans, name):
+    all_queries()[name](spark, awkward_snapshot).collect()
+
+
+def test_such_a_step_is_noticed_even_before_a_stored_result(spark, only_scalable_plans):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place"))

@@ -1,10 +1,12 @@
 """Catching up, resuming and redoing stale folders."""
 
 from eventlake.plans.features import run_days
-from eventlake.plans.ingest import ingest_day
+from eventlake.plans.ingest import ingest_day, ingest_tenants
 from eventlake.plans.recovery import catch_up, reingest_stale, resume_failed
+from eventlake.plans.run_log import INGEST, RunLog
+from eventlake.sources.folders import Partition
 from tests.comparing import sorted_rows
-from tests.lakes import MON, THU, TUE, WED, at, event, record, stopped_while_replacing
+from tests.lakes import MON, THU, TUE, WED, at, event, frame, record, stopped_while_replacing
 
 
 def attempt(attempt_id: int, tenant: str, state: str | None) -> dict:
@@ -14,7 +16,7 @@ def attempt(attempt_id: int, tenant: str, state: str | None) -> dict:
 
 def logged_after(lake, attempt_id: int) -> list[tuple]:
     newer = lake.read("job_runs").where(f"attempt_id > {attempt_id}")
-    return sorted_rows(newer.select("attempt_id", "tenant_id", "state"))
+    return sorted(newer.select("attempt_id", "tenant_id", "state").collect())
 
 
 def test_catching_up_fills_only_the_gaps(spark, lake):
@@ -44,16 +46,16 @@ def test_resuming_logs_each_outcome_and_then_skips_the_successes(spark, lake):
 
     with stopped_while_replacing(lake.events):
         resume_failed(spark, lake.root)
-    assert logged_after(lake, 4) == []
+    assert [state for *_, state in logged_after(lake, 4)] == ["failed"] * 3
 
     resume_failed(spark, lake.root)
     assert lake.event_keys() == [(MON, "cut", "new"), (MON, "done", "old")]
-    outcomes = [(5, "cut", "success"), (6, "empty", "failed"), (7, "rejected", "success")]
-    assert logged_after(lake, 4) == outcomes
+    outcomes = [(8, "cut", "success"), (9, "empty", "failed"), (10, "rejected", "success")]
+    assert logged_after(lake, 7) == outcomes
 
     files = lake.files_of()
     resume_failed(spark, lake.root)
-    assert logged_after(lake, 7) == [(8, "empty", "failed")]
+    assert logged_after(lake, 10) == [(11, "empty", "failed")]
     assert lake.files_of() == files
 
 
@@ -64,3 +66,39 @@ def test_a_stale_folder_is_ingested_again_once(spark, lake):
     written = reingest_stale(spark, lake.root, lake.raw.files())
     assert sorted_rows(written.select("tenant_id")) == [("A",)]
     assert reingest_stale(spark, lake.root, lake.raw.files()).isEmpty()
+
+
+def test_a_catch_up_that_stops_between_its_writes_still_ends_with_fresh_counts(spark, lake):
+    lake.put(MON, "A", record("A", "e1"), record("A", "e2"))
+    old = {"dt": MON, "tenant_id": "A", "event_count": 99}
+    lake.features.append(frame(spark, "daily_features", [old]))
+    with stopped_while_replacing(lake.features):
+        catch_up(spark, lake.root, MON, TUE)
+    assert sorted_rows(catch_up(spark, lake.root, MON, TUE)) == [(MON, "A", 2, 0, 0, 0.0, True)]
+    assert catch_up(spark, lake.root, MON, TUE).isEmpty()
+
+
+def test_ordinary_runs_start_a_log_from_which_recovery_works(spark, lake):
+    lake.put(MON, "A", record("A", "e1"), record("A", "e1"), record("A", "e2"))
+    lake.put(MON, "rejected", record("rejected", None))
+    lake.store(event("rejected", "old"))
+    run_days(spark, lake.root, MON, tenants=["A", "late", "rejected"])
+    log = lake.read("job_runs").where("started_at <= ended_at").orderBy("attempt_id")
+    assert log.select("attempt_id", "job", "tenant_id", "state", "rows_written").collect() == [
+        (1, "ingest", "A", "success", 2),
+        (2, "ingest", "late", "failed", 0),
+        (3, "ingest", "rejected", "success", 0),
+        (4, "features", None, "success", 2),
+    ]
+
+    lake.put(MON, "late", record("late", "e1"))
+    lake.put(MON, "A", record("A", "e3"))
+    assert sorted_rows(resume_failed(spark, lake.root).select("tenant_id")) == [("late",)]
+    assert reingest_stale(spark, lake.root, lake.raw.files()).count() == 3
+
+
+def test_an_attempt_is_in_the_log_while_it_runs(spark, lake):
+    lake.put(MON, "B", record("B", "e1"))
+    with RunLog(lake).attempts(INGEST, [Partition(MON, "A")], at(TUE, "00:05")):
+        ingest_tenants(spark, lake.root, MON, ["B"])
+        assert logged_after(lake, 0) == [(1, "A", "running"), (2, "B", "success")]

@@ -83,6 +83,24 @@ def test_continuous_ingest_takes_better_versions_and_survives_a_replay(spark, la
     assert lake.event_keys("event_ts") == expected
 
 
+@pytest.mark.parametrize("job", [ingest.ContinuousIngest, ingest.LiveDailyFeatures])
+def test_a_later_batch_writes_no_more_than_the_first(spark, tmp_path, job):
+    feed, written, seen = Feed(spark, tmp_path, job, "raw_events"), [], set()
+    for batch in range(4):
+        feed.send(*(delivery(record("A", f"e{batch}-{number}")) for number in range(1000)))
+        stored = {(path, path.stat().st_mtime_ns) for path in Path(feed.job.folder).rglob("*.parquet")}
+        written.append(sum(pq.read_metadata(path).num_rows for path, _ in stored - seen))
+        seen = stored
+    assert written == [written[0]] * 4 and written[0] <= 1002
+
+
+def test_a_busy_visitor_gets_every_pair(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visitors.ClickPurchaseJoin, "curated_events")
+    feed.send(*(event("A", f"c{n}", kind="click", visitor="busy") for n in range(2500)))
+    feed.send(*(event("A", f"p{n}", kind="purchase", visitor="busy") for n in range(40)))
+    assert feed.job.read().count() == feed.job.read().distinct().count() == 100_000
+
+
 def test_a_revision_moves_an_event_from_clicks_to_purchases(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.LiveDailyFeatures, "raw_events")
     feed.send(delivery(record("A", "e1", kind="click")))
