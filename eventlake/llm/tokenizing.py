@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -22,14 +23,17 @@ _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 class TextEncoder:
     """Gives each text's ids as bytes of ``id_type``, without special tokens around them.
 
-    A byte-level tokenizer never joins a word with the white space after it. For those, texts are
-    cut there, and a task has the library encode each distinct piece once. The ids are the same as
-    for the whole text, which is what any other kind of tokenizer is given.
+    A byte-level tokenizer never joins a word with the white space or punctuation after it. For
+    those, texts are cut there, and a task has the library encode each distinct piece once. The ids
+    are the same as for the whole text, which is what any other kind of tokenizer is given.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_pieces = _keeps_words_apart(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_pieces = _keeps_words_apart(definition)
+        in_added_tokens = "".join(token["content"] for token in definition.get("added_tokens", []))
+        self._marks = "".join(mark for mark in string.punctuation if mark not in in_added_tokens)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
         self.id_count = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
@@ -41,7 +45,7 @@ class TextEncoder:
             return binaries_of(ids, offsets * ids.itemsize)
 
         data, offsets = bytes_of(texts)
-        cuts = _piece_offsets(data, offsets)
+        cuts = _piece_offsets(data, offsets, self._marks)
         pieces = binaries_of(data, cuts).view(pa.string()).dictionary_encode()
         ids, id_offsets = bytes_of(self._of_pieces(pieces.dictionary).take(pieces.indices))
         return binaries_of(ids, id_offsets[np.searchsorted(cuts, offsets)])
@@ -96,17 +100,23 @@ def _keeps_words_apart(definition: dict) -> bool:
         and all(
             token["content"].isascii()
             and token["content"].split() == [token["content"]]
-            and not (token["lstrip"] or token["rstrip"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The starts of texts, and the spaces and line ends that follow something other than space."""
+def _piece_offsets(data: np.ndarray, offsets: np.ndarray, marks: str) -> np.ndarray:
+    """Where texts start, where white space starts, and where a mark follows a letter or digit."""
+
+    def among(characters: str) -> np.ndarray:
+        flags = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(flags), bool)
+
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     for byte in _IN_WIDE_SPACE:
         cut[2:-1] &= data[:-2] != byte
+    cut[1:-1] |= among(string.ascii_letters + string.digits)[:-1] & among(marks)[1:]
     cut[offsets] = True
     return np.flatnonzero(cut)
