@@ -88,25 +88,31 @@ class Coder:
             segments = -(-size // segment)
             checkpoints = np.frombuffer(block, _checkpoint(lanes), segments, _CHECKED_HEADER)
             words = np.frombuffer(block, "<u4", offset=_CHECKED_HEADER + checkpoints.nbytes)
-            for first in range(start - start % segment, stop, segment):
-                self._fill(ids[first : first + segment], checkpoints[first // segment], words)
+            ends = [*checkpoints["states"][1:], np.full(lanes, _LOWEST_STATE, np.uint64)]
+            for number in range(start // segment, -(-stop // segment)):
+                own, checkpoint = ids[number * segment :][:segment], checkpoints[number]
+                states = self._fill(own, checkpoint, words)
+                if zlib.crc32(own) != checkpoint["checksum"] or (states != ends[number]).any():
+                    raise ValueError(f"segment {number} is damaged")
         except ValueError as error:
             raise CorruptBlockError(f"the block cannot be decoded: {error}") from error
         return ids[start:stop]
 
-    def _fill(self, ids: np.ndarray, checkpoint: np.void, words: np.ndarray) -> None:
-        states, read = checkpoint["states"].copy(), int(checkpoint["first_word"])
-        for start in range(0, len(ids), len(states)):
-            states = states[: len(ids) - start]
+    def _fill(self, ids: np.ndarray, checkpoint: np.void, words: np.ndarray) -> np.ndarray:
+        """Decode one segment into ``ids``, and return the states in which the lanes end."""
+        all_states, read = checkpoint["states"].copy(), int(checkpoint["first_word"])
+        for start in range(0, len(ids), len(all_states)):
+            states = all_states[: len(ids) - start]
             slots = states & (2**SCALE_BITS - 1)
             step = self._id_of_slot[slots.view(np.int64)].astype(np.intp)
             ids[start : start + len(step)] = step
-            states = self._frequencies[step] * (states >> SCALE_BITS) + (slots - self._firsts[step])
+            states >>= SCALE_BITS
+            states *= self._frequencies[step]
+            states += slots - self._firsts[step]
             low = np.flatnonzero(states < _LOWEST_STATE)
             states[low] = states[low] << 32 | words[read : read + len(low)]
             read += len(low)
-        if zlib.crc32(ids) != checkpoint["checksum"]:
-            raise ValueError("a segment does not match its checksum")
+        return all_states
 
 
 def _checkpoint(lanes: int) -> np.dtype:
