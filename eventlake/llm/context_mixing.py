@@ -45,11 +45,12 @@ class Grams(NamedTuple):
     def of(cls, texts: pa.Array) -> "Grams":
         lines = pc.binary_join(word_lists(texts), " ").fill_null("")
         data, offsets = bytes_of(pc.binary_join_element_wise(7 * "\n", lines, "\n", ""))
-        last_eight = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+        last_eight = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
         in_text = np.ones(len(last_eight), bool)
         in_text[offsets[1:-1, None] - np.arange(1, 8)] = False
-        grams = (last_eight & (256 ** (max(ORDERS) + 1) - 1))[in_text]
-        encoded = pa.array(grams.view(np.int64)).dictionary_encode()
+        grams = last_eight[in_text].byteswap(inplace=True)
+        grams &= 256 ** (max(ORDERS) + 1) - 1
+        encoded = pa.array(grams).dictionary_encode()
         sizes = np.diff(offsets) - 7
         return cls(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets_of(sizes))
 

@@ -12,17 +12,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.context_mixing import ContextMixer, Grams, Learner
 from eventlake.llm.frames import with_fields
-from eventlake.llm.text import SLICE_BYTES, binaries_of, bytes_of, over_texts, slices, struct_of
+from eventlake.llm.text import binaries_of, bytes_of, over_texts, slices, struct_of
 
 TABLE_BITS = 22
 LEARNER_BYTES = 64 * 2**20
 
 _FIRST_STRETCH_BYTES = 2048
+_STRETCH_BYTES = 4 * 2**20
 _PIECE_BYTES = 2**17
 _SUMMED_AT_ONCE = 256
 
@@ -59,6 +60,10 @@ class LanguageModel:
         text is one byte, the end. Scoring teaches the model nothing: equal texts score alike, and
         no row depends on another.
         """
+        return with_fields(docs, self.scores("text"))
+
+    def scores(self, text: Column | str) -> Column:
+        """The columns that ``score`` adds, as one struct."""
         tables = self.tables
 
         def cost(texts: pa.Array) -> pa.StructArray:
@@ -67,7 +72,7 @@ class LanguageModel:
             return struct_of(n_bytes=sizes, bits_per_byte=bits / sizes, score=-bits * np.log10(2))
 
         result = "n_bytes long, bits_per_byte double, score double"
-        return with_fields(docs, over_texts("text", cost, result))
+        return over_texts(text, cost, result, _STRETCH_BYTES)
 
 
 def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
@@ -78,10 +83,11 @@ def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
         for (rest,) in batches:
             while len(rest):
                 # Short stretches at first, or the mixer would learn from counts that are all zero.
-                budget = min(_FIRST_STRETCH_BYTES + learner.bytes_seen // 2, SLICE_BYTES)
+                budget = min(_FIRST_STRETCH_BYTES + learner.bytes_seen // 2, _STRETCH_BYTES)
                 stretch = next(slices(rest, budget))
                 learner.learn(Grams.of(rest[stretch]))
                 rest = rest[stretch.stop :]
+        pa.default_memory_pool().release_unused()
         (counts, weights, corrections), seen = learner.model, learner.bytes_seen
         numbers = np.concatenate([counts, weights * seen, corrections * seen, [seen]], dtype="f4")
         pieces = binaries_of(numbers, np.r_[0 : numbers.nbytes : _PIECE_BYTES, numbers.nbytes])

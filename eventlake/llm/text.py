@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _ROW_BYTES = 64
 _NOT_ALPHANUMERIC = bytes(range(0x20)) + string.punctuation.encode() + b"\x7f"
@@ -36,7 +36,10 @@ def over_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = (texts[part].fill_null("") for part in slices(texts, max_bytes))
-        return pa.concat_arrays([compute(part) for part in parts])
+        result = pa.concat_arrays([compute(part) for part in parts])
+        # A worker outlives its task, and would sit on this memory while others need it.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Spark would otherwise copy the call into every later filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)

@@ -5,11 +5,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.frames import spare_name, with_fields
-from eventlake.llm.text import Words, over_texts, owners_of, slices, struct_of
+from eventlake.llm.text import SLICE_BYTES, Words, over_texts, owners_of, slices, struct_of
 from eventlake.sources.scratch import materialize
 
 MAX_SHARED_WORDS = 2**22
@@ -22,7 +22,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (texts,) in batches:
-            for part in slices(texts, 2**24):
+            for part in slices(texts, 2 * SLICE_BYTES):
                 words = Words.of(texts[part])
                 yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
 
@@ -31,7 +31,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def with_base_scores(
-    docs: DataFrame, training: DataFrame, max_shared_words: int = MAX_SHARED_WORDS
+    docs: DataFrame,
+    training: DataFrame,
+    max_shared_words: int = MAX_SHARED_WORDS,
+    **other_scores: Column,
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -40,7 +43,8 @@ def with_base_scores(
     times, ``N`` tokens and ``V`` different ones. A token is known if ``c`` is not 0.
 
     All counts are exact. The most frequent words, at most ``max_shared_words``, are looked up where
-    the texts lie, which keeps every hot key out of the join that finds the others.
+    the texts lie, which keeps every hot key out of the join that finds the others. Any
+    ``other_scores`` of the text are added in the same pass, and by the same Python worker.
     """
     counts, ends = materialize(word_counts(training)), training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -66,8 +70,8 @@ def with_base_scores(
     looked_up = over_texts(
         "text", look_up, "n_words long, n_rare long, gain double, rare array<string>"
     )
-    numbered = docs.withColumns({own: looked_up, row: F.monotonically_increasing_id()})
-    rows = materialize(numbered.drop("text"))
+    added = {own: looked_up, row: F.monotonically_increasing_id(), **other_scores}
+    rows = materialize(docs.withColumns(added).drop("text"))
 
     rare_words = rows.select(row, F.explode(F.col(own)["rare"]).alias("word")).join(counts, "word")
     rare_gain = F.sum(F.log10(2 * F.col("count") + 1))
