@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.sources.scratch import materialize, scratch_folder
 
 _BATCHES_PER_COMBINER = 32
+_EDGES_PER_TASK = 300_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch_folder(edges.sparkSession, "components") as scratch:
         edges = scratch.store(edges.select("node", "other"), "edges")
         passes: list[DataFrame] = []
-        while not passes or not edges.isEmpty():
-            moves = scratch.store(_lowest_reached(edges, len(passes)), f"moves-{len(passes)}")
-            edges = scratch.store(_contracted(edges, moves), f"edges-{len(passes)}")
-            passes.append(moves)
+        while (size := edges.count()) or not passes:
+            # The graph shrinks fast, and thin tasks would each see too little of it to combine.
+            tasks = size // _EDGES_PER_TASK + 1
+            moves = _lowest_reached(edges.coalesce(tasks), len(passes)).coalesce(tasks)
+            passes.append(scratch.store(moves, f"moves-{len(passes)}"))
+            contracted = _contracted(edges, passes[-1]).coalesce(tasks)
+            edges = scratch.store(contracted, f"edges-{len(passes)}")
 
         labels = passes.pop()
         for moves in reversed(passes):
