@@ -25,10 +25,10 @@ from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.sources.scratch import OwnFolder, materialize, scratch_folder
 
 TILE_SHINGLES = 2**20
+FIRST_PARTNERS = 256
 
 _LEAST_WEIGHT = 1024
-_FIRST_PARTNERS = 4
-_PARTNER_GROWTH = 64
+_PARTNER_GROWTH = 16
 _SKETCH_BYTES = 2**20
 _PROPOSAL = pa.schema([("bucket", pa.int64()), ("node", pa.int64()), ("other", pa.int64())])
 
@@ -115,7 +115,7 @@ def _components(
     # that it can reach; the buckets in which they did not are screened again for more.
     for lap in count():
         tiles = _tiles(_labelled(members, labels), texts, tile_shingles)
-        partners = _FIRST_PARTNERS * _PARTNER_GROWTH**lap
+        partners = FIRST_PARTNERS * _PARTNER_GROWTH**lap
         proposals = scratch.store(_proposals(tiles, method, partners), f"proposals-{lap}")
         links = scratch.store(_confirmed(proposals, texts, method), f"links-{lap}")
         if not links.isEmpty():
