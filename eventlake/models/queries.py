@@ -13,7 +13,8 @@ from eventlake.models import (
     recommendations,
     segments,
 )
-from eventlake.sources.snapshot import read_events
+from eventlake.models.learned_automation import automation_scores
+from eventlake.sources.snapshot import read_events, read_tables
 
 
 def purchase_propensity(
@@ -57,3 +58,8 @@ def detect_automated_visitors(spark: SparkSession, source: str) -> DataFrame:
 def automated_visitor_report(spark: SparkSession, source: str) -> DataFrame:
     """The crawlers and shared browser ids themselves, each with the reason to suspect it."""
     return automation.automated_visitors(read_events(spark, source))
+
+
+def score_audited_visitors(spark: SparkSession, source: str) -> DataFrame:
+    """Each audited visitor's chance of being automated, learned from the labelled ones."""
+    return automation_scores(*read_tables(spark, source, "audit_events", "visitor_labels"))

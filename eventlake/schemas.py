@@ -90,6 +90,8 @@ ROSTER_ENTRY = schema_of(tenant_id=TEXT, scheduled=FLAG, zone_name=TEXT, retenti
 
 ERASURE_REQUEST = schema_of(request_id=LONG, tenant_id=TEXT, visitor=TEXT, requested_at=INSTANT)
 
+VISITOR_LABEL = schema_of(tenant_id=TEXT, visitor=TEXT, automated=FLAG)
+
 DATASETS = {
     "raw_files": RAW_FILE,
     "raw_lines": RAW_LINE,
@@ -99,4 +101,6 @@ DATASETS = {
     "job_runs": JOB_RUN,
     "tenant_roster": ROSTER_ENTRY,
     "erasure_requests": ERASURE_REQUEST,
+    "audit_events": CURATED_EVENT,
+    "visitor_labels": VISITOR_LABEL,
 }

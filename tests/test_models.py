@@ -222,3 +222,10 @@ def test_the_forecast_learns_from_days_of_any_age(spark):
     rows = [event("A", f"e{n}", day) for day, volume in volumes.items() for n in range(volume)]
     hours = forecast.hourly_forecast(frame(spark, "curated_events", rows), MON)
     assert hours.agg(F.sum("forecast")).first()[0] == pytest.approx(40)
+
+
+def test_automated_visitors_are_recognized_among_those_held_out(spark, large_snapshot):
+    scores = in_pandas(queries.score_audited_visitors(spark, large_snapshot).dropna())
+    automated, flagged = scores.automated[scores.held_out], scores.score[scores.held_out] >= 0.5
+    assert automated[flagged].mean() > 0.8
+    assert flagged[automated].mean() > 0.7
