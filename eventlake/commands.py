@@ -21,11 +21,13 @@ from eventlake.plans.features import build_features, run_days
 from eventlake.plans.ingest import ingest_range, scheduled_tenants
 from eventlake.plans.maintenance import FoldersRemainError
 from eventlake.plans.mirror import mirror_lake
+from eventlake.plans.rewrite import open_lake
 from eventlake.quality import lines
 from eventlake.schemas import CURATED_EVENT, DELIVERED_RECORD
 from eventlake.sketches.distinct import publish_visitor_sketches
 from eventlake.sources.files import literal
 from eventlake.sources.lake import Lake
+from eventlake.sources.tables import days_of
 from eventlake.streaming.ingest import ContinuousIngest, LiveDailyFeatures, RecordRouter, VersionLog
 from eventlake.streaming.tenants import SilenceAlerts, SlidingFeatures
 from eventlake.streaming.visitors import ClickPurchaseJoin, LiveSessions
@@ -120,25 +122,27 @@ def watch(
 
 def land(spark: SparkSession, root: str, records: str) -> None:
     """Export decoded records into the landing zone, adding no copies of those already there."""
-    Lake(spark, root).raw.land(spark.read.schema(DELIVERED_RECORD).parquet(literal(records)))
+    decoded = spark.read.schema(DELIVERED_RECORD).parquet(literal(records))
+    with open_lake(spark, root, filter(None, days_of(decoded, "landing_dt"))) as lake:
+        lake.raw.land(decoded)
 
 
 def quarantine(spark: SparkSession, root: str, days: Period) -> None:
     """Store the records of some landing days that ingest drops, each with its reason."""
-    lake = Lake(spark, root)
-    lines.quarantine(lake.raw.lines(_listed(days)), lake.quarantine)
+    with open_lake(spark, root, _listed(days)) as lake:
+        lines.quarantine(lake.raw.lines(_listed(days)), lake.quarantine)
 
 
 def flatten(spark: SparkSession, root: str, days: Period) -> None:
     """Publish some curated days with the common payload keys as typed columns."""
-    lake = Lake(spark, root)
-    publish_flat(lake.events.read(_listed(days)), lake.flat_events)
+    with open_lake(spark, root, _listed(days)) as lake:
+        publish_flat(lake.events.read(_listed(days)), lake.flat_events)
 
 
 def sketch(spark: SparkSession, root: str, days: Period) -> None:
     """Store the visitor sketches of some curated days, from which any period can be estimated."""
-    lake = Lake(spark, root)
-    publish_visitor_sketches(lake.events.read(_listed(days)), lake.visitor_sketches)
+    with open_lake(spark, root, _listed(days)) as lake:
+        publish_visitor_sketches(lake.events.read(_listed(days)), lake.visitor_sketches)
 
 
 def compact(spark: SparkSession, root: str, days: Period | None = None) -> None:

@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``. Paths within a few batches of edges are followed before the shuffle."""
+    """Each node's ``target``. Paths within a few batches are followed before the shuffle."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_COMBINER)):

@@ -19,6 +19,7 @@ from eventlake.sources.scratch import OwnFolder, materialize, scratch_folder
 
 TASK_LINKS = 250_000
 
+_LEAST_TASKS = 4
 _STEPS_PER_LAP = 10
 _NAME = ["tenant_id", "node"]
 
@@ -89,14 +90,14 @@ class _Graph:
         self.scratch = scratch
         terms = scratch.store(terms, "terms")
         links = terms.where(F.col("other").isNotNull())
-        self._tasks = terms.count() // task_links + 1
+        self._tasks = max(terms.count() // task_links, _LEAST_TASKS)
 
         by_source = terms.groupBy("tenant_id", F.coalesce("other", "node").alias("node"))
         nodes = by_source.agg(
             F.sum(F.when(F.col("other").isNull(), F.col("weight"))).alias("constant"),
             F.ceil(F.count("*") / math.ceil(task_links / 4)).alias("bundles"),
-        )
-        self._nodes = scratch.store(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+        ).withColumn("id", F.monotonically_increasing_id())
+        self._nodes = scratch.store(nodes, "nodes")
         self.start = self._nodes.withColumn("value", F.col("constant"))
 
         sources = self._nodes.selectExpr("tenant_id", "node AS other", "id AS source", "bundles")

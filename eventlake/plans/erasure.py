@@ -25,6 +25,9 @@ from eventlake.sources.whole_files import file_path, paths_of, write_files
 
 logger = logging.getLogger(__name__)
 
+# The endings of files that Spark decompresses when it reads them.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
 # The columns in which a derived table may name a visitor, and how.
 _VISITOR_IN = {
     "visitor": "visitor",
@@ -38,8 +41,8 @@ def erase_visitors(spark: SparkSession, root: str, requests: DataFrame, remove:
 
     Of the curated table only the asking tenants are read, and only partitions with a match are
     rewritten. ``remove`` is called for partitions left without rows, and for the copies of events
-    that stopped jobs left behind. Of the flat events, the quarantine and the live tables, only files
-    with a match are rewritten.
+    that stopped jobs left behind. Of the flat events, the quarantine and the live tables, only
+    files with a match are rewritten.
     """
     with open_lake(spark, root) as lake:
         asked = broadcast_if_small(requests.select(*VISITOR_KEY).distinct())
@@ -66,12 +69,15 @@ def erase_from_landing_zone(spark: SparkSession, root: str, requests: DataFrame)
     """Take the visitors' records out of all landed files, so that no backfill brings them back.
 
     A record counts by its own tenant, whatever its folder and the ending of its file. A file with a
-    match is replaced under its own name, with all its other lines as and where they were.
+    match is replaced under its own name, with all its other lines as and where they were. A match
+    in a compressed file fails the job before it writes.
     """
     with open_lake(spark, root) as lake:
         asked = broadcast_if_small(requests.select(*VISITOR_KEY).distinct())
         matches = _matching_records(lake.raw.text(), asked)
         affected = paths_of(matches)
+        if compressed := [path for path in affected if path.lower().endswith(_COMPRESSED)]:
+            raise ValueError(f"cannot rewrite compressed files, such as {compressed[0]}")
         logger.info("%d landed files hold records to erase", len(affected))
         kept = _without_records(lake.raw.text_of(affected), matches).dropna(subset="line")
         order = ["split", "read_order"]
@@ -82,8 +88,8 @@ def _erase_from_table(lake: HeldLake, table: str, asked: DataFrame) -> None:
     """Files are read one by one, with their own columns, whether or not a stream committed them."""
 
     def read(paths: list[str], source: str = "parquet") -> DataFrame:
-        rows = lake.spark.read.load(list(map(files.literal, paths)), source, recursiveFileLookup=True)
-        return rows.withColumn("path", file_path())
+        reader = lake.spark.read.format(source).option("recursiveFileLookup", True)
+        return reader.load(list(map(files.literal, paths))).withColumn("path", file_path())
 
     folders = [path for path, name in files.children(lake.spark, table).items() if "=" in name]
     if not folders or read(folders, "binaryFile").isEmpty():
@@ -126,8 +132,8 @@ def _without_records(lines: DataFrame, matches: DataFrame) -> DataFrame:
         pairs = zip(matching.to_pylist(), places.to_pylist())
         return pa.array([line and without(line, set(own)) for line, own in pairs], pa.string())
 
-    by_line = broadcast_if_small(matches.groupBy("digest").agg(F.collect_set("place").alias("places")))
-    placed = lines.join(by_line, F.sha2("line", 256) == F.col("digest"), "left")
+    by_line = matches.groupBy("digest").agg(F.collect_set("place").alias("places"))
+    placed = lines.join(broadcast_if_small(by_line), F.sha2("line", 256) == F.col("digest"), "left")
     matched = F.col("places").isNotNull()
     rest = shortened(F.when(matched, F.col("line")), "places")
     return placed.withColumn("line", F.when(matched, rest).otherwise(F.col("line")))

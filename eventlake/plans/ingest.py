@@ -2,7 +2,7 @@
 
 Every job here replaces the partitions that receive rows and no others. A run that finds no record
 at all fails with ``EmptyInputError`` before it writes. A run whose records are all rejected
-succeeds and leaves the stored partitions as they are. Each tenant folder is an attempt in the run log.
+succeeds and leaves the stored partitions as they are. Each tenant folder is a logged attempt.
 """
 
 import logging
@@ -63,7 +63,8 @@ def ingest_folders(
     with RunLog(lake, run_log).attempts(INGEST, folders, lake.lease.since) as outcomes:
         if required:
             require_non_empty(records, required)
-        lake.events.replace_partitions(curate(records if belongs is None else records.where(belongs)))
+        own = records if belongs is None else records.where(belongs)
+        lake.events.replace_partitions(curate(own))
 
         stored = lake.events.read_partitions(folders)
         fresh = stored.where(F.col("_metadata.file_modification_time") >= lake.lease.since)

@@ -1,7 +1,7 @@
 """Leases, by which jobs that know of each other only through the lake keep out of each other's way.
 
-A job first announces what it needs, in a folder of its own, and then looks at all the others. Of two
-jobs that collide at least one sees the other, steps back and tries again. That needs no atomic
+A job first announces what it needs, in a folder of its own, and then looks at all the others. Of
+two jobs that collide at least one sees the other, steps back and tries again. That needs no atomic
 operation of the store, only listings that show what has been written.
 
 A running job keeps renewing its lease. One that was killed holds the others up until it expires.
@@ -29,6 +29,7 @@ LEASE_TIME = timedelta(minutes=5)
 
 # Each entry names something by its path in a hierarchy, and covers all that lies below it.
 Scope = frozenset[tuple[str, ...]]
+EVERYTHING: Scope = frozenset([()])
 
 _RENEWALS_PER_LEASE = 10
 _LONGEST_PAUSE_SECONDS = 2.0
@@ -125,7 +126,8 @@ def _acquire(spark: SparkSession, parent: str, scope: Scope) -> Lease:
         lease.release()
         scope = needed
         if holders:
-            logger.log(logging.INFO if attempt == 1 else logging.DEBUG, "waiting for %s", holders[0])
+            level = logging.INFO if attempt == 1 else logging.DEBUG
+            logger.log(level, "waiting for the job in %s", holders[0])
             time.sleep(random.uniform(0, min(0.1 * attempt, _LONGEST_PAUSE_SECONDS)))
 
 
@@ -136,7 +138,8 @@ def _is_unfinished(spark: SparkSession, folder: str) -> bool:
 
 def _scope_of(spark: SparkSession, folder: str) -> Scope:
     """What a job has announced. If that cannot be read, it may be anything."""
-    return frozenset(map(tuple, json.loads(files.read(spark, f"{folder}/{_SCOPE}") or "[[]]")))
+    announced = files.read(spark, f"{folder}/{_SCOPE}")
+    return frozenset(map(tuple, json.loads(announced))) if announced else EVERYTHING
 
 
 def _covers_any(scope: Scope, others: Scope) -> bool:

@@ -96,9 +96,10 @@ def _apply(lake: HeldLake, changes: DataFrame, features: DataFrame | None = None
         return
     is_new = F.col("path").isNull()
     added = cluster_by_partition(changes.where(is_new).drop("displaced"), PARTITION_KEY)
-    better = broadcast_if_small(changes.where(~is_new).select(*EVENT_KEY, version().alias("better")))
+    better = changes.where(~is_new).select(*EVENT_KEY, version().alias("better"))
     outdated = lake.events.read_files(paths_of(changes)).select("*", file_path())
-    best = outdated.join(better, EVENT_KEY, "left").withColumn("best", F.coalesce("better", version()))
+    compared = outdated.join(broadcast_if_small(better), EVENT_KEY, "left")
+    best = compared.withColumn("best", F.coalesce("better", version()))
     patch_events(lake, added.unionByName(best.select(*EVENT_KEY, "best.*", "path")), features)
 
 

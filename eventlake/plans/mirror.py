@@ -24,7 +24,7 @@ def mirror_lake(spark: SparkSession, root: str, mirror_root: str) -> DataFrame:
     """Copy the partitions whose rows differ, verify them, and report on every partition.
 
     The roots may lie on different file systems, and the source is only read. The ``action`` is
-    ``added``, ``replaced`` or ``kept``, or ``only_in_mirror`` for a partition that the source lacks,
+    ``added``, ``replaced`` or ``kept``, or ``only_in_mirror`` for one that the source lacks,
     which is left as it is. What differs is found from the rows alone, so a rerun needs no state.
     """
     source = Lake(spark, root)

@@ -160,7 +160,7 @@ def record_daily_runs(spark: SparkSession, source: str, day: date = defaults.RUN
 
 
 def overlapping_jobs(spark: SparkSession, source: str, day: date = defaults.TODAY) -> DataFrame:
-    """The features after a day's run, a merge of earlier records and a full recount, all at once."""
+    """The features after a day's run, a merge of earlier records and a recount, all at once."""
     lake = RestoredLake(spark, source, "raw_lines", "curated_events", "daily_features")
     earlier = read_feed(spark, source).where(F.col("landing_dt") < day)
     stored_days = list(lake.events.day_folders().values())

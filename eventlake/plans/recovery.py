@@ -47,7 +47,8 @@ def catch_up(spark: SparkSession, root: str, first: date, last: date) -> DataFra
             ingest_folders(lake, lake.raw.tenant_folders(pending), lake.raw.read(pending))
 
         curated = lake.events.partitions(days)
-        rebuilt = pending | {partition.day for partition in curated - lake.features.partitions(days)}
+        unbuilt = curated - lake.features.partitions(days)
+        rebuilt = pending | {partition.day for partition in unbuilt}
         if rebuilt:
             lake.features.replace_partitions(daily_features(lake.events.read(rebuilt)))
         for mark in inherited:
@@ -113,7 +114,7 @@ def stale_folders(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _open_marks(lake: Lake) -> dict[str, date]:
-    """The days that stopped catch-ups had begun and nobody has finished, by the path of the mark."""
+    """The days that stopped catch-ups had begun and nobody has finished, by their marks."""
     return {
         mark: date.fromisoformat(name.removesuffix(_BEGUN))
         for run in children(lake.spark, lake.catch_up_marks)

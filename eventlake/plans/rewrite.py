@@ -1,8 +1,8 @@
 """Holding a part of a lake, and changing curated partitions from their own rows.
 
-An ingest that stops halfway is simply run again, but a merge or a compaction would have lost its own
-input. So their new rows are first staged in the lake and marked ready. Whichever job next holds one
-of those partitions publishes what a stopped job left ready.
+An ingest that stops halfway is simply run again, but a merge or a compaction would have lost its
+own input. So their new rows are first staged in the lake and marked ready. Whichever job next holds
+one of those partitions publishes what a stopped job left ready.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from eventlake.operators.features import daily_features
 from eventlake.operators.joins import join_on
-from eventlake.plans.leases import Lease, leased
+from eventlake.plans.leases import EVERYTHING, Lease, leased
 from eventlake.schemas import CURATED_EVENT, DAILY_FEATURES, PARTITION_KEY
 from eventlake.sources import files
 from eventlake.sources.folders import Partition
@@ -30,7 +30,6 @@ TARGET_FILE_ROWS = 500_000
 # The folders of a stage that hold copies of events: whole partitions, and single files.
 ROWS, FILES = "rows", "files"
 _SUMMARY, _WITH_FEATURES = "summary", "WITH_FEATURES"
-_ALL_DATA = ("data",)
 
 
 class HeldLake(Lake):
@@ -51,10 +50,9 @@ def open_lake(
     """
 
     def path_of(part: date | Partition) -> tuple[str, ...]:
-        below = [part] if isinstance(part, date) else [part.day, part.tenant or ""]
-        return *_ALL_DATA, *map(str, below)
+        return (str(part),) if isinstance(part, date) else (str(part.day), part.tenant or "")
 
-    scope = frozenset([_ALL_DATA] if parts is None else map(path_of, parts))
+    scope = EVERYTHING if parts is None else frozenset(map(path_of, parts))
     with leased(spark, Lake(spark, root).staging, scope) as lease:
         lake = HeldLake(spark, root, lease)
         for stage in lease.orphans:

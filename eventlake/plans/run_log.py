@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.plans.leases import leased
+from eventlake.plans.leases import EVERYTHING, leased
 from eventlake.schemas import JOB_RUN
 from eventlake.sources import files
 from eventlake.sources.folders import Partition
@@ -17,14 +17,13 @@ from eventlake.sources.writing import parquet_bytes
 
 INGEST, FEATURES = "ingest", "features"
 
-_NUMBERING = frozenset([("run log",)])
-
 
 class RunLog:
     """The log in a folder, by default the lake's own. Until first written, it reads as empty."""
 
     def __init__(self, lake: Lake, path: str | None = None):
-        self._spark, self._staging, self._path = lake.spark, lake.staging, path or lake.run_log
+        self._spark, self._path = lake.spark, path or lake.run_log
+        self._leases = f"{lake.root}/_run_log_leases"
 
     def read(self) -> DataFrame:
         """All attempts, including those that a scheduler has added."""
@@ -44,7 +43,7 @@ class RunLog:
         file = f"{self._path}/attempts-{uuid4().hex}.parquet"
         written: dict[Partition, int] = {}
         shared = {"job": job, "try_number": 1, "state": "running", "started_at": started_at}
-        with leased(self._spark, self._staging, _NUMBERING):
+        with leased(self._spark, self._leases, EVERYTHING):
             last_id = self.read().agg(F.max("attempt_id")).first()[0] or 0
             rows = {
                 run: {"attempt_id": number, "run_date": run.day, "tenant_id": run.tenant, **shared}
@@ -58,7 +57,7 @@ class RunLog:
             for run, row in rows.items():
                 state = "success" if run in written else "failed"
                 row.update(state=state, ended_at=ended_at, rows_written=written.get(run, 0))
-            with leased(self._spark, self._staging, _NUMBERING):
+            with leased(self._spark, self._leases, EVERYTHING):
                 files.put(self._spark, file, parquet_bytes(rows.values(), JOB_RUN))
 
 

@@ -167,17 +167,19 @@ WHERE scheduled AND tenant_id <> ''
 RECORD_DAILY_RUNS = f"""
 WITH written AS {curated(LANDED, _own_records_of(_SCHEDULED_FOLDERS))},
 built AS (
-    SELECT tenant_id FROM written UNION SELECT tenant_id FROM curated_events WHERE dt = '{RUN_DATE}'),
+    SELECT tenant_id FROM written
+    UNION SELECT tenant_id FROM curated_events WHERE dt = '{RUN_DATE}'),
 attempts AS (
     SELECT job, run_date, tenant_id, state, NULL::BIGINT AS rows, attempt_id AS place FROM job_runs
     UNION ALL
     SELECT 'ingest', run_date, tenant_id,
-        if(EXISTS (FROM {LINE_RECORDS} WHERE landing_dt = run_date AND landing_tenant = f.tenant_id),
-            'success', 'failed'),
+        if(EXISTS (FROM {LINE_RECORDS}
+            WHERE landing_dt = run_date AND landing_tenant = f.tenant_id), 'success', 'failed'),
         (SELECT count(*) FROM written w WHERE w.tenant_id = f.tenant_id), NULL
     FROM ({_SCHEDULED_FOLDERS}) f
     UNION ALL
-    SELECT 'features', DATE '{RUN_DATE}', NULL, if(count(*) > 0, 'success', 'failed'), count(*), NULL
+    SELECT 'features', DATE '{RUN_DATE}', NULL,
+        if(count(*) > 0, 'success', 'failed'), count(*), NULL
     FROM built)
 SELECT job, run_date, tenant_id, count(*) AS attempt_count,
     last(state ORDER BY place NULLS LAST) AS last_state,

@@ -28,7 +28,8 @@ class Partition(NamedTuple):
 def partition_of(day_folder: str, tenant_folder: str) -> Partition:
     """The partition that the folder names ``dt=D`` and ``tenant_id=T`` stand for."""
     day, tenant = (name.partition("=")[2] for name in (day_folder, tenant_folder))
-    return Partition(date.fromisoformat(day), None if tenant in ("", NULL_FOLDER) else unquote(tenant))
+    named = tenant not in ("", NULL_FOLDER)
+    return Partition(date.fromisoformat(day), unquote(tenant) if named else None)
 
 
 def day_folders(

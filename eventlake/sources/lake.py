@@ -44,7 +44,7 @@ class Lake:
         return [self.flat_events, self.quarantine, *live]
 
     def landed(self, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
-        """The files of some landing days, and their lines without numbers. No other day is listed."""
+        """The files and the lines of some landing days. On a lake, no other day is listed."""
         if files.exists(self.spark, self.flat_table("raw_lines")):
             wanted = F.col("landing_dt").isin(list(days))
             return self.read("raw_files").where(wanted), self.read("raw_lines").where(wanted)

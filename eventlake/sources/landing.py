@@ -76,7 +76,7 @@ class LandingZone:
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The lines of all files without their line ends, numbered within each file from 1."""
-        scan = self.text(days).drop("path").withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+        scan = self.text(days).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
         numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
         return numbered.select(*RAW_LINE.names)
 

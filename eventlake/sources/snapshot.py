@@ -56,7 +56,7 @@ class RestoredLake(Lake):
         write_side_by_side(spark, writes)
 
     def restore_named_files(self, lines: DataFrame) -> None:
-        """Lay out ``raw_lines`` file by file, with names and order, where a job depends on those."""
+        """Lay out ``raw_lines`` file by file, with names and order, for jobs that need those."""
         escaped = F.replace(F.url_encode(empty_to_null("landing_tenant")), F.lit("+"), F.lit("%20"))
         day, tenant = F.concat(F.lit("dt="), "landing_dt"), F.concat(F.lit("tenant_id="), escaped)
         path = F.concat_ws("/", F.lit(self.raw.path), day, tenant, "file_name").alias("path")

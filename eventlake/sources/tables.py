@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
 from urllib.parse import unquote
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ class PartitionedTable:
         targets = {}
         for (day, tenant, replaces), paths in groupby(staged, lambda path: path.split("/")[-4:-1]):
             target = existing.get(folders.partition_of(day, tenant), f"{self.path}/{day}/{tenant}")
-            names = {path: f"part-{uuid4()}.parquet" for path in paths}
+            names = {path: _new_name(path) for path in paths}
             if (replaced := replaces.partition("=")[2]) != folders.NULL_FOLDER:
                 # The last piece of a file takes its place, so it is still the last after a stop.
                 names[max(names)] = unquote(replaced)
@@ -120,3 +120,8 @@ def days_of(rows: DataFrame, column: str) -> set[date]:
 def partitions_of(rows: DataFrame, columns: list[str] = PARTITION_KEY) -> set[Partition]:
     """The tenant days that occur among rows: one entry per folder, however many rows there are."""
     return {Partition(*row) for row in rows.select(*columns).distinct().collect()}
+
+
+def _new_name(staged: str) -> str:
+    """The same name on every try, so that a move that stopped after its copy doubles nothing."""
+    return f"part-{uuid5(NAMESPACE_URL, staged.rpartition('/replaces=')[2])}.parquet"

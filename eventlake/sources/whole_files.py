@@ -33,9 +33,9 @@ def write_files(
 ) -> None:
     """Make the rows with each ``path`` the whole content of that file, which may be none.
 
-    Given an ``order`` they are lines of text, and otherwise rows of Parquet. Each file is written by
-    one task, into the folder ``name`` of a stage on the same file system, and then moved into place.
-    So a stop leaves every file either as it was or as it should be.
+    Given an ``order`` they are lines of text, and otherwise rows of Parquet. Each file is written
+    by one task, into the folder ``name`` of a stage on the same file system, and then moved into
+    place. So a stop leaves every file either as it was or as it should be.
     """
     spark, folder = rows.sparkSession, f"{stage.path}/{name}"
     by_file = rows.withColumn("_file", F.sha2("path", 256)).repartition("_file")

@@ -44,8 +44,8 @@ def cluster_by_partition(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Bring each partition's rows together, in as many pieces as its own size calls for.
 
     A piece has about Spark's advisory partition size. So a small partition becomes one file, and
-    the largest tenant's day is still written by many tasks. Sizes are taken from every column, which
-    lets Spark reuse a shuffle that made the rows instead of making them twice.
+    the largest tenant's day is still written by many tasks. Sizes are taken from every column,
+    which lets Spark reuse a shuffle that made the rows instead of making them twice.
 
     Fails, naming the value, if a partition's folder name would be too long for a file system.
     """
@@ -100,5 +100,5 @@ def _refuse_long_name(key: str) -> Column:
     """Null, or an error if the folder of a partition value cannot be made."""
     value = F.col(key).cast("string")
     size = len(key) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    message = F.format_string(f"this {key} is too long for a folder name: %s", F.left(value, F.lit(99)))
+    message = F.format_string(f"this {key} is too long for a folder name: %.300s", value)
     return F.when(size > _MAX_NAME_BYTES, F.raise_error(message))

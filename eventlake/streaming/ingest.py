@@ -67,9 +67,9 @@ class ContinuousIngest(StreamJob):
 class LiveDailyFeatures(StreamJob):
     """Keeps the feature table of the lake in the job's folder current, without a curated table.
 
-    The time and type of each winning version are logged. A batch looks up only its own events there,
-    adds the new winners to the counts and subtracts those that they displace. These changes are
-    stored by batch, so a replay replaces them instead of applying them twice.
+    The time and type of each winning version are logged. A batch looks up only its own events
+    there, adds the new winners to the counts and subtracts those that they displace. These changes
+    are stored by batch, so a replay replaces them instead of applying them twice.
     """
 
     columns = [name for name in _LANDED if name != "payload"]

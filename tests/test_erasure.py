@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,11 +24,12 @@ def test_the_visitor_is_in_no_file_of_any_table_afterwards(spark, tmp_path, caps
 
     def tables_naming(visitor: str) -> set[str]:
         texts = {path: path.read_text() for path in tmp_path.rglob("*.json")}
-        texts |= {p: str(pq.ParquetFile(p).read().to_pylist()) for p in tmp_path.rglob("*=*/*.parquet")}
+        for path in tmp_path.rglob("*=*/*.parquet"):
+            texts[path] = str(pq.ParquetFile(path).read().to_pylist())
         return {str(path).partition("=")[0] for path, text in texts.items() if visitor in text}
 
-    for who in ("leaver", "stayer"):
-        lake.put(MON, "A", *(record("A", who[0] + k, kind=k, visitor=who) for k in ("click", "purchase")))
+    for who, kind in product(["leaver", "stayer"], ["click", "purchase"]):
+        lake.put(MON, "A", record("A", who[0] + kind, kind=kind, visitor=who))
     late_pair = [record("A", "late", visitor=who) for who in ("leaver", "stayer")]
     lake.put(TUE, "A", record("A", "alone", TUE, visitor="leaver"), json.dumps(late_pair))
     for command in ("run", "flatten", "quarantine"):

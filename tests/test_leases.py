@@ -15,8 +15,6 @@ from eventlake.plans.rewrite import open_lake
 from eventlake.sources.folders import Partition
 from tests.lakes import MON, TUE, delivery, event, frame, record
 
-EVERYTHING = frozenset([()])
-
 
 def test_only_one_job_at_a_time_holds_a_partition(spark, lake):
     holders, scopes = [], [None, [MON], [Partition(MON, "A")], [Partition(MON, "A"), TUE]]
@@ -64,7 +62,7 @@ def test_a_running_merge_is_left_alone_and_holds_up_only_its_partitions(spark, l
 def test_a_killed_job_holds_others_up_only_until_its_lease_expires(spark, lake, monkeypatch):
     monkeypatch.setattr(leases, "LEASE_TIME", timedelta(seconds=4))
     lake.put(MON, "A", record("A", "e1"))
-    never_renewed = leases.Lease(spark, lake.staging, EVERYTHING)
+    never_renewed = leases.Lease(spark, lake.staging, leases.EVERYTHING)
     run_days(spark, lake.root, MON)
     started_at = lake.read("job_runs").toArrow()["started_at"][0].as_py()
     assert started_at - never_renewed.since >= leases.LEASE_TIME

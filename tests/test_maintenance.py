@@ -98,5 +98,5 @@ def test_erasure_leaves_no_trace_in_any_file(spark, lake, stopped_in):
     assert lake.event_keys() == [(*partition, "stays") for partition in partitions]
     assert lake.feature_rows() == [(*partition, 1, 0, 0, 0.0) for partition in partitions]
     assert untouched < lake.files_of()
-    for path in Path(lake.root).rglob("*.parquet"):
+    for path in filter(Path.is_file, Path(lake.root).rglob("*.parquet")):
         assert "erased" not in pq.ParquetFile(path).read().to_pydict().get("event_id", [])

@@ -85,7 +85,8 @@ def test_a_large_file_with_a_checksum_is_replaced_by_its_pieces_through_a_stop(s
     writer = rows.write.option("parquet.block.size", 4096).partitionBy("dt", "tenant_id")
     writer.parquet(lake.events.path)
     revision = [delivery(record("a:%", "7", clock="11:00:00", kind="click"))]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), stopped_while_moving(1):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "8k"}
+    with session_settings(spark, small_splits), stopped_while_moving(1):
         merge(lake, revision)
     merge(lake, revision)
     assert len(lake.files_of("events/")) > 1

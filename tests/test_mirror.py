@@ -10,7 +10,7 @@ from eventlake.plans.merge import upsert_events
 from eventlake.plans.mirror import MirrorError, mirror_lake
 from eventlake.sources.tables import PartitionedTable
 from tests.comparing import assert_same_table, sorted_rows
-from tests.lakes import MON, SmallLake, delivery, event, frame, record, stopped_while_replacing
+from tests.lakes import MON, SmallLake, at, delivery, event, frame, record, stopped_while_replacing
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_only_differing_partitions_are_copied_even_through_a_stop(spark, lake, m
     root, mirror = mounted
     lake.store(event("same", "e1"), event("same", "e2"), event("007", "e1"), event(None, "e1"))
     build_features(spark, lake.root, MON)
-    a_microsecond_off = event("007", "e1", clock="10:00:00.000001") | {"event_ts": f"{MON}T10:00:00Z"}
+    a_microsecond_off = event("007", "e1") | {"event_ts_ts": at(MON, "10:00:00.000001")}
     mirror.store(event("same", "e2"), a_microsecond_off, event("stray", "e1"))
     mirror.store(event("same", "e1"))
     untouched = lake.files_of() | mirror.files_of("tenant_id=s")

@@ -103,7 +103,8 @@ def test_the_pairs_of_a_busy_key_are_made_by_many_tasks(spark):
 def test_a_row_that_is_repeated_very_often_is_expanded_by_many_tasks(spark):
     rows = spark.range(1, 4).selectExpr("id", "IF(id = 3, 500001, id) AS size")
     numbered = count_up(rows, F.col("size"), "n")
-    summary = numbered.groupBy("id").agg(F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n"))
+    figures = F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n")
+    summary = numbered.groupBy("id").agg(*figures)
     assert sorted(summary.collect()) == [(key, n, n, 1, n) for key, n in rows.collect()]
     assert largest_task_share(numbered) < 0.3
 

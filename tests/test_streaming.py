@@ -88,7 +88,8 @@ def test_a_later_batch_writes_no_more_than_the_first(spark, tmp_path, job):
     feed, written, seen = Feed(spark, tmp_path, job, "raw_events"), [], set()
     for batch in range(4):
         feed.send(*(delivery(record("A", f"e{batch}-{number}")) for number in range(1000)))
-        stored = {(path, path.stat().st_mtime_ns) for path in Path(feed.job.folder).rglob("*.parquet")}
+        paths = Path(feed.job.folder).rglob("*.parquet")
+        stored = {(path, path.stat().st_mtime_ns) for path in paths}
         written.append(sum(pq.read_metadata(path).num_rows for path, _ in stored - seen))
         seen = stored
     assert written == [written[0]] * 4 and written[0] <= 1002
