@@ -54,9 +54,9 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A model that has not seen a quarter of the folder's labels, by which it can be measured."""
-    labels = read_table(spark, folder, "labels")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     return ToxicityModel.fit(docs, labels.where(~in_fold(*TOXICITY_HELD_OUT)))
 
 
@@ -81,13 +81,14 @@ def shard_plan(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, shards).withColumn("grown_shard", shard_of("doc_id", shards + 1))
+    assigned = assign_shards(described, shards)
+    return assigned.withColumn("grown_shard", shard_of("doc_id", shards + 1))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, with the terms and the nearest example behind it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity_model(spark, docs, folder).score(docs)
+    scored = toxicity_model(spark, folder).score(docs)
     return scored.select(
         "doc_id",
         in_fold(*TOXICITY_HELD_OUT).alias("held_out"),

@@ -13,6 +13,8 @@ from eventlake.llm.text import Words, without_punctuation
 
 STEM_LENGTHS = (3, 4, 5, 6)
 
+_STEM_MARK = "-"
+
 
 class TermCounts(NamedTuple):
     """How often text ``texts[i]`` holds the term ``vocabulary[terms[i]]``, in order of text."""
@@ -50,6 +52,17 @@ class TermCounts(NamedTuple):
         return weights / np.sqrt(np.bincount(self.texts, weights**2))[self.texts]
 
 
+def beyond_longer_terms(counts: dict[str, list[int]]) -> dict[str, np.ndarray]:
+    """Each term's counts, less those of the longer terms that it is a stem of, down to zero."""
+    own = {term: np.array(each) for term, each in counts.items()}
+    for term, each in counts.items():
+        word = term.removesuffix(_STEM_MARK)
+        stems = (word[:length] + _STEM_MARK for length in STEM_LENGTHS if length < len(word))
+        if nearest := max(counts.keys() & stems, key=len, default=None):
+            own[nearest] = np.maximum(own[nearest] - each, 0)
+    return own
+
+
 def _forms(words: pa.Array) -> pa.Array:
     """The words, and then their stems of each length; null where a word is too short."""
     lengths = pc.utf8_length(words)
@@ -57,4 +70,5 @@ def _forms(words: pa.Array) -> pa.Array:
         pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
         for length in STEM_LENGTHS
     )
-    return pa.concat_arrays([words, *(pc.binary_join_element_wise(s, "-", "") for s in stems)])
+    marked = (pc.binary_join_element_wise(stem, _STEM_MARK, "") for stem in stems)
+    return pa.concat_arrays([words, *marked])

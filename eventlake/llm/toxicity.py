@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.block_max import BlockMaxIndex
 from eventlake.llm.frames import packed, with_fields
-from eventlake.llm.terms import TermCounts
+from eventlake.llm.terms import TermCounts, beyond_longer_terms
 from eventlake.llm.text import offsets_of, over_texts, shingle_sets, slices, struct_of
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.sources.scratch import scratch_folder
@@ -33,7 +33,7 @@ _NEIGHBOUR = "struct<doc_id: long, toxic: boolean, cosine: double>"
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from a bounded sample of the labelled documents, chosen by hash of their ids.
+    """The model learns from a bounded sample of the labelled documents, chosen by hash of id.
 
     The sample has at most ``max_examples`` documents and ``max_postings`` vector entries, which
     bounds the index that every task gets. A term must be ``min_lift`` times as common in toxic
@@ -150,7 +150,7 @@ def _tallies(neighbours: Column) -> tuple[Column, Column]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The sample. Texts with the same least shingle hash are mostly copies, and only one is kept."""
+    """The sample. Texts with the same least shingle hash are mostly copies, so only one is kept."""
 
     def least_shingle(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sets(texts, 3)
@@ -170,7 +170,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _telling_terms(
     examples: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
 ) -> pa.Array:
-    """The terms that toxic examples hold significantly more often, by Dunning's likelihood ratio."""
+    """The terms that toxic examples hold significantly more often, by their likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, labels in batches:
@@ -185,7 +185,11 @@ def _telling_terms(
         parts = (F.when(n > 0, n * F.log(n / (some + others))).otherwise(0) for n in (some, others))
         return sum(parts)
 
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
+    def lifted(in_toxic: Column | int, in_clean: Column | int) -> Column | bool:
+        return in_toxic * clean >= settings.min_lift * in_clean * toxic
+
+    labelled = examples.select("text", "toxic")
+    counted = labelled.mapInArrow(count, "term string, toxic long, clean long")
     totals = counted.groupBy("term").sum().toDF(*counted.columns)
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     statistic = 2 * (
@@ -193,9 +197,11 @@ def _telling_terms(
         + log_likelihood(toxic - in_toxic, clean - in_clean)
         - log_likelihood(F.lit(toxic), F.lit(clean))
     )
-    lifted = in_toxic * clean >= settings.min_lift * in_clean * toxic
-    telling = totals.where(lifted & (statistic >= _SIGNIFICANT)).orderBy(-statistic, "term")
-    return telling.limit(settings.max_terms).select("term").toArrow()["term"].combine_chunks()
+    telling = totals.where(lifted(in_toxic, in_clean) & (statistic >= _SIGNIFICANT))
+    best = telling.orderBy(-statistic, "term").limit(settings.max_terms).collect()
+    # A stem that owes its lift to longer terms would only add the clean words that start alike.
+    own = beyond_longer_terms({term: holders for term, *holders in best})
+    return pa.array([term for term, holders in own.items() if lifted(*holders)], pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -79,9 +79,20 @@ def test_neighbours_have_the_greatest_tf_idf_cosines(spark):
     assert [row.score > 0.9 for row in rows] == [row.doc_id % 5 == 0 for row in rows]
 
 
+def test_a_stem_counts_only_if_it_tells_more_than_its_words(spark):
+    # One made-up insult starts like a harmless word, and another has ever new endings.
+    added = {n: f"orbital{n}" if n % 10 else "zugger" for n in range(0, 400, 5)}
+    added |= dict.fromkeys(range(1, 400, 50), "zugzwang")
+    docs = numbered(spark, [f"{prose(n, 40)} {added.get(n, '')}" for n in range(400)])
+    model = ToxicityModel.fit(docs, labels_of(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
+    found = model.score(numbered(spark, ["zugzwang", "zugger", "orbitalish"])).collect()
+    assert [(bool(row.terms), row.score > 0.9) for row in found] == [(0, 0), (1, 1), (1, 1)]
+
+
 def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, large_snapshot):
     labels = queries.read_table(spark, large_snapshot, "labels")
-    held_out = queries.toxicity_scores(spark, large_snapshot).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, large_snapshot)
+    held_out = scores.where("held_out").join(labels, "doc_id")
     score, predicted, toxic = np.array(held_out.select("score", "predicted", "toxic").collect()).T
     assert toxic[predicted == 1].mean() > 0.88
     assert predicted[toxic == 1].mean() > 0.88
@@ -92,7 +103,7 @@ def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, large_s
 def test_odd_rows_odd_labels_and_other_columns(spark):
     docs, labels = labelled_corpus(spark)
     odd = documents(spark, [*ODD_ROWS, (1000, f"{LONG_TEXT} ZUG, gak!")])
-    odd_labels = labels_of(spark, [(None, 1), (1, None), (5, 0), (5, 1), (12345, 1), (2**63 - 1, 0)])
+    odd_labels = labels_of(spark, [(None, 1), (1, None), (5, 0), (5, 1), (999, 1), (2**63 - 1, 0)])
     model = ToxicityModel.fit(
         with_clashing_columns(docs.union(odd)), with_clashing_columns(labels.union(odd_labels))
     )
