@@ -39,7 +39,8 @@ class BlockMaxIndex(NamedTuple):
         blocks = vectors // BLOCK_SIZE
         firsts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         term_offsets = np.searchsorted(terms[firsts], np.arange(term_count + 1))
-        maxima, posting_offsets = np.maximum.reduceat(weights, firsts), np.append(firsts, len(terms))
+        maxima = np.maximum.reduceat(weights, firsts)
+        posting_offsets = np.append(firsts, len(terms))
         return cls(term_offsets, blocks[firsts], maxima, posting_offsets, vectors, weights)
 
     def nearest(

@@ -51,7 +51,7 @@ def find_contamination(
     but is not listed. A benchmark of more than ``part_bytes`` is searched for in parts of about
     that size, with one more pass over the documents for each.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / part_bytes)
 
@@ -180,6 +180,7 @@ def _merged(spans: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         longer = last.withField("end", F.greatest(last["end"], span["end"]))
         extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
+        touches = span["start"] <= last["end"]
+        return F.when(touches, extended).otherwise(F.array_append(merged, span))
 
     return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)

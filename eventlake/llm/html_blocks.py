@@ -50,7 +50,7 @@ class Block(NamedTuple):
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to single spaces."""
+    """The blocks in page order, with references decoded and white space reduced to one space."""
     reader = _BlockReader()
     # The added tag ends whatever text a page breaks off in.
     reader.feed(_ENDLESS_REFERENCE.sub("�", html) + "<br>")

@@ -105,8 +105,8 @@ def _in_shards(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     )
     parsed = located.select("page_id", "url", "host", blocks.alias("blocks"))
     shard = F.pmod(F.xxhash64("page_id", "url", "content"), "shards")
-    hosted = parsed.withColumn("content", F.xxhash64("blocks")).join(broadcast_if_small(hosts), "host")
-    return hosted.withColumn("shard", shard)
+    hosted = parsed.join(broadcast_if_small(hosts), "host")
+    return hosted.withColumn("content", F.xxhash64("blocks")).withColumn("shard", shard)
 
 
 def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
@@ -164,14 +164,16 @@ class _Shard:
         """The uses and pages of each repeat. A row without one has the rest of its slot's uses."""
         names = self._names()
         places = pc.index_in(names, repeats).fill_null(-1).to_numpy()
-        examples, uses, pages, originals = self._tally(np.flatnonzero(places >= 0), places[places >= 0])
+        found = np.flatnonzero(places >= 0)
+        examples, uses, pages, originals = self._tally(found, places[found])
         counted = {"repeat": names[examples], "uses": uses, "pages": pages, "originals": originals}
 
         _, firsts, slot_of_block = np.unique(self._slots, return_index=True, return_inverse=True)
         rest = np.bincount(slot_of_block[self._block_of_window[places < 0]], minlength=len(firsts))
+        parts = [(self._block_of_window[examples], counted), (firsts, {"uses": rest})]
         tables = [
             pa.table({"slot": self._slots[blocks], "zone": self._zones[blocks], **figures})
-            for blocks, figures in [(self._block_of_window[examples], counted), (firsts, {"uses": rest})]
+            for blocks, figures in parts
         ]
         return pa.concat_tables(tables, promote_options="default")
 
@@ -217,7 +219,7 @@ class _Shard:
         return self._windows.hashes().view(np.int64)
 
     def _tally(self, windows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per group of equal windows: one of them, their number, their pages and different pages."""
+        """Per group of equal windows: one of them, their number, their pages, different pages."""
         _, firsts, groups, uses = np.unique(groups, True, True, True)
         pages = owners_of(self._block_offsets)[self._block_of_window[windows]]
         groups, pages = np.divmod(np.unique(groups * len(self._pages) + pages), len(self._pages))

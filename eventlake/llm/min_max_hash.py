@@ -53,7 +53,7 @@ class MinMaxHash:
         return np.vstack([minima, maxima])
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``n_shingles`` and its ``buckets``, one per band. No words give no buckets."""
+        """Each text's ``n_shingles`` and its ``buckets``, one per band. A blank text has none."""
         hashes, offsets = shingle_sets(texts, self.shingle_words)
         sizes = np.diff(offsets)
         signatures = self.signatures(hashes, offsets[:-1][sizes > 0])

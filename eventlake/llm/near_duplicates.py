@@ -106,7 +106,8 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of every node that has a link."""
     members = scratch.store(_shared_buckets(nodes, scratch), "members")
-    texts = scratch.store(_texts_of(docs, nodes.join(members, "node", "left_semi"), method), "texts")
+    candidates = nodes.join(members, "node", "left_semi")
+    texts = scratch.store(_texts_of(docs, candidates, method), "texts")
 
     hubs = members.groupBy("bucket").agg(F.max_by("node", "centrality").alias("other"))
     labels = connected_components(_confirmed(join_on(members, hubs, ["bucket"]), texts, method))
@@ -142,7 +143,8 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, method: MinMaxHash) -> DataFram
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    own_if_unlinked = F.coalesce("component", "node")
+    return rows.join(labels, "node", "left").withColumn("component", own_if_unlinked)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:

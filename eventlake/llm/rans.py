@@ -32,7 +32,7 @@ class CorruptBlockError(ValueError):
 
 
 def quantized(counts: np.ndarray) -> np.ndarray:
-    """Frequencies in proportion to counts that sum to ``2 ** SCALE_BITS``; at least 1 if counted."""
+    """Frequencies in proportion to counts that sum to ``2 ** SCALE_BITS``; none is lost."""
     seen = counts > 0
     spare = 2**SCALE_BITS - seen.sum()
     if spare < 0:

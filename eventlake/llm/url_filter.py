@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = located.withColumn("address", F.concat("host", "path"))
     addresses = materialize(located.groupBy("address").agg(F.count("*").alias("urls")))
 
-    candidates = _tokenized(addresses).join(broadcast_if_small(rule_index(rules, addresses)), "token")
+    index = broadcast_if_small(rule_index(rules, addresses))
+    candidates = _tokenized(addresses).join(index, "token")
     fitting = candidates.where(F.regexp_like("address", "pattern"))
     best = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best")
     decided = fitting.groupBy("address").agg(best).select("address", "best.rule", "best.verdict")

@@ -56,7 +56,8 @@ def test_hits_are_those_of_a_plain_search(spark, part_bytes):
 
     def text(seed: int) -> str:
         quoted = chance.choice(items)[1].split()[chance.randrange(3) :]
-        return f"{prose(seed, seed % 40, 10)} {'-'.join(quoted).upper()}. {prose(-seed, seed % 3, 4)}"
+        before, after = prose(seed, seed % 40, 10), prose(seed + 1, seed % 3, 4)
+        return f"{before} {'-'.join(quoted).upper()}. {after}"
 
     docs = numbered(spark, [text(seed) for seed in range(1000, 1300)])
     found = find_contamination(docs, benchmark(spark, items), part_bytes=part_bytes)

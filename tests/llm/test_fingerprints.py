@@ -51,7 +51,8 @@ def test_a_fingerprint_is_the_low_bits_of_the_densified_bins(spark):
         return least[own if own in least else next(other for other in walk if other in least)]
 
     found = with_fingerprints(numbered(spark, [text]), Fingerprinter(bins=bins, bits=8)).first()
-    assert list(found.fingerprint) == [scramble(densified(n) ^ scramble(n)) % 256 for n in range(bins)]
+    expected = bytes(scramble(densified(n) ^ scramble(n)) % 256 for n in range(bins))
+    assert found.fingerprint == expected
 
 
 def test_equal_blank_and_unrelated_texts(spark):

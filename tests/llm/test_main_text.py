@@ -46,7 +46,8 @@ def test_suffixes_are_sorted_to_the_depth(depth):
 def test_repetition_alone_finds_the_boilerplate_however_the_host_is_split(spark, shard_pages):
     articles = [f"{prose(1000 + n, 80)} {prose(5000 + n % 4, 10)} end{n}" for n in range(700)]
     rules = BoilerplateRules(trust_markup=False, shard_pages=shard_pages)
-    assert texts_on_one_host(spark, list(map(unmarked_page, range(700), articles)), rules) == articles
+    sources = list(map(unmarked_page, range(700), articles))
+    assert texts_on_one_host(spark, sources, rules) == articles
 
 
 def test_copies_and_other_hosts_do_not_make_boilerplate(spark):

@@ -23,7 +23,7 @@ from tests.llm.corpora import (
 
 
 def corpus(spark, **sizes: int):
-    sources = [name if name != "none" else None for name, size in sizes.items() for _ in range(size)]
+    sources = [name if name != "none" else None for name in Counter(sizes).elements()]
     rows = [(number, "text", source) for number, source in enumerate(sources)]
     return table(spark, rows, doc_id="int64", text="string", source="string")
 

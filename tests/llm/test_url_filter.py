@@ -7,7 +7,14 @@ import pytest
 
 from eventlake.llm import queries
 from eventlake.llm.url_filter import ALLOW, BLOCK, drop_blocked, judge_urls, rule_index, rule_table
-from tests.llm.corpora import CLASHING, by_id, own_columns, runs_python, table, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING,
+    by_id,
+    own_columns,
+    runs_python,
+    table,
+    with_clashing_columns,
+)
 
 
 def pages(spark, urls):
