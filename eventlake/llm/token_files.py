@@ -27,6 +27,8 @@ from eventlake.sources.writing import writer_of
 
 BLOCK_TOKENS = 2**21
 
+# The more bytes of text are encoded together, the more of their pieces are repeats.
+_ENCODED_AT_ONCE = 40 * 2**20
 _BLOCK = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, data binary"
 )
@@ -64,7 +66,7 @@ class TokenFiles:
         encoder = TextEncoder(tokenizer_file)
         if not 0 <= end_id < encoder.id_count:
             raise ValueError(f"the tokenizer has no id {end_id}")
-        ids = over_texts(F.make_valid_utf8("text"), encoder, "binary")
+        ids = over_texts(F.make_valid_utf8("text"), encoder, "binary", _ENCODED_AT_ONCE)
         tokenized = docs.select(
             (F.col("doc_id") if order is None else order).alias("order"),
             F.monotonically_increasing_id().alias("row"),

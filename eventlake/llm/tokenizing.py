@@ -4,17 +4,15 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from eventlake.llm.text import binaries_of, bytes_of, offsets_of
+from eventlake.llm.text import binaries_of, bytes_of, offsets_of, slices
 
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
 _PIECES_PER_CALL = 64
 # In UTF-8, the last byte but one of every white space character outside ASCII.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
@@ -24,7 +22,7 @@ class TextEncoder:
     """Gives each text's ids as bytes of ``id_type``, without special tokens around them.
 
     A byte-level tokenizer never joins a word with the white space or punctuation after it. For
-    those, texts are cut there, and a task has the library encode each distinct piece once. The ids
+    those, texts are cut there, and the library encodes each distinct piece of a batch once. The ids
     are the same as for the whole text, which is what any other kind of tokenizer is given.
     """
 
@@ -34,21 +32,29 @@ class TextEncoder:
         self._by_pieces = _keeps_words_apart(definition)
         in_added_tokens = "".join(token["content"] for token in definition.get("added_tokens", []))
         self._marks = "".join(mark for mark in string.punctuation if mark not in in_added_tokens)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
         self.id_count = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._by_pieces:
-            ids, offsets = self._ids(texts.to_pylist(), in_pieces=False)
-            return binaries_of(ids, offsets * ids.itemsize)
-
-        data, offsets = bytes_of(texts)
-        cuts = _piece_offsets(data, offsets, self._marks)
-        pieces = binaries_of(data, cuts).view(pa.string()).dictionary_encode()
-        ids, id_offsets = bytes_of(self._of_pieces(pieces.dictionary).take(pieces.indices))
-        return binaries_of(ids, id_offsets[np.searchsorted(cuts, offsets)])
+            return self._of_whole(texts)
+
+        pieces, firsts = [], []
+        for part in slices(texts):
+            data, offsets = bytes_of(texts[part])
+            cut = _cuttable(data, self._marks)
+            cut[offsets] = True
+            cuts = np.flatnonzero(cut)
+            pieces.append(binaries_of(data, cuts))
+            firsts.append(np.searchsorted(cuts, offsets))
+        distinct = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        ids_of_piece = self._of_pieces(distinct.dictionary)
+
+        encoded = []
+        for start, own in zip(offsets_of(list(map(len, pieces))), firsts):
+            ids, offsets = bytes_of(ids_of_piece.take(distinct.indices.slice(start, own[-1])))
+            encoded.append(binaries_of(ids, offsets[own]))
+        return pa.concat_arrays(encoded)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,34 +64,27 @@ class TextEncoder:
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """The bytes of text that each id stands for: a byte-level token has a character for each."""
+        """The bytes of text behind each id: a byte-level token has one character for each."""
         vocabulary = self._tokenizer.get_vocab()
         sizes = np.zeros(self.id_count, np.int64)
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
-    def _ids(self, inputs: list, in_pieces: bool) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        lists = [encode([each], in_pieces, add_special_tokens=False)[0].ids for each in inputs]
-        ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-        return ids, offsets_of(list(map(len, lists)))
+    def _of_whole(self, texts: pa.Array) -> pa.Array:
+        def ids_of(text: str) -> bytes:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, self.id_type).tobytes()
+
+        return pa.array(list(map(ids_of, texts.to_pylist())), pa.binary())
 
     def _of_pieces(self, pieces: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        names = pieces.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, names), object, len(names))
-        missing = np.flatnonzero(~found.astype(bool))
-        new = names[missing].tolist()
-
-        calls = [new[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL)]
-        ids, _ = self._ids(calls, in_pieces=True)
-        _, ends = bytes_of(pieces.take(missing))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
-        found[missing] = binaries_of(ids, cuts * ids.itemsize).to_numpy(zero_copy_only=False)
-        self._known.update(zip(new, found[missing]))
-        self._known_bytes += ends[-1] + ids.nbytes + _BYTES_PER_ENTRY * len(new)
-        return pa.array(found, pa.binary())
+        """Pieces are encoded in runs, joined wherever a text could be cut between them."""
+        data, offsets = bytes_of(pieces)
+        starts_run = ~_cuttable(data, self._marks)[offsets]
+        starts_run[::_PIECES_PER_CALL] = True
+        ids, _ = bytes_of(self._of_whole(binaries_of(data, offsets[starts_run]).view(pa.string())))
+        token_offsets = offsets_of(self._token_bytes[ids.view(self.id_type)])
+        return binaries_of(ids, np.searchsorted(token_offsets, offsets) * self.id_type.itemsize)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -95,6 +94,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(map(definition.get, ["normalizer", "truncation", "padding"]))
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(
@@ -106,8 +106,8 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
-def _piece_offsets(data: np.ndarray, offsets: np.ndarray, marks: str) -> np.ndarray:
-    """Where texts start, where white space starts, and where a mark follows a letter or digit."""
+def _cuttable(data: np.ndarray, marks: str) -> np.ndarray:
+    """Before each byte: whether white space starts there, or a mark follows a letter or digit."""
 
     def among(characters: str) -> np.ndarray:
         flags = bytes(chr(byte) in characters for byte in range(256))
@@ -118,5 +118,4 @@ def _piece_offsets(data: np.ndarray, offsets: np.ndarray, marks: str) -> np.ndar
     for byte in _IN_WIDE_SPACE:
         cut[2:-1] &= data[:-2] != byte
     cut[1:-1] |= among(string.ascii_letters + string.digits)[:-1] & among(marks)[1:]
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    return cut
