@@ -21,8 +21,8 @@ from eventlake.sources.scratch import materialize, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the labelled ones vote toxic. A null text counts as an empty one."""
-    return toxicity_model(spark, docs, sf_dir).drop_toxic(docs)
+    """Drop documents that the folder's labelled ones vote toxic. A null text is an empty one."""
+    return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def write_tokens(
 ) -> DataFrame:
     """Write every row as tokens, in the order of the mix, and index the files by reading them back.
 
-    A null or empty text is its end token alone. Without ``output`` the files go to a scratch folder.
+    A null or empty text is its end token alone. Without ``output``, a scratch folder is used.
     """
     files = TokenFiles(spark, output or scratch_folder(spark, "token-files").path)
-    files.write(docs, default_tokenizer(), order=stored_order())
+    files.write(docs, default_tokenizer(), order=stored_order(docs))
     return token_index(files)
 
 
@@ -62,10 +62,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. ``output`` is a new path for the token files."""
+def run(spark: SparkSession, sf_dir: str, **output: str) -> DataFrame:
+    """Apply all stages to the folder's documents. ``output=`` is a new path for the token files."""
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, finish) = STAGES
     for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
-    return finish(spark, docs, sf_dir, output)
+    return finish(spark, docs, sf_dir, **output)

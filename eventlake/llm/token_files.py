@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +35,15 @@ _BLOCK = (
 )
 
 
-def stored_order() -> Column:
-    """The order in which rows lie in the files of a table that Spark wrote, such as a mix."""
+def stored_order(docs: DataFrame) -> Column:
+    """The order that rows have, such as those of a mix, even after a way through Parquet files."""
     file = F.input_file_name()
-    # Part numbers outgrow their padding, so shorter names come first.
+    try:
+        docs.select(file)
+    except AnalysisException:
+        # Rows that come from a join lie in no file.
+        return F.monotonically_increasing_id()
+    # Spark reads the largest file first. Part numbers outgrow their padding, so length counts too.
     place = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return F.struct(*(column.alias(f"by_{number}") for number, column in enumerate(place)))
 
@@ -92,8 +98,8 @@ class TokenFiles:
     def read(self, start: int = 0, stop: int = 2**63 - 1) -> DataFrame:
         """The documents that begin in a range of the stream, by default all, verified by checksums.
 
-        Each has ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as little-endian 32-bit numbers,
-        with the end id. Only the segments that hold them are decoded.
+        Each has ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as little-endian 32-bit
+        numbers, with the end id. Only the segments that hold them are decoded.
         """
         stored = self._table("frequencies").toArrow().sort_by("id")
         frequencies = stored["frequency"].to_numpy()

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from eventlake.llm.token_files import TokenFiles
 from eventlake.sources.scratch import materialize
+from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, table, with_clashing_columns
 
 # The insults are made up for the test.
@@ -31,7 +32,8 @@ def write_corpus(spark, folder: str, rows: list[tuple]) -> None:
 @pytest.fixture(scope="module")
 def stage_results(shared_session, tmp_path_factory) -> dict:
     folder = str(tmp_path_factory.mktemp("corpus"))
-    write_corpus(shared_session, folder, [*(TOXIC | CLEAN | COPIES | CONTAMINATED).items(), *ODD_ROWS])
+    texts = TOXIC | CLEAN | COPIES | CONTAMINATED
+    write_corpus(shared_session, folder, [*texts.items(), *ODD_ROWS])
     docs = shared_session.read.parquet(f"{folder}/documents.parquet")
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
@@ -62,7 +64,12 @@ def test_the_token_files_hold_the_mix_in_its_order(spark, stage_results):
     assert [row.doc_id for row in stage_results["token_files"].orderBy("start").collect()] == order
 
 
+def test_the_order_is_the_same_if_the_mix_is_not_stored_first(spark, stage_results):
+    mixed = corpus_pipeline.mix(spark, stage_results["decontamination"], "")
+    assert_same_table(corpus_pipeline.write_tokens(spark, mixed, ""), stage_results["token_files"])
+
+
 def test_a_run_on_an_empty_table_writes_empty_files(spark, tmp_path):
     write_corpus(spark, str(tmp_path), [])
-    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), output=f"{tmp_path}/out").collect() == []
     assert TokenFiles(spark, f"{tmp_path}/out").read().collect() == []
