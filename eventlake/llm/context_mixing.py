@@ -1,12 +1,12 @@
 """Predicting text bit by bit, by logistic mixing of hashed-context counts.
 
 See Mahoney, "Adaptive weighing of context models for lossless data compression" (2005). Each order
-counts the zeros and ones that followed its hashed context, and predicts their log odds. A gate picks
-the weights that mix those, by the place of the bit and by how many orders know the context. An
-adaptive probability map then refines the mix.
+counts the zeros and ones that followed its hashed context, and predicts their log odds. A gate
+picks the weights that mix those, by the place of the bit and by how many orders know the context.
+An adaptive probability map then refines the mix.
 
-A prediction depends only on a byte's gram: the byte and the few before it. So each distinct gram of
-a stretch of text is worked out once.
+A prediction depends only on a byte's gram: the byte and the five before it. So each distinct gram
+of a stretch of text is worked out once.
 """
 
 from typing import NamedTuple
@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from eventlake.llm.text import bytes_of, offsets_of, scrambled, word_lists
+from eventlake.llm.text import MAX_SLICE_TEXTS, bytes_of, scrambled, slices, word_lists
 
 ORDERS = (1, 2, 3, 4, 5)
+# The bytes of text that are cut into grams at once.
+GRAM_BYTES = 4 * 2**20
 
 _UNSEEN_COUNT = np.float32(0.3)
 _WELL_KNOWN = 30
@@ -26,33 +28,63 @@ _MAX_LOG_ODDS = 12
 _MAP_POINTS = 2 * _MAX_LOG_ODDS + 2
 _NIBBLE_CELLS = 16
 _STEP_GRAMS = 2048
+_MAX_TABLE_GRAMS = 2**21
+_FIRST_STRETCH_BYTES = 2048
 _LEARNING_RATE = 0.06
 _BITS_AFTER = np.arange(7, -1, -1)[:, None]
 
 
 class Grams(NamedTuple):
-    """The bytes of text ``i`` end the grams ``distinct[ids[offsets[i]:offsets[i + 1]]]``.
+    """The ``distinct`` grams of some texts with their ``uses``, and the ``sizes`` of the texts.
 
-    A text is read as its words in ASCII lower case, with a space between two and a line end after
-    the last. Line ends are also what comes before it.
+    ``users`` has, gram after gram, the number of the text of each use. A text is read as its words
+    in ASCII lower case, with a space between two and a line end after the last. Line ends are also
+    what comes before it.
     """
 
     distinct: np.ndarray
-    ids: np.ndarray
-    offsets: np.ndarray
+    uses: np.ndarray
+    users: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Grams":
+        """A gram and the number of its text fill 64 bits, so one sort groups all uses."""
+        if len(texts) > MAX_SLICE_TEXTS:
+            raise ValueError(f"at most {MAX_SLICE_TEXTS} texts can be read at once")
         lines = pc.binary_join(word_lists(texts), " ").fill_null("")
         data, offsets = bytes_of(pc.binary_join_element_wise(7 * "\n", lines, "\n", ""))
-        last_eight = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+        last_eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
         in_text = np.ones(len(last_eight), bool)
         in_text[offsets[1:-1, None] - np.arange(1, 8)] = False
-        grams = last_eight[in_text].byteswap(inplace=True)
-        grams &= 256 ** (max(ORDERS) + 1) - 1
-        encoded = pa.array(grams).dictionary_encode()
-        sizes = np.diff(offsets) - 7
-        return cls(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets_of(sizes))
+
+        keys, sizes = last_eight[in_text].byteswap(inplace=True), np.diff(offsets) - 7
+        keys <<= 16
+        keys |= np.repeat(np.arange(len(texts)).astype(np.uint16), sizes)
+        keys.sort()
+        users = keys.astype(np.uint16)
+        keys >>= 16
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return cls(keys[firsts].view(np.int64), np.diff(firsts, append=len(keys)), users, sizes)
+
+
+class _GramTable:
+    """A number for each of some sorted grams."""
+
+    def __init__(self) -> None:
+        self.grams, self.values = np.empty(0, np.int64), np.empty(0)
+
+    def add(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of some sorted grams, and which of them are new and so have the value 0."""
+        places = np.searchsorted(self.grams, grams)
+        new = np.append(self.grams, -1)[places] != grams
+        self.grams = np.insert(self.grams, places[new], grams[new])
+        self.values = np.insert(self.values, places[new], 0)
+        return places + np.cumsum(new) - new, new
+
+    def is_full(self) -> bool:
+        """Whether the table has reached the size that a task can afford."""
+        return len(self.grams) >= _MAX_TABLE_GRAMS
 
 
 class _Prediction(NamedTuple):
@@ -84,15 +116,15 @@ class ContextMixer(NamedTuple):
             np.zeros(256 * _MAP_POINTS, np.float32),
         )
 
-    def bits(self, grams: Grams) -> np.ndarray:
-        """The bits that it takes to code each text. The model does not change."""
-        costs = np.empty(len(grams.distinct))
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that it takes to code the last byte of each gram."""
+        costs = np.empty(len(grams))
         for start in range(0, len(costs), _STEP_GRAMS):
             step = slice(start, start + _STEP_GRAMS)
-            seen = self.predict(grams.distinct[step])
+            seen = self.predict(grams[step])
             against = np.minimum(seen.refined * (1 - 2 * seen.bits.astype(np.float32)), 80)
             costs[step] = np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
-        return np.add.reduceat(costs[grams.ids], grams.offsets[:-1]) / np.log(2)
+        return costs / np.log(2)
 
     def predict(self, grams: np.ndarray) -> _Prediction:
         """The log odds of a one at each bit of each gram's last byte, and what led to them."""
@@ -124,33 +156,62 @@ class ContextMixer(NamedTuple):
         return (firsts[:, :, None] + nodes).reshape(len(ORDERS), 8, -1)
 
 
+class Scorer:
+    """Scores texts under a model that does not change, remembering the cost of recent grams."""
+
+    def __init__(self, model: ContextMixer):
+        self._model, self._costs = model, _GramTable()
+
+    def bits(self, grams: Grams) -> np.ndarray:
+        """The bits that it takes to code each text."""
+        if self._costs.is_full():
+            self._costs = _GramTable()
+        places, new = self._costs.add(grams.distinct)
+        self._costs.values[places[new]] = self._model.costs(grams.distinct[new])
+        return np.bincount(grams.users, np.repeat(self._costs.values[places], grams.uses))
+
+
 class Learner:
     """Trains a model online: every stretch of text is first predicted and only then counted.
 
-    Weights and map follow the gradient of each prediction's cost, at AdaGrad's falling rates.
+    Weights and map follow the gradient of each prediction's cost, at AdaGrad's falling rates. A
+    stretch is about as long as all before it, so it always meets counts that mean something.
     """
 
     def __init__(self, table_bits: int):
         self.model = ContextMixer.untrained(table_bits)
         self.bytes_seen = 0
+        self._stretch = _GramTable()
         self._weight_energy = np.ones(len(self.model.weights))
         self._map_energy = np.ones(len(self.model.corrections))
 
-    def learn(self, grams: Grams) -> None:
-        """Learn from the next stretch of text."""
-        uses = np.bincount(grams.ids).astype(np.float32)
+    def read(self, texts: pa.Array) -> None:
+        """Take in more texts, and learn from each stretch that they complete."""
+        while len(texts):
+            some = next(slices(texts, min(_FIRST_STRETCH_BYTES + self.bytes_seen, GRAM_BYTES)))
+            grams, texts = Grams.of(texts[some]), texts[some.stop :]
+            places, _ = self._stretch.add(grams.distinct)
+            self._stretch.values[places] += grams.uses
+            if self._stretch.values.sum() >= self.bytes_seen or self._stretch.is_full():
+                self.end_stretch()
+
+    def end_stretch(self) -> None:
+        """Learn from what was read since the last stretch."""
+        grams, uses = self._stretch.grams, self._stretch.values.astype(np.float32)
         counts = self.model.counts.copy()
-        steps = len(uses) // _STEP_GRAMS + 1
+        steps = -(-len(grams) // _STEP_GRAMS)
         for step in (slice(first, None, steps) for first in range(steps)):
-            seen = self.model.predict(np.ascontiguousarray(grams.distinct[step]))
+            seen = self.model.predict(np.ascontiguousarray(grams[step]))
             self._adapt(seen, uses[step])
             by_cell = np.broadcast_to(uses[step], seen.cells.shape)
             np.add.at(counts, (2 * seen.cells + seen.bits).ravel(), by_cell.ravel())
         self.model = self.model._replace(counts=counts)
-        self.bytes_seen += len(grams.ids)
+        self.bytes_seen += int(self._stretch.values.sum())
+        self._stretch = _GramTable()
 
     def _adapt(self, seen: _Prediction, uses: np.ndarray) -> None:
-        targets, gates, points = seen.bits.astype(np.float32), seen.gates.ravel(), seen.points.ravel()
+        targets = seen.bits.astype(np.float32)
+        gates, points = seen.gates.ravel(), seen.points.ravel()
 
         def errors(log_odds: np.ndarray) -> np.ndarray:
             return uses * (targets - 0.5 - 0.5 * np.tanh(0.5 * log_odds))

@@ -8,6 +8,7 @@ descent", 2010). The model has a fixed size, and does not depend on the layout o
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.context_mixing import ContextMixer, Grams, Learner
+from eventlake.llm.context_mixing import GRAM_BYTES, ContextMixer, Grams, Learner, Scorer
 from eventlake.llm.frames import with_fields
-from eventlake.llm.text import binaries_of, bytes_of, over_texts, slices, struct_of
+from eventlake.llm.text import binaries_of, bytes_of, over_texts, struct_of
 
 TABLE_BITS = 22
 LEARNER_BYTES = 64 * 2**20
 
-_FIRST_STRETCH_BYTES = 2048
-_STRETCH_BYTES = 4 * 2**20
 _PIECE_BYTES = 2**17
 _SUMMED_AT_ONCE = 256
 
@@ -54,25 +53,34 @@ class LanguageModel:
         return cls(docs.sparkSession.sparkContext.broadcast(tuple(model)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each whole text's ``n_bytes``, ``bits_per_byte`` and ``score``, its log10 probability.
+        """Add each whole text's ``n_bytes``, ``bits_per_byte`` and ``score``.
 
-        What is scored is the text's words in ASCII lower case, then its end. So a null or empty
-        text is one byte, the end. Scoring teaches the model nothing: equal texts score alike, and
-        no row depends on another.
+        The score is the log10 probability of the text's words in ASCII lower case, then its end. So
+        a null or empty text is one byte, the end. Scoring teaches the model nothing: equal texts
+        score alike, and no row depends on another.
         """
         return with_fields(docs, self.scores("text"))
 
     def scores(self, text: Column | str) -> Column:
         """The columns that ``score`` adds, as one struct."""
-        tables = self.tables
+        result = "n_bytes long, bits_per_byte double, score double"
+        return over_texts(text, _TaskScores(self.tables), result, GRAM_BYTES)
 
-        def cost(texts: pa.Array) -> pa.StructArray:
-            grams = Grams.of(texts)
-            bits, sizes = ContextMixer(*tables.value).bits(grams), np.diff(grams.offsets)
-            return struct_of(n_bytes=sizes, bits_per_byte=bits / sizes, score=-bits * np.log10(2))
 
-        result = "n_bytes long, bits_per_byte double, score double"
-        return over_texts(text, cost, result, _STRETCH_BYTES)
+class _TaskScores:
+    """Scores the texts of one task, which all share a scorer."""
+
+    def __init__(self, tables: Broadcast):
+        self._tables = tables
+
+    @cached_property
+    def _scorer(self) -> Scorer:
+        return Scorer(ContextMixer(*self._tables.value))
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        grams = Grams.of(texts)
+        bits, sizes = self._scorer.bits(grams), grams.sizes
+        return struct_of(n_bytes=sizes, bits_per_byte=bits / sizes, score=-bits * np.log10(2))
 
 
 def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
@@ -80,13 +88,9 @@ def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(table_bits)
-        for (rest,) in batches:
-            while len(rest):
-                # Short stretches at first, or the mixer would learn from counts that are all zero.
-                budget = min(_FIRST_STRETCH_BYTES + learner.bytes_seen // 2, _STRETCH_BYTES)
-                stretch = next(slices(rest, budget))
-                learner.learn(Grams.of(rest[stretch]))
-                rest = rest[stretch.stop :]
+        for (some,) in batches:
+            learner.read(some)
+        learner.end_stretch()
         pa.default_memory_pool().release_unused()
         (counts, weights, corrections), seen = learner.model, learner.bytes_seen
         numbers = np.concatenate([counts, weights * seen, corrections * seen, [seen]], dtype="f4")

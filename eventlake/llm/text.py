@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
+MAX_SLICE_TEXTS = 2**14
 
-_ROW_BYTES = 64
 _NOT_ALPHANUMERIC = bytes(range(0x20)) + string.punctuation.encode() + b"\x7f"
 _TO_SPACES = bytes.maketrans(_NOT_ALPHANUMERIC, b" " * len(_NOT_ALPHANUMERIC))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``max_bytes`` each, which bounds a task's working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + (max_bytes // MAX_SLICE_TEXTS + 1)
     run = offsets_of(sizes)[:-1] // max_bytes
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
@@ -32,7 +32,7 @@ def over_texts(
     result_type: str,
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column that ``compute`` derives from one slice of texts at a time. Null is an empty text."""
+    """A column that ``compute`` derives from one slice of texts at a time. Null counts as empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = (texts[part].fill_null("") for part in slices(texts, max_bytes))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm import queries
-from eventlake.llm.context_mixing import ORDERS, ContextMixer, Grams
+from eventlake.llm.context_mixing import ORDERS, ContextMixer, Grams, Scorer
 from eventlake.llm.language_model import LanguageModel
 from eventlake.llm.word_counts import MAX_SHARED_WORDS, with_base_scores
 from tests.llm.corpora import (
@@ -46,7 +46,8 @@ def test_learnt_weights_and_the_map_each_shorten_unseen_text(trained):
     grams, start = Grams.of(pa.array(texts)), ContextMixer.untrained(4)
     unrefined = model._replace(corrections=start.corrections)
     unmixed = unrefined._replace(weights=start.weights)
-    costs = [each.bits(grams).sum() / len(grams.ids) for each in (model, unrefined, unmixed, start)]
+    models = [model, unrefined, unmixed, start]
+    costs = [Scorer(each).bits(grams).sum() / grams.sizes.sum() for each in models]
     assert costs == sorted(costs) and costs[0] < 2.5 and costs[-1] == pytest.approx(8)
 
 
@@ -54,7 +55,7 @@ def test_scrambled_text_costs_more(trained):
     model, texts = trained
     # The scrambling is made up for the test.
     scrambled = ["".join(random.Random(1).sample(text, len(text))) for text in texts]
-    ordinary, odd = (model.bits(Grams.of(pa.array(each))) for each in (texts, scrambled))
+    ordinary, odd = (Scorer(model).bits(Grams.of(pa.array(each))) for each in (texts, scrambled))
     assert (odd > 1.3 * ordinary).mean() > 0.97
 
 
