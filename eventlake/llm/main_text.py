@@ -40,7 +40,8 @@ class BoilerplateRules:
     It is repeated if two different pages and ``repeated_share`` of the host's pages hold it. A slot
     outside marked articles goes whole if repeats make up ``slot_share`` of its text, as rotating
     adverts do. Anywhere else, only what ``common_share`` of the pages hold goes, and from a marked
-    article only if those are ``article_pages`` different ones: articles may quote each other.
+    article only if those are ``article_pages`` different ones: articles may quote each other. An
+    article that would lose over ``copy_share`` of its words is a copy, and stays whole.
 
     Repetition cannot reveal reader comments, or anything on a host's only page. With
     ``trust_markup``, what the markup calls furniture or leaves outside the article goes as well.
@@ -51,6 +52,7 @@ class BoilerplateRules:
     slot_share: float = 0.7
     common_share: float = 0.6
     article_pages: int = 5
+    copy_share: float = 0.8
     trust_markup: bool = True
     shard_pages: int = 1024
     shard_bytes: int = 24 * 2**20
@@ -179,17 +181,22 @@ class _Shard:
 
     def without(self, boilerplate: pa.Table) -> pa.Table:
         """Each page's main text, and the words that it lost."""
+
+        def per_page(words: np.ndarray) -> np.ndarray:
+            return np.diff(offsets_of(words)[self._block_offsets])
+
         texts, sizes = self._unique_runs(boilerplate)
-        page_of_block, count = owners_of(self._block_offsets), len(self._pages)
+        page_of_block, in_article = owners_of(self._block_offsets), self._zones == ARTICLE
+        lost, had = (per_page(words * in_article) for words in (self._sizes - sizes, self._sizes))
+        copied = in_article & (lost > self._rules.copy_share * had)[page_of_block]
+        texts[copied], sizes[copied] = self._texts.filter(copied).to_pylist(), self._sizes[copied]
+
         kept = sizes > 0
         if self._rules.trust_markup:
-            best_zone = np.full(count, PLAIN)
+            best_zone = np.full(len(self._pages), PLAIN)
             np.maximum.at(best_zone, page_of_block[kept], self._zones[kept])
             kept &= self._zones == best_zone[page_of_block]
 
-        def per_page(words: np.ndarray) -> np.ndarray:
-            return np.diff(offsets_of(words)[self._block_offsets])
-
         bounds = pairwise(self._block_offsets)
         return pa.table(
             {

@@ -11,7 +11,7 @@ from eventlake.llm import queries
 from eventlake.llm.html_blocks import blocks_of
 from eventlake.llm.main_text import BoilerplateRules, extract_main_text
 from eventlake.llm.suffix_array import suffix_array
-from tests.llm.corpora import LONG_TEXT, by_id, prose, table, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, by_id, edited, prose, table, with_clashing_columns
 
 
 def pages(spark, rows):
@@ -65,6 +65,11 @@ def test_a_notice_inside_every_article_goes_and_a_shared_quote_stays(spark):
     assert texts_on_one_host(spark, sources) == articles
 
 
+def test_near_copies_of_an_article_stay_whole_even_if_they_fill_their_host(spark):
+    articles = [edited(prose(1, 200), seed, 2) for seed in range(30)]
+    assert texts_on_one_host(spark, [f"<article>{text}" for text in articles]) == articles
+
+
 def test_markup_alone_cleans_the_only_page_of_a_host(spark):
     # The page and its reader comment are made up for the test.
     source = """<html><head><title>Site</title><style>p{}</style><script>a="</p>"</script>
