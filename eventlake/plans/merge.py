@@ -56,7 +56,9 @@ def rescue_late_events(
     return _merge(spark, root, _incoming(landed, 1, max_lag_days), with_features=True)
 
 
-def merge_events(spark: SparkSession, root: str, records: DataFrame, max_lag_days: int) -> None:
+def merge_events(
+    spark: SparkSession, root: str, records: DataFrame, max_lag_days: int = MAX_LAG_DAYS
+) -> None:
     """Like ``upsert_events``, but without counting the partitions that change."""
     incoming = _incoming(records, 0, max_lag_days)
     touched = partitions_of(incoming)

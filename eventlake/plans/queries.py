@@ -102,7 +102,7 @@ def reingest_stale_partitions(spark: SparkSession, source: str) -> DataFrame:
 def upsert_late_events(spark: SparkSession, source: str) -> DataFrame:
     """The curated table after merging the decoded feed into it, late records included."""
     lake = RestoredLake(spark, source, "curated_events")
-    merge.upsert_events(spark, lake.root, read_feed(spark, source))
+    merge.merge_events(spark, lake.root, read_feed(spark, source))
     return lake.events.read()
 
 

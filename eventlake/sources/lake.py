@@ -23,7 +23,7 @@ class Lake:
             spark, f"{self.root}/curated/events", CURATED_EVENT, PARTITION_KEY
         )
         self.features = PartitionedTable(
-            spark, f"{self.root}/curated/features", DAILY_FEATURES, PARTITION_KEY
+            spark, f"{self.root}/curated/features", DAILY_FEATURES, PARTITION_KEY, small=True
         )
         self.run_log = self.flat_table("job_runs")
         self.flat_events = f"{self.root}/curated/flat_events"

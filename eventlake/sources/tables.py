@@ -27,6 +27,8 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: list[str]
+    # Whether a partition never has more than a few rows, so that a write need not measure it.
+    small: bool = False
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or the given days without listing any other day's files."""
@@ -97,7 +99,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool) -> None:
         rows = rows.select(*self.schema.names)
-        if not clustered:
+        if self.small:
+            rows = rows.repartition(*self.partition_by)
+        elif not clustered:
             rows = cluster_by_partition(rows, self.partition_by)
         with writer_of(rows) as writer:
             writer.option("partitionOverwriteMode", "dynamic")

@@ -77,7 +77,7 @@ class LiveDailyFeatures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._types = BatchLog(spark, f"{self.folder}/event_types", _TYPED_EVENT, "dt")
-        self._counts = BatchLog(spark, f"{self.folder}/count_changes", _COUNT_CHANGE, "dt")
+        self._counts = BatchLog(spark, f"{self.folder}/counts", _COUNT_CHANGE, "dt", small=True)
         self._features = Lake(spark, folder).features
 
     def writer(self, source: DataFrame) -> DataStreamWriter:

@@ -22,9 +22,11 @@ class BatchLog:
     replaces only its own folders, so it comes out the same however far it had got.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day: str, small: bool = False
+    ):
         stored = StructType([*schema, *schema_of(batch_id=LONG)])
-        self._table = PartitionedTable(spark, path, stored, [day, "batch_id"])
+        self._table = PartitionedTable(spark, path, stored, [day, "batch_id"], small)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
