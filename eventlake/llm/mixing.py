@@ -9,6 +9,9 @@ from eventlake.llm.frames import packed, uniform, unpacked
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.sources.scratch import materialize
 
+# Without this bound, a stray source of one document would be repeated thousands of times.
+MAX_LIFT = 10.0
+
 # A higher rate is split into several draws, whose sum is Poisson again. That keeps exp(-mean) far
 # from underflow, and lets many tasks share the copies of one document.
 _MAX_DRAW_MEAN = 256
@@ -25,19 +28,24 @@ def repetition_rates(
 
     Shares are in proportion to ``weights``; a source that is not named gets none, and a named one
     without data leaves its share to the rest. Without weights they are in proportion to
-    ``size ** (1 / temperature)``, which lifts small sources. The mix is expected to be ``epochs``
-    times as large as the input. ``size`` measures a document, by default in UTF-8 bytes plus one
-    for its end, so null and empty texts count too. Null is a source like any other.
+    ``size ** (1 / temperature)``, which lifts small sources, though never by over ``MAX_LIFT``.
+
+    The mix is expected to be ``epochs`` times as large as the input. ``size`` measures a document,
+    by default in UTF-8 bytes plus one for its end, so null and empty texts count too. Null is a
+    source like any other.
     """
     if temperature <= 0 or epochs < 0 or min((weights or {}).values(), default=0) < 0:
         raise ValueError("the temperature must be positive, and weights and epochs not negative")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else size
     sources = docs.groupBy("source").agg(F.sum(size).alias("size")).where(F.col("size") > 0)
-    weight = F.pow("size", 1 / temperature) if weights is None else _weight_of_source(weights)
-    weighed = materialize(sources.withColumn("weight", weight))
-    all_size, all_weight = weighed.agg(F.sum("size"), F.sum("weight")).first()
+    sources = materialize(sources)
+    all_size = float(sources.agg(F.sum("size")).first()[0] or 0)
+    lift = F.least(F.pow(all_size / F.col("size"), 1 - 1 / temperature), F.lit(MAX_LIFT))
+    weight = F.col("size") * lift if weights is None else _weight_of_source(weights)
+    weighed = sources.withColumn("weight", weight)
+    (all_weight,) = weighed.agg(F.sum("weight")).first()
     share = F.col("weight") / (all_weight or 1)
-    rate = share * float(epochs * (all_size or 0)) / F.col("size")
+    rate = share * epochs * all_size / F.col("size")
     return weighed.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 

@@ -55,6 +55,11 @@ def test_without_weights_shares_follow_tempered_sizes(spark):
     assert by_id(rates, "rate", "source") == pytest.approx({"web": 750 / 900, "books": 2.5})
 
 
+def test_a_stray_source_is_not_repeated_without_end(spark):
+    rates = repetition_rates(corpus(spark, web=9999, stray=1))
+    assert by_id(rates, "rate", "source") == pytest.approx({"web": 1, "stray": 10}, rel=0.01)
+
+
 def test_copies_are_poisson_distributed_and_told_apart(spark):
     rows = mix_sources(corpus(spark, web=20_000), epochs=1.5).collect()
     assert len({(row.doc_id, row["copy"]) for row in rows}) == len(rows)
