@@ -33,20 +33,30 @@ _ALERT = schema_of(
 class SlidingFeatures(StreamJob):
     """The features of each tenant over sliding windows of event time.
 
-    Spark keeps the running counts, and each batch stores those of the windows that it changed.
+    Spark keeps the running counts, and each batch stores those of the windows that it changed. By
+    default no event is too late. Given a ``max_lateness``, older windows are closed and leave the
+    state.
     """
 
     columns = ["tenant_id", "event_ts_ts", "event_type"]
     settings = _SMALL_STATE
 
     def __init__(
-        self, spark: SparkSession, folder: str, length: str = "1 hour", step: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: str = "1 hour",
+        step: str = "15 minutes",
+        max_lateness: str | None = None,
     ):
         super().__init__(spark, folder)
+        self._max_lateness = max_lateness
         self._window = F.window("event_ts_ts", length, step)
         self._log = BatchLog(spark, f"{self.folder}/windows", _WINDOW, "day")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
+        if self._max_lateness:
+            source = source.withWatermark("event_ts_ts", self._max_lateness)
         counts = source.groupBy("tenant_id", self._window).agg(*feature_counts())
         changed = counts.select("tenant_id", "window.*", *COUNTS).toDF(*_WINDOW_KEY, *COUNTS)
         dated = changed.withColumn("day", utc_day("window_start"))

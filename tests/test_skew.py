@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.analytics import queries, sql
-from eventlake.operators import sequences
+from eventlake.operators import joins, sequences
 from eventlake.operators.joins import count_up, join_in_tiles, subtract_copies, with_totals
 from eventlake.operators.ranking import rank_in_groups, top_with_total
 from eventlake.session import session_settings
@@ -87,6 +87,15 @@ def test_no_small_partition_is_split_along_with_a_large_one(spark):
     assert (tasks == 1).all()
 
 
+@pytest.mark.parametrize("bound, broadcast", [(10**7, True), (10**5, False), (10, False)])
+def test_rows_are_broadcast_by_their_uncompressed_size(spark, monkeypatch, bound, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bound)
+    side = joins.broadcast_if_small(spark.range(1000).withColumn("text", F.lit("x" * 1000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = spark.range(5000).join(side, "id")._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == broadcast
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -110,6 +111,14 @@ def test_a_revision_moves_an_event_from_clicks_to_purchases(spark, tmp_path):
     assert feed.result() == [(MON, "A", 1, 1, 0, 1.0)]
 
 
+def test_windows_are_closed_only_if_a_lateness_is_given(spark, tmp_path):
+    job = partial(tenants.SlidingFeatures, max_lateness="1 hour")
+    feed = Feed(spark, tmp_path, job, "curated_events")
+    for day in (MON, TUE, TUE, MON):
+        feed.send(event("A", "e1", day))
+    assert feed.result("event_count") == [(1,)] * 4 + [(2,)] * 4
+
+
 def test_an_alert_is_stored_during_the_silence_and_closed_after_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, tenants.SilenceAlerts, "raw_events")
     feed.send(delivery(record("A", "e1"), MON, "08:00"), delivery(record("B", "e1"), MON, "09:01"))
