@@ -1,16 +1,19 @@
 """Mixing sources to target weights by Poisson replication, in built-in functions alone."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.frames import packed, uniform, unpacked
+from eventlake.llm.identities import told_apart
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.sources.scratch import materialize
 
 # Without this bound, a stray source of one document would be repeated thousands of times.
 MAX_LIFT = 10.0
+PART_BYTES = 256 * 2**20
 
 # A higher rate is split into several draws, whose sum is Poisson again. That keeps exp(-mean) far
 # from underflow, and lets many tasks share the copies of one document.
@@ -49,18 +52,21 @@ def repetition_rates(
     return weighed.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, min_parts: int = 1) -> DataFrame:
     """Each document as often as a Poisson draw with its source's ``rate`` says, in random order.
 
     The added column ``copy`` tells a document's copies apart. Draws and order are hashes of the
     seed and ``doc_id``, or of the text where the id is null, so they do not depend on the layout
-    of the input or on retries. Repeated rows draw alike. A source without a rate is left out.
+    of the input or on retries. Rows that share an id, even repeated ones, each draw on their own.
+    A source without a rate is left out. The result has the session's number of shuffle partitions,
+    or ``min_parts`` if that is more.
     """
+    parts = max(min_parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rates = rates.where(F.col("rate") > 0).select(
         "source", "rate", F.ceil(F.col("rate") / _MAX_DRAW_MEAN).alias("draws")
     )
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    rows = packed(docs, source=F.col("source"), identity=identity)
+    rows = told_apart(packed(docs, source=F.col("source"), identity=identity), "identity")
 
     def draws_at(some_rates: DataFrame) -> DataFrame:
         each_draw = F.explode(F.sequence(F.lit(0), F.col("draws") - 1))
@@ -69,13 +75,13 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     draws = draws_at(rates.where(F.col("draws") == 1))
     if not (high_rates := rates.where(F.col("draws") > 1)).isEmpty():
-        draws = draws.unionByName(_dealt(draws_at(high_rates), uniform("draw", "identity")))
+        draws = draws.unionByName(_dealt(draws_at(high_rates), uniform("draw", "identity"), parts))
 
     copies = poisson_quantile(uniform("identity", "draw"), F.col("rate") / F.col("draws"))
     exploded = draws.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)))
     numbered = exploded.withColumn("copy", F.col("pos") * F.col("draws") + F.col("draw"))
     placed = numbered.select("row", "copy", uniform("copy", "identity").alias("place"))
-    return unpacked(_dealt(placed, F.col("place")).sortWithinPartitions("place"), "copy")
+    return unpacked(_dealt(placed, F.col("place"), parts).sortWithinPartitions("place"), "copy")
 
 
 def mix_sources(
@@ -84,9 +90,15 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """``replicate`` documents at the ``repetition_rates`` that give sources their target shares."""
-    return replicate(docs, repetition_rates(docs, weights, temperature, epochs), seed)
+    """``replicate`` documents at the ``repetition_rates`` that give sources their target shares.
+
+    However large the mix is, a task of its shuffle gets about ``part_bytes`` of text at most.
+    """
+    rates = repetition_rates(docs, weights, temperature, epochs)
+    (mix_bytes,) = rates.agg(F.sum(F.col("size") * F.col("rate"))).first()
+    return replicate(docs, rates, seed, math.ceil((mix_bytes or 0) / part_bytes))
 
 
 def poisson_quantile(chance: Column, mean: Column) -> Column:
@@ -114,7 +126,6 @@ def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     return F.coalesce(weight, unnamed)
 
 
-def _dealt(rows: DataFrame, place: Column) -> DataFrame:
+def _dealt(rows: DataFrame, place: Column, parts: int) -> DataFrame:
     """Rows in ranges of a uniform number. Unlike a sort, this needs no pass to sample them."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, (place * tasks).cast("int"))
+    return rows.repartitionById(parts, (place * parts).cast("int"))

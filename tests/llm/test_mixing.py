@@ -77,6 +77,23 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(spark):
     assert order != [row.doc_id for row in mix_sources(docs, seed=1).collect()]
 
 
+@pytest.mark.parametrize("repeated", [(7, "text"), (None, None)], ids=["one id", "no id"])
+def test_a_row_that_fills_half_the_table_keeps_its_share_and_is_spread(spark, repeated):
+    rows = [(number, "text", "web") for number in range(6000)] + [(*repeated, "hot")] * 6000
+    docs = table(spark, rows, doc_id="int64", text="string", source="string")
+    mixed = mix_sources(docs, temperature=1).withColumn("task", F.spark_partition_id()).collect()
+    by_task = Counter(row.task for row in mixed if row.source == "hot")
+    assert by_task.total() == pytest.approx(6000, rel=0.05)
+    assert max(by_task.values()) < 1000
+
+
+def test_a_larger_mix_is_shuffled_by_more_tasks_into_the_same_order(spark):
+    docs = corpus(spark, web=4000)
+    mixed = mix_sources(docs, epochs=2, part_bytes=1000)
+    assert mixed.select(F.spark_partition_id()).distinct().count() == 40
+    assert mixed.collect() == mix_sources(docs, epochs=2).collect()
+
+
 def test_odd_rows_other_columns_and_nothing_to_mix(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     mixed = mix_sources(docs, temperature=1, epochs=12)
