@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.frames import packed, unpacked
+from eventlake.llm.identities import told_apart
 from eventlake.operators.ranking import number_rows
 from eventlake.sources.writing import writer_of
 
@@ -50,10 +51,11 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's ``shard``, by its ``key``, and its ``slot`` in the shard, gapless from 0.
 
     Slots follow a hash of ``doc_id``, so a shard is numbered in many independent pieces, even if
-    one key holds most rows. Every row is returned; those that share an id, or have none, take
-    consecutive slots. Texts are not looked at.
+    one key or id holds most rows. Every row is returned; those that share an id, or have none, each
+    take a slot of their own. Null, empty and long texts are dealt like any other.
     """
-    rows = packed(docs, shard=shard_of(key, shards), place=F.xxhash64("doc_id"))
+    placed = packed(docs, shard=shard_of(key, shards), place=F.xxhash64("doc_id"))
+    rows = told_apart(placed, "place")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece = F.shiftright("place", 64 - (16 * tasks // shards + 1).bit_length())
     numbered = number_rows(rows, ["shard"], piece, [F.col("place")], "slot")

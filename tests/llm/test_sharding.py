@@ -63,6 +63,14 @@ def test_one_key_with_all_rows_is_numbered_by_many_tasks(spark):
     assert max(task.rows for task in found) < 200_000
 
 
+def test_rows_without_an_id_are_numbered_by_many_tasks(spark):
+    docs = spark.range(400_000).withColumn("doc_id", F.lit(None).cast("long"))
+    tasks = assign_shards(docs, 8).groupBy(F.spark_partition_id())
+    found = tasks.agg(F.count("*").alias("rows"), F.sum("slot").alias("slots")).collect()
+    assert sum(task.slots for task in found) == sum(range(400_000))
+    assert max(task.rows for task in found) < 200_000
+
+
 def test_odd_rows_other_columns_and_an_empty_table(spark):
     assigned = assign_shards(with_clashing_columns(documents(spark, ODD_ROWS)), 3)
     assert own_columns(assigned) == set(CLASHING) - {"shard", "slot"}
