@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.context_mixing import GRAM_BYTES, ContextMixer, Grams, Learner, Scorer
 from eventlake.llm.frames import with_fields
+from eventlake.llm.identities import told_apart
 from eventlake.llm.text import binaries_of, bytes_of, over_texts, struct_of
 
 TABLE_BITS = 22
@@ -97,13 +98,17 @@ def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
         pieces = binaries_of(numbers, np.r_[0 : numbers.nbytes : _PIECE_BYTES, numbers.nbytes])
         yield pa.record_batch({"piece": np.arange(len(pieces)), "numbers": pieces})
 
-    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
-    dealt = drawn.repartitionById(learners, F.pmod("draw", F.lit(learners)).cast("int"))
-    in_order = dealt.sortWithinPartitions("draw").select("text")
-    pieces = in_order.mapInArrow(learn, "piece long, numbers binary")
+    pieces = _dealt(texts, learners).mapInArrow(learn, "piece long, numbers binary")
     return pieces.withColumn("learner", F.spark_partition_id())
 
 
+def _dealt(texts: DataFrame, learners: int) -> DataFrame:
+    """A partition of texts in random order for each learner. Even one row's copies are spread."""
+    drawn = told_apart(texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text"), "draw")
+    dealt = drawn.repartitionById(learners, F.pmod("draw", F.lit(learners)).cast("int"))
+    return dealt.sortWithinPartitions("draw").select("text")
+
+
 def _summed(pieces: DataFrame, learners: int) -> np.ndarray:
     """The sum of all learners' numbers, added up in a tree of bounded groups."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import queries
 from eventlake.llm.context_mixing import ORDERS, ContextMixer, Grams, Scorer
-from eventlake.llm.language_model import LanguageModel
+from eventlake.llm.language_model import LanguageModel, _dealt
 from eventlake.llm.word_counts import MAX_SHARED_WORDS, with_base_scores
 from tests.llm.corpora import (
     CLASHING,
@@ -70,6 +70,12 @@ def test_many_learners_count_every_bit_whatever_the_layout(spark):
     assert all(map(np.array_equal, shared, again))
 
 
+def test_the_copies_of_one_row_are_shared_among_the_learners(spark):
+    texts = documents(spark, [(1, "the same text")] * 4000).select("doc_id", "text")
+    shares = _dealt(texts, 4).groupBy(F.spark_partition_id()).count().collect()
+    assert [rows for _, rows in shares] == pytest.approx([1000] * 4, rel=0.15)
+
+
 @pytest.mark.parametrize("max_shared_words", [MAX_SHARED_WORDS, 20])
 @pytest.mark.parametrize("learnt", [0, 40])
 def test_base_scores_are_those_of_plain_counting(spark, max_shared_words, learnt):
