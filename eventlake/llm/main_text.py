@@ -3,7 +3,7 @@
 A host's pages are dealt into shards of bounded size, and their text is shuffled once. Then:
 
 1. Each shard joins its pages into one token stream, and a suffix array finds the long substrings
-   that several pages repeat. What is frequent on a host must be so in some of its shards.
+   that enough of its pages hold. What is frequent on a host must be so in some of its shards.
 2. These candidates are counted exactly, on all pages of the host.
 3. The text that boilerplate covers is removed, and the unique runs are kept.
 
@@ -13,6 +13,7 @@ same words in an article.
 
 from dataclasses import dataclass
 from itertools import compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlake.llm.html_blocks import ARTICLE, PLAIN, blocks_of
+from eventlake.llm.identities import told_apart
 from eventlake.llm.suffix_array import suffix_array
 from eventlake.llm.text import Windows, Words, offsets_of, over_texts, owners_of, scrambled
 from eventlake.llm.url_filter import url_host
@@ -28,6 +30,7 @@ from eventlake.operators.joins import broadcast_if_small
 
 _HOST = ["host", "host_pages", "shards"]
 _HOST_FIELDS = "host string, host_pages long, shards long"
+_TALLY_FIELDS = "uses long, pages long, originals long, least_content long, greatest_content long"
 _BLOCKS = pa.list_(pa.struct({"slot": pa.int64(), "zone": pa.int64(), "text": pa.string()}))
 
 _Key = tuple[pa.Scalar, ...]
@@ -78,11 +81,12 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
         f"{_HOST_FIELDS}, repeat long, pages long",
     )
     reported = reports.groupBy(*_HOST, "repeat").agg(F.sum("pages").alias("pages"))
-    candidates = reported.where(2 * F.col("pages") >= rules.repeated_share * F.col("host_pages"))
+    half_share = rules.repeated_share * F.col("host_pages") / 2
+    candidates = reported.where(F.col("pages") >= F.greatest(half_share, F.lit(2)))
 
     counts = shards.cogroup(each_shard(candidates)).applyInArrow(
         lambda key, own, wanted: _with_host(key, _Shard(own, rules).counts(wanted["repeat"])),
-        f"{_HOST_FIELDS}, slot long, zone long, repeat long, uses long, pages long, originals long",
+        f"{_HOST_FIELDS}, slot long, zone long, repeat long, {_TALLY_FIELDS}",
     )
     return shards.cogroup(each_shard(_boilerplate(counts, rules))).applyInArrow(
         lambda own, boilerplate: _Shard(own, rules).without(boilerplate),
@@ -105,18 +109,20 @@ def _in_shards(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     blocks = over_texts(
         F.make_valid_utf8("html"), parse, "array<struct<slot: long, zone: long, text: string>>"
     )
-    parsed = located.select("page_id", "url", "host", blocks.alias("blocks"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "content"), "shards")
-    hosted = parsed.join(broadcast_if_small(hosts), "host")
-    return hosted.withColumn("content", F.xxhash64("blocks")).withColumn("shard", shard)
+    drawn = told_apart(located.withColumn("draw", F.xxhash64("page_id", "url")), "draw")
+    parsed = drawn.select("page_id", "url", "host", "draw", blocks.alias("blocks"))
+    placed = {"content": F.xxhash64("blocks"), "shard": F.pmod("draw", "shards")}
+    return parsed.join(broadcast_if_small(hosts), "host").withColumns(placed).drop("draw")
 
 
 def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Per host and slot: whether it goes ``whole``, and else the ``common`` repeats that go."""
     sums = (F.sum(name).alias(name) for name in ("uses", "pages", "originals"))
-    totals = counts.groupBy(*_HOST, "slot", "zone", "repeat").agg(*sums)
+    pages_differ = (F.min("least_content") < F.max("greatest_content")).alias("pages_differ")
+    totals = counts.groupBy(*_HOST, "slot", "zone", "repeat").agg(*sums, pages_differ)
 
-    in_article, share = F.col("zone") == ARTICLE, F.col("pages") / F.col("host_pages")
+    in_article = F.col("zone") == ARTICLE
+    share = F.when(F.col("pages_differ"), F.col("pages") / F.col("host_pages"))
     repeated = F.sum(F.when(share >= rules.repeated_share, F.col("uses")).otherwise(0))
     enough_pages = ~in_article | (F.col("originals") >= rules.article_pages)
     common = F.when((share >= rules.common_share) & enough_pages, F.col("repeat"))
@@ -133,6 +139,16 @@ def _with_host(key: _Key, rows: pa.Table) -> pa.Table:
     return rows
 
 
+class _Tally(NamedTuple):
+    """For each of some repeats: its uses, its pages, how many of those differ, and their hashes."""
+
+    uses: np.ndarray
+    pages: np.ndarray
+    originals: np.ndarray
+    least_content: np.ndarray
+    greatest_content: np.ndarray
+
+
 class _Shard:
     """Some pages of one host as one stream. A repeat is named by the hash of its first tokens."""
 
@@ -150,25 +166,29 @@ class _Shard:
         self._block_of_window = owners_of(self._windows.offsets)
 
     def repeats(self) -> pa.Table:
-        """The long substrings that are on different pages, and on half the required share."""
+        """The long substrings that are on half the required share of pages.
+
+        Only a shard that is its whole host can leave out those that no two different pages hold.
+        """
         suffixes, intervals = suffix_array(self._windows.stream, self._rules.min_words)
         window_at = np.full(len(suffixes), -1)
         window_at[self._windows.starts] = np.arange(len(self._windows.starts))
         windows = window_at[suffixes]
 
-        needed = max(2, self._rules.repeated_share * len(self._pages) / 2)
+        originals = 2 if self._pages["shards"][0].as_py() == 1 else 1
+        needed = max(originals, self._rules.repeated_share * len(self._pages) / 2)
         wide = (windows >= 0) & (np.bincount(intervals)[intervals] >= needed)
-        examples, _, pages, originals = self._tally(windows[wide], intervals[wide])
-        found = (pages >= needed) & (originals >= 2)
-        return pa.table({"repeat": self._names()[examples[found]], "pages": pages[found]})
+        examples, tally = self._tally(windows[wide], intervals[wide])
+        found = (tally.pages >= needed) & (tally.originals >= originals)
+        return pa.table({"repeat": self._names()[examples[found]], "pages": tally.pages[found]})
 
     def counts(self, repeats: pa.ChunkedArray) -> pa.Table:
         """The uses and pages of each repeat. A row without one has the rest of its slot's uses."""
         names = self._names()
         places = pc.index_in(names, repeats).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        examples, uses, pages, originals = self._tally(found, places[found])
-        counted = {"repeat": names[examples], "uses": uses, "pages": pages, "originals": originals}
+        examples, tally = self._tally(found, places[found])
+        counted = {"repeat": names[examples], **tally._asdict()}
 
         _, firsts, slot_of_block = np.unique(self._slots, return_index=True, return_inverse=True)
         rest = np.bincount(slot_of_block[self._block_of_window[places < 0]], minlength=len(firsts))
@@ -225,11 +245,14 @@ class _Shard:
     def _names(self) -> np.ndarray:
         return self._windows.hashes().view(np.int64)
 
-    def _tally(self, windows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per group of equal windows: one of them, their number, their pages, different pages."""
+    def _tally(self, windows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, _Tally]:
+        """One window of each group of equal ones, and the groups' figures."""
         _, firsts, groups, uses = np.unique(groups, True, True, True)
         pages = owners_of(self._block_offsets)[self._block_of_window[windows]]
         groups, pages = np.divmod(np.unique(groups * len(self._pages) + pages), len(self._pages))
         _, originals = np.unique(self._pages["content"], return_index=True)
         different = np.bincount(groups[np.isin(pages, originals)], minlength=len(uses))
-        return windows[firsts], uses, np.bincount(groups, minlength=len(uses)), different
+        holders, contents = np.bincount(groups), self._pages["content"].to_numpy()[pages]
+        starts = offsets_of(holders)[:-1]
+        ends = (end.reduceat(contents, starts) for end in (np.minimum, np.maximum))
+        return windows[firsts], _Tally(uses, holders, different, *ends)

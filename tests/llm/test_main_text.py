@@ -9,7 +9,7 @@ import pytest
 
 from eventlake.llm import queries
 from eventlake.llm.html_blocks import blocks_of
-from eventlake.llm.main_text import BoilerplateRules, extract_main_text
+from eventlake.llm.main_text import BoilerplateRules, _in_shards, extract_main_text
 from eventlake.llm.suffix_array import suffix_array
 from tests.llm.corpora import LONG_TEXT, by_id, edited, prose, table, with_clashing_columns
 
@@ -50,6 +50,21 @@ def test_repetition_alone_finds_the_boilerplate_however_the_host_is_split(spark,
     assert texts_on_one_host(spark, sources, rules) == articles
 
 
+def test_a_repeat_that_no_shard_holds_twice_is_found(spark):
+    articles = [prose(1000 + n, 40) for n in range(60)]
+    sources = [f"<div class=zz>{prose(n // 2, 12)}</div><p>{a}" for n, a in enumerate(articles)]
+    rules = BoilerplateRules(trust_markup=False, shard_pages=4)
+    assert texts_on_one_host(spark, sources, rules) == articles
+
+
+def test_a_row_that_fills_its_host_is_dealt_into_bounded_shards_and_stays_whole(spark):
+    text, rules = prose(1, 30), BoilerplateRules(shard_pages=100)
+    copies = pages(spark, [(1, "http://a.example/", f"<p>{text}")] * 1000)
+    sizes = Counter(row.shard for row in _in_shards(copies, rules).select("shard").collect())
+    assert max(sizes.values()) < 150
+    assert [row.text for row in extract_main_text(copies, rules).collect()] == [text] * 1000
+
+
 def test_copies_and_other_hosts_do_not_make_boilerplate(spark):
     text = prose(1, 50)
     urls = ["http://a.example/"] * 20 + ["http://b.example/", None, "no host"]
