@@ -9,6 +9,7 @@ The files are three Parquet tables, so Spark commits them safely on any file sys
 ``eventlake.llm.rans`` describes the bytes of a block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.writing import writer_of
 
 BLOCK_TOKENS = 2**21
+PART_TOKENS = 2**27
 
 # The more bytes of text are encoded together, the more of their pieces are repeats.
 _ENCODED_AT_ONCE = 40 * 2**20
@@ -62,12 +64,14 @@ class TokenFiles:
         end_id: int = 0,
         order: Column | None = None,
         block_tokens: int = BLOCK_TOKENS,
+        part_tokens: int = PART_TOKENS,
     ) -> None:
         """Write the ids of every whole text, each followed by ``end_id``. The path must be new.
 
         Documents are in ascending ``order``, by default of ``doc_id`` with null first, and ties in
         the order of a hash of their ids. A null or empty text gives the end id alone. Repeated rows
         are all written. A block ends after the document that fills it. Other columns are ignored.
+        However large the corpus is, a task sorts and writes about ``part_tokens`` at most.
         """
         encoder = TextEncoder(tokenizer_file)
         if not 0 <= end_id < encoder.id_count:
@@ -82,13 +86,12 @@ class TokenFiles:
 
         with scratch_folder(self.spark, "tokens") as scratch:
             staged = scratch.store(tokenized.drop("text"))
-            frequencies = quantized(_counts(staged, encoder.id_type, encoder.id_count))
+            counts = _counts(staged, encoder.id_type, encoder.id_count)
+            frequencies = quantized(counts)
             table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
             self._write(self.spark.createDataFrame(table).coalesce(1), "frequencies")
 
-            # The row number lets even a run of identical documents be cut into several parts.
-            by = ["order", F.xxhash64("ids"), "row"]
-            in_order = staged.repartitionByRange(*by).sortWithinPartitions(*by)
+            in_order = _in_parts(staged, math.ceil(counts.sum() / part_tokens))
             self._write(_blocks(in_order, frequencies, encoder.id_type, block_tokens), "blocks")
 
         sizes = self._table("blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -160,6 +163,15 @@ def _counts(tokenized: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarra
     return counts
 
 
+def _in_parts(tokenized: DataFrame, min_parts: int) -> DataFrame:
+    """Sorted ranges of documents. Spark chooses their number, unless it would make too few."""
+    # The row number lets even a run of identical documents be cut into several parts.
+    by = ["order", F.xxhash64("ids"), "row"]
+    usual = int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = [min_parts] if min_parts > usual else []
+    return tokenized.repartitionByRange(*number, *by).sortWithinPartitions(*by)
+
+
 def _blocks(
     in_order: DataFrame, frequencies: np.ndarray, id_type: np.dtype, block_tokens: int
 ) -> DataFrame:

@@ -112,3 +112,12 @@ def test_the_index_of_a_whole_corpus(spark, usual_snapshot):
         expected.append((row.doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))))
         start += len(ids) + 1
     assert sorted(queries.token_stream(spark, usual_snapshot).collect()) == expected
+
+
+def test_a_larger_corpus_is_written_in_more_parts_as_the_same_stream(spark, tmp_path):
+    docs = numbered(spark, ["the cat sat"] * 600)
+    few, many = (TokenFiles(spark, f"{tmp_path}/{name}") for name in ("few", "many"))
+    few.write(docs, queries.default_tokenizer())
+    many.write(docs, queries.default_tokenizer(), part_tokens=100)
+    assert spark.read.parquet(f"{many.path}/parts").count() == 24
+    assert sorted(many.read().collect()) == sorted(few.read().collect())
