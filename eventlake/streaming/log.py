@@ -28,9 +28,9 @@ class BatchLog:
         stored = StructType([*schema, *schema_of(batch_id=LONG)])
         self._table = PartitionedTable(spark, path, stored, [day, "batch_id"], small)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    def append(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
+        """Store the rows of one batch; if ``clustered``, as they are spread over tasks."""
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), clustered)
 
     def days(self, batch_id: int | None = None) -> set[date]:
         """The days that hold rows, or rows of one batch, from the folder names alone."""
@@ -45,6 +45,10 @@ class BatchLog:
         rows = self._table.read(days)
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the files of days that it did not touch."""
+        return self.read(self.days(batch_id)).where(F.col("batch_id") == batch_id)
+
 
 class Extent(NamedTuple):
     """The UTC days that a batch touches, and its first and last instant as literals.

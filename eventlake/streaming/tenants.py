@@ -1,6 +1,6 @@
-"""Live views of each tenant's feed. Their state is a few numbers per tenant and hour."""
+"""Live views of each tenant's feed. They keep a few numbers per tenant and hour at most."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventlake.functions.metrics import COUNTS, feature_counts, purchase_rate
 from eventlake.functions.records import non_empty
 from eventlake.functions.time import HOUR, floor_time, shifted, utc_day
-from eventlake.operators.joins import join_on
 from eventlake.schemas import DAY, FLAG, INSTANT, LONG, TEXT, schema_of
 from eventlake.sources.scratch import materialize
 from eventlake.streaming.job import StreamJob, in_batches
@@ -24,10 +23,11 @@ _WINDOW = schema_of(
     day=DAY, tenant_id=TEXT, window_start=INSTANT, window_end=INSTANT, **dict.fromkeys(COUNTS, LONG)
 )
 
-_ALERT_KEY = ["tenant_id", "silent_from"]
+_ALERT_KEY = ["tenant_id", "resumed_at"]
 _ALERT = schema_of(
     day=DAY, tenant_id=TEXT, silent_from=INSTANT, alert_at=INSTANT, resumed_at=INSTANT, live=FLAG
 )
+_FEED = schema_of(day=DAY, tenant_id=TEXT, first_at=INSTANT, last_at=INSTANT, alert_at=INSTANT)
 
 
 class SlidingFeatures(StreamJob):
@@ -72,44 +72,76 @@ class SilenceAlerts(StreamJob):
 
     The clock is the latest arrival of any tenant. An alert is stored as soon as that clock passes
     its ``alert_at``, closed when the tenant resumes, and withdrawn if records turn up in between.
+
+    Each batch stores one row per tenant: the ends of its feed and its open alert, if any. Closed
+    alerts are filed under the day on which they end, so a batch reads only those that its own
+    records could still fall into. Nothing is kept in Spark's state store.
     """
 
     columns = ["tenant_id", "landed_at"]
-    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = HOUR):
         super().__init__(spark, folder)
         self._patience = patience
-        self._log = BatchLog(spark, f"{self.folder}/alerts", _ALERT, "day")
+        self._closed = BatchLog(spark, f"{self.folder}/closed", _ALERT, "day")
+        self._feeds = BatchLog(spark, f"{self.folder}/feeds", _FEED, "day")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
+        return in_batches(source.where(non_empty("tenant_id")).dropna(), self.process)
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Store the closed alerts that this batch changes, and then the new ends of all feeds."""
         # No silence fits inside a slice as wide as the patience, so only its two ends matter.
-        signs_of_life = (
-            source.where(non_empty("tenant_id"))
-            .groupBy("tenant_id", floor_time("landed_at", self._patience).alias("slice"))
-            .agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"))
+        slices = arrivals.groupBy("tenant_id", floor_time("landed_at", self._patience)).agg(
+            F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
         )
-        return in_batches(signs_of_life, self.process).outputMode("complete")
-
-    def process(self, signs_of_life: DataFrame, batch_id: int) -> None:
-        """Store how the alerts due after this batch differ from those stored before it."""
-        due = self._alerts(materialize(signs_of_life))
-        stored = current(self._log.read(before=batch_id), _ALERT_KEY)
-        raised = join_on(due, stored, due.columns, "left_anti").withColumn("live", F.lit(True))
+        heard = materialize(slices.select("tenant_id", "first_at", "last_at"))
+        feeds = self._feeds.read_batch(batch_id - 1).select(*heard.columns)
+
+        first_day = min(extent_of(heard, "first_at").days, default=date.max)
+        days = {day for day in self._closed.days() if day >= first_day}
+        stored = materialize(current(self._closed.read(days, before=batch_id), _ALERT_KEY))
+        due = materialize(self._silences(heard.union(_between_alerts(feeds, stored))))
+        raised = due.join(stored, due.columns, "left_anti").withColumn("live", F.lit(True))
         withdrawn = stored.join(due, _ALERT_KEY, "left_anti").withColumn("live", F.lit(False))
-        self._log.append(raised.unionByName(withdrawn), batch_id)
+        self._closed.append(raised.unionByName(withdrawn), batch_id)
+        self._feeds.append(self._ends(heard.union(feeds)), batch_id, clustered=True)
 
     def read(self) -> DataFrame:
-        return current(self._log.read(), _ALERT_KEY).drop("day")
-
-    def _alerts(self, signs_of_life: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("tenant_id").orderBy("slice")
-        pauses = signs_of_life.select(
-            utc_day("last_at").alias("day"),
+        # A batch counts once its feeds are stored, so that no alert is both open and closed.
+        (newest,) = self._feeds.read(sorted(self._feeds.days())[-1:]).agg(F.max("batch_id")).first()
+        batches = 0 if newest is None else newest + 1
+        closed = current(self._closed.read(before=batches), _ALERT_KEY)
+        silent = self._feeds.read_batch(batches - 1).where(F.col("alert_at").isNotNull())
+        still_open = silent.select("tenant_id", F.col("last_at").alias("silent_from"), "alert_at")
+        return still_open.unionByName(closed.drop("day"), allowMissingColumns=True)
+
+    def _silences(self, stretches: DataFrame) -> DataFrame:
+        """The closed alerts between stretches without silence, which may overlap."""
+        in_order = Window.partitionBy("tenant_id").orderBy("first_at")
+        heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pauses = stretches.withColumn("silent_from", heard_until).select(
+            utc_day("first_at").alias("day"),
             "tenant_id",
-            F.col("last_at").alias("silent_from"),
-            shifted("last_at", self._patience).alias("alert_at"),
-            F.lead("first_at").over(in_order).alias("resumed_at"),
+            "silent_from",
+            shifted("silent_from", self._patience).alias("alert_at"),
+            F.col("first_at").alias("resumed_at"),
         )
-        now = extent_of(signs_of_life, "last_at").last
-        return pauses.where(F.coalesce("resumed_at", now) > F.col("alert_at"))
+        return pauses.where(F.col("resumed_at") > F.col("alert_at"))
+
+    def _ends(self, stretches: DataFrame) -> DataFrame:
+        """Each tenant's first and last arrival, with an ``alert_at`` if the clock has passed it."""
+        now, alert_at = extent_of(stretches, "last_at").last, shifted("last_at", self._patience)
+        ends = stretches.groupBy("tenant_id").agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        )
+        return ends.withColumns({"day": utc_day(now), "alert_at": F.when(now > alert_at, alert_at)})
+
+
+def _between_alerts(feeds: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The stretches (tenant_id, first_at, last_at) that some closed alerts cut the feeds into."""
+    before = feeds.select("tenant_id", F.lit(None), "first_at")
+    after = feeds.select("tenant_id", "last_at", F.lit(None))
+    pauses = alerts.select("tenant_id", "silent_from", "resumed_at").union(before).union(after)
+    next_pause = F.lead("silent_from").over(Window.partitionBy("tenant_id").orderBy("silent_from"))
+    return pauses.select("tenant_id", "resumed_at", next_pause).toDF(*feeds.columns).dropna()

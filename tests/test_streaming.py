@@ -127,6 +127,32 @@ def test_an_alert_is_stored_during_the_silence_and_closed_after_it(spark, tmp_pa
     assert feed.result("tenant_id", "resumed_at") == [("A", at(MON, "09:30").replace(tzinfo=None))]
 
 
+def test_late_records_split_an_alert_across_midnight_and_then_withdraw_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, tenants.SilenceAlerts, "raw_events")
+
+    def alerts_after(*arrivals: tuple) -> list[str]:
+        feed.send(*(delivery(record("A", "e1"), *arrival) for arrival in arrivals))
+        return [f"{a:%H:%M}-{b:%H:%M}" for a, b in feed.result("silent_from", "resumed_at")]
+
+    assert alerts_after((MON, "22:00"), (TUE, "01:00")) == ["22:00-01:00"]
+    assert alerts_after((MON, "23:30")) == ["22:00-23:30", "23:30-01:00"]
+    assert alerts_after((MON, "20:00"), (MON, "23:00"), (TUE, "00:30")) == ["20:00-22:00"]
+
+
+def test_alerts_keep_no_state_and_do_not_reread_earlier_days(spark, tmp_path):
+    feed = Feed(spark, tmp_path, tenants.SilenceAlerts, "raw_events")
+    arrivals = [(MON, "08:00"), (MON, "23:50"), (TUE, "00:10")]
+    feed.send(*(delivery(record("A", "e1"), *arrival) for arrival in arrivals))
+    (earlier,) = Path(feed.job.folder).glob(f"*/day={MON}/*/*.parquet")
+    content = earlier.read_bytes()
+    # The damage is made up for the test: reading this file would fail the batch.
+    earlier.write_bytes(b"no table")
+    feed.send(delivery(record("A", "e1"), TUE, "03:00"))
+    earlier.write_bytes(content)
+    assert len(feed.result()) == 2
+    assert not list(Path(feed.job.folder).glob("_progress/*/state"))
+
+
 def test_a_late_event_bridges_two_sessions_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, visitors.LiveSessions, "curated_events")
     feed.send(event("A", "e1", MON, "23:40", visitor="v"))
