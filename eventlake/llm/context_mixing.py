@@ -1,21 +1,26 @@
-"""Predicting text bit by bit, by logistic mixing of hashed-context counts.
+"""Predicting text bit by bit, by logistic mixing of context counts.
 
 See Mahoney, "Adaptive weighing of context models for lossless data compression" (2005). Each order
-counts the zeros and ones that followed its hashed context, and predicts their log odds. A gate
+counts the zeros and ones that followed its context, and predicts their log odds. A gate
 picks the weights that mix those, by the place of the bit and by how many orders know the context.
 An adaptive probability map then refines the mix.
 
 A prediction depends only on a byte's gram: the byte and the five before it. So each distinct gram
 of a stretch of text is worked out once.
+
+Counts are kept per n-gram: an order, a context of that many bytes and the byte that followed, all
+in one number. So no two contexts share a count. Among sorted n-grams, those that agree up to some
+bit are adjacent, and the zeros and ones at that bit are the sums of two ranges.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from eventlake.llm.text import MAX_SLICE_TEXTS, bytes_of, scrambled, slices, word_lists
+from eventlake.llm.text import MAX_SLICE_TEXTS, bytes_of, offsets_of, ranges, slices, word_lists
 
 ORDERS = (1, 2, 3, 4, 5)
 # The bytes of text that are cut into grams at once.
@@ -26,12 +31,14 @@ _WELL_KNOWN = 30
 _GATES = 8 * (len(ORDERS) + 1) ** 2
 _MAX_LOG_ODDS = 12
 _MAP_POINTS = 2 * _MAX_LOG_ODDS + 2
-_NIBBLE_CELLS = 16
 _STEP_GRAMS = 2048
+_LOOKUP_STEPS = 16
 _MAX_TABLE_GRAMS = 2**21
 _FIRST_STRETCH_BYTES = 2048
 _LEARNING_RATE = 0.06
 _BITS_AFTER = np.arange(7, -1, -1)[:, None]
+# Costs are multiples of this many bits, so their sum is exact in whatever order it is taken.
+_COST_UNIT = 2.0**-20
 
 
 class Grams(NamedTuple):
@@ -67,12 +74,28 @@ class Grams(NamedTuple):
         firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         return cls(keys[firsts].view(np.int64), np.diff(firsts, append=len(keys)), users, sizes)
 
+    def only(self, wanted: np.ndarray) -> "Grams":
+        """The same texts with only the distinct grams that a mask picks."""
+        users = self.users[np.repeat(wanted, self.uses)]
+        return Grams(self.distinct[wanted], self.uses[wanted], users, self.sizes)
+
+    def by_text(self) -> pa.ListArray:
+        """The grams of each text, each as often as it is used."""
+        used = np.repeat(self.distinct, self.uses)[np.argsort(self.users, kind="stable")]
+        offsets = offsets_of(np.bincount(self.users, minlength=len(self.sizes)))
+        return pa.ListArray.from_arrays(offsets, used)
+
+
+def ngrams_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's n-gram of one order. Without its last byte, that names the context."""
+    return grams & 256 ** (order + 1) - 1 | order << 48
+
 
 class _GramTable:
     """A number for each of some sorted grams."""
 
-    def __init__(self) -> None:
-        self.grams, self.values = np.empty(0, np.int64), np.empty(0)
+    def __init__(self, kind: type = float):
+        self.grams, self.values = np.empty(0, np.int64), np.empty(0, kind)
 
     def add(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of some sorted grams, and which of them are new and so have the value 0."""
@@ -88,10 +111,9 @@ class _GramTable:
 
 
 class _Prediction(NamedTuple):
-    """Arrays over [bit, gram], or over [order, bit, gram] for the cells and their inputs."""
+    """Arrays over [bit, gram], or over [order, bit, gram] for the inputs."""
 
     bits: np.ndarray
-    cells: np.ndarray
     inputs: np.ndarray
     gates: np.ndarray
     mixed: np.ndarray
@@ -101,37 +123,77 @@ class _Prediction(NamedTuple):
 
 
 class ContextMixer(NamedTuple):
-    """A zero and a one count per hashed cell, a weight per order and gate, and the refining map."""
+    """The counts of some sorted n-grams, a weight per order and gate, and the refining map."""
 
     counts: np.ndarray
+    ngrams: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
     @classmethod
-    def untrained(cls, table_bits: int) -> "ContextMixer":
-        """A model with ``2 ** table_bits`` cells, to which every byte costs eight bits."""
+    def untrained(cls) -> "ContextMixer":
+        """A model to which every byte costs eight bits."""
         return cls(
-            np.zeros(2 * (2**table_bits + _NIBBLE_CELLS), np.float32),
+            np.empty(0, np.int64),
+            np.empty(0, np.int64),
             np.full(len(ORDERS) * _GATES, 1.2 / len(ORDERS), np.float32),
             np.zeros(256 * _MAP_POINTS, np.float32),
         )
 
+    def knows(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether the model has the counts of each context."""
+        return self._spans(contexts)[1] > 0
+
+    def followers(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted n-grams that have one of some contexts, and their counts."""
+        contexts = np.sort(contexts)
+        places = ranges(*self._spans(contexts[np.diff(contexts, prepend=-1) > 0]))
+        return self.ngrams[places], self.counts[places]
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """The zeros and the ones that were seen in place of each [order, bit, gram]."""
+        found = np.empty((2, len(ORDERS), 8, len(grams)), np.float32)
+        for place, order in enumerate(ORDERS):
+            wanted, of_gram = np.unique(ngrams_of(grams, order), return_inverse=True)
+            ngrams, counts = self.followers(wanted >> 8)
+            before, pairs = offsets_of(counts), np.empty((2, 8, len(wanted)), np.float32)
+            low = before[np.searchsorted(ngrams, wanted & ~255)]
+            high = before[np.searchsorted(ngrams, wanted | 255, "right")]
+            for bit, after in enumerate(range(7, -1, -1)):
+                first_one = (wanted >> after | 1) << after
+                middle, is_one = before[np.searchsorted(ngrams, first_one)], wanted >= first_one
+                pairs[0, bit], pairs[1, bit] = middle - low, high - middle
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            found[:, place] = pairs.take(of_gram, axis=2)
+        return found
+
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each gram."""
         costs = np.empty(len(grams))
-        for start in range(0, len(costs), _STEP_GRAMS):
-            step = slice(start, start + _STEP_GRAMS)
-            seen = self.predict(grams[step])
+        steps = [slice(start, start + _STEP_GRAMS) for start in range(0, len(grams), _STEP_GRAMS)]
+        for step, seen in self.predict_in_steps(grams, steps):
             against = np.minimum(seen.refined * (1 - 2 * seen.bits.astype(np.float32)), 80)
             costs[step] = np.log1p(np.exp(against)).sum(axis=0, dtype=np.float64)
-        return costs / np.log(2)
+        return np.ceil(costs / np.log(2) / _COST_UNIT) * _COST_UNIT
 
     def predict(self, grams: np.ndarray) -> _Prediction:
         """The log odds of a one at each bit of each gram's last byte, and what led to them."""
+        return self._mix(grams, self.bit_counts(grams))
+
+    def predict_in_steps(
+        self, grams: np.ndarray, steps: list[slice]
+    ) -> Iterator[tuple[slice, _Prediction]]:
+        """Each step with its prediction, by the weights and map as they are when it is reached."""
+        for first in range(0, len(steps), _LOOKUP_STEPS):
+            some = steps[first : first + _LOOKUP_STEPS]
+            parts = [np.ascontiguousarray(grams[step]) for step in some]
+            ends = np.cumsum(list(map(len, parts)))
+            counts = np.split(self.bit_counts(np.concatenate(parts)), ends, axis=-1)
+            yield from zip(some, map(self._mix, parts, counts))
+
+    def _mix(self, grams: np.ndarray, bit_counts: np.ndarray) -> _Prediction:
         bits_before = (grams & 255 | 256) >> (_BITS_AFTER + 1)
-        cells = self._cells(grams, bits_before)
-        pairs = self.counts.view(np.complex64).take(cells)
-        zeros, ones = pairs.real + _UNSEEN_COUNT, pairs.imag + _UNSEEN_COUNT
+        zeros, ones = bit_counts + _UNSEEN_COUNT
         inputs, totals = np.log(ones / zeros), zeros + ones
 
         known, well_known = ((totals > n).sum(axis=0, dtype=np.uint8) for n in (1, _WELL_KNOWN))
@@ -143,32 +205,27 @@ class ContextMixer(NamedTuple):
         below, above = self.corrections.take(points), self.corrections[1:].take(points)
         refined = mixed + below + beyond * (above - below)
         bits = grams >> _BITS_AFTER & 1
-        return _Prediction(bits, cells, inputs, gates, mixed, points, beyond, refined)
+        return _Prediction(bits, inputs, gates, mixed, points, beyond, refined)
 
-    def _cells(self, grams: np.ndarray, bits_before: np.ndarray) -> np.ndarray:
-        """The cells of one context and half byte are adjacent, which spares most cache misses."""
-        orders = np.array(ORDERS)[:, None, None]
-        contexts = (grams >> 8 & 256**orders - 1) << 8 | orders << 5 | bits_before[::4]
-        table_bits = (len(self.counts) // 2 - _NIBBLE_CELLS).bit_length() - 1
-        firsts = (scrambled(contexts.view(np.uint64)) >> (64 - table_bits)).view(np.int64)
-        nibbles = np.array([grams >> 4, grams]) & 15 | 16
-        nodes = nibbles[:, None] >> (_BITS_AFTER[4:] + 1)
-        return (firsts[:, :, None] + nodes).reshape(len(ORDERS), 8, -1)
+    def _spans(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.searchsorted(self.ngrams, contexts << 8)
+        return starts, np.searchsorted(self.ngrams, (contexts + 1) << 8) - starts
 
 
 class Scorer:
     """Scores texts under a model that does not change, remembering the cost of recent grams."""
 
     def __init__(self, model: ContextMixer):
-        self._model, self._costs = model, _GramTable()
+        self.model, self._costs = model, _GramTable()
 
     def bits(self, grams: Grams) -> np.ndarray:
         """The bits that it takes to code each text."""
         if self._costs.is_full():
             self._costs = _GramTable()
         places, new = self._costs.add(grams.distinct)
-        self._costs.values[places[new]] = self._model.costs(grams.distinct[new])
-        return np.bincount(grams.users, np.repeat(self._costs.values[places], grams.uses))
+        self._costs.values[places[new]] = self.model.costs(grams.distinct[new])
+        by_use = np.repeat(self._costs.values[places], grams.uses)
+        return np.bincount(grams.users, by_use, len(grams.sizes)).astype(float)
 
 
 class Learner:
@@ -178,36 +235,57 @@ class Learner:
     stretch is about as long as all before it, so it always meets counts that mean something.
     """
 
-    def __init__(self, table_bits: int):
-        self.model = ContextMixer.untrained(table_bits)
-        self.bytes_seen = 0
-        self._stretch = _GramTable()
+    def __init__(self) -> None:
+        self.model = ContextMixer.untrained()
+        self.bytes_seen = self._bytes_held = 0
+        self._stretch, self._held = _GramTable(np.int64), _GramTable(np.int64)
         self._weight_energy = np.ones(len(self.model.weights))
         self._map_energy = np.ones(len(self.model.corrections))
 
-    def read(self, texts: pa.Array) -> None:
-        """Take in more texts, and learn from each stretch that they complete."""
-        while len(texts):
-            some = next(slices(texts, min(_FIRST_STRETCH_BYTES + self.bytes_seen, GRAM_BYTES)))
-            grams, texts = Grams.of(texts[some]), texts[some.stop :]
-            places, _ = self._stretch.add(grams.distinct)
-            self._stretch.values[places] += grams.uses
-            if self._stretch.values.sum() >= self.bytes_seen or self._stretch.is_full():
-                self.end_stretch()
-
-    def end_stretch(self) -> None:
-        """Learn from what was read since the last stretch."""
-        grams, uses = self._stretch.grams, self._stretch.values.astype(np.float32)
-        counts = self.model.counts.copy()
-        steps = -(-len(grams) // _STEP_GRAMS)
-        for step in (slice(first, None, steps) for first in range(steps)):
-            seen = self.model.predict(np.ascontiguousarray(grams[step]))
+    def learn(self, batches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Learn from all texts, and yield n-grams with counts that add up to those of the texts.
+
+        Counts that outgrow a task are handed over early. Weights and map then go on learning from
+        the counts of the texts that follow.
+        """
+        for texts in batches:
+            while len(texts):
+                some = next(slices(texts, min(_FIRST_STRETCH_BYTES + self._bytes_held, GRAM_BYTES)))
+                self._read(texts[some])
+                texts = texts[some.stop :]
+                if self._stretch.values.sum() >= self._bytes_held or self._stretch.is_full():
+                    self._end_stretch()
+                if self._held.is_full():
+                    yield self._hand_over()
+        self._end_stretch()
+        yield self._hand_over()
+
+    def _read(self, texts: pa.Array) -> None:
+        grams = Grams.of(texts)
+        places, _ = self._stretch.add(grams.distinct)
+        self._stretch.values[places] += grams.uses
+
+    def _end_stretch(self) -> None:
+        grams, uses = self._stretch.grams, self._stretch.values
+        self._train(grams, uses.astype(np.float32))
+        for order in ORDERS:
+            ngrams, of_gram = np.unique(ngrams_of(grams, order), return_inverse=True)
+            places, _ = self._held.add(ngrams)
+            np.add.at(self._held.values, places[of_gram], uses)
+        self.bytes_seen += int(uses.sum())
+        self._bytes_held += int(uses.sum())
+        self._stretch = _GramTable(np.int64)
+
+    def _hand_over(self) -> tuple[np.ndarray, np.ndarray]:
+        held, self._held, self._bytes_held = self._held, _GramTable(np.int64), 0
+        return held.grams, held.values
+
+    def _train(self, grams: np.ndarray, uses: np.ndarray) -> None:
+        model = self.model._replace(counts=self._held.values, ngrams=self._held.grams)
+        stride = -(-len(grams) // _STEP_GRAMS)
+        steps = [slice(first, None, stride) for first in range(stride)]
+        for step, seen in model.predict_in_steps(grams, steps):
             self._adapt(seen, uses[step])
-            by_cell = np.broadcast_to(uses[step], seen.cells.shape)
-            np.add.at(counts, (2 * seen.cells + seen.bits).ravel(), by_cell.ravel())
-        self.model = self.model._replace(counts=counts)
-        self.bytes_seen += int(self._stretch.values.sum())
-        self._stretch = _GramTable()
 
     def _adapt(self, seen: _Prediction, uses: np.ndarray) -> None:
         targets = seen.bits.astype(np.float32)

@@ -2,7 +2,11 @@
 
 All training texts are dealt by hash to learners, each of which reads its share online. Their counts
 are added up, and their mixers averaged (Zinkevich et al., "Parallelized stochastic gradient
-descent", 2010). The model has a fixed size, and does not depend on the layout of the input.
+descent", 2010). The model does not depend on the layout of the input.
+
+Every context has exact counts of its own, so the model grows with the corpus. The most frequent
+contexts are looked up where the texts lie. Any others stay in a table, and are joined to the
+distinct grams that need them.
 """
 
 import math
@@ -16,23 +20,35 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.context_mixing import GRAM_BYTES, ContextMixer, Grams, Learner, Scorer
-from eventlake.llm.frames import with_fields
+from eventlake.llm.context_mixing import (
+    GRAM_BYTES,
+    ORDERS,
+    ContextMixer,
+    Grams,
+    Learner,
+    Scorer,
+    ngrams_of,
+)
+from eventlake.llm.frames import spare_name, with_fields
 from eventlake.llm.identities import told_apart
-from eventlake.llm.text import binaries_of, bytes_of, over_texts, struct_of
+from eventlake.llm.text import over_texts, struct_of
+from eventlake.operators.joins import broadcast_if_small
+from eventlake.sources.scratch import materialize
 
 TABLE_BITS = 22
 LEARNER_BYTES = 64 * 2**20
 
-_PIECE_BYTES = 2**17
-_SUMMED_AT_ONCE = 256
+_BATCH_ROWS = 2**16
+# Mixers are added up as multiples of this, so that the order of adding does not matter.
+_MIXER_UNIT = 2.0**-44
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained ``ContextMixer``, shared with all tasks."""
+    """A trained ``ContextMixer`` shared with all tasks, and any contexts that did not fit in it."""
 
     tables: Broadcast
+    rare_contexts: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -40,18 +56,21 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from all whole texts, repeated ones as often as they occur. Null is an empty text.
 
-        The model takes ``2 ** table_bits`` times eight bytes. Without any document it stays
-        untrained, and every byte costs eight bits.
+        At most ``2 ** table_bits`` counts, of sixteen bytes each, are sent to every task. The rest
+        are joined, so that bound changes no score. Without any document the model stays untrained,
+        and every byte costs eight bits.
         """
         texts = docs.select("doc_id", "text").fillna({"text": ""})
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-        model = ContextMixer.untrained(table_bits)
+        model, rare = ContextMixer.untrained(), None
         if size:
-            learners = math.ceil(size / learner_bytes)
-            numbers = _summed(_learnt(texts, learners, table_bits), learners)
-            counts, weights, corrections, seen = np.split(numbers, np.cumsum(list(map(len, model))))
-            model = ContextMixer(counts, weights / seen, corrections / seen)
-        return cls(docs.sparkSession.sparkContext.broadcast(tuple(model)))
+            learnt = _learnt(texts, math.ceil(size / learner_bytes), size)
+            sums = materialize(learnt.groupBy("key").agg(F.sum("number").alias("number")))
+            frequent, rare = _split(sums.where(F.col("key") >= 0), 2**table_bits)
+            (ngrams, counts), (_, mixer) = _sorted(frequent), _sorted(sums.where(F.col("key") < 0))
+            averages = np.split((mixer[:-1] / mixer[-1]).astype(np.float32), [len(model.weights)])
+            model = ContextMixer(counts, ngrams, *averages)
+        return cls(docs.sparkSession.sparkContext.broadcast(tuple(model)), rare)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``n_bytes``, ``bits_per_byte`` and ``score``.
@@ -60,46 +79,74 @@ class LanguageModel:
         a null or empty text is one byte, the end. Scoring teaches the model nothing: equal texts
         score alike, and no row depends on another.
         """
-        return with_fields(docs, self.scores("text"))
+        name = spare_name()
+        return self.with_scores(docs.withColumn(name, self.look_up("text")), name)
+
+    def look_up(self, text: Column | str) -> Column:
+        """All that ``with_scores`` needs of a text, as one struct."""
+        task = _TaskLookUp(self.tables, self.rare_contexts is not None)
+        return over_texts(text, task, "n_bytes long, bits double, rare array<long>", GRAM_BYTES)
+
+    def with_scores(self, rows: DataFrame, looked_up: str) -> DataFrame:
+        """Replace a column that ``look_up`` made by the columns that ``score`` adds."""
+        own = F.col(looked_up)
 
-    def scores(self, text: Column | str) -> Column:
-        """The columns that ``score`` adds, as one struct."""
-        result = "n_bytes long, bits_per_byte double, score double"
-        return over_texts(text, _TaskScores(self.tables), result, GRAM_BYTES)
+        def scores(bits: Column) -> Column:
+            return F.struct(
+                own["n_bytes"].alias("n_bytes"),
+                (bits / own["n_bytes"]).alias("bits_per_byte"),
+                (-bits * math.log10(2)).alias("score"),
+            )
 
+        if self.rare_contexts is None:
+            return with_fields(rows, scores(own["bits"])).drop(looked_up)
 
-class _TaskScores:
-    """Scores the texts of one task, which all share a scorer."""
+        row, rest = spare_name(), spare_name()
+        rows = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
+        uses = rows.select(row, F.explode(own["rare"]).alias("gram"))
+        costs = _costs(uses.select("gram").distinct(), self.tables, self.rare_contexts)
+        priced = uses.join(materialize(costs), "gram")
+        sums = broadcast_if_small(priced.groupBy(row).agg(F.sum("bits").alias(rest)))
+        joined = rows.withColumn(looked_up, own.dropFields("rare")).join(sums, row, "left")
+        bits = own["bits"] + F.coalesce(rest, F.lit(0))
+        return with_fields(joined.orderBy(row), scores(bits)).drop(looked_up, row, rest)
 
-    def __init__(self, tables: Broadcast):
-        self._tables = tables
+
+class _TaskLookUp:
+    """Scores the texts of one task, which all share a scorer, and lists the grams left to join."""
+
+    def __init__(self, tables: Broadcast, has_rare_contexts: bool):
+        self._tables, self._has_rare_contexts = tables, has_rare_contexts
 
     @cached_property
     def _scorer(self) -> Scorer:
         return Scorer(ContextMixer(*self._tables.value))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        grams = Grams.of(texts)
-        bits, sizes = self._scorer.bits(grams), grams.sizes
-        return struct_of(n_bytes=sizes, bits_per_byte=bits / sizes, score=-bits * np.log10(2))
+        grams, rare = Grams.of(texts), pa.nulls(len(texts), pa.list_(pa.int64()))
+        if self._has_rare_contexts:
+            # A gram's shorter contexts are at least as frequent as its longest.
+            shared = self._scorer.model.knows(ngrams_of(grams.distinct, max(ORDERS)) >> 8)
+            grams, rare = grams.only(shared), grams.only(~shared).by_text()
+        return struct_of(n_bytes=grams.sizes, bits=self._scorer.bits(grams), rare=rare)
+
 
+def _learnt(texts: DataFrame, learners: int, size: int) -> DataFrame:
+    """Each learner's counts by n-gram, and under negative keys its weighted mixer and weight."""
 
-def _learnt(texts: DataFrame, learners: int, table_bits: int) -> DataFrame:
-    """Each learner's model in pieces: its counts, its mixer times its bytes, and its bytes."""
+    def rows(keys: np.ndarray, numbers: np.ndarray) -> list[pa.RecordBatch]:
+        return pa.table({"key": keys, "number": numbers}).to_batches(_BATCH_ROWS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = Learner(table_bits)
-        for (some,) in batches:
-            learner.read(some)
-        learner.end_stretch()
+        learner = Learner()
+        for ngrams, counts in learner.learn(some for (some,) in batches):
+            yield from rows(ngrams, counts)
         pa.default_memory_pool().release_unused()
-        (counts, weights, corrections), seen = learner.model, learner.bytes_seen
-        numbers = np.concatenate([counts, weights * seen, corrections * seen, [seen]], dtype="f4")
-        pieces = binaries_of(numbers, np.r_[0 : numbers.nbytes : _PIECE_BYTES, numbers.nbytes])
-        yield pa.record_batch({"piece": np.arange(len(pieces)), "numbers": pieces})
+        mixer = np.concatenate([learner.model.weights, learner.model.corrections, [1]], dtype=float)
+        weighted = np.rint(mixer * learner.bytes_seen / size / _MIXER_UNIT).astype(np.int64)
+        yield from rows(np.arange(-len(mixer), 0), weighted)
 
-    pieces = _dealt(texts, learners).mapInArrow(learn, "piece long, numbers binary")
-    return pieces.withColumn("learner", F.spark_partition_id())
+    return _dealt(texts, learners).mapInArrow(learn, "key long, number long")
 
 
 def _dealt(texts: DataFrame, learners: int) -> DataFrame:
@@ -109,18 +156,49 @@ def _dealt(texts: DataFrame, learners: int) -> DataFrame:
     return dealt.sortWithinPartitions("draw").select("text")
 
 
-def _summed(pieces: DataFrame, learners: int) -> np.ndarray:
-    """The sum of all learners' numbers, added up in a tree of bounded groups."""
+def _split(counts: DataFrame, max_shared: int) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of the most frequent contexts, and any other ``context`` with ``followers``."""
+    if counts.count() <= max_shared:
+        return counts, None
+    contexts = counts.groupBy(F.shiftright("key", 8).alias("context")).agg(
+        F.floor(4 * F.log2(F.sum("number"))).alias("level"),
+        F.collect_list(F.struct("key", "number")).alias("followers"),
+    )
+    contexts = materialize(contexts)
+    levels, sizes = _sorted(contexts.groupBy("level").agg(F.sum(F.size("followers"))))
+    from_level_up = np.cumsum(sizes[::-1])[::-1]
+    frequent = F.col("level") > int(levels[from_level_up > max_shared][-1])
+    return contexts.where(frequent).select(F.inline("followers")), contexts.where(~frequent)
+
+
+def _sorted(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of a bounded number of rows, in the order of the first."""
+    return [column.to_numpy() for column in rows.toArrow().sort_by(rows.columns[0]).columns]
 
-    def add(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        data, _ = bytes_of(group.sort_by("learner")["numbers"].combine_chunks())
-        total = data.view(np.float32).reshape(len(group), -1).sum(axis=0)
-        return pa.table({"learner": [key[0]], "piece": [key[1]], "numbers": [total.tobytes()]})
 
-    while learners > 1:
-        team = F.floor(F.col("learner") / _SUMMED_AT_ONCE)
-        groups = pieces.withColumn("team", team).groupBy("team", "piece")
-        pieces = groups.applyInArrow(add, "learner long, piece long, numbers binary")
-        learners = math.ceil(learners / _SUMMED_AT_ONCE)
-    data, _ = bytes_of(pieces.toArrow().sort_by("piece")["numbers"].combine_chunks())
-    return data.view(np.float32)
+def _costs(grams: DataFrame, tables: Broadcast, rare_contexts: DataFrame) -> DataFrame:
+    """The ``bits`` of each ``gram``. Only its rare contexts are joined, so no hot key is."""
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = ContextMixer(*tables.value)
+        for (some,) in batches:
+            for order in ORDERS:
+                contexts = ngrams_of(some.to_numpy(), order) >> 8
+                pairs = pa.record_batch({"gram": some, "context": contexts})
+                yield pairs.filter(~shared.knows(contexts))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = ContextMixer(*tables.value)
+        for some, followers in batches:
+            some = some.to_numpy()
+            parts = [shared.followers(ngrams_of(some, order) >> 8) for order in ORDERS]
+            parts.append([field.to_numpy() for field in followers.flatten().flatten()])
+            ngrams, counts = map(np.concatenate, zip(*parts))
+            ngrams, firsts = np.unique(ngrams, return_index=True)
+            model = shared._replace(counts=counts[firsts], ngrams=ngrams)
+            yield pa.record_batch({"gram": some, "bits": model.costs(some)})
+
+    wanted = grams.mapInArrow(missing, "gram long, context long")
+    found = wanted.join(rare_contexts, "context", "left").groupBy("gram")
+    gathered = found.agg(F.flatten(F.collect_list("followers")).alias("followers"))
+    return gathered.mapInArrow(price, "gram long, bits double")

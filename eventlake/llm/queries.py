@@ -123,9 +123,11 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(*LANGUAGE_HELD_OUT).alias("held_out")
     docs = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
     training = docs.where(~F.col("held_out"))
-    scored = with_base_scores(docs, training, model=LanguageModel.fit(training).scores("text"))
+    model = LanguageModel.fit(training)
+    looked_up = with_base_scores(docs, training, model=model.look_up("text"))
+    scored = model.with_scores(looked_up, "model")
     base = ["n_tokens", "n_known", "train_tokens", "base_score"]
-    return scored.select("doc_id", "held_out", *base, "model.score", "model.bits_per_byte")
+    return scored.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.llm import queries
-from eventlake.llm.context_mixing import ORDERS, ContextMixer, Grams, Scorer
+from eventlake.llm import context_mixing, queries
+from eventlake.llm.context_mixing import ORDERS, ContextMixer, Grams, Learner, Scorer
 from eventlake.llm.language_model import LanguageModel, _dealt
 from eventlake.llm.word_counts import MAX_SHARED_WORDS, with_base_scores
 from tests.llm.corpora import (
@@ -43,7 +43,7 @@ def test_the_chances_of_all_next_bytes_sum_to_one(trained):
 
 def test_learnt_weights_and_the_map_each_shorten_unseen_text(trained):
     model, texts = trained
-    grams, start = Grams.of(pa.array(texts)), ContextMixer.untrained(4)
+    grams, start = Grams.of(pa.array(texts)), ContextMixer.untrained()
     unrefined = model._replace(corrections=start.corrections)
     unmixed = unrefined._replace(weights=start.weights)
     models = [model, unrefined, unmixed, start]
@@ -65,11 +65,47 @@ def test_many_learners_count_every_bit_whatever_the_layout(spark):
     shared = LanguageModel.fit(docs, 16, learner_bytes=20_000).tables.value
     again = LanguageModel.fit(docs.repartition(3), 16, learner_bytes=20_000).tables.value
     text_bytes = docs.agg(F.sum(F.length("text") + 1)).first()[0]
-    assert shared[0].sum(dtype=float) == text_bytes * 8 * len(ORDERS)
+    assert shared[0].sum() == text_bytes * len(ORDERS)
     assert np.array_equal(alone[0], shared[0])
     assert all(map(np.array_equal, shared, again))
 
 
+def test_every_context_has_the_bit_counts_of_plain_counting(spark):
+    texts = [prose(seed, 30) for seed in range(30)]
+
+    def bits(gram: int) -> list[tuple[tuple[int, int, int], int]]:
+        places = [(order, after) for order in ORDERS for after in range(7, -1, -1)]
+        return [((o, a, gram % 256 ** (o + 1) >> a + 1), gram >> a & 1) for o, a in places]
+
+    lines = [f"\n\n\n\n\n{text}\n".encode() for text in texts]
+    grams = [[int.from_bytes(line[n : n + 6]) for n in range(len(line) - 5)] for line in lines]
+    seen = Counter(pair for own in grams[:-1] for gram in own for pair in bits(gram))
+    model = ContextMixer(*LanguageModel.fit(numbered(spark, texts[:-1]), 16).tables.value)
+    asked = grams[0] + grams[-1]
+    odds = [[(seen[at, 1] + 0.3) / (seen[at, 0] + 0.3) for at, _ in bits(gram)] for gram in asked]
+    inputs = model.predict(np.array(asked)).inputs.reshape(-1, len(asked))
+    assert np.allclose(inputs.T, np.log(odds), atol=1e-5)
+
+
+@pytest.mark.parametrize("table_bits", [0, 10])
+def test_scores_are_the_same_however_few_counts_are_sent_to_the_tasks(spark, table_bits):
+    texts = [prose(seed, 60) for seed in range(60)]
+    docs = numbered(spark, texts + [text for _, text in ODD_ROWS if len(text or "") < 1000])
+    docs, training = with_clashing_columns(docs), docs.where("doc_id < 40")
+    model = LanguageModel.fit(training, table_bits)
+    assert model.score(docs).collect() == LanguageModel.fit(training).score(docs).collect()
+    assert len(model.tables.value[0]) <= 2**table_bits
+    assert model.score(numbered(spark, [])).collect() == []
+
+
+def test_a_learner_that_fills_up_loses_no_count(monkeypatch):
+    texts = pa.array([prose(seed, 60) for seed in range(60)])
+    (whole,) = Learner().learn([texts])
+    monkeypatch.setattr(context_mixing, "_MAX_TABLE_GRAMS", 5000)
+    parts = [Counter(dict(zip(*part))) for part in Learner().learn([texts])]
+    assert len(parts) > 2 and sum(parts, Counter()) == dict(zip(*whole))
+
+
 def test_the_copies_of_one_row_are_shared_among_the_learners(spark):
     texts = documents(spark, [(1, "the same text")] * 4000).select("doc_id", "text")
     shares = _dealt(texts, 4).groupBy(F.spark_partition_id()).count().collect()
