@@ -4,7 +4,8 @@ A host's pages are dealt into shards of bounded size, and their text is shuffled
 
 1. Each shard joins its pages into one token stream, and a suffix array finds the long substrings
    that enough of its pages hold. What is frequent on a host must be so in some of its shards.
-2. These candidates are counted exactly, on all pages of the host.
+2. These candidates are counted exactly, on all pages of the host. Outside marked articles a few
+   pages make a repeat, and no shard need hold two of them, so a split host counts all text there.
 3. The text that boilerplate covers is removed, and the unique runs are kept.
 
 A token is a word together with its slot in the page's template, so a menu entry never matches the
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from eventlake.llm.html_blocks import ARTICLE, PLAIN, blocks_of
 from eventlake.llm.identities import told_apart
 from eventlake.llm.suffix_array import suffix_array
-from eventlake.llm.text import Windows, Words, offsets_of, over_texts, owners_of, scrambled
+from eventlake.llm.text import Windows, Words, offsets_of, over_texts, owners_of, ranges, scrambled
 from eventlake.llm.url_filter import url_host
 from eventlake.operators.joins import broadcast_if_small
 
 _HOST = ["host", "host_pages", "shards"]
 _HOST_FIELDS = "host string, host_pages long, shards long"
-_TALLY_FIELDS = "uses long, pages long, originals long, least_content long, greatest_content long"
+_TALLY_FIELDS = "uses long, pages long, originals long, contents array<long>"
 _BLOCKS = pa.list_(pa.struct({"slot": pa.int64(), "zone": pa.int64(), "text": pa.string()}))
 
 _Key = tuple[pa.Scalar, ...]
@@ -40,7 +41,8 @@ _Key = tuple[pa.Scalar, ...]
 class BoilerplateRules:
     """What counts as boilerplate. A substring is long if it has ``min_words`` or is a whole block.
 
-    It is repeated if two different pages and ``repeated_share`` of the host's pages hold it. A slot
+    It is repeated if ``repeated_pages`` different pages hold it, however large their host is, or
+    if two different ones and ``repeated_share`` of the pages that have its slot do. A slot
     outside marked articles goes whole if repeats make up ``slot_share`` of its text, as rotating
     adverts do. Anywhere else, only what ``common_share`` of the pages hold goes, and from a marked
     article only if those are ``article_pages`` different ones: articles may quote each other. An
@@ -59,6 +61,7 @@ class BoilerplateRules:
     trust_markup: bool = True
     shard_pages: int = 1024
     shard_bytes: int = 24 * 2**20
+    repeated_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
@@ -82,7 +85,8 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     )
     reported = reports.groupBy(*_HOST, "repeat").agg(F.sum("pages").alias("pages"))
     half_share = rules.repeated_share * F.col("host_pages") / 2
-    candidates = reported.where(F.col("pages") >= F.greatest(half_share, F.lit(2)))
+    needed = F.greatest(F.when(F.col("shards") > 1, half_share), F.lit(2))
+    candidates = reported.where(F.col("pages") >= needed)
 
     counts = shards.cogroup(each_shard(candidates)).applyInArrow(
         lambda key, own, wanted: _with_host(key, _Shard(own, rules).counts(wanted["repeat"])),
@@ -118,18 +122,36 @@ def _in_shards(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
 def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Per host and slot: whether it goes ``whole``, and else the ``common`` repeats that go."""
     sums = (F.sum(name).alias(name) for name in ("uses", "pages", "originals"))
-    pages_differ = (F.min("least_content") < F.max("greatest_content")).alias("pages_differ")
-    totals = counts.groupBy(*_HOST, "slot", "zone", "repeat").agg(*sums, pages_differ)
+    contents = F.array_distinct(F.flatten(F.collect_list("contents")))
+    different = F.size(contents).alias("different")
+    totals = counts.groupBy(*_HOST, "slot", "zone", "repeat").agg(*sums, different)
 
-    in_article = F.col("zone") == ARTICLE
-    share = F.when(F.col("pages_differ"), F.col("pages") / F.col("host_pages"))
-    repeated = F.sum(F.when(share >= rules.repeated_share, F.col("uses")).otherwise(0))
+    in_article, pages_differ = F.col("zone") == ARTICLE, F.col("different") > 1
+    share = F.when(pages_differ, F.col("pages") / F.col("host_pages"))
     enough_pages = ~in_article | (F.col("originals") >= rules.article_pages)
     common = F.when((share >= rules.common_share) & enough_pages, F.col("repeat"))
-    slots = totals.groupBy(*_HOST, "slot", "zone").agg(
-        (~in_article & (repeated >= rules.slot_share * F.sum("uses"))).alias("whole"),
+    # Enough different pages count as all pages, and so reach any share.
+    enough_different = F.col("different") >= rules.repeated_pages
+    pages = F.when(enough_different, F.col("host_pages")).otherwise(F.col("pages"))
+    holders = F.when(pages_differ, pages)
+    by_holders = totals.groupBy(*_HOST, "slot", "zone", holders.alias("holders")).agg(
+        F.sum("uses").alias("uses"),
+        F.sum(F.when(F.col("repeat").isNull(), F.col("pages"))).alias("slot_pages"),
         F.collect_list(common).alias("common"),
     )
+
+    slots = by_holders.groupBy(*_HOST, "slot", "zone").agg(
+        F.sum("slot_pages").alias("slot_pages"),
+        F.sum("uses").alias("uses"),
+        F.collect_list(F.struct("holders", "uses")).alias("levels"),
+        F.flatten(F.collect_list("common")).alias("common"),
+    )
+    enough = F.filter(
+        "levels", lambda level: level["holders"] / F.col("slot_pages") >= rules.repeated_share
+    )
+    repeated = F.aggregate(enough, F.lit(0).cast("long"), lambda uses, level: uses + level["uses"])
+    whole = ~in_article & (repeated >= rules.slot_share * F.col("uses"))
+    slots = slots.select(*_HOST, "slot", "zone", whole.alias("whole"), "common")
     return slots.where((F.col("host") != "") & (F.col("whole") | (F.size("common") > 0)))
 
 
@@ -140,13 +162,15 @@ def _with_host(key: _Key, rows: pa.Table) -> pa.Table:
 
 
 class _Tally(NamedTuple):
-    """For each of some repeats: its uses, its pages, how many of those differ, and their hashes."""
+    """For each of some repeats: its uses, its pages, how many of those differ, and their hashes.
+
+    Of the hashes it has as many as it takes to tell whether ``repeated_pages`` pages differ.
+    """
 
     uses: np.ndarray
     pages: np.ndarray
     originals: np.ndarray
-    least_content: np.ndarray
-    greatest_content: np.ndarray
+    contents: pa.ListArray
 
 
 class _Shard:
@@ -154,6 +178,7 @@ class _Shard:
 
     def __init__(self, pages: pa.Table, rules: BoilerplateRules):
         self._pages, self._rules = pages, rules
+        self._is_whole_host = pc.all(pc.equal(pages["shards"], 1)).as_py()
         blocks = pages["blocks"].combine_chunks()
         slots, zones, self._texts = blocks.flatten().flatten()
         self._slots, self._zones = slots.to_numpy(), zones.to_numpy()
@@ -168,31 +193,37 @@ class _Shard:
     def repeats(self) -> pa.Table:
         """The long substrings that are on half the required share of pages.
 
-        Only a shard that is its whole host can leave out those that no two different pages hold.
+        A shard that is its whole host reports instead those that two different pages hold.
         """
         suffixes, intervals = suffix_array(self._windows.stream, self._rules.min_words)
         window_at = np.full(len(suffixes), -1)
         window_at[self._windows.starts] = np.arange(len(self._windows.starts))
         windows = window_at[suffixes]
 
-        originals = 2 if self._pages["shards"][0].as_py() == 1 else 1
-        needed = max(originals, self._rules.repeated_share * len(self._pages) / 2)
+        half_share = self._rules.repeated_share * len(self._pages) / 2
+        needed, originals = (2, 2) if self._is_whole_host else (half_share, 1)
         wide = (windows >= 0) & (np.bincount(intervals)[intervals] >= needed)
         examples, tally = self._tally(windows[wide], intervals[wide])
         found = (tally.pages >= needed) & (tally.originals >= originals)
         return pa.table({"repeat": self._names()[examples[found]], "pages": tally.pages[found]})
 
     def counts(self, repeats: pa.ChunkedArray) -> pa.Table:
-        """The uses and pages of each repeat. A row without one has the rest of its slot's uses."""
+        """The uses and pages of each repeat.
+
+        A row without one has the rest of its slot's uses, and all the pages that have the slot.
+        """
         names = self._names()
-        places = pc.index_in(names, repeats).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        examples, tally = self._tally(found, places[found])
+        wanted = pc.is_in(names, repeats).to_numpy(zero_copy_only=False)
+        if not self._is_whole_host:
+            wanted = wanted | (self._zones != ARTICLE)[self._block_of_window]
+        examples, tally = self._tally(np.flatnonzero(wanted), names[wanted])
         counted = {"repeat": names[examples], **tally._asdict()}
 
         _, firsts, slot_of_block = np.unique(self._slots, return_index=True, return_inverse=True)
-        rest = np.bincount(slot_of_block[self._block_of_window[places < 0]], minlength=len(firsts))
-        parts = [(self._block_of_window[examples], counted), (firsts, {"uses": rest})]
+        rest = np.bincount(slot_of_block[self._block_of_window[~wanted]], minlength=len(firsts))
+        on_pages = np.unique(slot_of_block * len(self._pages) + owners_of(self._block_offsets))
+        slots = {"uses": rest, "pages": np.bincount(on_pages // len(self._pages))}
+        parts = [(self._block_of_window[examples], counted), (firsts, slots)]
         tables = [
             pa.table({"slot": self._slots[blocks], "zone": self._zones[blocks], **figures})
             for blocks, figures in parts
@@ -251,8 +282,10 @@ class _Shard:
         pages = owners_of(self._block_offsets)[self._block_of_window[windows]]
         groups, pages = np.divmod(np.unique(groups * len(self._pages) + pages), len(self._pages))
         _, originals = np.unique(self._pages["content"], return_index=True)
-        different = np.bincount(groups[np.isin(pages, originals)], minlength=len(uses))
-        holders, contents = np.bincount(groups), self._pages["content"].to_numpy()[pages]
-        starts = offsets_of(holders)[:-1]
-        ends = (end.reduceat(contents, starts) for end in (np.minimum, np.maximum))
-        return windows[firsts], _Tally(uses, holders, different, *ends)
+        is_original = np.isin(pages, originals)
+        different = np.bincount(groups[is_original], minlength=len(uses))
+        listed = np.minimum(different, max(self._rules.repeated_pages, 2))
+        some_pages = pages[is_original][ranges(offsets_of(different)[:-1], listed)]
+        hashes = self._pages["content"].to_numpy()[some_pages]
+        contents = pa.ListArray.from_arrays(offsets_of(listed), hashes)
+        return windows[firsts], _Tally(uses, np.bincount(groups), different, contents)

@@ -57,6 +57,24 @@ def test_a_repeat_that_no_shard_holds_twice_is_found(spark):
     assert texts_on_one_host(spark, sources, rules) == articles
 
 
+@pytest.mark.parametrize("shard_pages", [2000, 100])
+def test_small_sections_and_many_rotating_adverts_are_found_on_a_large_host(spark, shard_pages):
+    articles = [prose(1000 + n, 30) for n in range(1800)]
+    sources = [
+        f"<div class=k>{prose(n // 12, 10)}</div><div class=zz>{prose(500 + n % 150, 12)}</div>"
+        + ("<div class=v>Only in the archive</div>" if n < 3 else "")
+        + f"<p>{article}"
+        for n, article in enumerate(articles)
+    ]
+    assert texts_on_one_host(spark, sources, BoilerplateRules(shard_pages=shard_pages)) == articles
+
+
+def test_copies_in_many_shards_do_not_count_as_different_pages(spark):
+    articles = [f"{prose(n // 12, 40)} version{n % 2}" for n in range(1800)]
+    sources, rules = [f"<p>{article}" for article in articles], BoilerplateRules(shard_pages=100)
+    assert texts_on_one_host(spark, sources, rules) == articles
+
+
 def test_a_row_that_fills_its_host_is_dealt_into_bounded_shards_and_stays_whole(spark):
     text, rules = prose(1, 30), BoilerplateRules(shard_pages=100)
     copies = pages(spark, [(1, "http://a.example/", f"<p>{text}")] * 1000)
