@@ -31,7 +31,8 @@ def repetition_rates(
 
     Shares are in proportion to ``weights``; a source that is not named gets none, and a named one
     without data leaves its share to the rest. Without weights they are in proportion to
-    ``size ** (1 / temperature)``, which lifts small sources, though never by over ``MAX_LIFT``.
+    ``size ** (1 / temperature)``, which lifts small sources. One whose share would be over
+    ``MAX_LIFT`` times its share of the input gets just that, and the others divide the rest.
 
     The mix is expected to be ``epochs`` times as large as the input. ``size`` measures a document,
     by default in UTF-8 bytes plus one for its end, so null and empty texts count too. Null is a
@@ -43,8 +44,10 @@ def repetition_rates(
     sources = docs.groupBy("source").agg(F.sum(size).alias("size")).where(F.col("size") > 0)
     sources = materialize(sources)
     all_size = float(sources.agg(F.sum("size")).first()[0] or 0)
-    lift = F.least(F.pow(all_size / F.col("size"), 1 - 1 / temperature), F.lit(MAX_LIFT))
-    weight = F.col("size") * lift if weights is None else _weight_of_source(weights)
+    if weights is None:
+        weight = F.col("size") * _lift(sources, all_size, temperature)
+    else:
+        weight = _weight_of_source(weights)
     weighed = sources.withColumn("weight", weight)
     (all_weight,) = weighed.agg(F.sum("weight")).first()
     share = F.col("weight") / (all_weight or 1)
@@ -118,6 +121,24 @@ def poisson_quantile(chance: Column, mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), start, step)["count"]
 
 
+def _lift(sources: DataFrame, all_size: float, temperature: float) -> Column:
+    """A source's tempered share over its share of the input.
+
+    What a source at ``MAX_LIFT`` leaves to the others may take more of them there, so the rest is
+    divided again until none is added.
+    """
+    size = F.col("size")
+    tempered = F.pow(all_size / size, 1 - 1 / temperature)
+    scale = 0.0
+    while True:
+        free = sources.where(scale * tempered < MAX_LIFT)
+        free_size, free_weight = free.agg(F.sum(size), F.sum(size * tempered)).first()
+        rest = all_size - MAX_LIFT * (all_size - float(free_size or 0))
+        if not free_weight or rest / free_weight <= scale:
+            return F.least(scale * tempered, F.lit(MAX_LIFT))
+        scale = rest / free_weight
+
+
 def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     sources = F.lit(list(named)).cast("array<string>")

@@ -60,6 +60,22 @@ def test_a_stray_source_is_not_repeated_without_end(spark):
     assert by_id(rates, "rate", "source") == pytest.approx({"web": 1, "stray": 10}, rel=0.01)
 
 
+def test_small_sources_follow_the_square_root_while_no_rate_reaches_the_bound(spark):
+    sizes = {"web": 3400, "tiny": 2, **{f"site{n}": 90 for n in range(73)}}
+    roots = sum(map(math.sqrt, sizes.values()))
+    shares = by_id(repetition_rates(corpus(spark, **sizes)), "share", "source")
+    assert shares == pytest.approx({name: math.sqrt(size) / roots for name, size in sizes.items()})
+
+
+def test_what_bounded_sources_leave_is_divided_among_the_others(spark):
+    # "edge" reaches the bound only by what the strays leave.
+    bounded = {"edge": 30, **{f"stray{n}": 1 for n in range(70)}}
+    rates = repetition_rates(corpus(spark, web=8100, books=1600, **bounded), epochs=2)
+    per_root = 2 * (9800 - 10 * 100) / (90 + 40)
+    expected = {"web": per_root / 90, "books": per_root / 40, **dict.fromkeys(bounded, 20)}
+    assert by_id(rates, "rate", "source") == pytest.approx(expected)
+
+
 def test_copies_are_poisson_distributed_and_told_apart(spark):
     rows = mix_sources(corpus(spark, web=20_000), epochs=1.5).collect()
     assert len({(row.doc_id, row["copy"]) for row in rows}) == len(rows)
