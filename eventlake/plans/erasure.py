@@ -21,13 +21,17 @@ from eventlake.schemas import EVENT_KEY, VISITOR_KEY
 from eventlake.sources import files
 from eventlake.sources.scratch import materialize
 from eventlake.sources.tables import partitions_of
-from eventlake.sources.whole_files import file_path, paths_of, write_files
+from eventlake.sources.whole_files import (
+    FEW_FILES,
+    file_path,
+    is_compressed,
+    paths_of,
+    write_files,
+    write_lines,
+)
 
 logger = logging.getLogger(__name__)
 
-# The endings of files that Spark decompresses when it reads them.
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-
 # The columns in which a derived table may name a visitor, and how.
 _VISITOR_IN = {
     "visitor": "visitor",
@@ -74,14 +78,21 @@ def erase_from_landing_zone(spark: SparkSession, root: str, requests: DataFrame)
     """
     with open_lake(spark, root) as lake:
         asked = broadcast_if_small(requests.select(*VISITOR_KEY).distinct())
-        matches = _matching_records(lake.raw.text(), asked)
-        affected = paths_of(matches)
-        if compressed := [path for path in affected if path.lower().endswith(_COMPRESSED)]:
-            raise ValueError(f"cannot rewrite compressed files, such as {compressed[0]}")
-        logger.info("%d landed files hold records to erase", len(affected))
-        kept = _without_records(lake.raw.text_of(affected), matches).dropna(subset="line")
-        order = ["split", "read_order"]
-        write_files(kept.select("path", "line", *order), affected, lake.lease.folder, FILES, order)
+        landed = lake.raw.text()
+        matches = _matching_records(landed, asked)
+        affected = matches.select("path").distinct()
+        if_compressed = F.when(is_compressed(F.col("path")), F.col("path"))
+        count, compressed = affected.agg(F.count("*"), F.min(if_compressed)).first()
+        if compressed:
+            raise ValueError(f"cannot rewrite compressed files, such as {compressed}")
+        logger.info("%d landed files hold records to erase", count)
+        if count <= FEW_FILES:
+            lines = lake.raw.text_of(paths_of(affected))
+        else:
+            # Spark looks up named files one by one, while this scan has its listing already.
+            lines = landed.join(broadcast_if_small(affected), "path", "left_semi")
+        kept = _without_records(lines, matches)
+        write_lines(kept, lake.lease.folder, FILES, ["split", "read_order"])
 
 
 def _erase_from_table(lake: HeldLake, table: str, asked: DataFrame) -> None:

@@ -5,10 +5,11 @@ session's time zone, and leaves the session's SQL settings as it found them.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +38,27 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one, but for some SQL settings.
+
+    Spark cuts a scan into tasks only when it runs, by the settings of the session that opened it.
+    So these hold for a scan that is returned to a caller, which ``session_settings`` would not.
+    """
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        # A builder can leave settings of the whole application in a session. Those are refused.
+        with suppress(AnalysisException):
+            side.conf.set(key, value)
+    for key, value in settings.items():
+        side.conf.set(key, value)
+    return side
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of a ``side_session``, for all further steps to run in ``spark``."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones after it."""

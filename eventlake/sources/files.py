@@ -1,7 +1,8 @@
 """The few things done to files without Spark, on any file system that Hadoop can reach."""
 
+import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
@@ -24,6 +25,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def disk_locator(spark: SparkSession, folder: str) -> Callable[[str], str] | None:
+    """How tasks find the paths of a folder's store without Hadoop; None unless it is mounted."""
+    file_system, _ = hadoop_path(spark, folder)
+    if file_system.getUri().getScheme() != "file":
+        return None
+    start = file_system.getWorkingDirectory().toUri().getPath()
+    scheme = re.compile(r"\Afile:(//[^/]*)?")
+    return lambda path: os.path.join(start, scheme.sub("", path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = hadoop_path(spark, path)

@@ -17,11 +17,12 @@ from eventlake.functions.records import DATA_EXTENSION, JSON_OPTIONS, empty_to_n
 from eventlake.operators.joins import subtract_copies
 from eventlake.operators.ranking import number_rows
 from eventlake.schemas import PARTITION_KEY, RAW_FILE, RAW_LINE, RAW_RECORD, TEXT, schema_of
+from eventlake.session import in_session, side_session
 from eventlake.sources import files, folders
 from eventlake.sources.folders import NULL_FOLDER, Partition
 from eventlake.sources.scratch import scratch_folder
 from eventlake.sources.tables import days_of
-from eventlake.sources.whole_files import unescaped
+from eventlake.sources.whole_files import file_path, is_compressed, paths_of, split_lines, unescaped
 from eventlake.sources.writing import cluster_by_partition, writer_of
 
 _SUSPECT = "_suspect_line"
@@ -33,6 +34,9 @@ _READ_OPTIONS = {
 }
 # Spark would otherwise take a lone carriage return, which is white space in JSON, for a line end.
 _LAYOUT = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# Spark would otherwise count each file as 4 MB, and start a task for every few small ones.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
+_SMALL_FILE_BYTES = 2**20
 
 # The JSON writer would take tenant_id out of the line, and the text writer cannot name its files
 # .json. The CSV writer can, and with these options it writes any JSON text as it is.
@@ -76,9 +80,15 @@ class LandingZone:
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The lines of all files without their line ends, numbered within each file from 1."""
-        scan = self.text(days).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        numbered = number_rows(scan, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
-        return numbered.select(*RAW_LINE.names)
+        small, others = self._text_by_size(self._day_folders(days))
+        numbered = small.withColumn("line_no", F.col("read_order") + 1).unionByName(
+            number_rows(others, ["file_id"], F.col("split"), [F.col("read_order")], "line_no")
+        )
+        line = F.col("line")
+        # The slow pattern also makes a line valid UTF-8. Most lines need neither that nor the cut.
+        is_bare = ~line.endswith("\r") & F.is_valid_utf8(line)
+        bare = F.when(is_bare, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+        return numbered.withColumn("line", bare).select(*RAW_LINE.names)
 
     def text(self, days: Collection[date] | None = None) -> DataFrame:
         """The lines of all files up to each line feed, with their file and without any shuffle.
@@ -89,13 +99,8 @@ class LandingZone:
 
     def text_of(self, paths: Collection[str]) -> DataFrame:
         """The ``text`` of some files or folders."""
-        return _in_folders(
-            self._load(self.spark.read.format("text"), paths),
-            *_file_identity(F.col("_metadata.file_path")),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
+        small, others = self._text_by_size(paths)
+        return small.unionByName(others)
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
         """The listing: folder, name, size and time of each file, with an id made from its path."""
@@ -144,6 +149,31 @@ class LandingZone:
         reader = self.spark.read.format("json").schema(_READ_SCHEMA).options(**_READ_OPTIONS)
         return _as_records(self._load(reader, paths))
 
+    def _text_by_size(self, paths: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``text`` of small plain files, with ``read_order`` from 0, and that of all others.
+
+        The text reader can split and decompress a file, but takes far longer to open a small one
+        than to read it, and holds up its executor's other tasks meanwhile. So those are read whole.
+        """
+        side = LandingZone(side_session(self.spark, _SMALL_FILE_SETTINGS), self.path)
+        listed = side._load(side.spark.read.format("binaryFile"), paths)
+        size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+        is_small = (size <= _SMALL_FILE_BYTES) & ~is_compressed(name)
+        identity = _file_identity(F.col("_metadata.file_path"))
+        split = F.col("_metadata.file_block_start").alias("split")
+
+        whole = _in_folders(listed.where(is_small), *identity, F.col("content"), split)
+        other_paths = paths_of(listed.where(~is_small).select(file_path()))
+        others = _in_folders(
+            self._load(self.spark.read.format("text"), other_paths),
+            *identity,
+            F.col("value").alias("line"),
+            split,
+            F.monotonically_increasing_id().alias("read_order"),
+        )
+        small = split_lines(in_session(self.spark, whole), "read_order")
+        return small.select(*others.columns), others
+
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         with files.quick_listing(self.spark, self.path):
             return reader.load([files.literal(path) for path in paths], **_LAYOUT)

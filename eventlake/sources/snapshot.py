@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.records import empty_to_null, is_data_file
 from eventlake.sources.lake import Lake
 from eventlake.sources.scratch import scratch_folder
-from eventlake.sources.whole_files import paths_of, write_files
+from eventlake.sources.whole_files import write_lines
 from eventlake.sources.writing import write_side_by_side
 
 
@@ -61,8 +61,8 @@ class RestoredLake(Lake):
         day, tenant = F.concat(F.lit("dt="), "landing_dt"), F.concat(F.lit("tenant_id="), escaped)
         path = F.concat_ws("/", F.lit(self.raw.path), day, tenant, "file_name").alias("path")
         order = ["file_id", "line_no"]
-        placed = lines.select(path, "line", *order)
-        write_files(placed, paths_of(placed), self.folder, "restoring", order)
+        placed = lines.select(path, "line", *order).fillna("", "line")
+        write_lines(placed, self.folder, "restoring", order)
 
     def _restore_files(self, lines: DataFrame) -> None:
         self.raw.append_lines(lines.where(is_data_file()))

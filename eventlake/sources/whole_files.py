@@ -1,8 +1,15 @@
-"""Writing files under given names, for jobs that must leave a folder's other files alone."""
+"""Whole files: their lines, and writing them by name without touching a folder's other files."""
 
-from collections.abc import Collection, Sequence
+import os
+from codecs import BOM_UTF8
+from collections.abc import Callable, Collection, Iterator, Sequence
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +17,14 @@ from eventlake.sources import files
 from eventlake.sources.scratch import OwnFolder
 from eventlake.sources.writing import parquet_bytes, writer_of
 
+# Up to this many files are quicker to open or move by name than by a job of their own.
+FEW_FILES = 200
+
+# The endings of files that Spark decompresses when it reads them.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+_MOVE = "source string, target string, size long"
+
 
 def unescaped(text: Column) -> Column:
     """Undo ``%XX`` escapes, leaving a plus sign or a stray percent sign as it is."""
@@ -28,6 +43,32 @@ def paths_of(rows: DataFrame) -> list[str]:
     return rows.select("path").dropna().distinct().toArrow()["path"].to_pylist()
 
 
+def is_compressed(path: Column) -> Column:
+    """Whether a path or name is that of a compressed file."""
+    return path.rlike(_COMPRESSED)
+
+
+def split_lines(whole: DataFrame, place: str) -> DataFrame:
+    """Each ``line`` of each file's ``content``, with its number from 0 as column ``place``.
+
+    As with Spark's text reader, a byte order mark is skipped and a last line needs no line feed.
+    """
+    content, line, valid = F.col("content"), F.col("line"), F.col("_valid")
+    unmarked = F.when(content.startswith(F.lit(BOM_UTF8)), F.substr(content, F.lit(4)))
+    # Latin-1 has a character for every byte, so those that are no valid UTF-8 stay as they are.
+    text = F.when(valid, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
+    as_sent = F.when(valid, line).otherwise(F.encode(line, "ISO-8859-1").cast("string"))
+    count = F.size("_parts") - (F.element_at("_parts", -1) == "").cast("int")
+    return (
+        whole.withColumn("content", unmarked.otherwise(content))
+        .withColumn("_valid", F.is_valid_utf8(content.cast("string")))
+        .withColumn("_parts", F.split(text, "\n"))
+        .select("*", F.posexplode(F.slice("_parts", 1, count)).alias(place, "line"))
+        .withColumn("line", as_sent)
+        .drop("content", "_valid", "_parts")
+    )
+
+
 def write_files(
     rows: DataFrame, paths: Collection[str], stage: OwnFolder, name: str, order: Sequence[str] = ()
 ) -> None:
@@ -51,3 +92,85 @@ def write_files(
     for path in (path for path, source in sources.items() if not source):
         files.put(spark, path, empty)
     stage.remove(folder)
+
+
+def write_lines(lines: DataFrame, stage: OwnFolder, name: str, order: Sequence[str]) -> None:
+    """Make the lines with each ``path``, in ``order``, the whole content of that text file.
+
+    A null ``line`` only names its file, which is left empty if it has no other. As in
+    ``write_files``, all files are staged before the first is replaced, so the lines may come from
+    those very files. On a mounted disk the tasks both write and move them. Any other store is
+    reached only through Hadoop, which costs a folder and a move by the session for each file.
+    """
+    spark, folder = lines.sparkSession, f"{stage.path}/{name}"
+    lines = lines.select("path", "line", *order)
+    on_disk = files.disk_locator(spark, folder)
+    if not on_disk:
+        write_files(lines.dropna(subset="line"), paths_of(lines), stage, name, order)
+        return
+    moves = stage.store(_staged(lines, order, folder, on_disk), f"{name}/moves")
+    if moves.count() > FEW_FILES:
+        moves = _left_after_moving(moves, on_disk)
+    files.move(spark, {move.source: move.target for move in moves.collect()})
+    stage.remove(folder)
+
+
+def _staged(
+    lines: DataFrame, order: Sequence[str], folder: str, on_disk: Callable[[str], str]
+) -> DataFrame:
+    """Write each file below ``folder``, and give its ``source``, ``target`` and ``size``."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            contents = pc.binary_join(by_file, pa.scalar(b"", batch["line"].type))
+            yield from zip(runs.values.to_pylist(), contents.to_pylist())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each attempt has a folder of its own, so nothing that a failed one wrote is ever moved.
+        attempt, moves = f"{folder}/{uuid4().hex}", []
+        os.makedirs(on_disk(attempt))
+        for target, parts in groupby(pieces(batches), itemgetter(0)):
+            source = f"{attempt}/{len(moves)}"
+            with open(on_disk(source), "wb") as file:
+                size = sum(file.write(content) for _, content in parts)
+            moves.append({"source": source, "target": target, "size": size})
+        if moves:
+            yield pa.RecordBatch.from_pylist(moves)
+
+    # Paths begin alike, so their hashes are quicker to sort. Bytes need not be valid UTF-8.
+    in_order = lines.repartition("path").sortWithinPartitions(F.xxhash64("path"), "path", *order)
+    ended = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("line")
+    return in_order.select("path", ended).mapInArrow(write, _MOVE)
+
+
+def _left_after_moving(moves: DataFrame, on_disk: Callable[[str], str]) -> DataFrame:
+    """Move staged files into place, and give the moves that are left to Hadoop.
+
+    Those are the moves that no rename can do, as to another device, and those over a file with a
+    checksum file beside it, which would no longer fit.
+    """
+
+    def moved(source: str, target: str, size: int) -> bool:
+        source, target = on_disk(source), on_disk(target)
+        folder, name = os.path.split(target)
+        if os.path.exists(f"{folder}/.{name}.crc"):
+            return False
+        if not os.path.isdir(folder):
+            os.makedirs(folder, exist_ok=True)
+        try:
+            os.replace(source, target)
+        except FileNotFoundError:
+            # Another attempt of this task may have moved it already.
+            if os.path.getsize(target) != size:
+                raise
+        except OSError:
+            return False
+        return True
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not moved(**row) for row in batch.to_pylist()], "bool"))
+
+    return moves.mapInArrow(move, _MOVE)
